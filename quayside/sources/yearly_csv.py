@@ -1,0 +1,62 @@
+"""Read yearly CSV files of any size from a folder, each split among many tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.functions.text import DECIMAL, DIGITS, matches
+from quayside.model import PERIOD_COLUMNS, Grain
+
+UTF_8 = "UTF-8"
+LATIN_1 = "ISO-8859-1"
+
+
+def detect_encodings(spark: SparkSession, paths: Iterable[str]) -> dict[str, str]:
+    """UTF-8 for each file, or folder of pieces, that is valid in it throughout, else Latin-1.
+
+    A single accent in the last line decides, so this scans the files in full, all in one job.
+    """
+    paths = list(paths)
+    if not paths:
+        return {}
+    invalid_lines = [
+        spark.read.text(path).where(~F.is_valid_utf8("value")).select(F.lit(path).alias("path"))
+        for path in paths
+    ]
+    latin = {row.path for row in reduce(DataFrame.union, invalid_lines).distinct().collect()}
+    return {path: LATIN_1 if path in latin else UTF_8 for path in paths}
+
+
+def read_yearly_file(
+    spark: SparkSession, path: str, grain: Grain, flow: str, encoding: str
+) -> DataFrame:
+    """The typed rows of one yearly file, or of a folder of pieces that share their header.
+
+    Columns are matched by header name: extra ones are dropped and absent ones are null. Reading
+    fails on a year, month or measure that is not a number.
+    """
+    text = spark.read.csv(
+        path, sep=";", header=True, escape='"', encoding=encoding, enforceSchema=False, mode="FAILFAST"
+    )
+    layout = grain.layout(flow)
+    header = set(text.columns)
+
+    def cell(name: str) -> Column:
+        return F.col(layout[name]) if layout.get(name) in header else F.lit(None).cast("string")
+
+    def number(name: str, is_valid: Column, data_type: str) -> Column:
+        problem = F.concat_ws(" ", F.lit(f"malformed {name} in {path}:"), cell(name))
+        return F.when(is_valid, cell(name)).otherwise(F.raise_error(problem)).cast(data_type)
+
+    columns = {"flow": F.lit(flow)}
+    for name in PERIOD_COLUMNS:
+        columns[name] = number(name, matches(cell(name), DIGITS), "int")
+    for name in grain.codes:
+        columns[name] = cell(name)
+    for name in grain.measures:
+        columns[name] = number(name, cell(name).isNull() | matches(cell(name), DECIMAL), "double")
+    return text.select(*[value.alias(name) for name, value in columns.items()])

@@ -1 +1,21 @@
 """Foreign-trade statistics on Spark: load published files, check them, and answer questions."""
+
+from quayside.dashboard import Dashboard
+from quayside.jobs.file_store import FileStore
+from quayside.jobs.update import run_update
+from quayside.jobs.warehouse import Warehouse
+from quayside.operators.filters import TradeFilter
+from quayside.runtime import build_session
+from quayside.sources.landing import poll_directory
+from quayside.sources.published import PublishedTables
+
+__all__ = [
+    "Dashboard",
+    "FileStore",
+    "PublishedTables",
+    "TradeFilter",
+    "Warehouse",
+    "build_session",
+    "poll_directory",
+    "run_update",
+]

@@ -38,43 +38,42 @@ def decoded(content: Column, encoding: Column) -> Column:
 
 def header_of(text: Column) -> Column:
     """The column names of a decoded file."""
-    names = _split_around_quotes(F.substring_index(text, "\n", 1))
-    return F.transform(names, lambda name: F.coalesce(cell(name), F.lit("")))
+    return F.transform(_split_around_quotes(F.substring_index(text, "\n", 1)), _unquoted)
 
 
 def blocks_of(text: Column, n_lines: int) -> Column:
-    """A decoded file's data lines as texts of ``n_lines`` each, not counting blank lines."""
+    """A decoded file's data lines, each behind a line feed, in texts of ``n_lines`` that are not blank."""
     return F.regexp_extract_all(text, F.lit(rf"(?:\n++[^\n]++){{1,{n_lines}}}+"), 0)
 
 
-def count_lines(text: Column) -> Column:
-    """The number of data lines in a decoded file."""
-    return F.regexp_count(text, F.lit(r"\n[^\n]")).cast("long")
-
-
 def lines_of(block: Column) -> Column:
     return F.array_remove(F.split(block, "\n"), "")
 
 
-def _split_around_quotes(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_ANY_FIELD});"), 1)
-
-
 def fields_of(line: Column, width: Column) -> Column:
-    """A line's fields, still in their quotes.
+    """A line's fields, unquoted and never trimmed.
 
     A plain split is right unless it gives more pieces than the header's ``width``, so only lines
     with a quoted separator pay for the pattern.
     """
     pieces = F.split(line, ";")
-    return F.when(F.size(pieces) > width, _split_around_quotes(line)).otherwise(pieces)
+    n_separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(";")))
+    quoted_fields = F.when(n_separators < width, pieces).otherwise(_split_around_quotes(line))
+    return F.when(line.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(pieces)
+
+
+def cell(fields: Column, position: Column) -> Column:
+    """The field at ``position``, from 0. It is null only if it is empty or there is none."""
+    return F.nullif(F.get(fields, position), F.lit(""))
+
+
+def _split_around_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_ANY_FIELD});"), 1)
 
 
-def cell(field: Column) -> Column:
-    """A field's value: unquoted, never trimmed, and null only if empty."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def bad_line_pattern(header: Column, measures: Column) -> Column:
@@ -82,7 +81,7 @@ def bad_line_pattern(header: Column, measures: Column) -> Column:
 
     Such a line has a year or month that is not digits, or one of ``measures`` that is neither
     empty nor a decimal number. Without a year or month column every line is bad. One search with
-    this pattern clears a whole file without splitting any of it.
+    this pattern clears a whole block without splitting any of it.
     """
     period_names = list(PERIOD_COLUMNS.values())
     fields = F.transform(

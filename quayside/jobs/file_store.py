@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from quayside.filesystem import exists, size_in_bytes
 from quayside.functions.literals import empty_table
 from quayside.functions.measures import record_count, sums
-from quayside.model import CODE_TABLES, DIMENSIONS, MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, text_schema
+from quayside.model import CODE_TABLES, DIMENSIONS, FILE_KEY, MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, text_schema
 from quayside.operators.dimensions import Dimensions, first_lines
-from quayside.operators.polls import FILE_KEY
 from quayside.sources.parquet import WriteReport, write_table
 from quayside.sources.versioned import KeyedTable
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.jobs.file_store import FileStore
-from quayside.model import DEFAULT_YEARS, PRODUCT, Grain, fact_files
+from quayside.model import DEFAULT_YEARS, FILE_KEY, PRODUCT, Grain, fact_files
 from quayside.operators import polls as poll_history
-from quayside.operators.polls import FILE_KEY
 from quayside.runtime import broadcast_if_small, materialize
 from quayside.sources import landing
 
@@ -27,11 +26,12 @@ def stage_changed_files(
     stamp. Of several such polls only the last is typed and written.
     """
     expected = fact_files([grain], years)
-    complete = landing.select_files(polls, expected).where(poll_history.is_complete())
-    checked = landing.decode_fact_files(complete.withColumn("sha256", poll_history.checksum()), expected)
+    complete = landing.with_file_kind(landing.select_files(polls, expected), expected).where(poll_history.is_complete())
     details = ["file_group", "last_modified", "sha256"]
-    headers = checked.select(
-        *FILE_KEY, "poll_id", *details, F.lit(True).alias("available"), F.col("loadable").alias("usable")
+    headers = (
+        landing.read_blocks(complete.withColumn("sha256", poll_history.checksum()))
+        .groupBy(*FILE_KEY, "poll_id", *details)
+        .agg(F.lit(True).alias("available"), landing.is_loadable().alias("usable"))
     )
     history = materialize(poll_history.following(headers, store.ledger.read("poll_id", "last_modified")))
     changed = materialize(poll_history.last_downloads(poll_history.classify_polls(history), *details))
@@ -41,8 +41,8 @@ def stage_changed_files(
     if not n_changed:
         return None
     chosen = broadcast_if_small(changed.select(*FILE_KEY, "poll_id"), n_changed)
-    copies = landing.with_file_kind(complete.join(chosen, chosen.columns, "left_semi"), expected)
-    store.stage_facts(landing.read_facts(landing.decode_files(copies), grain), grain)
+    blocks = landing.read_blocks(complete.join(chosen, chosen.columns, "left_semi"))
+    store.stage_facts(landing.read_facts(blocks, grain), grain)
     return changed
 
 

@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.filesystem import exists
 from quayside.functions import csv_text
 from quayside.functions.literals import empty_table, mapped
+from quayside.jobs.warehouse import Warehouse
 from quayside.model import (
     ALL_CODE_FILES,
+    CODE_GROUP,
+    CODE_TABLES,
     DEFAULT_YEARS,
+    DIMENSIONS,
+    FILE_KEY,
     GRAINS,
     PARTITION_COLUMNS,
     PRODUCT,
     Grain,
+    SourceFile,
     fact_files,
 )
-from quayside.operators.polls import FILE_KEY, current_copies, expected_in_each_folder
-from quayside.runtime import cached, materialize, run_together
+from quayside.operators.dimensions import build_dimension
+from quayside.operators.polls import current_copies, expected_in_each_folder
+from quayside.runtime import broadcast_if_small, cached, materialize, run_together
 from quayside.sources import landing, yearly_csv
 from quayside.sources.parquet import WriteReport, read_table, store, write_table
 
@@ -48,6 +55,11 @@ class YearlyLoad(NamedTuple):
     written: WriteReport | None
 
 
+def _current_blocks(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+    copies = current_copies(landing.select_files(polls, files), "file_bytes")
+    return landing.read_blocks(landing.with_file_kind(copies, files))
+
+
 def load_landed_facts(
     polls: DataFrame, grain: Grain, path: str, years: Iterable[int] = DEFAULT_YEARS
 ) -> LandingLoad:
@@ -56,20 +68,19 @@ def load_landed_facts(
     A file without a complete copy is skipped. A file with a bad line is rejected whole, because
     part of a year would look like a fall in trade.
     """
-    spark = polls.sparkSession
     expected = fact_files([grain], years)
-    copies = current_copies(landing.select_files(polls, expected), "file_bytes")
-    with cached(landing.decode_fact_files(copies, expected)) as files:
-        facts = landing.read_facts(files.where("loadable"), grain).drop("file_name")
-        written = write_table(facts, path, PARTITION_COLUMNS)
-
+    with cached(_current_blocks(polls, expected)) as blocks:
+        verdicts = blocks.groupBy(FILE_KEY).agg(landing.is_loadable().alias("loadable"))
         status = F.when(F.col("loadable"), "LOADED").when(~F.col("loadable"), "REJECTED").otherwise("SKIPPED")
-        outcomes = expected_in_each_folder(polls, expected).join(files, FILE_KEY, "left")
-        outcomes = materialize(outcomes.select(*FILE_KEY, status.alias("status")))
+        files = expected_in_each_folder(polls, expected).join(verdicts, FILE_KEY, "left")
+        files = materialize(files.select(*FILE_KEY, status.alias("status")))
+        counts = dict(files.groupBy("status").count().collect())
+        log.info("%s files by status: %s", grain.group, counts)
 
-    counts = dict(outcomes.groupBy("status").count().collect())
-    log.info("%s files by status: %s", grain.group, counts)
-    return LandingLoad(read_table(spark, path, facts.schema), outcomes, counts, written)
+        rejected = broadcast_if_small(files.where(F.col("status") == "REJECTED"), counts.get("REJECTED", 0))
+        facts = landing.read_facts(blocks.join(rejected, FILE_KEY, "left_anti"), grain).drop("file_name")
+        written = write_table(facts, path, PARTITION_COLUMNS)
+    return LandingLoad(read_table(polls.sparkSession, path, facts.schema), files, counts, written)
 
 
 def load_code_files(polls: DataFrame, path: str, file_names: Iterable[str] = ALL_CODE_FILES) -> DataFrame:
@@ -77,8 +88,8 @@ def load_code_files(polls: DataFrame, path: str, file_names: Iterable[str] = ALL
 
     A line keeps its ``line_no`` and all its ``cells``, whatever columns its file has.
     """
-    copies = current_copies(polls.where(F.col("file_name").isin(*file_names)), "file_bytes")
-    return store(landing.read_cells(landing.decode_files(copies)), path, ["file_name"])
+    blocks = _current_blocks(polls, [SourceFile(name, CODE_GROUP) for name in file_names])
+    return store(landing.read_cells(blocks), path, ["file_name"])
 
 
 def audit_fact_files(polls: DataFrame, bad_lines_path: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
@@ -89,21 +100,18 @@ def audit_fact_files(polls: DataFrame, bad_lines_path: str, years: Iterable[int]
         "file_name", {f.file_name: list(grains[f.file_group].layout(f.flow).values()) for f in expected}
     )
 
-    def names_only_in(these, others):
+    def names_only_in(these: Column | str, others: Column | str) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, others)), ",")
 
-    copies = current_copies(landing.select_files(polls, expected), "file_bytes")
-    with cached(landing.decode_fact_files(copies, expected)) as files:
-        bad_lines = store(landing.bad_lines(files), bad_lines_path)
-        described = materialize(
-            files.select(
-                *FILE_KEY,
-                "encoding",
-                names_only_in(layout, "header").alias("missing_columns"),
-                names_only_in("header", layout).alias("extra_columns"),
-                csv_text.count_lines(F.col("text")).alias("n_lines"),
-            )
+    with cached(_current_blocks(polls, expected)) as blocks:
+        bad_lines = store(landing.bad_lines(blocks), bad_lines_path)
+        per_file = blocks.groupBy(
+            *FILE_KEY,
+            "encoding",
+            names_only_in(layout, "header").alias("missing_columns"),
+            names_only_in("header", layout).alias("extra_columns"),
         )
+        described = materialize(per_file.agg(F.sum(F.size(csv_text.lines_of(F.col("block")))).alias("n_lines")))
 
     defects = bad_lines.groupBy(FILE_KEY).agg(
         F.count("*").alias("n_bad_lines"), F.min("line_no").alias("first_bad_line")
@@ -130,7 +138,7 @@ def load_yearly_files(
 
     encodings = yearly_csv.detect_encodings(spark, [paths[file] for file in found])
     readers = [
-        partial(yearly_csv.read_yearly_file, spark, paths[file], grain, file.flow, encodings[paths[file]])
+        partial(yearly_csv.read_yearly_file, spark, paths[file], grain, file, encodings[paths[file]])
         for file in found
     ]
     counters = {file.file_name: Observation() for file in found}
@@ -143,3 +151,17 @@ def load_yearly_files(
     rows_per_file = {name: counter.get.get("n_rows", 0) for name, counter in counters.items()}
     log.info("rows read per file: %s", rows_per_file)
     return YearlyLoad(read_table(spark, path, grain.schema), rows_per_file, skipped, written)
+
+
+def load_dimension_files(folder: str, warehouse: Warehouse) -> list[WriteReport]:
+    """Replace those of the warehouse's dimensions whose code file is in ``folder``."""
+    spark = warehouse.spark
+    polls = landing.poll_directory(spark, folder, names="{" + ",".join(ALL_CODE_FILES) + "}")
+    present = polls.agg(F.collect_set("file_name")).first()[0]
+    code_lines = partial(landing.read_code_lines, landing.read_blocks(current_copies(polls, "file_bytes")))
+
+    def write(name: str) -> WriteReport:
+        members = build_dimension(name, code_lines, by=["folder_id"]).drop("folder_id")
+        return write_table(members, warehouse.dimension_path(name))
+
+    return run_together(spark, [partial(write, name) for name in DIMENSIONS if CODE_TABLES[name].file_name in present])

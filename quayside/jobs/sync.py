@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.model import FILE_KEY
 from quayside.operators import polls as poll_history
-from quayside.operators.polls import FILE_KEY
 from quayside.runtime import broadcast_if_small, materialize
 from quayside.sources.versioned import KeyedTable
 

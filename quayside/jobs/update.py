@@ -27,6 +27,7 @@ from quayside.model import (
     DEFAULT_YEARS,
     DIMENSIONS,
     FILE_GROUPS,
+    FILE_KEY,
     FLOWS,
     Grain,
     SourceFile,
@@ -36,7 +37,7 @@ from quayside.model import (
 )
 from quayside.operators import reconcile
 from quayside.operators.dimensions import build_dimension
-from quayside.operators.polls import FILE_KEY, checksum, is_complete, newest, repeats_stamp
+from quayside.operators.polls import checksum, is_complete, newest, repeats_stamp
 from quayside.runtime import broadcast_if_small, materialize, run_together
 from quayside.sources import landing, parquet
 
@@ -46,7 +47,7 @@ _CONTROL_GROUP = "control"
 
 
 class UpdateReport(NamedTuple):
-    """``stages`` has one row per folder and stage that was run: ``folder_id``, ``stage``, ``ok``."""
+    """``stages`` has a row per folder and stage run. ``ok`` needs at least one, and all to have passed."""
 
     stages: DataFrame
     seconds: dict[str, float]
@@ -88,8 +89,8 @@ def run_update(
                 folders = materialize(_validate(store, folders, copies, grains, years))
 
     stages = folders.unpivot("folder_id", list(seconds), "stage", "ok").where(F.isnotnull("ok"))
-    ok = stages.where(~F.col("ok")).isEmpty()
-    log.info("update %s after loading %d files", "succeeded" if ok else "failed for some folders", n_loaded)
+    ok = bool(stages.agg(F.bool_and("ok")).first()[0])
+    log.info("update %s after loading %d files", "succeeded" if ok else "failed", n_loaded)
     return UpdateReport(stages, seconds, n_loaded, ok)
 
 
@@ -131,8 +132,13 @@ def _fetch(store: FileStore, polls: DataFrame, wanted: Sequence[SourceFile], for
 def _judge_copies(polls: DataFrame, copies: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
     """Per folder, whether it passes ``fetch`` and then ``load``. A stage not reached is null."""
     facts = landing.select_files(copies, files)
-    checked = landing.decode_fact_files(facts, files).select("folder_id", "fetched", "loadable")
-    evidence = checked.unionByName(polls.select("folder_id"), allowMissingColumns=True)
+    blocks = landing.read_blocks(facts.where("changed"))
+    evidence = (
+        blocks.groupBy("folder_id")
+        .agg(landing.is_loadable().alias("loadable"))
+        .unionByName(facts.select("folder_id", "fetched"), allowMissingColumns=True)
+        .unionByName(polls.select("folder_id"), allowMissingColumns=True)
+    )
     fetch = F.count_if("fetched") == len(files)
     load = F.when(fetch, F.count_if(~F.col("loadable")) == 0)
     return evidence.groupBy("folder_id").agg(fetch.alias("fetch"), load.alias("load"))
@@ -151,11 +157,11 @@ def _load(store: FileStore, copies: DataFrame, grains: Sequence[Grain]) -> int:
         return 0
 
     def stage_facts(grain: Grain) -> None:
-        files = landing.decode_files(copies.where(F.col("changed") & (F.col("file_group") == grain.group)))
-        store.stage_facts(landing.read_facts(files, grain), grain)
+        blocks = landing.read_blocks(copies.where(F.col("changed") & (F.col("file_group") == grain.group)))
+        store.stage_facts(landing.read_facts(blocks, grain), grain)
 
     def stage_dimension(name: str) -> None:
-        code_lines = partial(landing.read_code_lines, landing.decode_files(code_files))
+        code_lines = partial(landing.read_code_lines, landing.read_blocks(code_files))
         store.stage_dimension(build_dimension(name, code_lines, by=["folder_id"]), name)
 
     writes = [partial(stage_facts, grain) for grain in grains if grain.group in groups]
@@ -186,11 +192,11 @@ def _validate(
         .withColumn("year", mapped("file_name", {name: year for name, _, year, _ in catalog}))
     )
 
-    control_files = landing.decode_files(copies.where(F.col("file_group") == _CONTROL_GROUP))
+    control_blocks = landing.read_blocks(copies.where(F.col("file_group") == _CONTROL_GROUP))
     own_control_file = mapped(
         reconcile.clean_control_cell(F.col("fact_file")), {name: control for name, _, _, control in catalog}
     )
-    claims = landing.read_control_lines(control_files).where(F.col("file_name") == own_control_file)
+    claims = landing.read_control_lines(control_blocks).where(F.col("file_name") == own_control_file)
 
     checks = reconcile.reconcile(totals, claims, fact_files(grains, years), volume="folder_id")
     judged = folders.join(reconcile.verdicts(checks, ["folder_id"]), "folder_id", "left")

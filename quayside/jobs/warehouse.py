@@ -23,7 +23,7 @@ from quayside.model import (
 from quayside.operators import editions, enrichment
 from quayside.operators.dimensions import Dimensions
 from quayside.runtime import run_together
-from quayside.sources.parquet import WriteReport, read_table, write_table
+from quayside.sources.parquet import WriteReport, read_table, read_table_or_empty, write_table
 from quayside.sources.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -72,8 +72,9 @@ class Warehouse:
 
     @property
     def dimensions(self) -> Dimensions:
+        """A dimension that was never stored is empty, which leaves its codes without names."""
         return Dimensions(
-            lambda name: read_table(self.spark, self.dimension_path(name), text_schema(DIMENSIONS[name])),
+            lambda name: read_table_or_empty(self.spark, self.dimension_path(name), text_schema(DIMENSIONS[name])),
             lambda name: size_in_bytes(self.spark, self.dimension_path(name)),
         )
 

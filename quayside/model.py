@@ -198,6 +198,9 @@ ALL_CODE_FILES = tuple(table.file_name for table in CODE_TABLES.values())
 # The code files that every folder should hold. The others are loaded where a folder has them.
 CORE_CODE_FILES = ("NCM.csv", "PAIS.csv", "PAIS_BLOCO.csv", "URF.csv")
 
+# A folder is a self-contained set of published files, so a file is known by folder and name.
+FILE_KEY = ["folder_id", "file_name"]
+
 
 class SourceFile(NamedTuple):
     """A file that the publisher is expected to serve."""

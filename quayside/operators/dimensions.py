@@ -8,8 +8,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside import runtime
 from quayside.model import CODE_TABLES, DIMENSIONS
-from quayside.runtime import MAX_BROADCAST_BYTES
 
 # The column of each dimension that points one level up.
 _PARENTS = {
@@ -75,26 +75,26 @@ class Dimensions:
         joins = []
         for name, (key, *attributes) in reversed(DIMENSIONS.items()):
             if wanted := [attribute for attribute in attributes if attribute in needed]:
-                joins.append((name, wanted))
+                joins.append((name, key, wanted))
                 needed = (needed - set(wanted) | {key}) - present
         if needed:
             raise ValueError(f"cannot look up {columns} from rows without {sorted(needed)}")
 
         stepping_stones = []
-        for name, wanted in reversed(joins):
-            rows = self._look_up(rows, name, wanted)
+        for name, key, wanted in reversed(joins):
+            rows = self.look_up(rows, name, self[name].select(key, *wanted))
             stepping_stones += [column for column in wanted if column not in columns]
         return rows.drop(*stepping_stones)
 
     def flag_listed(self, rows: DataFrame, name: str, flag: str) -> DataFrame:
         """Add the column ``flag``: whether the dimension knows the row's code, named or not."""
-        return self._look_up(rows, name, [F.lit(True).alias(flag)]).fillna({flag: False})
+        listed = self[name].select(DIMENSIONS[name][0], F.lit(True).alias(flag))
+        return self.look_up(rows, name, listed).fillna({flag: False})
 
-    def _look_up(self, rows: DataFrame, name: str, columns: Sequence[Column | str]) -> DataFrame:
-        key = DIMENSIONS[name][0]
-        lookup = self[name].select(key, *columns)
-        is_small = self._size_of(name) <= MAX_BROADCAST_BYTES
-        return rows.join(F.broadcast(lookup) if is_small else lookup, key, "left")
+    def look_up(self, rows: DataFrame, name: str, per_code: DataFrame) -> DataFrame:
+        """Add the columns of ``per_code``, which has at most one row per code of the dimension."""
+        is_small = self._size_of(name) <= runtime.MAX_BROADCAST_BYTES
+        return rows.join(F.broadcast(per_code) if is_small else per_code, DIMENSIONS[name][0], "left")
 
 
 def list_members(dimensions: Dimensions) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -68,9 +68,11 @@ class TradeFilter:
         return self.period_start is not None and self.period_end is not None
 
     @property
-    def code_columns(self) -> list[str]:
-        """The code columns that this filter restricts."""
-        return [column for name, column in CODE_LISTS.items() if getattr(self, name)]
+    def allowed(self) -> dict[str, Sequence]:
+        """The values that pass, for each column that a list restricts."""
+        calendar = {} if self.has_range else {"year": self.years, "month": self.months}
+        codes = {column: getattr(self, name) for name, column in CODE_LISTS.items()}
+        return {column: values for column, values in {"flow": self.flows, **calendar, **codes}.items() if values}
 
     @property
     def product_grain_lists(self) -> list[str]:
@@ -86,39 +88,25 @@ class TradeFilter:
     def in_last_months(self, n_months: int, last_period: int) -> TradeFilter:
         return replace(self, period_start=window_start(last_period, n_months), period_end=last_period)
 
-    def partition_condition(self) -> Column:
-        """The part of the filter on flow and year alone, by which Spark skips whole partitions."""
-        in_flows = F.col("flow").isin(*self.flows)
-        if self.has_range:
-            return in_flows & F.col("year").between(self.period_start // 100, self.period_end // 100)
-        return _all_of([in_flows, *_in_list("year", self.years)])
+    def range_condition(self) -> Column:
+        """The range of periods, if any. It is repeated on ``year`` alone, by which partitions are skipped."""
+        if not self.has_range:
+            return F.lit(True)
+        in_years = F.col("year").between(self.period_start // 100, self.period_end // 100)
+        return in_years & period().between(self.period_start, self.period_end)
 
     def condition(self) -> Column:
-        """The whole filter, for rows that have all of ``code_columns``."""
-        clauses = [self.partition_condition()]
-        if self.has_range:
-            clauses.append(period().between(self.period_start, self.period_end))
-        else:
-            clauses += _in_list("month", self.months)
-        for name, column in CODE_LISTS.items():
-            clauses += _in_list(column, getattr(self, name))
-        return _all_of(clauses)
+        """The whole filter, for rows that have all the columns in ``allowed``."""
+        lists = [F.col(column).isin(list(values)) for column, values in self.allowed.items()]
+        return reduce(operator.and_, lists, self.range_condition())
 
 
 ALL_TRADE = TradeFilter(flows=FLOWS)
 
 
-def _in_list(column: str, values: Sequence) -> list[Column]:
-    return [F.col(column).isin(list(values))] if values else []
-
-
-def _all_of(clauses: Iterable[Column]) -> Column:
-    return reduce(operator.and_, clauses)
-
-
 def filter_lines(lines: DataFrame, dimensions: Dimensions, selection: TradeFilter) -> DataFrame:
     """The product facts that pass, with any codes that had to be looked up to decide it."""
-    return dimensions.attach(lines, *selection.code_columns).where(selection.condition())
+    return dimensions.attach(lines, *selection.allowed).where(selection.condition())
 
 
 def filter_municipal(municipal: DataFrame, selection: TradeFilter) -> DataFrame:

@@ -45,9 +45,11 @@ def code_totals(
     facts: DataFrame, columns: Iterable[str], measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """``n_records`` and sums per ``by``, ``fact_column`` and ``code``. A null code forms a group."""
-    as_text = [F.col(column).cast("string").alias(column) for column in columns]
-    codes = facts.unpivot([*by, *measures], as_text, "fact_column", "code")
-    return codes.groupBy(*by, "fact_column", "code").agg(record_count(), *sums(*measures))
+    columns = list(columns)
+    each_code = F.posexplode(F.array(*[F.col(column).cast("string") for column in columns]))
+    codes = facts.select(*by, *measures, each_code.alias("position", "code"))
+    totals = codes.groupBy(*by, "position", "code").agg(record_count(), *sums(*measures))
+    return totals.withColumn("fact_column", F.get(F.lit(columns), "position")).drop("position")
 
 
 def member_totals(

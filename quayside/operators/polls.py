@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.literals import literal_rows
-from quayside.model import SOURCE_FILE_SCHEMA, SourceFile
-
-FILE_KEY = ["folder_id", "file_name"]
+from quayside.model import FILE_KEY, SOURCE_FILE_SCHEMA, SourceFile
 
 # A file's history is followed in spans of this many poll ids, so that no task gets all of it.
 POLLS_PER_SPAN = 100_000

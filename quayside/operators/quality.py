@@ -38,12 +38,13 @@ def _code_usage(facts: DataFrame, grain: Grain, tables: Sequence[str]) -> DataFr
 
 
 def _listed_codes(code_lines: CodeLines, tables: Iterable[str]) -> DataFrame:
-    """One row per line of the code tables that has a code."""
+    """Each code of the code tables, with the ``n_lines`` on which it stands."""
     listings = [
         code_lines(name).select(F.lit(name).alias("dimension"), F.col(CODE_TABLES[name].key).alias("code"))
         for name in dict.fromkeys(tables)
     ]
-    return reduce(DataFrame.union, listings).where(F.isnotnull("code"))
+    listed = reduce(DataFrame.union, listings).where(F.isnotnull("code"))
+    return listed.groupBy("dimension", "code").agg(F.count("*").alias("n_lines"))
 
 
 def orphan_codes(lines: DataFrame, municipal: DataFrame, code_lines: CodeLines) -> DataFrame:
@@ -52,7 +53,7 @@ def orphan_codes(lines: DataFrame, municipal: DataFrame, code_lines: CodeLines)
     in_municipal = ("country", "state", "municipality")
     usage = _code_usage(lines, PRODUCT, in_lines).union(_code_usage(municipal, MUNICIPAL, in_municipal))
     listed = _listed_codes(code_lines, in_lines + in_municipal)
-    return usage.join(listed, ["dimension", "code"], "left_anti").select(*usage.columns)
+    return usage.join(listed, ["dimension", "code"], "left").where(F.isnull("n_lines")).select(*usage.columns)
 
 
 def repeated_code_impact(lines: DataFrame, municipal: DataFrame, code_lines: CodeLines) -> DataFrame:
@@ -60,12 +61,7 @@ def repeated_code_impact(lines: DataFrame, municipal: DataFrame, code_lines: Cod
     in_lines = ("product", "country", "state", "mode", "customs")
     in_municipal = ("municipality",)
     usage = _code_usage(lines, PRODUCT, in_lines).union(_code_usage(municipal, MUNICIPAL, in_municipal))
-    repeated = (
-        _listed_codes(code_lines, in_lines + in_municipal)
-        .groupBy("dimension", "code")
-        .agg(F.count("*").alias("n_lines"))
-        .where(F.col("n_lines") > 1)
-    )
+    repeated = _listed_codes(code_lines, in_lines + in_municipal).where(F.col("n_lines") > 1)
     extra_lines = F.col("n_lines") - 1
     return (
         repeated.join(usage.drop("grain"), ["dimension", "code"], "left")

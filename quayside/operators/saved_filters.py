@@ -1,18 +1,21 @@
 """Evaluate many saved dashboard filters in one scan of the facts.
 
 Joining facts to filters would test every pair and copy each fact once per match. Saved filters are
-settings, not data, so they are compiled into the plan instead: each fact gets one bit per filter,
-facts are summed per bit pattern, and only those sums are handed out to the filters.
+settings, not data, so they are turned into an index instead, in which each listed value has one bit
+for every filter that allows it. A fact takes one lookup per column, however many filters there are
+and however long their lists. Facts are summed per bit pattern, and only those sums are handed out
+to the filters.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.literals import literal_rows, literal_table, mapped
@@ -20,9 +23,14 @@ from quayside.functions.measures import record_count, sums
 from quayside.model import EXPORTS, FLOWS
 from quayside.operators.dimensions import Dimensions
 from quayside.operators.filters import TradeFilter
+from quayside.runtime import broadcast_if_small
 
 # The bits of a positive 64-bit pattern. More filters than this take further scans.
 FILTERS_PER_SCAN = 63
+_ALL_BITS = (1 << FILTERS_PER_SCAN) - 1
+
+# Spark searches a constant map from its start, so a longer index is joined as a table.
+_MAX_MAP_ENTRIES = 32
 
 # The column of the saved filter table behind each field of a filter.
 SAVED_COLUMNS = {
@@ -89,19 +97,68 @@ def _scan(
     measures: Sequence[str],
 ) -> DataFrame:
     bits = {filter_id: 1 << position for position, filter_id in enumerate(filters)}
-    in_reach = reduce(operator.or_, [f.partition_condition() for f in filters.values()], F.lit(False))
-    flags = [F.when(filters[i].condition(), bit).otherwise(0) for i, bit in bits.items()]
-    pattern = reduce(operator.add, flags, F.lit(0).cast("long")).alias("pattern")
-
-    codes = {column for selection in filters.values() for column in selection.code_columns}
-    candidates = dimensions.attach(facts.where(in_reach), *codes)
-    per_pattern = candidates.groupBy(pattern, *by).agg(record_count(), *sums(*measures))
+    by_bit = {bits[filter_id]: selection for filter_id, selection in filters.items()}
+    matched = _with_pattern(facts.where(_in_reach(filters.values())), dimensions, by_bit)
+    per_pattern = matched.groupBy("pattern", *by).agg(record_count(), *sums(*measures))
 
     owners = literal_rows(bits.items(), "filter_id bigint, bit bigint")
     matching = F.filter(owners, lambda owner: owner["bit"].bitwiseAND(F.col("pattern")) != 0)
     return per_pattern.withColumn("filter_id", F.explode(matching["filter_id"])).drop("pattern")
 
 
+def _in_reach(filters: Collection[TradeFilter]) -> Column:
+    """The flows and years that any filter can match, so that other partitions are not read."""
+    in_flows = F.col("flow").isin(sorted({flow for f in filters for flow in f.flows}))
+    bounds = [(f.period_start // 100, f.period_end // 100) if f.has_range else f.years for f in filters]
+    years = [year for of_filter in bounds for year in of_filter if year is not None]
+    return in_flows & F.col("year").between(min(years), max(years)) if years and all(bounds) else in_flows
+
+
+def _with_pattern(facts: DataFrame, dimensions: Dimensions, by_bit: Mapping[int, TradeFilter]) -> DataFrame:
+    """Add ``pattern``: the bits of the filters that a fact passes.
+
+    Lists on codes that come through the product are decided once per product, not once per fact.
+    """
+    columns = list(dict.fromkeys(column for selection in by_bit.values() for column in selection.allowed))
+    own = [column for column in columns if column in facts.columns]
+
+    in_range = [F.when(f.range_condition(), bit).otherwise(0) for bit, f in by_bit.items() if f.has_range]
+    without_range = F.lit(sum(bit for bit, f in by_bit.items() if not f.has_range)).cast("long")
+    pattern = reduce(operator.add, in_range, without_range).bitwiseAND(F.col("own_bits"))
+    facts = _with_passed_bits(facts, "own_bits", by_bit, own)
+
+    if inherited := [column for column in columns if column not in own]:
+        products = dimensions.attach(dimensions["product"], *inherited)
+        products = _with_passed_bits(products, "product_bits", by_bit, inherited)
+        facts = dimensions.look_up(facts, "product", products.select("product_code", "product_bits"))
+        pattern = pattern.bitwiseAND(F.coalesce("product_bits", F.lit(_unrestricted(by_bit, inherited))))
+    return facts.withColumn("pattern", pattern)
+
+
+def _unrestricted(by_bit: Mapping[int, TradeFilter], columns: Sequence[str]) -> int:
+    return sum(bit for bit, selection in by_bit.items() if selection.allowed.keys().isdisjoint(columns))
+
+
+def _with_passed_bits(
+    rows: DataFrame, name: str, by_bit: Mapping[int, TradeFilter], columns: Sequence[str]
+) -> DataFrame:
+    """Add the bits of the filters whose lists on ``columns`` a row passes."""
+    types = dict(rows.dtypes)
+    passed = F.lit(_ALL_BITS)
+    for column in columns:
+        index = Counter()
+        for bit, selection in by_bit.items():
+            index.update({value: bit for value in selection.allowed.get(column, ()) if value is not None})
+        schema = f"{column} {types[column]}, {column}_bits bigint"
+        if len(index) <= _MAX_MAP_ENTRIES:
+            listed = F.try_element_at(F.map_from_entries(literal_rows(index.items(), schema)), column)
+        else:
+            table = broadcast_if_small(literal_table(rows.sparkSession, index.items(), schema), len(index))
+            rows, listed = rows.join(table, column, "left"), F.col(f"{column}_bits")
+        passed = passed.bitwiseAND(F.zeroifnull(listed).bitwiseOR(_unrestricted(by_bit, [column])))
+    return rows.withColumn(name, passed)
+
+
 def with_unmatched_flows(totals: DataFrame, filters: Mapping[int, TradeFilter]) -> DataFrame:
     """Add a row of nulls per filter and selected flow, so that one without matches is reported."""
     chosen = [(filter_id, flow) for filter_id, f in filters.items() for flow in f.flows]

@@ -71,8 +71,8 @@ def load_country_dimension(spark: SparkSession, data_dir: str, out: str | None =
     """Build each folder's country dimension from its raw country and bloc files."""
     names = [CODE_TABLES[table].file_name for table in ("country", "bloc")]
     polls = PublishedTables(spark, data_dir).polls.where(F.col("file_name").isin(names))
-    files = landing.decode_files(current_copies(polls, "file_bytes"))
-    countries = build_dimension("country", partial(landing.read_code_lines, files), by=["folder_id"])
+    blocks = landing.read_blocks(current_copies(polls, "file_bytes"))
+    countries = build_dimension("country", partial(landing.read_code_lines, blocks), by=["folder_id"])
     return store(countries, out or new_folder(spark, "country_dimension"))
 
 

@@ -1,7 +1,7 @@
 """Read CSV files that landed as rows of a table, one row per poll of a published file.
 
 A poll holds a whole file, so one task decodes it. It is then cut into blocks of lines that are
-spread over the cluster, so that a very large file is split and typed by many tasks. Files too large
+spread over the cluster, so that a very large file is checked and typed by many tasks. Files too large
 for one value (2 GB) are read from their paths by :mod:`quayside.sources.yearly_csv`.
 """
 
@@ -17,6 +17,7 @@ from quayside.functions.literals import mapped
 from quayside.model import (
     CODE_TABLES,
     CONTROL_COLUMNS,
+    FILE_KEY,
     FLOWS,
     GRAINS,
     IMPORT_ONLY_MEASURES,
@@ -38,9 +39,12 @@ _FALLBACK_COLUMNS = {"NO_PAIS_ESP": "NO_PAIS", "NO_BLOCO_ESP": "NO_BLOCO"}
 _ABSENT_VALUES = {"CO_PAIS_ISOA3": ""}
 
 
-def poll_directory(spark: SparkSession, path: str, folder_id: int = 0) -> DataFrame:
-    """One poll of every CSV file below ``path``. Modification times serve as stamps and poll ids."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+def poll_directory(spark: SparkSession, path: str, folder_id: int = 0, names: str = "*.csv") -> DataFrame:
+    """One poll of every file below ``path`` that matches ``names``. No two may share a name.
+
+    Modification times serve as stamps and as poll ids.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
     modified = F.unix_micros("modificationTime")
     return reader.load(path).select(
         modified.alias("poll_id"),
@@ -68,16 +72,22 @@ def with_file_kind(copies: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that later filters do not compute it again."""
+    """Add a costly column behind a generator, which keeps Catalyst from inlining it at each use."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def decode_files(copies: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by the file's ``encoding``, ``text`` and ``header``."""
+def read_blocks(copies: DataFrame) -> DataFrame:
+    """Replace each copy's ``file_bytes`` by rows of ``encoding``, ``header``, ``block_no`` and ``block``.
+
+    A file without data lines has one row with an empty block.
+    """
     content = F.col("file_bytes")
     files = copies.withColumn("encoding", csv_text.encoding_of(content))
     files = _computed_once(files, "text", csv_text.decoded(content, F.col("encoding")))
-    return files.drop("file_bytes").withColumn("header", csv_text.header_of(F.col("text")))
+    files = files.withColumn("header", csv_text.header_of(F.col("text")))
+    cut = F.posexplode_outer(csv_text.blocks_of(F.col("text"), LINES_PER_BLOCK)).alias("block_no", "block")
+    blocks = files.select("*", cut).drop("file_bytes", "text").fillna({"block_no": 0, "block": ""})
+    return blocks.hint("rebalance", *FILE_KEY, "block_no")
 
 
 def _bad_line_pattern() -> Column:
@@ -89,40 +99,33 @@ def _bad_line_pattern() -> Column:
     return csv_text.bad_line_pattern(F.col("header"), mapped(F.concat_ws(" ", "flow", "file_group"), measures))
 
 
-def decode_fact_files(copies: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
-    """Decode copies of the given fact files. ``loadable`` tells that a file has no bad line."""
-    decoded = decode_files(with_file_kind(copies, files))
-    return decoded.withColumn("loadable", F.regexp_instr("text", _bad_line_pattern()) == 0)
+def is_loadable() -> Column:
+    """Aggregate over blocks of fact files that have their kind: whether none has a bad line."""
+    return F.bool_and(F.regexp_instr("block", _bad_line_pattern()) == 0)
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """Replace each file's ``text`` by one row per data ``line``, with ``line_no`` from 1."""
-    kept = [name for name in files.columns if name != "text"]
-    cut = F.posexplode(csv_text.blocks_of(F.col("text"), LINES_PER_BLOCK))
-    blocks = files.select(*kept, cut.alias("block_no", "block"))
-    spread = blocks.hint("rebalance", "folder_id", "file_name", "block_no")
-    lines = spread.select("*", F.posexplode(csv_text.lines_of(F.col("block"))).alias("i", "line"))
-    line_no = F.col("block_no").cast("long") * LINES_PER_BLOCK + F.col("i") + 1
-    return lines.select(*kept, line_no.alias("line_no"), "line")
+def _data_lines(blocks: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per data ``line``, with its ``line_no`` from 1 and ``columns``, computed once per block."""
+    described = blocks.select(*FILE_KEY, "block_no", "block", *columns)
+    lines = described.select("*", F.posexplode(csv_text.lines_of(F.col("block"))).alias("offset", "line"))
+    line_no = F.col("block_no").cast("long") * LINES_PER_BLOCK + F.col("offset") + 1
+    return lines.withColumn("line_no", line_no).drop("block_no", "block", "offset")
 
 
-def bad_lines(fact_files: DataFrame) -> DataFrame:
-    """The lines that keep decoded fact files from being loaded, with their positions."""
-    rejected = fact_files.where(~F.col("loadable"))
-    lines = data_lines(
-        rejected.select("folder_id", "file_name", "text", _bad_line_pattern().alias("pattern"))
-    )
+def bad_lines(fact_blocks: DataFrame) -> DataFrame:
+    """The lines that keep fact files from being loaded, with their positions."""
+    checked = _computed_once(fact_blocks, "pattern", _bad_line_pattern())
+    suspects = _data_lines(checked.where(F.regexp_instr("block", F.col("pattern")) > 0), "pattern")
     is_bad = F.regexp_instr(F.concat(F.lit("\n"), "line"), F.col("pattern")) > 0
-    return lines.where(is_bad).drop("pattern")
+    return suspects.where(is_bad).select(*FILE_KEY, "line_no", "line")
 
 
-def read_cells(files: DataFrame) -> DataFrame:
-    """One row per data line of decoded files, with ``cells`` by header name, whatever the header."""
-    lines = data_lines(files.select("folder_id", "file_name", "encoding", "header", "text"))
+def read_cells(blocks: DataFrame) -> DataFrame:
+    """One row per data line, with its ``cells`` by header name, whatever the header is."""
+    lines = _data_lines(blocks, "encoding", "header")
     split = _computed_once(lines, "fields", csv_text.fields_of(F.col("line"), F.size("header")))
-    cells = F.transform("header", lambda _, i: csv_text.cell(F.get("fields", i)))
-    by_name = F.map_from_arrays("header", cells).alias("cells")
-    return split.select("folder_id", "file_name", "line_no", "encoding", by_name)
+    cells = F.transform("header", lambda _, position: csv_text.cell(F.col("fields"), position))
+    return split.select(*FILE_KEY, "line_no", "encoding", F.map_from_arrays("header", cells).alias("cells"))
 
 
 def _position(published: str | None) -> Column:
@@ -135,44 +138,38 @@ def _position(published: str | None) -> Column:
     return position
 
 
-def read_columns(
-    files: DataFrame, columns: Mapping[str, str | None], keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per data line of decoded files, with ``columns`` as text, matched by header name."""
-    kept = ["folder_id", "file_name", *keep]
+def read_columns(blocks: DataFrame, columns: Mapping[str, str | None], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per data line, with ``columns`` as text, matched by header name."""
     positions = F.array(*map(_position, columns.values())).alias("positions")
-    lines = data_lines(files.select(*kept, "text", positions, F.size("header").alias("width")))
+    lines = _data_lines(blocks, *keep, positions, F.size("header").alias("width"))
     split = lines.withColumn("fields", csv_text.fields_of(F.col("line"), F.col("width")))
 
-    places = {name: F.col("positions")[i] for i, name in enumerate(columns)}
-    picked = split.withColumns({name: F.get("fields", place) for name, place in places.items()})
-    cells = [
-        F.when(places[name] < 0, F.lit(_ABSENT_VALUES.get(published)))
-        .otherwise(csv_text.cell(F.col(name)))
-        .alias(name)
-        for name, published in columns.items()
-    ]
-    return picked.select(*kept, "line_no", *cells)
+    def cell(position: Column, published: str | None) -> Column:
+        value = csv_text.cell(F.col("fields"), position)
+        if published in _ABSENT_VALUES:
+            return F.when(position < 0, _ABSENT_VALUES[published]).otherwise(value)
+        return value
+
+    cells = [cell(F.get("positions", i), published).alias(name) for i, (name, published) in enumerate(columns.items())]
+    return split.select(*FILE_KEY, *keep, "line_no", *cells)
 
 
-def read_facts(fact_files: DataFrame, grain: Grain) -> DataFrame:
-    """The typed rows of decoded fact files that are known to be loadable."""
-    text = read_columns(fact_files, grain.layout(), keep=["flow"])
+def read_facts(fact_blocks: DataFrame, grain: Grain) -> DataFrame:
+    """The typed rows of fact files that have their kind and are known to be loadable."""
+    text = read_columns(fact_blocks, grain.layout(), keep=["flow"])
     typed = {name: F.col(name).try_cast("int") for name in PERIOD_COLUMNS}
     for name in grain.measures:
         value = F.col(name).try_cast("double")
-        is_import = F.col("flow") == IMPORTS
-        typed[name] = F.when(is_import, value) if name in IMPORT_ONLY_MEASURES else value
-    return text.withColumns(typed).select("folder_id", "file_name", *grain.columns)
+        typed[name] = F.when(F.col("flow") == IMPORTS, value) if name in IMPORT_ONLY_MEASURES else value
+    return text.withColumns(typed).select(*FILE_KEY, *grain.columns)
 
 
-def read_code_lines(files: DataFrame, name: str) -> DataFrame:
-    """The lines of one code table in each folder's decoded files."""
+def read_code_lines(blocks: DataFrame, name: str) -> DataFrame:
+    """Each folder's lines of one code table."""
     table = CODE_TABLES[name]
-    of_table = files.where(F.col("file_name") == table.file_name)
-    return read_columns(of_table, table.columns).drop("file_name")
+    return read_columns(blocks.where(F.col("file_name") == table.file_name), table.columns).drop("file_name")
 
 
-def read_control_lines(control_files: DataFrame) -> DataFrame:
-    """The lines of decoded control files, as uncleaned text."""
-    return read_columns(control_files, CONTROL_COLUMNS)
+def read_control_lines(control_blocks: DataFrame) -> DataFrame:
+    """The lines of control files, as uncleaned text."""
+    return read_columns(control_blocks, CONTROL_COLUMNS)

@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 
 from quayside.filesystem import exists, size_in_bytes
 from quayside.functions.literals import empty_table
+from quayside.model import DIMENSIONS
+from quayside.runtime import default_setting
 
 log = logging.getLogger(__name__)
 
+_OPEN_FILES_PER_TASK = 16
+_NAME_COLUMNS = {name for columns in DIMENSIONS.values() for name in columns if name.endswith("_name")}
+
 
 class WriteReport(NamedTuple):
     """The rows that a write added, and the table's size afterwards."""
@@ -31,15 +36,21 @@ def write_table(
     *,
     keep_other_partitions: bool = False,
 ) -> WriteReport:
-    """Replace the table at ``path``, or only those of its partitions that occur in ``rows``."""
+    """Replace the table at ``path``, or only those of its partitions that occur in ``rows``.
+
+    A task keeps a file open per partition, which spares it sorting and spilling wide rows. Name
+    columns get no statistics, as they cost much to keep and rows are never ordered by them.
+    """
+    options = {
+        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        "parquet.size.statistics.enabled": False,
+        **{f"parquet.column.statistics.enabled#{name}": False for name in rows.columns if name in _NAME_COLUMNS},
+    }
     counter = Observation()
-    (
-        rows.observe(counter, F.count("*").alias("n_rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path, partitionBy=list(partition_by) or None, compression="snappy")
-    )
+    writer = rows.observe(counter, F.count("*").alias("n_rows")).write.options(**options)
+    with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK)):
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
     report = WriteReport(path, counter.get["n_rows"], size_in_bytes(rows.sparkSession, path))
     log.info("%s: wrote %d rows, now %d bytes", *report)
     return report

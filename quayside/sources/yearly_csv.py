@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import DECIMAL, DIGITS, matches
-from quayside.model import PERIOD_COLUMNS, Grain
+from quayside.model import Grain, SourceFile
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -31,32 +31,29 @@ def detect_encodings(spark: SparkSession, paths: Iterable[str]) -> dict[str, str
     return {path: LATIN_1 if path in latin else UTF_8 for path in paths}
 
 
-def read_yearly_file(
-    spark: SparkSession, path: str, grain: Grain, flow: str, encoding: str
-) -> DataFrame:
+def read_yearly_file(spark: SparkSession, path: str, grain: Grain, file: SourceFile, encoding: str) -> DataFrame:
     """The typed rows of one yearly file, or of a folder of pieces that share their header.
 
     Columns are matched by header name: extra ones are dropped and absent ones are null. Reading
-    fails on a year, month or measure that is not a number.
+    fails on a malformed number, and on a row of another year, which could displace that year's rows.
     """
     text = spark.read.csv(
         path, sep=";", header=True, escape='"', encoding=encoding, enforceSchema=False, mode="FAILFAST"
     )
-    layout = grain.layout(flow)
+    layout = grain.layout(file.flow)
     header = set(text.columns)
 
     def cell(name: str) -> Column:
         return F.col(layout[name]) if layout.get(name) in header else F.lit(None).cast("string")
 
     def number(name: str, is_valid: Column, data_type: str) -> Column:
-        problem = F.concat_ws(" ", F.lit(f"malformed {name} in {path}:"), cell(name))
-        return F.when(is_valid, cell(name)).otherwise(F.raise_error(problem)).cast(data_type)
-
-    columns = {"flow": F.lit(flow)}
-    for name in PERIOD_COLUMNS:
-        columns[name] = number(name, matches(cell(name), DIGITS), "int")
-    for name in grain.codes:
-        columns[name] = cell(name)
-    for name in grain.measures:
-        columns[name] = number(name, cell(name).isNull() | matches(cell(name), DECIMAL), "double")
-    return text.select(*[value.alias(name) for name, value in columns.items()])
+        problem = F.concat_ws(" ", F.lit(f"bad {name} in {path}:"), cell(name))
+        return F.when(is_valid, cell(name)).otherwise(F.raise_error(problem)).cast(data_type).alias(name)
+
+    return text.select(
+        F.lit(file.flow).alias("flow"),
+        number("year", cell("year") == str(file.year), "int"),
+        number("month", matches(cell("month"), DIGITS), "int"),
+        *[cell(name).alias(name) for name in grain.codes],
+        *[number(name, cell(name).isNull() | matches(cell(name), DECIMAL), "double") for name in grain.measures],
+    )

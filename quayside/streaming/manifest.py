@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.measures import sums
-from quayside.operators.polls import FILE_KEY, checksum, is_complete, newest, size_bytes
+from quayside.model import FILE_KEY
+from quayside.operators.polls import checksum, is_complete, newest, size_bytes
 from quayside.sources.parquet import read_table
 from quayside.sources.versioned import KeyedTable
 from quayside.streaming.job import StreamingJob

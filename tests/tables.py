@@ -94,6 +94,11 @@ def read_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def listing(folder):
+    """Every file below ``folder`` with its modification time, to show that nothing was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(folder, query):
     """The result of DuckDB SQL over a folder's tables."""
     with duckdb.connect() as database:

@@ -1,12 +1,17 @@
 """Loading files that landed as bytes. All file contents, the corrupt ones too, are made up."""
 
 from functools import partial
+from hashlib import sha256
 
 import pytest
 
+from quayside.jobs import load
+from quayside.jobs.sync import held_copies, sync_files
+from quayside.model import PRODUCT
 from quayside.plans import ingest
+from quayside.sources import landing
 from tests import by_hand
-from tests.tables import assert_rows, read_rows
+from tests.tables import assert_rows, poll, read_rows
 
 WORKED_BY_HAND = {
     "load_product_facts": partial(by_hand.typed_facts, names=by_hand.PRODUCT_FILES),
@@ -22,3 +27,58 @@ WORKED_BY_HAND = {
 def test_plan_matches_reading_each_file_by_hand(spark, data_dir, name):
     expected = WORKED_BY_HAND[name](read_rows(data_dir, "landing_files"))
     assert_rows(getattr(ingest, name)(spark, data_dir), expected)
+
+
+HEADER = "CO_ANO;CO_MES;VL_FOB\n"
+
+
+def test_a_bad_copy_is_rejected_whole_and_no_older_one_takes_its_place(publish, tmp_path):
+    polls = [
+        poll(1, "EXP_2025.csv", HEADER + "2025;1;1\n"),
+        poll(2, "EXP_2025.csv", HEADER + "2025;1;2\n2025;1;two\n"),
+        poll(3, "IMP_2025.csv", HEADER + "2025;1;3\n"),
+        poll(4, "IMP_2025.csv", HEADER + "2025;1;4", announced=999),
+        poll(5, "IMP_2026.csv", HEADER),
+    ]
+    loaded = load.load_landed_facts(publish(landing_files=polls).polls, PRODUCT, str(tmp_path))
+    assert_rows(loaded.facts.select("flow", "fob_usd"), [("imp", 3.0)])
+    statuses = {"EXP_2025": "REJECTED", "EXP_2026": "SKIPPED", "IMP_2025": "LOADED", "IMP_2026": "LOADED"}
+    assert_rows(loaded.files, [(1, f"{name}.csv", status) for name, status in statuses.items()])
+    assert loaded.counts == {"LOADED": 2, "REJECTED": 1, "SKIPPED": 1}
+    assert loaded.written.n_rows == 1 and loaded.written.n_bytes > 0
+    assert list(tmp_path.glob("flow=imp/year=2025/*.snappy.parquet"))
+
+
+@pytest.mark.parametrize("name", ["load_product_facts", "load_code_files", "audit_fact_files"])
+def test_results_do_not_depend_on_where_files_are_cut(spark, folders, monkeypatch, name):
+    monkeypatch.setattr(landing, "LINES_PER_BLOCK", 2)
+    expected = WORKED_BY_HAND[name](read_rows(folders["awkward"], "landing_files"))
+    assert_rows(getattr(ingest, name)(spark, folders["awkward"]), expected)
+
+
+def test_the_audit_stores_bad_lines_with_their_positions(spark, publish, tmp_path):
+    polls = [
+        poll(1, "EXP_2025.csv", HEADER + '2025;1;1\n\n\n2025;;1\n2025;1\n2025;1;"1;5"'),
+        poll(2, "EXP_2026.csv", "CO_ANO\n2026\n"),
+        poll(3, "IMP_2026.csv", ""),
+    ]
+    audit = load.audit_fact_files(publish(landing_files=polls).polls, str(tmp_path))
+    assert_rows(audit.select("n_lines", "n_bad_lines"), [(4, 2), (1, 1), (0, 0)])
+    expected = [(1, "EXP_2025.csv", 2, "2025;;1"), (1, "EXP_2025.csv", 4, '2025;1;"1;5"'), (1, "EXP_2026.csv", 1, "2026")]
+    assert_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
+def test_held_copies_carry_over_between_runs_and_survive_cut_polls(spark, publish, tmp_path):
+    first = [poll(1, "NCM.csv", "old", "monday")]
+    second = [poll(2, "NCM.csv", "other", "monday"), poll(3, "NCM.csv", "ne", "friday", announced=3)]
+    assert sync_files(publish(landing_files=first).polls, str(tmp_path)).ok
+
+    report = sync_files(publish(landing_files=first + second).polls, str(tmp_path))
+    assert_rows(report.outcomes, [(2, 1, "NCM.csv", "CACHE", 1), (3, 1, "NCM.csv", "ERROR", 1)])
+    assert report.counts == {"DOWNLOADED": 0, "CACHE": 1, "ERROR": 1} and not report.ok
+    held = held_copies(spark, str(tmp_path))
+    assert_rows(held.read(), [(1, "NCM.csv", 1, "monday", 3, sha256(b"old").hexdigest(), b"old")])
+
+    forced = sync_files(publish(landing_files=second).polls, str(tmp_path), force=True)
+    assert_rows(forced.outcomes.select("status", "held_poll_id"), [("DOWNLOADED", 2), ("ERROR", 2)])
+    assert_rows(held.read("file_bytes"), [(1, "NCM.csv", b"other")])

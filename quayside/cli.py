@@ -12,6 +12,7 @@ from quayside.dashboard import Dashboard
 from quayside.jobs.file_store import FileStore
 from quayside.jobs.load import load_dimension_files, load_yearly_files
 from quayside.jobs.update import run_update
+from quayside.jobs.validation import validate
 from quayside.jobs.warehouse import Warehouse
 from quayside.model import CODE_GROUP, DEFAULT_YEARS, FILE_GROUPS, FLOWS, grains_of
 from quayside.operators.filters import CODE_LISTS, TradeFilter
@@ -53,17 +54,26 @@ def _update(args: argparse.Namespace) -> bool:
 
 
 def _load(args: argparse.Namespace) -> bool:
-    spark = build_session()
-    warehouse = Warehouse(spark, args.warehouse)
-    loads = [
-        load_yearly_files(spark, args.csv_dir, warehouse.fact_path(grain), args.years, grain)
-        for grain in grains_of(args.groups)
-    ]
+    warehouse = Warehouse(build_session(), args.warehouse)
+    loads = [load_yearly_files(args.csv_dir, warehouse, args.years, grain) for grain in grains_of(args.groups)]
     if CODE_GROUP in args.groups:
         load_dimension_files(args.csv_dir, warehouse)
     return all(load.written for load in loads)
 
 
+def _refresh(args: argparse.Namespace) -> bool:
+    rebuilt = Warehouse(build_session(), args.warehouse).refresh_enriched()
+    print("rebuilt" if rebuilt else "up to date")
+    return True
+
+
+def _validate(args: argparse.Namespace) -> bool:
+    tables = PublishedTables(build_session(), args.data_dir)
+    result = validate(tables.lines, tables.municipal, tables.control_lines, args.years)
+    result.checks.groupBy("dataset", "status").count().orderBy("dataset", "status").show(50)
+    return result.ok
+
+
 def _page(args: argparse.Namespace) -> bool:
     selection = TradeFilter(**{field.name: getattr(args, field.name) for field in fields(TradeFilter)})
     Dashboard(_STAR_KINDS[args.kind](build_session(), args.tables), selection).write_page(args.out)
@@ -97,6 +107,13 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--force", action="store_true", help="load unchanged files too")
     update.add_argument("--skip-validation", action="store_true")
 
+    refresh = command("refresh", _refresh, "Rebuild a warehouse's enriched tables if they are stale.")
+    refresh.add_argument("warehouse")
+
+    check = command("validate", _validate, "Check a folder of published tables against its control totals.")
+    check.add_argument("data_dir")
+    check.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
+
     page = command("page", _page, "Write every dashboard panel for one filter.")
     page.add_argument("tables")
     page.add_argument("out")

@@ -7,17 +7,15 @@ two writes changes nothing, and the next run reuses its number and overwrites wh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.filesystem import exists, size_in_bytes
-from quayside.functions.literals import empty_table
-from quayside.functions.measures import record_count, sums
 from quayside.model import CODE_TABLES, DIMENSIONS, FILE_KEY, MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, text_schema
 from quayside.operators.dimensions import Dimensions, first_lines
-from quayside.sources.parquet import WriteReport, write_table
+from quayside.operators.reconcile import control_figures
+from quayside.runtime import broadcast_if_small
+from quayside.sources.parquet import WriteReport, read_partitions, write_table
 from quayside.sources.versioned import KeyedTable
 
 _LEDGER_SCHEMA = """
@@ -34,15 +32,16 @@ class FileStore:
         self.spark = spark
         self.root = root
         self.ledger = KeyedTable(spark, f"{root}/loaded_files", _LEDGER_SCHEMA, FILE_KEY)
+        self._extents: dict[int, tuple[int, list[int]]] = {}
 
     def stage_facts(self, facts: DataFrame, grain: Grain) -> WriteReport:
         """Write the typed rows of whole files, unseen until those files are recorded."""
-        return write_table(facts, self._next_batch(self._fact_path(grain)), PARTITION_COLUMNS)
+        return write_table(facts, self._next_batch(self._fact_path(grain)), PARTITION_COLUMNS, replace="table")
 
     def stage_dimension(self, members: DataFrame, name: str) -> WriteReport:
         """Write a dimension per ``folder_id``, unseen until its code files are recorded."""
         rows = members.withColumn("file_name", F.lit(CODE_TABLES[name].file_name))
-        return write_table(rows, self._next_batch(self._dimension_path(name)))
+        return write_table(rows, self._next_batch(self._dimension_path(name)), replace="table")
 
     def record(self, files: DataFrame) -> None:
         """Make the staged rows of ``files`` replace their earlier rows, all in one step."""
@@ -69,27 +68,29 @@ class FileStore:
     def dimension_per_folder(self, name: str) -> DataFrame:
         return self._current(self._dimension_path(name), text_schema(DIMENSIONS[name])).drop("file_name")
 
-    def file_totals(self, grain: Grain, measures: Sequence[str]) -> DataFrame:
-        """Each loaded file's ``poll_id``, with ``n_records`` and sums from its stored rows."""
-        stored = self._batches(self._fact_path(grain), grain.schema)
-        totals = stored.groupBy(_LOCATION).agg(record_count(), *sums(*measures))
-        files = self.ledger.read().where(F.col("file_group") == grain.group)
-        matched = files.join(totals, _LOCATION, "left").fillna({"n_records": 0})
-        return matched.select(*FILE_KEY, "poll_id", "n_records", *measures)
+    def file_totals(self, grain: Grain) -> DataFrame:
+        """Each loaded file's ``poll_id``, with the row count and sums of its stored rows."""
+        totals = self._batches(self._fact_path(grain), grain.schema).groupBy(_LOCATION).agg(*control_figures(grain))
+        files = self.ledger.read().where(F.col("file_group") == grain.group).select(*_LOCATION, "poll_id")
+        return files.join(totals, _LOCATION, "left").fillna({"n_records": 0}).drop("batch")
 
     def _current(self, table: str, schema: str) -> DataFrame:
-        return self._batches(table, schema).join(self.ledger.read("batch"), _LOCATION, "left_semi").drop("batch")
+        n_files, _ = self._extent()
+        locations = broadcast_if_small(self.ledger.read("batch"), n_files)
+        return self._batches(table, schema).join(locations, _LOCATION, "left_semi").drop("batch")
 
     def _batches(self, table: str, schema: str) -> DataFrame:
-        """All rows of the batches that still hold a current file; there is at most one per run."""
-        schema = f"folder_id bigint, file_name string, batch int, {schema}"
-        live = self.ledger.read("batch").agg(F.collect_set("batch")).first()[0]
-        folders = [f"{table}/batch={batch}" for batch in sorted(live)]
-        folders = [folder for folder in folders if exists(self.spark, folder)]
-        nothing = empty_table(self.spark, schema)
-        if not folders:
-            return nothing
-        return self.spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*nothing.columns)
+        """All rows of the batches that still hold a current file."""
+        _, batches = self._extent()
+        folders = [folder for batch in batches if exists(self.spark, folder := f"{table}/batch={batch}")]
+        return read_partitions(self.spark, table, folders, f"folder_id bigint, file_name string, batch int, {schema}")
+
+    def _extent(self) -> tuple[int, list[int]]:
+        """How many files the ledger lists, and the batches that they are in: at most one per run."""
+        version = self.ledger.next_version()
+        if version not in self._extents:
+            self._extents[version] = self.ledger.read("batch").agg(F.count("*"), F.collect_set("batch")).first()
+        return self._extents[version]
 
     def _next_batch(self, table: str) -> str:
         return f"{table}/batch={self.ledger.next_version()}"

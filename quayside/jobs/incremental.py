@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.file_store import FileStore
 from quayside.model import DEFAULT_YEARS, FILE_KEY, PRODUCT, Grain, fact_files
-from quayside.operators import polls as poll_history
-from quayside.runtime import broadcast_if_small, materialize
+from quayside.operators.polls import classify_polls, describe_polls, following, last_downloads, repeats_stamp
+from quayside.runtime import cached, materialize
 from quayside.sources import landing
 
 log = logging.getLogger(__name__)
@@ -23,29 +23,42 @@ def stage_changed_files(
     """Stage the rows of the files that ``polls`` change. Return those files, or None if none.
 
     A poll replaces its file if it is complete, has no bad line and does not repeat the stored
-    stamp. Of several such polls only the last is typed and written.
+    stamp. Each content is checked once however often it was polled, and of several polls that
+    replace a file only the last is typed and written.
     """
     expected = fact_files([grain], years)
-    complete = landing.with_file_kind(landing.select_files(polls, expected), expected).where(poll_history.is_complete())
-    details = ["file_group", "last_modified", "sha256"]
-    headers = (
-        landing.read_blocks(complete.withColumn("sha256", poll_history.checksum()))
-        .groupBy(*FILE_KEY, "poll_id", *details)
-        .agg(F.lit(True).alias("available"), landing.is_loadable().alias("usable"))
-    )
-    history = materialize(poll_history.following(headers, store.ledger.read("poll_id", "last_modified")))
-    changed = materialize(poll_history.last_downloads(poll_history.classify_polls(history), *details))
-
-    n_changed = changed.count()
-    log.info("%d %s files changed", n_changed, grain.group)
-    if not n_changed:
-        return None
-    chosen = broadcast_if_small(changed.select(*FILE_KEY, "poll_id"), n_changed)
-    blocks = landing.read_blocks(complete.join(chosen, chosen.columns, "left_semi"))
-    store.stage_facts(landing.read_facts(blocks, grain), grain)
+    details = ["last_modified", "sha256"]
+    complete = describe_polls(landing.select_files(polls, expected)).where("complete")
+    headers = complete.select(*FILE_KEY, "poll_id", *details, "available")
+    history = materialize(following(headers, store.ledger.read("poll_id", *details)))
+
+    contents = materialize(_candidate_contents(history))
+    with cached(landing.read_chosen_blocks(polls, contents, expected)) as blocks:
+        verdicts = blocks.groupBy(*FILE_KEY, "poll_id").agg(landing.is_loadable().alias("loadable"))
+        by_content = contents.join(verdicts, [*FILE_KEY, "poll_id"]).withColumnRenamed("poll_id", "read_from")
+        checked = history.join(by_content, [*FILE_KEY, "sha256"], "left")
+        classified = classify_polls(materialize(checked.withColumn("usable", F.coalesce("usable", "loadable"))))
+        changed = materialize(landing.with_file_kind(last_downloads(classified, *details, "read_from"), expected))
+
+        n_changed = changed.count()
+        log.info("%d %s files changed", n_changed, grain.group)
+        if not n_changed:
+            return None
+        sources = changed.withColumn("poll_id", F.col("read_from"))
+        store.stage_facts(landing.read_facts(landing.chosen_polls(blocks, sources, n_changed), grain), grain)
     return changed
 
 
+def _candidate_contents(history: DataFrame) -> DataFrame:
+    """One new poll per content of each file, except for files whose new polls all repeat the stored stamp."""
+    stored = history.where(~F.col("new")).select(*FILE_KEY, F.col("last_modified").alias("stored_stamp"))
+    new = history.where("new")
+    repeats = repeats_stamp(F.col("last_modified"), F.col("stored_stamp"))
+    unsettled = new.join(stored, FILE_KEY, "left").where(~repeats).select(FILE_KEY).distinct()
+    contents = new.groupBy(*FILE_KEY, "sha256").agg(F.min("poll_id").alias("poll_id"))
+    return contents.join(unsettled, FILE_KEY)
+
+
 def update_facts(
     store: FileStore, polls: DataFrame, grain: Grain = PRODUCT, years: Iterable[int] = DEFAULT_YEARS
 ) -> bool:

@@ -1,4 +1,4 @@
-"""Full loads: turn raw CSV files into typed tables, replacing what was there."""
+"""Full loads: turn raw CSV files into typed tables."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.filesystem import exists
 from quayside.functions import csv_text
-from quayside.functions.literals import empty_table, mapped
+from quayside.functions.literals import mapped
 from quayside.jobs.warehouse import Warehouse
 from quayside.model import (
     ALL_CODE_FILES,
@@ -47,9 +47,8 @@ class LandingLoad(NamedTuple):
 
 
 class YearlyLoad(NamedTuple):
-    """The stored ``facts``. Without any file nothing is written, and ``written`` is None."""
+    """Without any file nothing is written, and ``written`` is None."""
 
-    facts: DataFrame
     rows_per_file: dict[str, int]
     skipped_files: list[str]
     written: WriteReport | None
@@ -60,10 +59,8 @@ def _current_blocks(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
     return landing.read_blocks(landing.with_file_kind(copies, files))
 
 
-def load_landed_facts(
-    polls: DataFrame, grain: Grain, path: str, years: Iterable[int] = DEFAULT_YEARS
-) -> LandingLoad:
-    """Load every folder's current copies of one grain's yearly files into the table at ``path``.
+def load_landed_facts(polls: DataFrame, grain: Grain, out: str, years: Iterable[int] = DEFAULT_YEARS) -> LandingLoad:
+    """Load the current copies of one grain's yearly files into new tables ``facts`` and ``files`` in ``out``.
 
     A file without a complete copy is skipped. A file with a bad line is rejected whole, because
     part of a year would look like a fall in trade.
@@ -73,14 +70,14 @@ def load_landed_facts(
         verdicts = blocks.groupBy(FILE_KEY).agg(landing.is_loadable().alias("loadable"))
         status = F.when(F.col("loadable"), "LOADED").when(~F.col("loadable"), "REJECTED").otherwise("SKIPPED")
         files = expected_in_each_folder(polls, expected).join(verdicts, FILE_KEY, "left")
-        files = materialize(files.select(*FILE_KEY, status.alias("status")))
+        files = store(files.select(*FILE_KEY, status.alias("status")), f"{out}/files")
         counts = dict(files.groupBy("status").count().collect())
         log.info("%s files by status: %s", grain.group, counts)
 
         rejected = broadcast_if_small(files.where(F.col("status") == "REJECTED"), counts.get("REJECTED", 0))
         facts = landing.read_facts(blocks.join(rejected, FILE_KEY, "left_anti"), grain).drop("file_name")
-        written = write_table(facts, path, PARTITION_COLUMNS)
-    return LandingLoad(read_table(polls.sparkSession, path, facts.schema), files, counts, written)
+        written = write_table(facts, f"{out}/facts", PARTITION_COLUMNS)
+    return LandingLoad(read_table(polls.sparkSession, written.path, facts.schema), files, counts, written)
 
 
 def load_code_files(polls: DataFrame, path: str, file_names: Iterable[str] = ALL_CODE_FILES) -> DataFrame:
@@ -95,10 +92,7 @@ def load_code_files(polls: DataFrame, path: str, file_names: Iterable[str] = ALL
 def audit_fact_files(polls: DataFrame, bad_lines_path: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """Describe each current fact file's encoding, header and bad lines, and store those lines."""
     expected = fact_files(GRAINS, years)
-    grains = {grain.group: grain for grain in GRAINS}
-    layout = mapped(
-        "file_name", {f.file_name: list(grains[f.file_group].layout(f.flow).values()) for f in expected}
-    )
+    layout = mapped("file_name", {file.file_name: list(file.layout.values()) for file in expected})
 
     def names_only_in(these: Column | str, others: Column | str) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, others)), ",")
@@ -120,37 +114,33 @@ def audit_fact_files(polls: DataFrame, bad_lines_path: str, years: Iterable[int]
     return audit.withColumn("loadable", F.col("n_bad_lines") == 0)
 
 
-def load_yearly_files(
-    spark: SparkSession, folder: str, path: str, years: Iterable[int], grain: Grain = PRODUCT
-) -> YearlyLoad:
-    """Load the yearly files in ``folder``, of any size, into the table at ``path``.
+def load_yearly_files(folder: str, warehouse: Warehouse, years: Iterable[int], grain: Grain = PRODUCT) -> YearlyLoad:
+    """Load one grain's yearly files in ``folder``, of any size, into the warehouse.
 
     Only the flows and years that are loaded are replaced, and those without a file are skipped. A
     malformed number fails the job before anything is replaced.
     """
+    spark, path = warehouse.spark, warehouse.fact_path(grain)
     expected = fact_files([grain], years)
     paths = {file: f"{folder}/{file.file_name}" for file in expected}
     found = [file for file in expected if exists(spark, paths[file])]
     skipped = [file.file_name for file in expected if file not in found]
     log.info("skipped, as there is no such file: %s", skipped)
     if not found:
-        return YearlyLoad(empty_table(spark, grain.schema), {}, skipped, None)
+        return YearlyLoad({}, skipped, None)
 
     encodings = yearly_csv.detect_encodings(spark, [paths[file] for file in found])
-    readers = [
-        partial(yearly_csv.read_yearly_file, spark, paths[file], grain, file, encodings[paths[file]])
-        for file in found
-    ]
+    readers = [partial(yearly_csv.read_yearly_file, spark, paths[file], file, encodings[paths[file]]) for file in found]
     counters = {file.file_name: Observation() for file in found}
     parts = [
         rows.observe(counter, F.count("*").alias("n_rows"))
         for rows, counter in zip(run_together(spark, readers), counters.values(), strict=True)
     ]
-    written = write_table(reduce(DataFrame.union, parts), path, PARTITION_COLUMNS, keep_other_partitions=True)
+    written = write_table(reduce(DataFrame.union, parts), path, PARTITION_COLUMNS, replace="partitions")
 
     rows_per_file = {name: counter.get.get("n_rows", 0) for name, counter in counters.items()}
     log.info("rows read per file: %s", rows_per_file)
-    return YearlyLoad(read_table(spark, path, grain.schema), rows_per_file, skipped, written)
+    return YearlyLoad(rows_per_file, skipped, written)
 
 
 def load_dimension_files(folder: str, warehouse: Warehouse) -> list[WriteReport]:
@@ -162,6 +152,6 @@ def load_dimension_files(folder: str, warehouse: Warehouse) -> list[WriteReport]
 
     def write(name: str) -> WriteReport:
         members = build_dimension(name, code_lines, by=["folder_id"]).drop("folder_id")
-        return write_table(members, warehouse.dimension_path(name))
+        return write_table(members, warehouse.dimension_path(name), replace="table")
 
     return run_together(spark, [partial(write, name) for name in DIMENSIONS if CODE_TABLES[name].file_name in present])

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.model import FILE_KEY
-from quayside.operators import polls as poll_history
-from quayside.runtime import broadcast_if_small, materialize
+from quayside.operators.polls import classify_polls, describe_polls, following, last_downloads, with_held_poll
+from quayside.runtime import materialize
+from quayside.sources.landing import chosen_polls
 from quayside.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -47,23 +48,16 @@ def sync_files(polls: DataFrame, path: str, force: bool = False) -> SyncReport:
     Decisions are made on stamps and sizes; only the copies that are kept are moved and hashed.
     """
     copies = held_copies(polls.sparkSession, path)
-    headers = polls.select(
-        *FILE_KEY,
-        "poll_id",
-        "last_modified",
-        F.isnotnull("file_bytes").alias("available"),
-        poll_history.is_complete().alias("usable"),
-    )
-    history = materialize(poll_history.following(headers, copies.read("poll_id", "last_modified")))
-    classified = materialize(poll_history.classify_polls(history, force))
+    described = describe_polls(polls)
+    headers = described.select(*FILE_KEY, "poll_id", "last_modified", "available", F.col("complete").alias("usable"))
+    history = materialize(following(headers, copies.read("poll_id", "last_modified")))
+    classified = materialize(classify_polls(history, force))
 
     tallies = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
     counts = classified.where("new").agg(*tallies).first().asDict()
     if counts["DOWNLOADED"]:
-        chosen = broadcast_if_small(poll_history.last_downloads(classified), counts["DOWNLOADED"])
-        kept = polls.join(chosen, [*FILE_KEY, "poll_id"], "left_semi")
-        copies.upsert(kept.withColumns({"size_bytes": poll_history.size_bytes(), "sha256": poll_history.checksum()}))
+        copies.upsert(describe_polls(chosen_polls(polls, last_downloads(classified), counts["DOWNLOADED"])))
 
     log.info("polls by status: %s", counts)
-    outcomes = poll_history.with_held_poll(classified).where("new")
+    outcomes = with_held_poll(classified).where("new")
     return SyncReport(outcomes.select("poll_id", *FILE_KEY, "status", "held_poll_id"), counts)

@@ -13,38 +13,33 @@ from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.filesystem import scratch_folder
-from quayside.functions.literals import literal_table, mapped
+from quayside.functions.literals import mapped
+from quayside.functions.text import clean_control_cell
 from quayside.jobs.file_store import FileStore
 from quayside.model import (
     ALL_CODE_FILES,
     CODE_GROUP,
     CODE_TABLES,
-    CONTROL_METRICS,
+    CONTROL_GROUP,
     DEFAULT_YEARS,
     DIMENSIONS,
     FILE_GROUPS,
     FILE_KEY,
-    FLOWS,
-    Grain,
+    GRAINS,
     SourceFile,
     expected_files,
-    fact_files,
-    grains_of,
 )
 from quayside.operators import reconcile
 from quayside.operators.dimensions import build_dimension
-from quayside.operators.polls import checksum, is_complete, newest, repeats_stamp
-from quayside.runtime import broadcast_if_small, materialize, run_together
-from quayside.sources import landing, parquet
+from quayside.operators.polls import describe_polls, newest, repeats_stamp
+from quayside.runtime import broadcast_if_small, cached, materialize, run_together
+from quayside.sources import landing
 
 log = logging.getLogger(__name__)
 
-_CONTROL_GROUP = "control"
-
 
 class UpdateReport(NamedTuple):
     """``stages`` has a row per folder and stage run. ``ok`` needs at least one, and all to have passed."""
@@ -68,25 +63,27 @@ def run_update(
 
     'fetch' passes if the last poll of every fact file succeeded, 'load' if none has a bad line, and
     'validate' if the stored facts match the folder's control files. Files whose content is stored
-    already are not loaded again unless ``force`` is set. A failed validation rolls nothing back.
+    already are not even decoded unless ``force`` is set. A failed validation rolls nothing back.
     """
-    groups, years = list(groups), list(years)
-    grains = grains_of(groups)
-    controls = [SourceFile(g.control_file_name(flow), _CONTROL_GROUP) for g in grains for flow in FLOWS]
-    wanted = expected_files(groups, years, ALL_CODE_FILES) + controls
+    wanted = expected_files(groups, years, ALL_CODE_FILES)
+    facts = [file for file in wanted if file.grain]
+    wanted += [SourceFile(name, CONTROL_GROUP) for name in sorted({file.control_file_name for file in facts})]
+    is_control = F.col("file_group") == CONTROL_GROUP
 
     seconds: dict[str, float] = {}
-    with scratch_folder(store.spark, "update") as scratch:
-        with _timed("fetch", seconds):
-            copies = parquet.store(_fetch(store, polls, wanted, force), f"{scratch}/copies", ["file_group"])
+    with _timed("fetch", seconds):
+        files = materialize(_with_changed(store, _fetch(polls, wanted), force))
+
+    needed = files.where(F.col("fetch") & (F.col("changed") | is_control))
+    with cached(landing.read_chosen_blocks(polls, needed, wanted)) as blocks:
         with _timed("load", seconds):
-            folders = materialize(_judge_copies(polls, copies, fact_files(grains, years)))
-            accepted = broadcast_if_small(folders.where("load").select("folder_id"))
-            copies = copies.join(accepted, "folder_id", "left_semi")
-            n_loaded = _load(store, copies, grains)
+            files = materialize(_with_load(files, landing.select_files(blocks, facts)))
+            n_loaded = _store_changed(store, files, blocks)
+
+        folders = files.select("folder_id", "fetch", "load").distinct()
         if not skip_validation:
             with _timed("validate", seconds):
-                folders = materialize(_validate(store, folders, copies, grains, years))
+                folders = materialize(_with_validate(store, folders, blocks.where(is_control), facts))
 
     stages = folders.unpivot("folder_id", list(seconds), "stage", "ok").where(F.isnotnull("ok"))
     ok = bool(stages.agg(F.bool_and("ok")).first()[0])
@@ -102,103 +99,87 @@ def _timed(stage: str, seconds: dict[str, float]) -> Iterator[None]:
     log.info("%s took %.1f s", stage, seconds[stage])
 
 
-def _fetch(store: FileStore, polls: DataFrame, wanted: Sequence[SourceFile], force: bool) -> DataFrame:
-    """The current copies, with bytes only where this run needs them.
+def _fetch(polls: DataFrame, wanted: Sequence[SourceFile]) -> DataFrame:
+    """Each wanted file's current copy, without its bytes, and whether its folder passes ``fetch``.
 
-    ``fetched`` tells that a file's last poll succeeded, and ``changed`` that it is to be loaded. A
-    dimension can draw on several code files, so those of a folder change together.
+    All other files of a folder share one nameless row, so a folder has few rows and at least one.
     """
+    name = F.when(F.col("file_name").isin([file.file_name for file in wanted]), F.col("file_name"))
     per_file = (
-        landing.select_files(polls, wanted)
-        .groupBy(FILE_KEY)
+        describe_polls(polls)
+        .groupBy("folder_id", name.alias("file_name"))
         .agg(
-            newest("poll_id", "last_modified", "file_bytes", among=is_complete()).alias("copy"),
-            newest("poll_id", F.when(F.isnotnull("file_bytes"), F.col("last_modified")).alias("stamp")).alias("last"),
+            newest("poll_id", "last_modified", "sha256", among=F.col("complete")).alias("copy"),
+            newest("complete", "available", "last_modified").alias("last"),
         )
     )
-    fetched = (F.col("last.poll_id") == F.col("copy.poll_id")) | repeats_stamp(
-        F.col("last.stamp"), F.col("copy.last_modified")
-    )
-    copies = per_file.where(F.isnotnull("copy")).select(*FILE_KEY, "copy.*", fetched.alias("fetched"))
+    confirms_copy = F.col("last.available") & repeats_stamp(F.col("last.last_modified"), F.col("copy.last_modified"))
+    fact_names = [file.file_name for file in wanted if file.grain]
+    fetched = F.col("file_name").isin(fact_names) & (F.col("last.complete") | confirms_copy)
+    all_fetched = F.count_if(fetched).over(Window.partitionBy("folder_id")) == len(fact_names)
+    return landing.with_file_kind(per_file.select(*FILE_KEY, "copy.*", all_fetched.alias("fetch")), wanted)
 
+
+def _with_changed(store: FileStore, files: DataFrame, force: bool) -> DataFrame:
+    """Add ``changed``. A dimension can draw on several code files, so a folder's change together."""
     loaded = store.ledger.read("sha256").withColumnRenamed("sha256", "loaded_sha256")
-    copies = landing.with_file_kind(copies, wanted).withColumn("sha256", checksum()).join(loaded, FILE_KEY, "left")
-    is_control = F.col("file_group") == _CONTROL_GROUP
-    changed = ~is_control & (F.lit(force) | ~F.equal_null("sha256", "loaded_sha256"))
-    needed = changed | is_control | (F.col("file_group") == CODE_GROUP)
-    return copies.withColumns({"changed": changed, "file_bytes": F.when(needed, F.col("file_bytes"))})
-
-
-def _judge_copies(polls: DataFrame, copies: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
-    """Per folder, whether it passes ``fetch`` and then ``load``. A stage not reached is null."""
-    facts = landing.select_files(copies, files)
-    blocks = landing.read_blocks(facts.where("changed"))
-    evidence = (
-        blocks.groupBy("folder_id")
-        .agg(landing.is_loadable().alias("loadable"))
-        .unionByName(facts.select("folder_id", "fetched"), allowMissingColumns=True)
-        .unionByName(polls.select("folder_id"), allowMissingColumns=True)
-    )
-    fetch = F.count_if("fetched") == len(files)
-    load = F.when(fetch, F.count_if(~F.col("loadable")) == 0)
-    return evidence.groupBy("folder_id").agg(fetch.alias("fetch"), load.alias("load"))
+    is_storable = F.isnotnull("sha256") & (F.col("file_group") != CONTROL_GROUP)
+    differs = is_storable & (F.lit(force) | ~F.equal_null("sha256", "loaded_sha256"))
+    is_code = F.col("file_group") == CODE_GROUP
+    any_code_differs = F.bool_or(is_code & differs).over(Window.partitionBy("folder_id"))
+    changed = differs | (is_storable & is_code & any_code_differs)
+    return files.join(loaded, FILE_KEY, "left").select(*files.columns, changed.alias("changed"))
 
 
-def _load(store: FileStore, copies: DataFrame, grains: Sequence[Grain]) -> int:
-    """Store the changed files among ``copies`` and then record them. Return how many there were."""
-    is_code = F.col("file_group") == CODE_GROUP
-    recoded = copies.where(is_code & F.col("changed")).select("folder_id")
-    code_files = copies.where(is_code).join(recoded, "folder_id", "left_semi")
-    changed = copies.where(~is_code & F.col("changed")).unionByName(code_files)
-    n_changed, names, groups = changed.agg(
-        F.count("*"), F.collect_set("file_name"), F.collect_set("file_group")
-    ).first()
-    if not n_changed:
-        return 0
+def _with_load(files: DataFrame, fact_blocks: DataFrame) -> DataFrame:
+    """Add whether a file's folder passes ``load``, or null. Stored files have passed it before."""
+    verdicts = fact_blocks.groupBy("folder_id").agg(landing.is_loadable().alias("loadable"))
+    passes = F.when(F.col("fetch"), F.coalesce("loadable", F.lit(True)))
+    return files.join(verdicts, "folder_id", "left").select(*files.columns, passes.alias("load"))
 
-    def stage_facts(grain: Grain) -> None:
-        blocks = landing.read_blocks(copies.where(F.col("changed") & (F.col("file_group") == grain.group)))
-        store.stage_facts(landing.read_facts(blocks, grain), grain)
 
-    def stage_dimension(name: str) -> None:
-        code_lines = partial(landing.read_code_lines, landing.read_blocks(code_files))
-        store.stage_dimension(build_dimension(name, code_lines, by=["folder_id"]), name)
+def _store_changed(store: FileStore, files: DataFrame, blocks: DataFrame) -> int:
+    """Stage the changed files of the folders that pass ``load``, record them, and count them."""
+    changed = files.where(F.col("changed") & F.col("load"))
+    n_files, names, groups = changed.agg(F.count("*"), F.collect_set("file_name"), F.collect_set("file_group")).first()
+    if not n_files:
+        return 0
+    accepted = blocks.join(broadcast_if_small(changed.select(FILE_KEY), n_files), FILE_KEY, "left_semi")
+    code_lines = partial(landing.read_code_lines, accepted)
 
-    writes = [partial(stage_facts, grain) for grain in grains if grain.group in groups]
-    writes += [partial(stage_dimension, name) for name in DIMENSIONS if CODE_TABLES[name].file_name in names]
+    writes = [
+        partial(store.stage_facts, landing.read_facts(accepted, grain), grain)
+        for grain in GRAINS
+        if grain.group in groups
+    ]
+    writes += [
+        partial(store.stage_dimension, build_dimension(name, code_lines, by=["folder_id"]), name)
+        for name in DIMENSIONS
+        if CODE_TABLES[name].file_name in names
+    ]
     run_together(store.spark, writes)
     store.record(changed)
-    return n_changed
+    return n_files
 
 
-def _validate(
-    store: FileStore, folders: DataFrame, copies: DataFrame, grains: Sequence[Grain], years: Sequence[int]
+def _with_validate(
+    store: FileStore, folders: DataFrame, control_blocks: DataFrame, facts: Sequence[SourceFile]
 ) -> DataFrame:
-    """Add ``validate`` to the folders that passed ``load``, from their stored facts."""
-    if not fact_files(grains, years):
+    """Add whether a folder's stored facts pass ``validate``, or null if it did not pass ``load``."""
+    if not facts:
         return folders.withColumn("validate", F.when(F.col("load"), True))
 
-    catalog = [
-        (file.file_name, f"{file.flow}_{grain.group}", file.year, grain.control_file_name(file.flow))
-        for grain in grains
-        for file in fact_files([grain], years)
-    ]
-    stored = [store.file_totals(g, [name for name in CONTROL_METRICS if name in g.measures]) for g in grains]
-    blank = literal_table(store.spark, [], ", ".join(f"{name} double" for name in CONTROL_METRICS))
-    totals = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored, blank.limit(0))
-        .where(F.col("n_records") > 0)
-        .withColumn("dataset", mapped("file_name", {name: dataset for name, dataset, _, _ in catalog}))
-        .withColumn("year", mapped("file_name", {name: year for name, _, year, _ in catalog}))
-    )
-
-    control_blocks = landing.read_blocks(copies.where(F.col("file_group") == _CONTROL_GROUP))
-    own_control_file = mapped(
-        reconcile.clean_control_cell(F.col("fact_file")), {name: control for name, _, _, control in catalog}
+    stored = reduce(DataFrame.union, map(store.file_totals, dict.fromkeys(file.grain for file in facts)))
+    totals = stored.where(F.col("n_records") > 0).withColumns(
+        {
+            "dataset": mapped("file_name", {file.file_name: file.dataset for file in facts}),
+            "year": mapped("file_name", {file.file_name: file.year for file in facts}),
+        }
     )
-    claims = landing.read_control_lines(control_blocks).where(F.col("file_name") == own_control_file)
+    claimed_in = {file.file_name: file.control_file_name for file in facts}
+    in_own_control_file = F.col("file_name") == mapped(clean_control_cell(F.col("fact_file")), claimed_in)
+    claims = landing.read_control_lines(control_blocks).where(in_own_control_file)
 
-    checks = reconcile.reconcile(totals, claims, fact_files(grains, years), volume="folder_id")
-    judged = folders.join(reconcile.verdicts(checks, ["folder_id"]), "folder_id", "left")
-    passed = F.when(F.col("load"), F.coalesce("all_ok", F.lit(False)))
-    return judged.select(*folders.columns, passed.alias("validate"))
+    verdicts = reconcile.verdicts(reconcile.reconcile(totals, claims, facts, volume="folder_id"), ["folder_id"])
+    passes = F.when(F.col("load"), F.coalesce("all_ok", F.lit(False)))
+    return folders.join(verdicts, "folder_id", "left").select(*folders.columns, passes.alias("validate"))

@@ -30,5 +30,6 @@ def validate(lines: DataFrame, municipal: DataFrame, control_lines: DataFrame, y
     totals = yearly_totals(lines, PRODUCT, by).union(yearly_totals(municipal, MUNICIPAL, by))
     checks = materialize(reconcile(totals, control_lines, fact_files(GRAINS, years)))
     result = Validation(checks, *verdicts(checks, by=()).first())
-    log.info("validation %s: %d of %d checks failed", "passed" if result.ok else "failed", result.n_failed, result.n_checks)
+    verdict = "passed" if result.ok else "failed"
+    log.info("validation %s: %d of %d checks failed", verdict, result.n_failed, result.n_checks)
     return result

@@ -20,7 +20,7 @@ from quayside.model import (
     Grain,
     text_schema,
 )
-from quayside.operators import editions, enrichment
+from quayside.operators import editions, enrichment, series
 from quayside.operators.dimensions import Dimensions
 from quayside.runtime import run_together
 from quayside.sources.parquet import WriteReport, read_table, read_table_or_empty, write_table
@@ -38,6 +38,8 @@ _ENRICHED_SCHEMAS = {
     MUNICIPAL: f"{MUNICIPAL.schema}, {text_schema(enrichment.MUNICIPAL_ATTRIBUTES)}",
 }
 
+_replace_table = partial(write_table, replace="table")
+
 
 class Warehouse:
     """Parquet tables below ``root``. Facts are partitioned by flow and year, as they are published."""
@@ -88,12 +90,12 @@ class Warehouse:
     ) -> list[WriteReport]:
         """Replace the given tables, all at the same time. Facts are written without a shuffle."""
         writes = [
-            partial(write_table, facts, self.fact_path(grain), PARTITION_COLUMNS)
+            partial(_replace_table, facts, self.fact_path(grain), PARTITION_COLUMNS)
             for grain, facts in ((PRODUCT, lines), (MUNICIPAL, municipal))
             if facts is not None
         ]
         if dimensions is not None:
-            writes += [partial(write_table, dimensions[name], self.dimension_path(name)) for name in only_dimensions]
+            writes += [partial(_replace_table, dimensions[name], self.dimension_path(name)) for name in only_dimensions]
         return run_together(self.spark, writes)
 
     def apply_editions(self, revisions: DataFrame) -> list[editions.FlowYear]:
@@ -105,7 +107,7 @@ class Warehouse:
         held = editions.latest_releases(self.lines.where(editions.in_years(offered)))
         if newer := editions.newer_than(offered, held):
             rows = revisions.where(editions.in_editions(newer))
-            write_table(rows, self.fact_path(PRODUCT), PARTITION_COLUMNS, keep_other_partitions=True)
+            write_table(rows, self.fact_path(PRODUCT), PARTITION_COLUMNS, replace="partitions")
         log.info("replaced flows and years: %s", sorted(newer))
         return sorted(newer)
 
@@ -116,8 +118,7 @@ class Warehouse:
         stale when either differs from the record, which also covers a build that stopped halfway.
         Comparing listings, not times, needs no clock to be right or fine enough.
         """
-        inputs = [*map(self.fact_path, GRAINS), *map(self.dimension_path, DIMENSIONS)]
-        outputs = [self.enriched_path(grain) for grain in GRAINS]
+        inputs, outputs = self._input_paths(), [self.enriched_path(grain) for grain in GRAINS]
         read, written, last_build = run_together(
             self.spark,
             [partial(self._fingerprint, inputs), partial(self._fingerprint, outputs), self._builds.read().first],
@@ -126,17 +127,25 @@ class Warehouse:
             return False
 
         dimensions = self.dimensions
-        tables = [
-            enrichment.enriched_lines(self.lines, dimensions),
-            enrichment.enriched_municipal(self.municipal, dimensions),
-        ]
-        writes = [partial(write_table, rows, path, PARTITION_COLUMNS) for rows, path in zip(tables, outputs)]
+        tables = {
+            self.enriched_path(PRODUCT): enrichment.enriched_lines(self.lines, dimensions),
+            self.enriched_path(MUNICIPAL): enrichment.enriched_municipal(self.municipal, dimensions),
+        }
+        writes = [partial(_replace_table, rows, path, PARTITION_COLUMNS) for path, rows in tables.items()]
         run_together(self.spark, writes)
         build = (read, self._fingerprint(outputs))
         self._builds.publish(literal_table(self.spark, [build], self._builds.schema))
         return True
 
-    def stored_files(self, tables: Iterable[str]) -> DataFrame:
+    def freshness(self) -> DataFrame:
+        """When any fact or dimension was last written, and which periods the exports cover."""
+        written = self._stored_files(self._input_paths()).agg(F.max("modificationTime"))
+        return series.freshness(self.lines, written.scalar())
+
+    def _input_paths(self) -> list[str]:
+        return [*map(self.fact_path, GRAINS), *map(self.dimension_path, DIMENSIONS)]
+
+    def _stored_files(self, tables: Iterable[str]) -> DataFrame:
         """``path``, ``length`` and ``modificationTime`` of the tables' data files, from the listing."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.load([table for table in tables if exists(self.spark, table)]).drop("content")
@@ -144,5 +153,5 @@ class Warehouse:
     def _fingerprint(self, tables: Iterable[str]) -> str:
         """Changes with every write, because Spark never gives two data files the same name."""
         file = F.xxhash64(F.substring_index("path", "/", -3), "length")
-        n_files, digest = self.stored_files(tables).agg(F.count("*"), F.bit_xor(file)).first()
+        n_files, digest = self._stored_files(tables).agg(F.count("*"), F.bit_xor(file)).first()
         return f"{n_files} files, {digest}"

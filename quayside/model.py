@@ -49,9 +49,6 @@ class Grain:
     def file_name(self, flow: str, year: int) -> str:
         return f"{flow.upper()}_{year}{self.file_suffix}.csv"
 
-    def control_file_name(self, flow: str) -> str:
-        return f"{flow.upper()}_TOTAIS_CONFERENCIA{self.file_suffix}.csv"
-
 
 PRODUCT = Grain(
     group="ncm",
@@ -191,6 +188,7 @@ def text_schema(columns: Iterable[str]) -> str:
 
 
 CODE_GROUP = "tabelas"
+CONTROL_GROUP = "control"
 FILE_GROUPS = (PRODUCT.group, MUNICIPAL.group, CODE_GROUP)
 
 ALL_CODE_FILES = tuple(table.file_name for table in CODE_TABLES.values())
@@ -210,6 +208,23 @@ class SourceFile(NamedTuple):
     flow: str | None = None
     year: int | None = None
 
+    @property
+    def grain(self) -> Grain | None:
+        """None unless this is a fact file. The other properties are for fact files only."""
+        return next((grain for grain in GRAINS if grain.group == self.file_group), None)
+
+    @property
+    def dataset(self) -> str:
+        return f"{self.flow}_{self.file_group}"
+
+    @property
+    def layout(self) -> dict[str, str]:
+        return self.grain.layout(self.flow)
+
+    @property
+    def control_file_name(self) -> str:
+        return f"{self.flow.upper()}_TOTAIS_CONFERENCIA{self.grain.file_suffix}.csv"
+
 
 SOURCE_FILE_SCHEMA = "file_name string, file_group string, flow string, year int"
 

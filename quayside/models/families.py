@@ -17,9 +17,9 @@ MUNICIPALITIES_PER_SLICE = 8192
 
 
 def specializations(municipal: DataFrame) -> DataFrame:
-    """The headings that weigh at least as much in a municipality's exports as in the country's."""
-    shares = export_shares(municipal, "municipality_code")
-    return shares.where(F.col("local_share") >= F.col("national_share")).select("hs4_code", "municipality_code")
+    """Whether a heading weighs at least as much in a municipality's exports as in the country's."""
+    is_specialized = (F.col("local_share") >= F.col("national_share")).alias("is_specialized")
+    return export_shares(municipal, "municipality_code").select("hs4_code", "municipality_code", is_specialized)
 
 
 def nearest_headings(specialized: DataFrame, n_headings: int) -> DataFrame:
@@ -70,8 +70,7 @@ def _with_roots(nearest: DataFrame, n_headings: int) -> DataFrame:
     two headings that point at each other. The lower one is the root. Every pass doubles how far a
     heading has followed its chain, so long chains take logarithmically many.
     """
-    pointers = nearest.withColumn("reached", F.coalesce("nearest_code", "hs4_code"))
-    pointers = materialize(pointers)
+    pointers = materialize(nearest.withColumn("reached", F.coalesce("nearest_code", "hs4_code")))
 
     def with_next(rows: DataFrame, *columns: str) -> DataFrame:
         ahead = rows.select(F.col("hs4_code").alias("reached"), F.struct(*columns).alias("next"))
@@ -89,10 +88,10 @@ def _with_roots(nearest: DataFrame, n_headings: int) -> DataFrame:
 
 def heading_families(municipal: DataFrame) -> DataFrame:
     """Each exported heading with its nearest heading and the family that such links connect."""
-    specialized = materialize(specializations(municipal))
-    headings = specialized.select("hs4_code").distinct()
+    exported = materialize(specializations(municipal))
+    headings = exported.select("hs4_code").distinct()
     n_headings = headings.count()
-    nearest = headings.join(nearest_headings(specialized, n_headings), "hs4_code", "left")
+    nearest = headings.join(nearest_headings(exported.where("is_specialized"), n_headings), "hs4_code", "left")
     family = Window.partitionBy("root")
     return _with_roots(nearest, n_headings).select(
         *nearest.columns,

@@ -6,8 +6,6 @@ with the code lists and not with the facts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +39,12 @@ def concentration(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_shares(municipal: DataFrame, place: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``place`` and heading: the heading's ``local_share`` and ``national_share`` of exports."""
+def export_shares(municipal: DataFrame, place: str, per_year: bool = False) -> DataFrame:
+    """Per ``place`` and heading: the heading's ``local_share`` and ``national_share`` of exports.
+
+    The broadcast national totals have one row per year, or one in all.
+    """
+    by = ["year"] if per_year else []
     scope = ["flow", *by]
     cells = positive_totals(municipal.where(F.col("flow") == EXPORTS), *scope, place, "hs4_code")
     national = cells.groupBy(*scope).agg(F.sum("fob_usd").alias("national_usd"))
@@ -50,7 +52,7 @@ def export_shares(municipal: DataFrame, place: str, by: Sequence[str] = ()) -> D
     def total_of(column: str) -> Column:
         return F.sum("fob_usd").over(Window.partitionBy(*scope, column))
 
-    return cells.join(national, scope).select(
+    return cells.join(F.broadcast(national), scope).select(
         *by,
         place,
         "hs4_code",
@@ -62,7 +64,7 @@ def export_shares(municipal: DataFrame, place: str, by: Sequence[str] = ()) -> D
 
 def state_specialization(municipal: DataFrame) -> DataFrame:
     """Yearly location quotients: above 1, a state leans on a heading more than the country does."""
-    shares = export_shares(municipal, "state_code", by=["year"]).withColumnRenamed("local_share", "state_share")
+    shares = export_shares(municipal, "state_code", per_year=True).withColumnRenamed("local_share", "state_share")
     return shares.withColumn("specialization", F.col("state_share") / F.col("national_share"))
 
 

@@ -14,18 +14,21 @@ from quayside.model import FILE_KEY, SOURCE_FILE_SCHEMA, SourceFile
 POLLS_PER_SPAN = 100_000
 
 
-def size_bytes() -> Column:
-    return F.octet_length("file_bytes").cast("long")
+def describe_polls(polls: DataFrame) -> DataFrame:
+    """Add ``size_bytes``, ``sha256`` and two flags. Spark computes only those that a job goes on to use.
 
-
-def checksum() -> Column:
-    return F.sha2("file_bytes", 256)
-
-
-def is_complete() -> Column:
-    """Whether a poll has bytes, and as many as were announced if any were."""
-    announced = F.zeroifnull("content_length")
-    return F.isnotnull("file_bytes") & ((announced == 0) | (announced == size_bytes()))
+    A poll is ``available`` if it has bytes, and ``complete`` if they are also as many as were
+    announced, if any were.
+    """
+    size, announced = F.octet_length("file_bytes").cast("long"), F.zeroifnull("content_length")
+    return polls.withColumns(
+        {
+            "size_bytes": size,
+            "sha256": F.sha2("file_bytes", 256),
+            "available": F.isnotnull("file_bytes"),
+            "complete": F.isnotnull("file_bytes") & ((announced == 0) | (announced == size)),
+        }
+    )
 
 
 def repeats_stamp(stamp: Column, held_stamp: Column) -> Column:
@@ -39,9 +42,9 @@ def newest(*columns: Column | str, among: Column | None = None) -> Column:
     return F.max_by(F.struct(*columns), poll_id)
 
 
-def current_copies(polls: DataFrame, *columns: Column | str) -> DataFrame:
+def current_copies(polls: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of each file's last complete poll. Older copies drop out before the shuffle."""
-    copies = polls.where(is_complete()).groupBy(FILE_KEY).agg(newest(*columns).alias("copy"))
+    copies = describe_polls(polls).where("complete").groupBy(FILE_KEY).agg(newest(*columns).alias("copy"))
     return copies.select(*FILE_KEY, "copy.*")
 
 
@@ -53,14 +56,13 @@ def expected_in_each_folder(polls: DataFrame, files: Sequence[SourceFile]) -> Da
 
 def manifest(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
     """Every expected file with the size, stamp and checksum of its current copy, if it has one."""
-    described = polls.withColumns({"size_bytes": size_bytes(), "sha256": checksum()})
-    copies = current_copies(described, "size_bytes", "last_modified", "sha256")
+    copies = current_copies(polls, "size_bytes", "last_modified", "sha256")
     return expected_in_each_folder(polls, files).join(copies, FILE_KEY, "left")
 
 
 def last_arrival(polls: DataFrame) -> DataFrame:
     """One row: when the newest complete poll was made, null without any."""
-    return polls.where(is_complete()).agg(F.max("polled_at").alias("polled_at"))
+    return describe_polls(polls).where("complete").agg(F.max("polled_at").alias("polled_at"))
 
 
 def _with_last_before(polls: DataFrame, name: str, value: Column) -> DataFrame:
@@ -103,7 +105,6 @@ def with_held_poll(classified: DataFrame) -> DataFrame:
 
 def following(polls: DataFrame, held: DataFrame) -> DataFrame:
     """Polls newer than each file's held copy, preceded by that copy as a poll that is not ``new``."""
-    held = held.select(*FILE_KEY, "poll_id", "last_modified")
     marks = held.select(*FILE_KEY, F.col("poll_id").alias("held_id"))
     is_newer = F.isnull("held_id") | (F.col("poll_id") > F.col("held_id"))
     newer = polls.join(marks, FILE_KEY, "left").where(is_newer).drop("held_id")

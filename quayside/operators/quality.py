@@ -117,7 +117,7 @@ def price_outliers(lines: DataFrame, factor: float = 10, min_records: int = 10)
     """Records whose price per kg is over ``factor`` times their product's median, or as far under.
 
     The usual cause is a weight keyed in the wrong unit. Products with fewer than ``min_records``
-    priced records in a flow have no reliable median and are not judged.
+    priced records in a flow have no reliable median and are left alone.
     """
     group = ["flow", "product_code"]
     priced = lines.where(F.isnotnull("product_code") & has_price()).withColumn("price", price_per_kg())

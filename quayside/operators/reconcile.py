@@ -11,19 +11,21 @@ from quayside.functions.display import signed_text
 from quayside.functions.literals import literal_rows
 from quayside.functions.measures import agrees_with, record_count, sums
 from quayside.functions.text import clean_control_cell, decimal_or_null
-from quayside.model import CONTROL_METRICS, GRAINS, Grain, SourceFile
+from quayside.model import CONTROL_METRICS, Grain, SourceFile
 
 _CHECK_SCHEMA = "fact_file string, dataset string, year int, metric string, position int"
 
 
+def control_figures(grain: Grain) -> list[Column]:
+    """Aggregates: the row count and the sums that control files state. Municipality facts have no quantity."""
+    quantity = F.sum("stat_qty") if "stat_qty" in grain.measures else F.lit(None).cast("double")
+    return [record_count(), *sums("net_kg", "fob_usd"), quantity.alias("stat_qty")]
+
+
 def yearly_totals(facts: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
-    """Row count and sums per ``dataset`` (like 'exp_ncm') and year, straight from the facts."""
-    if "stat_qty" not in grain.measures:
-        facts = facts.withColumn("stat_qty", F.lit(None).cast("double"))
-    measures = ("net_kg", "fob_usd", "stat_qty")
-    totals = facts.groupBy(*by, "flow", "year").agg(record_count(), *sums(*measures))
-    dataset = F.concat("flow", F.lit(f"_{grain.group}")).alias("dataset")
-    return totals.select(*by, dataset, "year", "n_records", *measures)
+    """The control figures per ``dataset`` (like 'exp_ncm') and year, straight from the facts."""
+    totals = facts.groupBy(*by, F.col("flow").alias("dataset"), "year").agg(*control_figures(grain))
+    return totals.withColumn("dataset", F.concat("dataset", F.lit(f"_{grain.group}")))
 
 
 def clean_control_lines(control_lines: DataFrame) -> DataFrame:
@@ -33,12 +35,11 @@ def clean_control_lines(control_lines: DataFrame) -> DataFrame:
 
 
 def _planned_checks(files: Sequence[SourceFile]) -> Column:
-    measures = {grain.group: ("n_records", *grain.measures) for grain in GRAINS}
     checks = [
-        (file.file_name, f"{file.flow}_{file.file_group}", file.year, published.lower(), position)
+        (file.file_name, file.dataset, file.year, published.lower(), position)
         for file in files
         for position, (metric, published) in enumerate(CONTROL_METRICS.items())
-        if metric in measures[file.file_group]
+        if metric in ("n_records", *file.grain.measures)
     ]
     return literal_rows(checks, _CHECK_SCHEMA)
 

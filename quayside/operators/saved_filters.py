@@ -25,6 +25,9 @@ from quayside.operators.dimensions import Dimensions
 from quayside.operators.filters import TradeFilter
 from quayside.runtime import broadcast_if_small
 
+# Filters become part of the query plan, which cannot be of any size.
+MAX_FILTERS = 10_000
+
 # The bits of a positive 64-bit pattern. More filters than this take further scans.
 FILTERS_PER_SCAN = 63
 _ALL_BITS = (1 << FILTERS_PER_SCAN) - 1
@@ -67,7 +70,10 @@ class SavedFilter:
 
 def load_filters(saved_filters: DataFrame) -> list[SavedFilter]:
     """Read the table of saved filters, which is hand-made and does not grow with the facts."""
-    return [SavedFilter.from_row(row) for row in saved_filters.collect()]
+    rows = saved_filters.take(MAX_FILTERS + 1)
+    if len(rows) > MAX_FILTERS:
+        raise ValueError(f"one job takes at most {MAX_FILTERS} saved filters; run it on parts of the table")
+    return [SavedFilter.from_row(row) for row in rows]
 
 
 def selections(filters: Sequence[SavedFilter]) -> dict[int, TradeFilter]:

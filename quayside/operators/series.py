@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.display import flow_label, flow_tag, month_name, period_label, signed_text
+from quayside.functions.display import flow_label, flow_tag, month_name, period_label, signed_text, time_label
 from quayside.functions.literals import literal_rows
 from quayside.functions.measures import change_pct, flow_sum, record_count, sums, sums_or_zero
 from quayside.functions.periods import month_index, period, period_of
@@ -29,6 +29,11 @@ def export_coverage(lines: DataFrame) -> DataFrame:
     )
 
 
+def freshness(lines: DataFrame, updated_at: Column) -> DataFrame:
+    """One row for a page's caption: when the data last changed, and the :func:`export_coverage`."""
+    return export_coverage(lines).select(time_label(updated_at).alias("updated_label"), "*")
+
+
 def latest_export_period(lines: DataFrame) -> int | None:
     """The month at which trailing windows end, as a plain value so that filters on it prune."""
     return export_coverage(lines).first()["latest_period"]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.dashboard import MARKET_RANKINGS, PRODUCT_RANKINGS, Dashboard
 from quayside.filesystem import new_folder
-from quayside.functions.display import time_label
 from quayside.functions.measures import record_count, sums
 from quayside.model import EXPORTS, FLOWS
 from quayside.operators import catalog, customs, headline, rankings, series
@@ -27,8 +26,7 @@ def _dashboard(spark: SparkSession, data_dir: str, selection: TradeFilter = ALL_
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When data last arrived, which years exports cover, and their latest month."""
     tables = PublishedTables(spark, data_dir)
-    updated = time_label(last_arrival(tables.polls).scalar())
-    return series.export_coverage(tables.lines).select(updated.alias("updated_label"), "*")
+    return series.freshness(tables.lines, last_arrival(tables.polls).scalar())
 
 
 def dashboard_snapshot(

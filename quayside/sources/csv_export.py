@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Write UTF-8, comma-separated text with a header. Commas, quotes and spaces in names survive.
+    """Write UTF-8, comma-separated text with a header to a new folder.
 
-    A small report becomes one part file; the part files of a large one are in order too.
+    Commas, quotes and spaces in names survive. A small report becomes one part file; the part files
+    of a large one are in order too.
     """
     rows.orderBy(*order).write.csv(
         path,
-        mode="overwrite",
         header=True,
         encoding="UTF-8",
         escape='"',

@@ -26,6 +26,7 @@ from quayside.model import (
     Grain,
     SourceFile,
 )
+from quayside.runtime import broadcast_if_small
 
 POLL_SCHEMA = """
     poll_id bigint, folder_id bigint, file_name string, polled_at timestamp,
@@ -34,6 +35,8 @@ POLL_SCHEMA = """
 
 LINES_PER_BLOCK = 10_000
 
+_POLL_KEY = [*FILE_KEY, "poll_id"]
+
 # Columns that stand in when a file's header lacks the preferred one, and values for absent columns.
 _FALLBACK_COLUMNS = {"NO_PAIS_ESP": "NO_PAIS", "NO_BLOCO_ESP": "NO_BLOCO"}
 _ABSENT_VALUES = {"CO_PAIS_ISOA3": ""}
@@ -87,7 +90,19 @@ def read_blocks(copies: DataFrame) -> DataFrame:
     files = files.withColumn("header", csv_text.header_of(F.col("text")))
     cut = F.posexplode_outer(csv_text.blocks_of(F.col("text"), LINES_PER_BLOCK)).alias("block_no", "block")
     blocks = files.select("*", cut).drop("file_bytes", "text").fillna({"block_no": 0, "block": ""})
-    return blocks.hint("rebalance", *FILE_KEY, "block_no")
+    copy_key = [name for name in _POLL_KEY if name in copies.columns]
+    return blocks.hint("rebalance", *copy_key, "block_no")
+
+
+def chosen_polls(polls: DataFrame, chosen: DataFrame, n_chosen: int | None = None) -> DataFrame:
+    """The polls that ``chosen`` lists. Unless there are very many, the others' bytes do not move."""
+    return polls.join(broadcast_if_small(chosen.select(_POLL_KEY), n_chosen), _POLL_KEY, "left_semi")
+
+
+def read_chosen_blocks(polls: DataFrame, chosen: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+    """The blocks, with their kind, of the polls of ``files`` that materialized ``chosen`` lists."""
+    copies = chosen_polls(select_files(polls, files), chosen).select(*_POLL_KEY, "file_bytes")
+    return read_blocks(with_file_kind(copies, files))
 
 
 def _bad_line_pattern() -> Column:
@@ -154,9 +169,9 @@ def read_columns(blocks: DataFrame, columns: Mapping[str, str | None], keep: Seq
     return split.select(*FILE_KEY, *keep, "line_no", *cells)
 
 
-def read_facts(fact_blocks: DataFrame, grain: Grain) -> DataFrame:
-    """The typed rows of fact files that have their kind and are known to be loadable."""
-    text = read_columns(fact_blocks, grain.layout(), keep=["flow"])
+def read_facts(blocks: DataFrame, grain: Grain) -> DataFrame:
+    """The typed rows of one grain, from blocks that have their kind and are known to be loadable."""
+    text = read_columns(blocks.where(F.col("file_group") == grain.group), grain.layout(), keep=["flow"])
     typed = {name: F.col(name).try_cast("int") for name in PERIOD_COLUMNS}
     for name in grain.measures:
         value = F.col(name).try_cast("double")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +34,15 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     *,
-    keep_other_partitions: bool = False,
+    replace: Literal["table", "partitions"] | None = None,
 ) -> WriteReport:
-    """Replace the table at ``path``, or only those of its partitions that occur in ``rows``.
+    """Write a new table at ``path``, or ``replace`` the one there or its partitions that ``rows`` have.
 
     A task keeps a file open per partition, which spares it sorting and spilling wide rows. Name
     columns get no statistics, as they cost much to keep and rows are never ordered by them.
     """
     options = {
-        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
+        "partitionOverwriteMode": "dynamic" if replace == "partitions" else "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
         "parquet.size.statistics.enabled": False,
         **{f"parquet.column.statistics.enabled#{name}": False for name in rows.columns if name in _NAME_COLUMNS},
@@ -50,7 +50,7 @@ def write_table(
     counter = Observation()
     writer = rows.observe(counter, F.count("*").alias("n_rows")).write.options(**options)
     with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK)):
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
+        writer.parquet(path, "overwrite" if replace else "error", list(partition_by) or None, compression="snappy")
     report = WriteReport(path, counter.get["n_rows"], size_in_bytes(rows.sparkSession, path))
     log.info("%s: wrote %d rows, now %d bytes", *report)
     return report
@@ -68,7 +68,15 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
     return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
 
 
+def read_partitions(spark: SparkSession, path: str, folders: Sequence[str], schema: str) -> DataFrame:
+    """Read only the given partition ``folders`` of the table at ``path``, without listing the others."""
+    if not folders:
+        return empty_table(spark, schema)
+    fields = StructType.fromDDL(schema)
+    return spark.read.schema(fields).option("basePath", path).parquet(*folders).select(*fields.names)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a table and return what was stored."""
+    """Write ``rows`` as a new table and return what was stored."""
     write_table(rows, path, partition_by)
     return read_table(rows.sparkSession, path, rows.schema)

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.filesystem import glob
 from quayside.functions.literals import empty_table
-from quayside.sources.parquet import WriteReport, read_table, write_table
+from quayside.sources.parquet import WriteReport, read_partitions, read_table, write_table
 
 
 class _VersionedTable:
@@ -39,7 +40,7 @@ class SnapshotTable(_VersionedTable):
     """A table that is replaced as a whole while readers keep seeing a complete version."""
 
     def publish(self, rows: DataFrame) -> WriteReport:
-        return write_table(rows, self._folder(self.next_version()))
+        return write_table(rows, self._folder(self.next_version()), replace="table")
 
     def read(self) -> DataFrame:
         n_versions = self.next_version()
@@ -60,20 +61,21 @@ class KeyedTable(_VersionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.columns = StructType.fromDDL(schema).names
 
     def upsert(self, changes: DataFrame) -> WriteReport:
         """Insert or replace rows. ``changes`` holds each key at most once; null equals null."""
         version = self.next_version()
-        rows = changes.select(*self._empty().columns)
+        rows = changes.select(*self.columns)
         if version and version % self.FULL_EVERY == 0:
             newest = rows.withColumn("version", F.lit(version))
             rows = self._newest_per_key(self._live_versions(version).unionByName(newest))
-        return write_table(rows, self._folder(version))
+        return write_table(rows, self._folder(version), replace="table")
 
     def read(self, *columns: str) -> DataFrame:
         """The current rows; with ``columns``, only the key and those columns are merged."""
         n_versions = self.next_version()
-        wanted = [*self.key, *columns] if columns else self._empty().columns
+        wanted = [*self.key, *columns] if columns else self.columns
         if not n_versions:
             return self._empty().select(*wanted)
         rows = self._live_versions(n_versions).select(*wanted, "version")
@@ -83,8 +85,7 @@ class KeyedTable(_VersionedTable):
     def _live_versions(self, n_versions: int) -> DataFrame:
         last_full = (n_versions - 1) // self.FULL_EVERY * self.FULL_EVERY
         folders = [self._folder(version) for version in range(last_full, n_versions)]
-        reader = self.spark.read.schema(f"{self.schema}, version int")
-        return reader.option("basePath", self.path).parquet(*folders)
+        return read_partitions(self.spark, self.path, folders, f"{self.schema}, version int")
 
     def _newest_per_key(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self.key, "version")]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import DECIMAL, DIGITS, matches
-from quayside.model import Grain, SourceFile
+from quayside.model import SourceFile
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -31,7 +31,7 @@ def detect_encodings(spark: SparkSession, paths: Iterable[str]) -> dict[str, str
     return {path: LATIN_1 if path in latin else UTF_8 for path in paths}
 
 
-def read_yearly_file(spark: SparkSession, path: str, grain: Grain, file: SourceFile, encoding: str) -> DataFrame:
+def read_yearly_file(spark: SparkSession, path: str, file: SourceFile, encoding: str) -> DataFrame:
     """The typed rows of one yearly file, or of a folder of pieces that share their header.
 
     Columns are matched by header name: extra ones are dropped and absent ones are null. Reading
@@ -40,8 +40,7 @@ def read_yearly_file(spark: SparkSession, path: str, grain: Grain, file: SourceF
     text = spark.read.csv(
         path, sep=";", header=True, escape='"', encoding=encoding, enforceSchema=False, mode="FAILFAST"
     )
-    layout = grain.layout(file.flow)
-    header = set(text.columns)
+    grain, layout, header = file.grain, file.layout, set(text.columns)
 
     def cell(name: str) -> Column:
         return F.col(layout[name]) if layout.get(name) in header else F.lit(None).cast("string")

@@ -2,50 +2,52 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.filesystem import glob
 from quayside.model import PARTITION_COLUMNS, PRODUCT
-from quayside.operators.editions import in_editions, in_years, latest_releases, newer_than
-from quayside.runtime import run_together
-from quayside.sources.parquet import read_table_or_empty, write_table
+from quayside.operators.editions import FlowYear, in_editions, latest_releases
+from quayside.sources.parquet import read_partitions, write_table
 from quayside.streaming.job import StreamingJob
 
 
 class LatestEditions(StreamingJob):
-    """Holds the rows of the latest edition of each flow and year, as a plain Parquet table.
+    """Holds the rows of the latest edition of each flow and year.
 
-    Rows of a newer edition replace their whole flow and year, rows of the held one are added, and
-    older ones are ignored. Rows never enter Spark's state and are not shuffled. Each batch has its
-    own partition within a year, so repeating it overwrites only what it wrote before.
+    Rows of a newer edition supersede their whole flow and year, rows of the held one are added, and
+    older ones are not written. Each edition has its own partition, so that superseding one rewrites
+    nothing, and each batch has its own within it, so that repeating a batch adds nothing. Rows are
+    neither shuffled nor kept in Spark's state.
     """
 
-    SCHEMA = f"released_at timestamp, {PRODUCT.schema}, batch bigint"
+    SCHEMA = f"released_at timestamp, {PRODUCT.schema}"
 
     @property
     def path(self) -> str:
         return f"{self.root}/lines"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply_batch)
-
-    def apply_batch(self, revisions: DataFrame, batch_id: int) -> None:
-        offered = latest_releases(revisions)
-        held = latest_releases(self.read().where(in_years(offered)))
-        rows = revisions.withColumn("batch", F.lit(batch_id))
-
-        writes = []
-        for (flow, year), instant in newer_than(offered, held).items():
-            edition = rows.where(in_editions({(flow, year): instant})).drop(*PARTITION_COLUMNS)
-            writes.append(partial(write_table, edition, f"{self.path}/flow={flow}/year={year}", ["batch"]))
-        if continued := dict(offered.items() & held.items()):
-            additions = rows.where(in_editions(continued))
-            partitions = [*PARTITION_COLUMNS, "batch"]
-            writes.append(partial(write_table, additions, self.path, partitions, keep_other_partitions=True))
-        run_together(self.spark, writes)
+        return stream.writeStream.foreachBatch(self._append)
+
+    def _append(self, revisions: DataFrame, batch_id: int) -> None:
+        held = self._held_releases()
+        current = {key: at for key, at in latest_releases(revisions).items() if at >= held.get(key, at)}
+        if current:
+            places = {"edition": F.unix_micros("released_at"), "batch": F.lit(batch_id)}
+            rows = revisions.where(in_editions(current)).withColumns(places)
+            write_table(rows, self.path, [*PARTITION_COLUMNS, *places], replace="partitions")
+
+    def _held_releases(self) -> dict[FlowYear, int]:
+        """The latest stored edition of each flow and year, from the names of the partitions."""
+        folders = glob(self.spark, self._folder("*", "*", "*"))
+        places = [[part.split("=")[1] for part in folder.split("/")[-3:]] for folder in folders]
+        return dict(sorted(((flow, int(year)), int(edition)) for flow, year, edition in places))
+
+    def _folder(self, flow: str, year: int | str, edition: int | str) -> str:
+        return f"{self.path}/flow={flow}/year={year}/edition={edition}"
 
     def read(self) -> DataFrame:
-        return read_table_or_empty(self.spark, self.path, self.SCHEMA).drop("batch")
+        folders = [self._folder(flow, year, edition) for (flow, year), edition in self._held_releases().items()]
+        return read_partitions(self.spark, self.path, folders, self.SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.measures import sums
 from quayside.model import FILE_KEY
-from quayside.operators.polls import checksum, is_complete, newest, size_bytes
+from quayside.operators.polls import describe_polls, newest
 from quayside.sources.parquet import read_table
 from quayside.sources.versioned import KeyedTable
 from quayside.streaming.job import StreamingJob
@@ -35,7 +35,7 @@ class SourceManifest(StreamingJob):
         return KeyedTable(self.spark, f"{self.root}/manifest", schema, FILE_KEY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        described = stream.withColumns({"size_bytes": size_bytes(), "sha256": F.when(is_complete(), checksum())})
+        described = describe_polls(stream).withColumn("sha256", F.when(F.col("complete"), F.col("sha256")))
         contents = described.groupBy(*FILE_KEY, "sha256").agg(
             F.count("*").alias("n_polls"), newest("poll_id", "last_modified", "size_bytes").alias("last")
         )

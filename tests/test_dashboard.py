@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quayside import Dashboard, PublishedTables, TradeFilter
 from quayside.operators import customs, headline, saved_filters
@@ -120,8 +121,8 @@ def test_municipalities_ignore_product_lists_and_say_so(page, caplog):
 
 
 def test_truckloads_are_exported_in_order_with_names_intact(page, tmp_path):
-    page().export_truckloads(str(tmp_path))
-    rows = read_csv(tmp_path)
+    page().export_truckloads(str(tmp_path / "report"))
+    rows = read_csv(tmp_path / "report")
     assert [row["product_name"] for row in rows] == ["Grain", "Tractors", AWKWARD_NAME, ""]
     texts = [rows[0][f"{name}_text"] for name in ("tonnes", "trucks", "fob", "records")]
     assert texts == ["53", "4", "2,7 k US$", "3"]
@@ -129,11 +130,18 @@ def test_truckloads_are_exported_in_order_with_names_intact(page, tmp_path):
 
 def test_records_are_exported_by_value_with_halves_to_even(publish, tmp_path):
     rows = [record(vl_fob=0.125, kg_liquido=2.5), record(), record(vl_fob=12_345_678.375, kg_liquido=3.5)]
-    Dashboard(publish(trade_lines=rows)).export_top_records(str(tmp_path))
-    shown = [(row["fob_shown"], row["kg_shown"]) for row in read_csv(tmp_path)]
+    Dashboard(publish(trade_lines=rows)).export_top_records(str(tmp_path / "report"))
+    shown = [(row["fob_shown"], row["kg_shown"]) for row in read_csv(tmp_path / "report")]
     assert shown == [("12345678.38", "4"), ("0.12", "2"), ("", "")]
 
 
+def test_an_export_never_replaces_an_existing_folder(page, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        page().export_truckloads(str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_filters_are_normalized_and_checked():
     assert TradeFilter() == TradeFilter(flows=["exp", "exp"], years=None)
     assert TradeFilter(years=[2025], period_start=202601).allowed == {"flow": ("exp",), "year": (2025,)}

@@ -36,8 +36,8 @@ def test_distinct_markets_are_within_three_percent(spark, data_dir):
 
 
 def test_stored_sketches_answer_any_range_of_months(spark, folders, tmp_path):
-    analysis.approx_distinct_markets(spark, folders["realistic"], out=str(tmp_path))
-    winter = estimates.distinct_markets_between(spark.read.parquet(str(tmp_path)), 202411, 202502)
+    analysis.approx_distinct_markets(spark, folders["realistic"], out=str(tmp_path / "sketches"))
+    winter = estimates.distinct_markets_between(spark.read.parquet(str(tmp_path / "sketches")), 202411, 202502)
     query = """
         SELECT flow, count(DISTINCT product_code || '/' || country_code) FROM lines
         WHERE year * 100 + month BETWEEN 202411 AND 202502 GROUP BY flow
@@ -91,6 +91,6 @@ def test_medians_are_exact_however_values_crowd(spark, monkeypatch, max_buckets)
         "pair": [3.0, 7.0],
         "too small": [1.0],
     }
-    rows = spark.createDataFrame([(name, x) for name, values in groups.items() for x in values], "name string, x double")
+    rows = spark.createDataFrame([(name, x) for name in groups for x in groups[name]], "name string, x double")
     expected = [(name, sorted(values)[(len(values) - 1) // 2]) for name, values in groups.items() if len(values) > 1]
     assert sorted(tuples(median.exact_medians(rows, ["name"], "x", min_rows=2))) == sorted(expected)

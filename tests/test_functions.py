@@ -103,7 +103,8 @@ def test_fields_keep_separators_and_quotes_however_long(evaluate):
 
 
 @pytest.mark.parametrize(
-    ("last", "n_months", "first"), [(202602, 3, 202512), (202612, 12, 202601), (202605, 1, 202605), (202601, 25, 202401)]
+    ("last", "n_months", "first"),
+    [(202602, 3, 202512), (202612, 12, 202601), (202605, 1, 202605), (202601, 25, 202401)],
 )
 def test_windows_cross_year_ends(last, n_months, first):
     assert window_start(last, n_months) == first

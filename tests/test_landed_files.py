@@ -46,7 +46,7 @@ def test_a_bad_copy_is_rejected_whole_and_no_older_one_takes_its_place(publish,
     assert_rows(loaded.files, [(1, f"{name}.csv", status) for name, status in statuses.items()])
     assert loaded.counts == {"LOADED": 2, "REJECTED": 1, "SKIPPED": 1}
     assert loaded.written.n_rows == 1 and loaded.written.n_bytes > 0
-    assert list(tmp_path.glob("flow=imp/year=2025/*.snappy.parquet"))
+    assert list(tmp_path.glob("facts/flow=imp/year=2025/*.snappy.parquet"))
 
 
 @pytest.mark.parametrize("name", ["load_product_facts", "load_code_files", "audit_fact_files"])
@@ -62,10 +62,12 @@ def test_the_audit_stores_bad_lines_with_their_positions(spark, publish, tmp_pat
         poll(2, "EXP_2026.csv", "CO_ANO\n2026\n"),
         poll(3, "IMP_2026.csv", ""),
     ]
-    audit = load.audit_fact_files(publish(landing_files=polls).polls, str(tmp_path))
+    audit = load.audit_fact_files(publish(landing_files=polls).polls, str(tmp_path / "bad"))
     assert_rows(audit.select("n_lines", "n_bad_lines"), [(4, 2), (1, 1), (0, 0)])
-    expected = [(1, "EXP_2025.csv", 2, "2025;;1"), (1, "EXP_2025.csv", 4, '2025;1;"1;5"'), (1, "EXP_2026.csv", 1, "2026")]
-    assert_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "bad")),
+        [(1, "EXP_2025.csv", 2, "2025;;1"), (1, "EXP_2025.csv", 4, '2025;1;"1;5"'), (1, "EXP_2026.csv", 1, "2026")],
+    )
 
 
 def test_held_copies_carry_over_between_runs_and_survive_cut_polls(spark, publish, tmp_path):

@@ -52,7 +52,7 @@ def test_enriched_tables_are_rebuilt_only_when_stored_state_says_so(spark, wareh
 
 def test_an_unfinished_build_counts_as_missing(warehouse):
     warehouse.refresh_enriched()
-    write_table(warehouse.municipal.limit(0), warehouse.enriched_path(MUNICIPAL))
+    write_table(warehouse.municipal.limit(0), warehouse.enriched_path(MUNICIPAL), replace="table")
     assert warehouse.refresh_enriched()
     assert_rows(warehouse.enriched(MUNICIPAL).select("country_name"), [("Norlandia",)])
 

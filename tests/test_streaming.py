@@ -59,7 +59,7 @@ def test_only_the_latest_edition_stays_whatever_the_order_of_arrival(spark, fold
     deliver(job, revisions.where(released.isin(day(0), day(2))))
 
     query = with_shared_tables("SELECT released_at, flow, year, month, product_code, fob_usd FROM latest_editions")
-    stored = spark.read.parquet(job.path).select("released_at", "flow", "year", "month", "product_code", "fob_usd")
+    stored = job.read().select("released_at", "flow", "year", "month", "product_code", "fob_usd")
     assert_matches_sql(stored, folders["awkward"], query)
 
 

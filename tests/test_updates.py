@@ -103,7 +103,8 @@ def test_a_run_that_stops_before_recording_is_invisible_and_can_be_repeated(stor
 def test_a_bad_copy_keeps_the_stored_rows_and_an_empty_one_removes_them(store, polls):
     update_facts(store, polls())
     update_facts(store, polls(poll(7, EXPORTS, facts("1e3"), "b"), poll(8, IMPORTS, facts(), "b")))
-    assert_rows(store.file_totals(PRODUCT, ["fob_usd"]), [(1, EXPORTS, 1, 2, 3.0), (1, IMPORTS, 8, 0, None)])
+    totals = store.file_totals(PRODUCT).drop("net_kg", "stat_qty")
+    assert_rows(totals, [(1, EXPORTS, 1, 2, 3.0), (1, IMPORTS, 8, 0, None)])
 
 
 def test_the_result_does_not_depend_on_where_runs_end(spark, store, folders):
@@ -112,4 +113,4 @@ def test_the_result_does_not_depend_on_where_runs_end(spark, store, folders):
     polls = PublishedTables(spark, folders["awkward"]).polls
     for run in ([0], [1, 2], [2, 3, 4]):
         update_facts(store, polls.where(polls.poll_id.isin([poll_id for poll_id in steps if steps[poll_id] in run])))
-    assert_rows(store.file_totals(PRODUCT, ["net_kg", "fob_usd"]), by_hand.stored_files(rows))
+    assert_rows(store.file_totals(PRODUCT).drop("stat_qty"), by_hand.stored_files(rows))

@@ -2,61 +2,69 @@
 
 import pytest
 
+from quayside import Warehouse
 from quayside.jobs.load import load_yearly_files
 from quayside.runtime import default_setting
-from tests.tables import assert_rows
+from tests.tables import assert_rows, listing
 
 
 @pytest.fixture
-def load(spark, tmp_path):
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def load(warehouse, tmp_path):
     def run(files, years=(2024, 2025)):
         for name, content in files.items():
             path = tmp_path / "csv" / name
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(content)
-        return load_yearly_files(spark, str(tmp_path / "csv"), str(tmp_path / "facts"), years)
+        return load_yearly_files(str(tmp_path / "csv"), warehouse, years)
 
     return run
 
 
-def test_files_are_matched_by_header_whatever_their_order_and_encoding(load):
+def test_files_are_matched_by_header_whatever_their_order_and_encoding(warehouse, load):
+    exports = '"CO_ANO";CO_MES;CO_PAIS;VL_FOB;VL_FRETE\r\n2024;"01";"ã;""x""";5;9\r\n\r\n'
+    imports = 'VL_FRETE;OBSERVAÇÃO;CO_PAIS;CO_MES;CO_ANO\n1.5;;NA;2;2025\n"";; ã;2;2025'
     loaded = load(
         {
-            "EXP_2024.csv": '"CO_ANO";CO_MES;CO_PAIS;VL_FOB;VL_FRETE\r\n2024;"01";"ã;""x""";5;9\r\n\r\n'.encode("utf-8-sig"),
-            "IMP_2025.csv": 'VL_FRETE;OBSERVAÇÃO;CO_PAIS;CO_MES;CO_ANO\n1.5;;NA;2;2025\n"";; ã;2;2025'.encode("latin-1"),
+            "EXP_2024.csv": exports.encode("utf-8-sig"),
+            "IMP_2025.csv": imports.encode("latin-1"),
             "IMP_2024.csv": b"CO_ANO;CO_MES\n",
         }
     )
     assert_rows(
-        loaded.facts.select("flow", "year", "month", "country_code", "fob_usd", "freight_usd"),
+        warehouse.lines.select("flow", "year", "month", "country_code", "fob_usd", "freight_usd"),
         [("exp", 2024, 1, 'ã;"x"', 5.0, None), ("imp", 2025, 2, "NA", None, 1.5), ("imp", 2025, 2, " ã", None, None)],
     )
     assert loaded.rows_per_file == {"EXP_2024.csv": 1, "IMP_2024.csv": 0, "IMP_2025.csv": 2}
     assert loaded.skipped_files == ["EXP_2025.csv"]
 
 
-def test_one_byte_in_the_last_piece_decides_the_encoding_of_all_splits(spark, load):
+def test_one_byte_in_the_last_piece_decides_the_encoding_of_all_splits(spark, warehouse, load):
     ambiguous = "CO_ANO;CO_MES;CO_PAIS\n" + "2025;1;Ã£\n" * 1000
     pieces = {"EXP_2025.csv/a": ambiguous, "EXP_2025.csv/b": ambiguous + "2025;1;é"}
     with default_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        loaded = load({name: text.encode("latin-1") for name, text in pieces.items()})
-    assert_rows(loaded.facts.groupBy("country_code").count(), [("Ã£", 2000), ("é", 1)])
+        load({name: text.encode("latin-1") for name, text in pieces.items()})
+    assert_rows(warehouse.lines.groupBy("country_code").count(), [("Ã£", 2000), ("é", 1)])
 
 
-def test_loading_one_year_keeps_the_others(load):
+def test_loading_one_year_keeps_the_others(warehouse, load):
     load({f"EXP_{year}.csv": f"CO_ANO;CO_MES\n{year};1\n".encode() for year in (2024, 2025)})
-    loaded = load({"EXP_2025.csv": b"CO_ANO;CO_MES\n2025;2\n"}, years=[2025])
-    assert_rows(loaded.facts.select("year", "month"), [(2024, 1), (2025, 2)])
+    load({"EXP_2025.csv": b"CO_ANO;CO_MES\n2025;2\n"}, years=[2025])
+    assert_rows(warehouse.lines.select("year", "month"), [(2024, 1), (2025, 2)])
 
 
 @pytest.mark.parametrize(("line", "column"), [("2025;1;1e3", "fob_usd"), ("2025;;1", "month"), ("2024;1;1", "year")])
-def test_a_bad_value_fails_the_load_and_leaves_the_table_as_it_was(spark, load, line, column):
-    table = load({"EXP_2025.csv": b"CO_ANO;CO_MES;VL_FOB\n2025;1;7\n"}).written.path
+def test_a_bad_value_fails_the_load_and_leaves_the_table_as_it_was(warehouse, load, line, column):
+    load({"EXP_2025.csv": b"CO_ANO;CO_MES;VL_FOB\n2025;1;7\n"})
     with pytest.raises(Exception, match=f"bad {column} in .*EXP_2025.csv"):
         load({"EXP_2025.csv": f"CO_ANO;CO_MES;VL_FOB\n2025;1;1\n{line}\n".encode()})
-    assert_rows(spark.read.parquet(table).select("fob_usd"), [(7.0,)])
+    assert_rows(warehouse.lines.select("fob_usd"), [(7.0,)])
 
 
-def test_without_files_nothing_is_written(load):
+def test_without_files_nothing_is_written(warehouse, load):
     loaded = load({})
-    assert loaded.written is None and loaded.facts.isEmpty() and len(loaded.skipped_files) == 4
+    assert loaded.written is None and not listing(warehouse.root) and len(loaded.skipped_files) == 4

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.model import FILE_KEY
-from quayside.operators.polls import classify_polls, describe_polls, following, last_downloads, with_held_poll
+from quayside.operators.polls import (
+    classify_polls,
+    describe_polls,
+    following,
+    last_downloads,
+    poll_headers,
+    with_held_poll,
+)
 from quayside.runtime import materialize
 from quayside.sources.landing import chosen_polls
 from quayside.sources.versioned import KeyedTable
@@ -48,9 +55,7 @@ def sync_files(polls: DataFrame, path: str, force: bool = False) -> SyncReport:
     Decisions are made on stamps and sizes; only the copies that are kept are moved and hashed.
     """
     copies = held_copies(polls.sparkSession, path)
-    described = describe_polls(polls)
-    headers = described.select(*FILE_KEY, "poll_id", "last_modified", "available", F.col("complete").alias("usable"))
-    history = materialize(following(headers, copies.read("poll_id", "last_modified")))
+    history = materialize(following(poll_headers(polls), copies.read("poll_id", "last_modified")))
     classified = materialize(classify_polls(history, force))
 
     tallies = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]

@@ -11,16 +11,9 @@ from pyspark.sql import functions as F
 
 from quayside.filesystem import exists, size_in_bytes
 from quayside.functions.literals import literal_table
-from quayside.model import (
-    DIMENSIONS,
-    GRAINS,
-    MUNICIPAL,
-    PARTITION_COLUMNS,
-    PRODUCT,
-    Grain,
-    text_schema,
-)
-from quayside.operators import editions, enrichment, series
+from quayside.jobs.enrich import ENRICHED_SCHEMAS, write_enriched
+from quayside.model import DIMENSIONS, GRAINS, MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, text_schema
+from quayside.operators import editions, series
 from quayside.operators.dimensions import Dimensions
 from quayside.runtime import run_together
 from quayside.sources.parquet import WriteReport, read_table, read_table_or_empty, write_table
@@ -33,10 +26,6 @@ _FACT_SCHEMAS = {
     PRODUCT: f"volume_id bigint, released_at timestamp, {PRODUCT.schema}",
     MUNICIPAL: f"volume_id bigint, {MUNICIPAL.schema}",
 }
-_ENRICHED_SCHEMAS = {
-    PRODUCT: f"{PRODUCT.schema}, cif_usd double, {text_schema(enrichment.LINE_ATTRIBUTES)}",
-    MUNICIPAL: f"{MUNICIPAL.schema}, {text_schema(enrichment.MUNICIPAL_ATTRIBUTES)}",
-}
 
 _replace_table = partial(write_table, replace="table")
 
@@ -62,7 +51,7 @@ class Warehouse:
         return read_table(self.spark, self.fact_path(grain), _FACT_SCHEMAS[grain])
 
     def enriched(self, grain: Grain) -> DataFrame:
-        return read_table(self.spark, self.enriched_path(grain), _ENRICHED_SCHEMAS[grain])
+        return read_table(self.spark, self.enriched_path(grain), ENRICHED_SCHEMAS[grain])
 
     @property
     def lines(self) -> DataFrame:
@@ -126,12 +115,8 @@ class Warehouse:
         if last_build == (read, written):
             return False
 
-        dimensions = self.dimensions
-        tables = {
-            self.enriched_path(PRODUCT): enrichment.enriched_lines(self.lines, dimensions),
-            self.enriched_path(MUNICIPAL): enrichment.enriched_municipal(self.municipal, dimensions),
-        }
-        writes = [partial(_replace_table, rows, path, PARTITION_COLUMNS) for path, rows in tables.items()]
+        rebuild = partial(write_enriched, dimensions=self.dimensions, replace="table")
+        writes = [partial(rebuild, self.facts(grain), grain=grain, path=self.enriched_path(grain)) for grain in GRAINS]
         run_together(self.spark, writes)
         build = (read, self._fingerprint(outputs))
         self._builds.publish(literal_table(self.spark, [build], self._builds.schema))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.literals import literal_rows
 from quayside.operators.dimensions import Dimensions
-from quayside.operators.members import member_totals
+from quayside.operators.members import reached_members
 
 OPTION_DIMENSIONS = ("year", "country", "state", "mode", "factor", "hs4", "section")
 
@@ -19,10 +19,9 @@ LABEL_NAME_LENGTH = 60
 
 def filter_options(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The years and named members that ``lines`` reach, numbered by name within each dimension."""
-    members = member_totals(lines, dimensions, OPTION_DIMENSIONS, measures=(), by=())
-    position = F.row_number().over(Window.partitionBy("dimension").orderBy("name", "code"))
-    named = members.where(F.isnotnull("name"))
-    return named.select("dimension", "code", "name", position.cast("long").alias("sort_order"))
+    members = reached_members(lines, dimensions, OPTION_DIMENSIONS).select("dimension", "code", "name")
+    position = F.row_number().over(Window.partitionBy("dimension").orderBy("name", F.asc_nulls_last("code")))
+    return members.where(F.isnotnull("name")).distinct().withColumn("sort_order", position.cast("long"))
 
 
 def traded_products(lines: DataFrame, dimensions: Dimensions) -> DataFrame:

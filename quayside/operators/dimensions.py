@@ -68,23 +68,27 @@ class Dimensions:
         """Add those of ``columns`` that ``rows`` lack, joining only the dimensions that hold them.
 
         Every row stays, with nulls where its code is null or unknown. Headings and sections are
-        reached through the product and never taken from a prefix of its code.
+        reached through the product and never taken from a prefix of its code. Such chains are joined
+        among the dimensions first, so that a row takes one lookup per code of its own.
         """
         present = set(rows.columns)
         needed = set(columns) - present
-        joins = []
+        lookups: dict[str, DataFrame] = {}
         for name, (key, *attributes) in reversed(DIMENSIONS.items()):
-            if wanted := [attribute for attribute in attributes if attribute in needed]:
-                joins.append((name, key, wanted))
-                needed = (needed - set(wanted) | {key}) - present
+            wanted = [attribute for attribute in attributes if attribute in needed]
+            if not wanted:
+                continue
+            lookup = self[name].select(key, *wanted)
+            for further in [other for other in lookups if DIMENSIONS[other][0] in wanted]:
+                lookup = self.look_up(lookup, further, lookups.pop(further))
+            lookups[name] = lookup.drop(*set(wanted) - set(columns))
+            needed = (needed - set(wanted) | {key}) - present
         if needed:
             raise ValueError(f"cannot look up {columns} from rows without {sorted(needed)}")
 
-        stepping_stones = []
-        for name, key, wanted in reversed(joins):
-            rows = self.look_up(rows, name, self[name].select(key, *wanted))
-            stepping_stones += [column for column in wanted if column not in columns]
-        return rows.drop(*stepping_stones)
+        for name, lookup in lookups.items():
+            rows = self.look_up(rows, name, lookup)
+        return rows
 
     def flag_listed(self, rows: DataFrame, name: str, flag: str) -> DataFrame:
         """Add the column ``flag``: whether the dimension knows the row's code, named or not."""

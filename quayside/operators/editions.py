@@ -67,7 +67,7 @@ def record_changes(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     Both sides go through one aggregation, which matches null codes and needs no join.
     """
     releases = latest_releases(revisions)
-    columns = [*RECORD_KEY, "net_kg", "fob_usd"]
+    columns = [F.struct(*RECORD_KEY).alias("key"), "net_kg", "fob_usd"]
     old = lines.where(in_years(releases)).select(*columns, F.lit(False).alias("is_new"))
     new = revisions.where(in_editions(releases)).select(*columns, F.lit(True).alias("is_new"))
 
@@ -76,7 +76,7 @@ def record_changes(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     for suffix, measure in (("kg", "net_kg"), ("usd", "fob_usd")):
         for side, on_side in sides.items():
             figures[f"{side}_{suffix}"] = F.sum(F.when(on_side, F.col(measure)))
-    compared = old.union(new).groupBy(*RECORD_KEY).agg(*[v.alias(name) for name, v in figures.items()])
+    compared = old.union(new).groupBy("key").agg(*[figure.alias(name) for name, figure in figures.items()])
 
     differs = _any_of(~F.equal_null(f"old_{x}", f"new_{x}") for x in ("records", "kg", "usd"))
     change = (
@@ -84,7 +84,7 @@ def record_changes(lines: DataFrame, revisions: DataFrame) -> DataFrame:
         .when(F.col("new_records") == 0, "REMOVED")
         .otherwise("CHANGED")
     )
-    return compared.where(differs).select(*RECORD_KEY, change.alias("change_type"), *figures)
+    return compared.where(differs).select("key.*", change.alias("change_type"), *figures)
 
 
 def monthly_history(lines: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ those sums, not to the facts, and all dimensions reached through the product sha
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -52,18 +52,17 @@ def code_totals(
     return totals.withColumn("fact_column", F.get(F.lit(columns), "position")).drop("position")
 
 
-def member_totals(
+def reached_members(
     facts: DataFrame,
     dimensions: Dimensions,
-    names: Iterable[str],
-    measures: Sequence[str] = ("fob_usd", "net_kg"),
-    by: Sequence[str] = ("flow",),
+    names: Collection[str],
+    measures: Sequence[str] = (),
+    by: Sequence[str] = (),
     named: bool = True,
 ) -> DataFrame:
-    """Sums and ``n_records`` per ``dimension``, non-null ``code``, ``name`` and ``by``.
+    """The ``dimension``, ``code`` and ``name`` that each fact code reaches, with that code's totals.
 
-    ``name`` is null for a code without one, and a heading spelled in two ways has a row for each.
-    Without ``named``, no names are looked up and ``name`` repeats the code.
+    Code and name may each be null. Without ``named``, no names are looked up and ``name`` is the code.
     """
     if unknown := set(names) - set(AXES):
         raise ValueError(f"unknown dimensions {sorted(unknown)}; choose from {list(AXES)}")
@@ -76,15 +75,24 @@ def member_totals(
     )
     looked_up = dimensions.attach(in_own_columns, *[column for axis in axes.values() for column in axis])
     members = [
-        F.struct(
-            F.lit(name).alias("dimension"), F.col(axis.code).alias("code"), F.col(axis.name).alias("name")
-        )
+        F.struct(F.lit(name).alias("dimension"), F.col(axis.code).alias("code"), F.col(axis.name).alias("name"))
         for name, axis in axes.items()
     ]
+    return looked_up.select(F.inline(F.array(*members)), *by, *measures, "n_records")
+
+
+def member_totals(
+    facts: DataFrame, dimensions: Dimensions, names: Collection[str], by: Sequence[str] = ("flow",), named: bool = True
+) -> DataFrame:
+    """Value, weight and records per ``dimension``, non-null ``code``, ``name`` and ``by``.
+
+    A code without a name stands in for it, and a heading spelled in two ways has a row for each.
+    """
+    measures = ("fob_usd", "net_kg")
     return (
-        looked_up.select(F.inline(F.array(*members)), *by, *measures, "n_records")
+        reached_members(facts, dimensions, names, measures, by, named)
         .where(F.isnotnull("code"))
         .repartition("dimension", "code")
-        .groupBy("dimension", "code", "name", *by)
+        .groupBy("dimension", "code", F.coalesce("name", "code").alias("name"), *by)
         .agg(*sums(*measures, "n_records"))
     )

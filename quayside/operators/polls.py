@@ -31,6 +31,12 @@ def describe_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def poll_headers(polls: DataFrame) -> DataFrame:
+    """What :func:`classify_polls` needs of each poll, if every complete one may be kept."""
+    usable = F.col("complete").alias("usable")
+    return describe_polls(polls).select(*FILE_KEY, "poll_id", "last_modified", "available", usable)
+
+
 def repeats_stamp(stamp: Column, held_stamp: Column) -> Column:
     """Whether the server says that the held copy is unchanged. An empty stamp says nothing."""
     return F.coalesce((stamp != "") & (stamp == held_stamp), F.lit(False))
@@ -96,6 +102,12 @@ def classify_polls(polls: DataFrame, force: bool = False) -> DataFrame:
     return stamped.withColumn("status", status.otherwise("ERROR")).drop("held")
 
 
+def latest_statuses(classified: DataFrame, expected: DataFrame) -> DataFrame:
+    """Each expected file with the ``poll_id`` and ``status`` of its last poll, or as 'MISSING'."""
+    last = classified.groupBy(FILE_KEY).agg(newest("poll_id", "status").alias("last"))
+    return expected.join(last, FILE_KEY, "left").select(*FILE_KEY, "last.*").fillna({"status": "MISSING"})
+
+
 def with_held_poll(classified: DataFrame) -> DataFrame:
     """Add ``held_poll_id``: the poll whose copy is held after this one, null if there is none."""
     download = F.when(F.col("status") == "DOWNLOADED", F.col("poll_id"))

@@ -74,18 +74,19 @@ def repeated_code_impact(lines: DataFrame, municipal: DataFrame, code_lines: Cod
 def repeated_keys(lines: DataFrame, within: Sequence[str] = ("volume_id",)) -> DataFrame:
     """Record keys that a volume reports more than once. One version means exact copies.
 
-    Grouping by key and figures first spreads even a key with very many records over all tasks.
+    Grouping by key and figures first spreads even a key with very many records over all tasks. The
+    key is packed into one value, which is hashed and compared faster than its many columns.
     """
-    key = [*within, *RECORD_KEY]
-    versions = lines.groupBy(*key, *PRODUCT.measures).agg(record_count())
+    versions = lines.groupBy(F.struct(*within, *RECORD_KEY).alias("key"), *PRODUCT.measures).agg(record_count())
     return (
-        versions.groupBy(*key)
+        versions.groupBy("key")
         .agg(
             *sums("n_records"),
             F.count("*").alias("n_versions"),
             F.sum(F.col("fob_usd") * F.col("n_records")).alias("fob_usd"),
         )
         .where(F.col("n_records") > 1)
+        .select("key.*", "n_records", "n_versions", "fob_usd")
     )
 
 

@@ -31,10 +31,9 @@ def keep_top(totals: DataFrame, within: Sequence[str], code: str, n: int) -> Dat
 
 
 def keep_top_members(members: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Cut member totals to each dimension's limit. A code without a name stands in for it."""
+    """Cut member totals to each dimension's limit."""
     top = keep_top(members, ["dimension"], "code", max(limits.values()))
-    top = top.where(F.col("rank") <= mapped("dimension", limits))
-    return top.withColumn("name", F.coalesce("name", "code"))
+    return top.where(F.col("rank") <= mapped("dimension", limits))
 
 
 def top_members(lines: DataFrame, dimensions: Dimensions, limits: Mapping[str, int]) -> DataFrame:

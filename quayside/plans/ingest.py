@@ -23,7 +23,15 @@ from quayside.model import (
     expected_files,
 )
 from quayside.operators.dimensions import build_dimension
-from quayside.operators.polls import current_copies, manifest
+from quayside.operators.polls import (
+    classify_polls,
+    current_copies,
+    expected_in_each_folder,
+    latest_statuses,
+    manifest,
+    poll_headers,
+)
+from quayside.runtime import materialize
 from quayside.sources import landing
 from quayside.sources.parquet import store
 from quayside.sources.published import PublishedTables
@@ -47,6 +55,14 @@ def source_manifest(
     return store(entries, out or new_folder(spark, "manifest"))
 
 
+def source_changes(
+    spark: SparkSession, data_dir: str, groups: Iterable[str] = FILE_GROUPS, years: Iterable[int] = DEFAULT_YEARS
+) -> DataFrame:
+    """Whether the last poll of each expected file brought a new copy, confirmed the old one, or failed."""
+    headers = materialize(poll_headers(PublishedTables(spark, data_dir).polls))
+    return latest_statuses(classify_polls(headers), expected_in_each_folder(headers, expected_files(groups, years)))
+
+
 def load_product_facts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the yearly export and import files into one typed table."""
     polls = PublishedTables(spark, data_dir).polls

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.filesystem import new_folder
 from quayside.functions.measures import record_count, sums
+from quayside.jobs.enrich import ENRICHED_SCHEMAS, write_enriched
 from quayside.jobs.summary import ProductSummary
 from quayside.jobs.warehouse import Warehouse
-from quayside.model import MUNICIPAL, PARTITION_COLUMNS, PRODUCT
+from quayside.model import MUNICIPAL, PRODUCT
 from quayside.operators import editions
 from quayside.operators.dimensions import list_members
-from quayside.operators.enrichment import enriched_lines, enriched_municipal
 from quayside.operators.reconcile import yearly_totals
-from quayside.sources.parquet import store
+from quayside.sources.parquet import read_table
 from quayside.sources.published import PublishedTables
 
 
@@ -38,15 +38,15 @@ def store_fact_tables(spark: SparkSession, data_dir: str, out: str | None = None
 def enrich_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store every product fact with its names, hierarchy and CIF value."""
     tables = PublishedTables(spark, data_dir)
-    rows = enriched_lines(tables.lines, tables.dimensions)
-    return store(rows, out or new_folder(spark, "enriched_lines"), PARTITION_COLUMNS)
+    written = write_enriched(tables.lines, tables.dimensions, PRODUCT, out or new_folder(spark, "enriched"))
+    return read_table(spark, written.path, ENRICHED_SCHEMAS[PRODUCT])
 
 
 def enrich_municipal(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store every municipality fact with its municipality, country, bloc, state and region names."""
     tables = PublishedTables(spark, data_dir)
-    rows = enriched_municipal(tables.municipal, tables.dimensions)
-    return store(rows, out or new_folder(spark, "enriched_municipal"), PARTITION_COLUMNS)
+    written = write_enriched(tables.municipal, tables.dimensions, MUNICIPAL, out or new_folder(spark, "enriched"))
+    return read_table(spark, written.path, ENRICHED_SCHEMAS[MUNICIPAL])
 
 
 def replace_revised_years(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

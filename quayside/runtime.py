@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -43,29 +41,6 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-_default_lock = threading.Lock()
-_default_users: Counter[tuple[SparkSession, str]] = Counter()
-
-
-@contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use ``value`` for the length of a block, unless the session has its own. Blocks may overlap."""
-    with _default_lock:
-        is_ours = _default_users[spark, key] > 0 or spark.conf.get(key, None) is None
-        if is_ours:
-            _default_users[spark, key] += 1
-            spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if is_ours:
-            with _default_lock:
-                _default_users[spark, key] -= 1
-                if not _default_users[spark, key]:
-                    del _default_users[spark, key]
-                    spark.conf.unset(key)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession

@@ -13,11 +13,9 @@ from pyspark.sql.types import StructType
 from quayside.filesystem import exists, size_in_bytes
 from quayside.functions.literals import empty_table
 from quayside.model import DIMENSIONS
-from quayside.runtime import default_setting
 
 log = logging.getLogger(__name__)
 
-_OPEN_FILES_PER_TASK = 16
 _NAME_COLUMNS = {name for columns in DIMENSIONS.values() for name in columns if name.endswith("_name")}
 
 
@@ -38,8 +36,7 @@ def write_table(
 ) -> WriteReport:
     """Write a new table at ``path``, or ``replace`` the one there or its partitions that ``rows`` have.
 
-    A task keeps a file open per partition, which spares it sorting and spilling wide rows. Name
-    columns get no statistics, as they cost much to keep and rows are never ordered by them.
+    Name columns get no statistics, as they cost much to keep and rows are never ordered by them.
     """
     options = {
         "partitionOverwriteMode": "dynamic" if replace == "partitions" else "static",
@@ -49,8 +46,7 @@ def write_table(
     }
     counter = Observation()
     writer = rows.observe(counter, F.count("*").alias("n_rows")).write.options(**options)
-    with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK)):
-        writer.parquet(path, "overwrite" if replace else "error", list(partition_by) or None, compression="snappy")
+    writer.parquet(path, "overwrite" if replace else "error", list(partition_by) or None, compression="snappy")
     report = WriteReport(path, counter.get["n_rows"], size_in_bytes(rows.sparkSession, path))
     log.info("%s: wrote %d rows, now %d bytes", *report)
     return report

@@ -25,6 +25,7 @@ _OWN_TABLES = {
 
 # The short code tables share one table, in which every entry has a code, a name and a group.
 _SHARED_TABLE = "code_lists"
+_SHARED_COLUMNS = ("list_name", "entry_code", "entry_name", "entry_group", "co_uf")
 _STATE_COLUMNS = {"region_name": "entry_group", "state_number": "co_uf"}
 
 _SAVED_FILTER_SCHEMA = """
@@ -80,12 +81,15 @@ class PublishedTables:
     def code_lines(self, name: str) -> DataFrame:
         """Every line of a code table with its ``line_no``, repeated and null codes included."""
         columns = CODE_TABLES[name].columns
-        schema = f"line_no bigint, {text_schema(columns)}"
         if name in _OWN_TABLES:
-            return self._read(_OWN_TABLES[name], schema, columns)
+            return self._read(_OWN_TABLES[name], f"line_no bigint, {text_schema(columns)}", columns)
         shared = {f"{name}_{part}": f"entry_{part}" for part in ("code", "name", "group")} | _STATE_COLUMNS
-        lists = self._read(_SHARED_TABLE, f"list_name string, {schema}", shared)
-        return lists.where(F.col("list_name") == name).drop("list_name")
+        entries = self._short_lists.where(F.col("list_name") == name)
+        return entries.select("line_no", *[shared[column] for column in columns]).toDF("line_no", *columns)
+
+    @cached_property
+    def _short_lists(self) -> DataFrame:
+        return self._read(_SHARED_TABLE, f"line_no bigint, {text_schema(_SHARED_COLUMNS)}", {})
 
     def _code_bytes(self, dimension: str) -> int:
         sources = ("country", "bloc") if dimension == "country" else (dimension,)

@@ -41,3 +41,17 @@ def data_dir(request, folders):
 def publish(spark, tmp_path_factory):
     """Write the given rows as published tables, leaving all others empty."""
     return lambda **rows: PublishedTables(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the end of the test."""
+    changed = []
+
+    def set_value(key, value):
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield set_value
+    for key in changed:
+        spark.conf.unset(key)

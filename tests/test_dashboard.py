@@ -114,6 +114,19 @@ def test_offices_of_one_name_are_told_apart(tables):
     assert_rows(labels, [("DOCA",), ("PONTE (7500)",), ("PONTE (7503)",)])
 
 
+def test_options_need_a_name_and_rankings_need_a_code(spark, publish):
+    headings = [(None, "Roots"), ("0102", "Roots"), ("0103", None), ("0103", "0103")]
+    tables = publish(
+        trade_lines=[record(co_ncm=str(n), vl_fob=1) for n in range(4)],
+        products=[{"co_ncm": str(n), "co_sh6": str(n)} for n in range(4)],
+        hs_codes=[{"co_sh6": str(n), "co_sh4": code, "no_sh4_esp": name} for n, (code, name) in enumerate(headings)],
+    )
+    options = panels.filter_options(spark, tables.folder).where("dimension = 'hs4'").drop("dimension")
+    assert_rows(options, [("0103", "0103", 1), ("0102", "Roots", 2), (None, "Roots", 3)])
+    ranking = Dashboard(tables).top({"hs4": 5}).select("code", "name", "fob_usd")
+    assert_rows(ranking, [("0103", "0103", 2.0), ("0102", "Roots", 1.0)])
+
+
 def test_municipalities_ignore_product_lists_and_say_so(page, caplog):
     top = page(countries=["160"], headings=["9999"], modes=["01"]).top_municipalities()
     assert_rows(top.select("code", "fob_usd"), [("7", 5.0)])

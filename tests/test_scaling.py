@@ -30,7 +30,9 @@ ONE_SCAN = [
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(capsys, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+
     def explain(rows):
         rows.explain()
         return capsys.readouterr().out
@@ -40,8 +42,7 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("name", ONE_SCAN)
 def test_facts_are_scanned_once_without_python_or_nested_loops(spark, folders, plan_of, name):
-    with runtime.default_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        plan = plan_of(all_plans()[name](spark, folders["realistic"]))
+    plan = plan_of(all_plans()[name](spark, folders["realistic"]))
     assert plan.count("trade_lines.parquet") == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
@@ -56,19 +57,18 @@ def test_only_the_needed_columns_and_dimensions_are_read(spark, folders, plan_of
 def test_a_range_of_periods_prunes_partitions(spark, folders, plan_of, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.store(lines=PublishedTables(spark, folders["awkward"]).lines)
-    with runtime.default_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        plan = plan_of(Dashboard(warehouse, TradeFilter(period_start=202511, period_end=202602)).lines)
+    plan = plan_of(Dashboard(warehouse, TradeFilter(period_start=202511, period_end=202602)).lines)
     assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ >= 2025[^\]]*flow#\d+ = exp", plan)
 
 
-def test_dimensions_are_broadcast_only_while_they_are_small(spark, folders, plan_of, monkeypatch):
+def test_dimensions_are_broadcast_only_while_they_are_small(spark, folders, plan_of, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     tables = PublishedTables(spark, folders["awkward"])
-    with runtime.default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert plan_of(enriched_lines(tables.lines, tables.dimensions)).count("BroadcastHashJoin") == 7
-        monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
-        shuffled = enriched_lines(tables.lines, tables.dimensions)
-        assert "Broadcast" not in plan_of(shuffled)
-        assert_matches_sql(shuffled, tables.folder, plan_sql()["enrich_lines"])
+    assert plan_of(enriched_lines(tables.lines, tables.dimensions)).count("BroadcastHashJoin") == 7
+
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    assert "Broadcast" not in plan_of(enriched_lines(tables.lines, tables.dimensions))
+    assert_matches_sql(all_plans()["enrich_lines"](spark, tables.folder), tables.folder, plan_sql()["enrich_lines"])
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -85,14 +85,3 @@ def test_a_scratch_folder_is_removed_even_after_a_failure(spark):
         raise ZeroDivisionError
     assert not filesystem.exists(spark, folder)
     assert filesystem.exists(spark, filesystem.shared_folder(spark))
-
-
-def test_default_settings_yield_to_the_sessions_own_and_leave_no_trace(spark):
-    key = "spark.sql.maxConcurrentOutputFileWriters"
-    with runtime.default_setting(spark, key, "4"):
-        with runtime.default_setting(spark, key, "4"):
-            pass
-        assert spark.conf.get(key) == "4"
-    assert spark.conf.get(key, None) is None
-    with runtime.default_setting(spark, "spark.sql.shuffle.partitions", "3"):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

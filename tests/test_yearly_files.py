@@ -4,7 +4,6 @@ import pytest
 
 from quayside import Warehouse
 from quayside.jobs.load import load_yearly_files
-from quayside.runtime import default_setting
 from tests.tables import assert_rows, listing
 
 
@@ -43,11 +42,11 @@ def test_files_are_matched_by_header_whatever_their_order_and_encoding(warehouse
     assert loaded.skipped_files == ["EXP_2025.csv"]
 
 
-def test_one_byte_in_the_last_piece_decides_the_encoding_of_all_splits(spark, warehouse, load):
+def test_one_byte_in_the_last_piece_decides_the_encoding_of_all_splits(warehouse, load, configure):
     ambiguous = "CO_ANO;CO_MES;CO_PAIS\n" + "2025;1;Ã£\n" * 1000
     pieces = {"EXP_2025.csv/a": ambiguous, "EXP_2025.csv/b": ambiguous + "2025;1;é"}
-    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        load({name: text.encode("latin-1") for name, text in pieces.items()})
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    load({name: text.encode("latin-1") for name, text in pieces.items()})
     assert_rows(warehouse.lines.groupBy("country_code").count(), [("Ã£", 2000), ("é", 1)])
 
 

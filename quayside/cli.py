@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from quayside.dashboard import Dashboard
+from quayside.jobs.bulk_load import load_dimension_files, load_yearly_files, validate_warehouse
 from quayside.jobs.file_store import FileStore
-from quayside.jobs.load import load_dimension_files, load_yearly_files
 from quayside.jobs.update import run_update
-from quayside.jobs.validation import validate
+from quayside.jobs.validation import Validation, validate
 from quayside.jobs.warehouse import Warehouse
-from quayside.model import CODE_GROUP, DEFAULT_YEARS, FILE_GROUPS, FLOWS, grains_of
+from quayside.model import CODE_GROUP, DEFAULT_YEARS, FILE_GROUPS, FLOWS, MUNICIPAL, PRODUCT, grains_of
 from quayside.operators.filters import CODE_LISTS, TradeFilter
 from quayside.plans import all_plans
 from quayside.runtime import build_session
@@ -54,11 +54,14 @@ def _update(args: argparse.Namespace) -> bool:
 
 
 def _load(args: argparse.Namespace) -> bool:
-    warehouse = Warehouse(build_session(), args.warehouse)
-    loads = [load_yearly_files(args.csv_dir, warehouse, args.years, grain) for grain in grains_of(args.groups)]
+    warehouse, grains = Warehouse(build_session(), args.warehouse), grains_of(args.groups)
+    for grain in grains:
+        load_yearly_files(args.csv_dir, warehouse, args.years, grain)
     if CODE_GROUP in args.groups:
         load_dimension_files(args.csv_dir, warehouse)
-    return all(load.written for load in loads)
+    if args.skip_validation or not grains:
+        return True
+    return _report(validate_warehouse(args.csv_dir, warehouse, args.years, grains))
 
 
 def _refresh(args: argparse.Namespace) -> bool:
@@ -69,9 +72,12 @@ def _refresh(args: argparse.Namespace) -> bool:
 
 def _validate(args: argparse.Namespace) -> bool:
     tables = PublishedTables(build_session(), args.data_dir)
-    result = validate(tables.lines, tables.municipal, tables.control_lines, args.years)
-    result.checks.groupBy("dataset", "status").count().orderBy("dataset", "status").show(50)
-    return result.ok
+    return _report(validate({PRODUCT: tables.lines, MUNICIPAL: tables.municipal}, tables.control_lines, args.years))
+
+
+def _report(validation: Validation) -> bool:
+    validation.checks.groupBy("dataset", "status").count().orderBy("dataset", "status").show(50)
+    return validation.ok
 
 
 def _page(args: argparse.Namespace) -> bool:
@@ -98,14 +104,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
     update = command("update", _update, "Load the changed CSV files of a folder into a file store, and validate.")
-    load = command("load", _load, "Load a folder of CSV files of any size into a warehouse.")
+    load = command("load", _load, "Load a folder of CSV files of any size into a warehouse, and validate.")
     for loader, target in ((update, "store"), (load, "warehouse")):
         loader.add_argument("csv_dir")
         loader.add_argument(target)
         loader.add_argument("--groups", nargs="+", choices=FILE_GROUPS, default=FILE_GROUPS)
         loader.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
+        loader.add_argument("--skip-validation", action="store_true")
     update.add_argument("--force", action="store_true", help="load unchanged files too")
-    update.add_argument("--skip-validation", action="store_true")
 
     refresh = command("refresh", _refresh, "Rebuild a warehouse's enriched tables if they are stale.")
     refresh.add_argument("warehouse")

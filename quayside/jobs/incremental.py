@@ -51,10 +51,8 @@ def stage_changed_files(
 
 def _candidate_contents(history: DataFrame) -> DataFrame:
     """One new poll per content of each file, except for files whose new polls all repeat the stored stamp."""
-    stored = history.where(~F.col("new")).select(*FILE_KEY, F.col("last_modified").alias("stored_stamp"))
     new = history.where("new")
-    repeats = repeats_stamp(F.col("last_modified"), F.col("stored_stamp"))
-    unsettled = new.join(stored, FILE_KEY, "left").where(~repeats).select(FILE_KEY).distinct()
+    unsettled = new.where(~repeats_stamp(F.col("last_modified"), F.col("held_stamp"))).select(FILE_KEY).distinct()
     contents = new.groupBy(*FILE_KEY, "sha256").agg(F.min("poll_id").alias("poll_id"))
     return contents.join(unsettled, FILE_KEY)
 

@@ -1,37 +1,30 @@
-"""Full loads: turn raw CSV files into typed tables."""
+"""One-off loads and audits of the files that landed as rows of a table."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.filesystem import exists
 from quayside.functions import csv_text
 from quayside.functions.literals import mapped
-from quayside.jobs.warehouse import Warehouse
 from quayside.model import (
     ALL_CODE_FILES,
     CODE_GROUP,
-    CODE_TABLES,
     DEFAULT_YEARS,
-    DIMENSIONS,
     FILE_KEY,
     GRAINS,
     PARTITION_COLUMNS,
-    PRODUCT,
     Grain,
     SourceFile,
     fact_files,
 )
-from quayside.operators.dimensions import build_dimension
 from quayside.operators.polls import current_copies, expected_in_each_folder
-from quayside.runtime import broadcast_if_small, cached, materialize, run_together
-from quayside.sources import landing, yearly_csv
+from quayside.runtime import broadcast_if_small, cached, materialize
+from quayside.sources import landing
 from quayside.sources.parquet import WriteReport, read_table, store, write_table
 
 log = logging.getLogger(__name__)
@@ -46,14 +39,6 @@ class LandingLoad(NamedTuple):
     written: WriteReport
 
 
-class YearlyLoad(NamedTuple):
-    """Without any file nothing is written, and ``written`` is None."""
-
-    rows_per_file: dict[str, int]
-    skipped_files: list[str]
-    written: WriteReport | None
-
-
 def _current_blocks(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
     copies = current_copies(landing.select_files(polls, files), "file_bytes")
     return landing.read_blocks(landing.with_file_kind(copies, files))
@@ -112,46 +97,3 @@ def audit_fact_files(polls: DataFrame, bad_lines_path: str, years: Iterable[int]
     )
     audit = described.join(defects, FILE_KEY, "left").fillna({"n_bad_lines": 0})
     return audit.withColumn("loadable", F.col("n_bad_lines") == 0)
-
-
-def load_yearly_files(folder: str, warehouse: Warehouse, years: Iterable[int], grain: Grain = PRODUCT) -> YearlyLoad:
-    """Load one grain's yearly files in ``folder``, of any size, into the warehouse.
-
-    Only the flows and years that are loaded are replaced, and those without a file are skipped. A
-    malformed number fails the job before anything is replaced.
-    """
-    spark, path = warehouse.spark, warehouse.fact_path(grain)
-    expected = fact_files([grain], years)
-    paths = {file: f"{folder}/{file.file_name}" for file in expected}
-    found = [file for file in expected if exists(spark, paths[file])]
-    skipped = [file.file_name for file in expected if file not in found]
-    log.info("skipped, as there is no such file: %s", skipped)
-    if not found:
-        return YearlyLoad({}, skipped, None)
-
-    encodings = yearly_csv.detect_encodings(spark, [paths[file] for file in found])
-    readers = [partial(yearly_csv.read_yearly_file, spark, paths[file], file, encodings[paths[file]]) for file in found]
-    counters = {file.file_name: Observation() for file in found}
-    parts = [
-        rows.observe(counter, F.count("*").alias("n_rows"))
-        for rows, counter in zip(run_together(spark, readers), counters.values(), strict=True)
-    ]
-    written = write_table(reduce(DataFrame.union, parts), path, PARTITION_COLUMNS, replace="partitions")
-
-    rows_per_file = {name: counter.get.get("n_rows", 0) for name, counter in counters.items()}
-    log.info("rows read per file: %s", rows_per_file)
-    return YearlyLoad(rows_per_file, skipped, written)
-
-
-def load_dimension_files(folder: str, warehouse: Warehouse) -> list[WriteReport]:
-    """Replace those of the warehouse's dimensions whose code file is in ``folder``."""
-    spark = warehouse.spark
-    polls = landing.poll_directory(spark, folder, names="{" + ",".join(ALL_CODE_FILES) + "}")
-    present = polls.agg(F.collect_set("file_name")).first()[0]
-    code_lines = partial(landing.read_code_lines, landing.read_blocks(current_copies(polls, "file_bytes")))
-
-    def write(name: str) -> WriteReport:
-        members = build_dimension(name, code_lines, by=["folder_id"]).drop("folder_id")
-        return write_table(members, warehouse.dimension_path(name), replace="table")
-
-    return run_together(spark, [partial(write, name) for name in DIMENSIONS if CODE_TABLES[name].file_name in present])

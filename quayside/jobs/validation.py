@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from quayside.model import GRAINS, MUNICIPAL, PRODUCT, fact_files
+from quayside.model import Grain, fact_files
 from quayside.operators.reconcile import reconcile, verdicts, yearly_totals
 from quayside.runtime import materialize
 
@@ -24,12 +25,11 @@ class Validation(NamedTuple):
     ok: bool
 
 
-def validate(lines: DataFrame, municipal: DataFrame, control_lines: DataFrame, years: Iterable[int]) -> Validation:
-    """Reconcile every volume's facts of ``years`` with its control lines."""
-    by = ["volume_id"]
-    totals = yearly_totals(lines, PRODUCT, by).union(yearly_totals(municipal, MUNICIPAL, by))
-    checks = materialize(reconcile(totals, control_lines, fact_files(GRAINS, years)))
-    result = Validation(checks, *verdicts(checks, by=()).first())
-    verdict = "passed" if result.ok else "failed"
-    log.info("validation %s: %d of %d checks failed", verdict, result.n_failed, result.n_checks)
-    return result
+def validate(facts: Mapping[Grain, DataFrame], control_lines: DataFrame, years: Iterable[int]) -> Validation:
+    """Reconcile every volume's facts of ``years`` with its control lines. Having nothing to check fails."""
+    totals = reduce(DataFrame.union, [yearly_totals(rows, grain, ["volume_id"]) for grain, rows in facts.items()])
+    checks = materialize(reconcile(totals, control_lines, fact_files(facts, years)))
+    n_checks, n_failed, all_ok = verdicts(checks, by=()).first()
+    ok = all_ok and n_checks > 0
+    log.info("validation %s: %d of %d checks failed", "passed" if ok else "failed", n_failed, n_checks)
+    return Validation(checks, n_checks, n_failed, ok)

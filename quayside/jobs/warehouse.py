@@ -31,7 +31,10 @@ _replace_table = partial(write_table, replace="table")
 
 
 class Warehouse:
-    """Parquet tables below ``root``. Facts are partitioned by flow and year, as they are published."""
+    """Parquet tables below ``root``. Facts are partitioned by flow and year, as they are published.
+
+    A fact or dimension table that was never stored reads as empty.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -48,7 +51,7 @@ class Warehouse:
         return f"{self.root}/enriched/{grain.group}"
 
     def facts(self, grain: Grain) -> DataFrame:
-        return read_table(self.spark, self.fact_path(grain), _FACT_SCHEMAS[grain])
+        return read_table_or_empty(self.spark, self.fact_path(grain), _FACT_SCHEMAS[grain])
 
     def enriched(self, grain: Grain) -> DataFrame:
         return read_table(self.spark, self.enriched_path(grain), ENRICHED_SCHEMAS[grain])
@@ -63,7 +66,6 @@ class Warehouse:
 
     @property
     def dimensions(self) -> Dimensions:
-        """A dimension that was never stored is empty, which leaves its codes without names."""
         return Dimensions(
             lambda name: read_table_or_empty(self.spark, self.dimension_path(name), text_schema(DIMENSIONS[name])),
             lambda name: size_in_bytes(self.spark, self.dimension_path(name)),

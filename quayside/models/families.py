@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.markets import export_shares
 from quayside.runtime import broadcast_if_small, materialize
 
-HEADINGS_PER_TILE = 384
+HEADINGS_PER_TILE = 192
 MUNICIPALITIES_PER_SLICE = 8192
 
 
@@ -27,15 +27,17 @@ def nearest_headings(specialized: DataFrame, n_headings: int) -> DataFrame:
 
     Listing the pairs of headings in every municipality would be quadratic in the diversified ones.
     Instead, headings are hashed into tiles, and each task counts the overlaps within two tiles as
-    a matrix product and returns only one best match per heading. Headings that overlap no other
-    have no row.
+    a matrix product and returns only one best match per heading. A task's input is bounded by the
+    tile size and the list of municipalities. Headings that overlap no other have no row.
     """
     slice_size = MUNICIPALITIES_PER_SLICE
 
     # Nested so that it is shipped by value and executors need no copy of this package.
-    def best_matches(members: pd.DataFrame) -> pd.DataFrame:
-        heading, codes = pd.factorize(members["hs4_code"], sort=True)
-        part, column = np.divmod(pd.factorize(members["municipality_code"])[0], slice_size)
+    def best_matches(headings: pa.Table) -> pa.Table:
+        headings = headings.sort_by("hs4_code")
+        codes, members = headings["hs4_code"], headings["municipalities"].combine_chunks()
+        heading = members.value_parent_indices().to_numpy()
+        part, column = np.divmod(members.flatten().dictionary_encode().indices.to_numpy(), slice_size)
         shared = np.zeros((len(codes), len(codes)))
         for current in range(part.max() + 1):
             chosen = part == current
@@ -45,18 +47,20 @@ def nearest_headings(specialized: DataFrame, n_headings: int) -> DataFrame:
         sizes = shared.diagonal()
         jaccard = shared / (sizes[:, None] + sizes[None, :] - shared)
         np.fill_diagonal(jaccard, 0)
-        nearest = codes[jaccard.argmax(axis=1)]
-        return pd.DataFrame({"hs4_code": codes, "nearest_code": nearest, "similarity": jaccard.max(axis=1)})
+        nearest = codes.take(jaccard.argmax(axis=1))
+        return pa.table({"hs4_code": codes, "nearest_code": nearest, "similarity": jaccard.max(axis=1)})
 
     n_tiles = max(2, math.ceil(n_headings / HEADINGS_PER_TILE))
     tile = F.pmod(F.xxhash64("hs4_code"), n_tiles).cast("int")
     other_tiles = F.array_remove(F.sequence(F.lit(0), F.lit(n_tiles - 1)), tile)
     candidates = (
-        specialized.withColumn("other", F.explode(other_tiles))
+        specialized.groupBy("hs4_code")
+        .agg(F.collect_list("municipality_code").alias("municipalities"))
+        .withColumn("other", F.explode(other_tiles))
         .withColumn("tiles", F.least(tile, "other") * n_tiles + F.greatest(tile, "other"))
         .repartition(math.comb(n_tiles, 2), "tiles")
         .groupBy("tiles")
-        .applyInPandas(best_matches, "hs4_code string, nearest_code string, similarity double")
+        .applyInArrow(best_matches, "hs4_code string, nearest_code string, similarity double")
     )
     best = F.min(F.struct(-F.col("similarity"), "nearest_code", "similarity")).alias("best")
     matches = candidates.where(F.col("similarity") > 0).groupBy("hs4_code").agg(best)

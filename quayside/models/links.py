@@ -14,7 +14,10 @@ from quayside.runtime import cached, materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-_LINKS_PER_TASK = 100_000
+# Links are spread over all cores, as long as that leaves each task between these numbers of them.
+_MIN_LINKS_PER_TASK = 10_000
+_MAX_LINKS_PER_TASK = 2_000_000
+
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -29,7 +32,8 @@ def propagation(links: DataFrame, combine: Column) -> Iterator[Step]:
     """
     n_links, n_sources = links.agg(F.count("*"), F.approx_count_distinct("source")).first()
     is_small = n_sources <= runtime.MAX_BROADCAST_ROWS
-    n_tasks = max(1, math.ceil(n_links / _LINKS_PER_TASK))
+    n_cores = links.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(1, min(n_cores, n_links // _MIN_LINKS_PER_TASK), math.ceil(n_links / _MAX_LINKS_PER_TASK))
 
     with cached(links.repartition(n_tasks, "target" if is_small else "source")) as kept:
 

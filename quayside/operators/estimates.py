@@ -50,10 +50,9 @@ def price_quantiles(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     prices = F.percentile_approx("price", list(levels.values()), _QUANTILE_ACCURACY).alias("prices")
     return (
         priced.withColumn("price", price_per_kg())
-        .groupBy("flow", "hs4_code")
+        .groupBy("hs4_code", "flow")
         .agg(record_count(), prices)
-        .withColumns({name: F.get("prices", i) for i, name in enumerate(levels)})
-        .drop("prices")
+        .select("flow", "hs4_code", "n_records", *[F.get("prices", i).alias(name) for i, name in enumerate(levels)])
     )
 
 

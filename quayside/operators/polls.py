@@ -116,8 +116,11 @@ def with_held_poll(classified: DataFrame) -> DataFrame:
 
 
 def following(polls: DataFrame, held: DataFrame) -> DataFrame:
-    """Polls newer than each file's held copy, preceded by that copy as a poll that is not ``new``."""
-    marks = held.select(*FILE_KEY, F.col("poll_id").alias("held_id"))
+    """Polls newer than each file's held copy, preceded by that copy as a poll that is not ``new``.
+
+    New polls get the held copy's stamp as ``held_stamp``.
+    """
+    marks = held.select(*FILE_KEY, F.col("poll_id").alias("held_id"), F.col("last_modified").alias("held_stamp"))
     is_newer = F.isnull("held_id") | (F.col("poll_id") > F.col("held_id"))
     newer = polls.join(marks, FILE_KEY, "left").where(is_newer).drop("held_id")
     seeds = held.withColumns({"available": F.lit(True), "usable": F.lit(True), "new": F.lit(False)})

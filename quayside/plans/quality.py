@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs.validation import validate
+from quayside.model import MUNICIPAL, PRODUCT
 from quayside.operators import quality, reconcile
 from quayside.sources.published import PublishedTables
 
@@ -16,7 +17,7 @@ PUBLISHED_YEARS = range(2022, 2027)
 
 def _checks(spark: SparkSession, data_dir: str, years: Iterable[int]) -> DataFrame:
     tables = PublishedTables(spark, data_dir)
-    return validate(tables.lines, tables.municipal, tables.control_lines, years).checks
+    return validate({PRODUCT: tables.lines, MUNICIPAL: tables.municipal}, tables.control_lines, years).checks
 
 
 def control_totals_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,12 +42,13 @@ _FALLBACK_COLUMNS = {"NO_PAIS_ESP": "NO_PAIS", "NO_BLOCO_ESP": "NO_BLOCO"}
 _ABSENT_VALUES = {"CO_PAIS_ISOA3": ""}
 
 
-def poll_directory(spark: SparkSession, path: str, folder_id: int = 0, names: str = "*.csv") -> DataFrame:
-    """One poll of every file below ``path`` that matches ``names``. No two may share a name.
+def poll_directory(spark: SparkSession, path: str, folder_id: int = 0, names: Iterable[str] = ("*.csv",)) -> DataFrame:
+    """One poll of every file below ``path`` that matches one of ``names``. No two may share a name.
 
     Modification times serve as stamps and as poll ids.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    any_name = "{" + ",".join(names) + "}"
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=any_name)
     modified = F.unix_micros("modificationTime")
     return reader.load(path).select(
         modified.alias("poll_id"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +15,11 @@ UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 
-def detect_encodings(spark: SparkSession, paths: Iterable[str]) -> dict[str, str]:
+def detect_encodings(spark: SparkSession, paths: Collection[str]) -> dict[str, str]:
     """UTF-8 for each file, or folder of pieces, that is valid in it throughout, else Latin-1.
 
     A single accent in the last line decides, so this scans the files in full, all in one job.
     """
-    paths = list(paths)
-    if not paths:
-        return {}
     invalid_lines = [
         spark.read.text(path).where(~F.is_valid_utf8("value")).select(F.lit(path).alias("path"))
         for path in paths

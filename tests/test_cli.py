@@ -50,8 +50,21 @@ def test_files_become_a_page(spark, csv_dir, tmp_path, command, kind):
     assert_rows(spark.read.csv(f"{page}/top_records.csv", header=True).select("product_name"), [("Ñame",)])
 
 
-def test_an_update_that_lacks_a_year_fails(spark, csv_dir, tmp_path):
-    assert main(["update", csv_dir, str(tmp_path / "tables"), "--years", "2025", "2026"]) == 1
+@pytest.mark.parametrize("command", ["update", "load"])
+def test_a_folder_that_lacks_a_year_fails(spark, csv_dir, tmp_path, command):
+    assert main([command, csv_dir, str(tmp_path / "tables"), "--years", "2025", "2026", "--groups", "mun"]) == 1
+
+
+def test_a_warehouse_is_refreshed_once(spark, csv_dir, tmp_path, capsys):
+    tables = str(tmp_path / "tables")
+    assert main(["load", csv_dir, tables, "--groups", "ncm", "--skip-validation"]) == 0
+    assert main(["refresh", tables]) == main(["refresh", tables]) == 0
+    assert capsys.readouterr().out.splitlines() == ["rebuilt", "up to date"]
+
+
+@pytest.mark.parametrize("name", ["awkward", "empty"])
+def test_validation_fails_on_wrong_totals_and_on_nothing(spark, folders, name):
+    assert main(["validate", folders[name]]) == 1
 
 
 def test_queries_can_be_listed_shown_and_saved(spark, folders, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """Tables that change over time: the warehouse, the product summary, and keyed tables."""
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -57,6 +58,14 @@ def test_an_unfinished_build_counts_as_missing(warehouse):
     assert_rows(warehouse.enriched(MUNICIPAL).select("country_name"), [("Norlandia",)])
 
 
+def test_freshness_tells_the_last_write_or_that_there_was_none(spark, warehouse, tmp_path):
+    label, *coverage = warehouse.freshness().first()
+    written = datetime.strptime(label, "%d/%m/%Y %H:%M").replace(tzinfo=UTC)
+    assert timedelta(0) <= datetime.now(UTC) - written < timedelta(minutes=30)
+    assert coverage == [2024, 2025, 202501]
+    assert_rows(Warehouse(spark, str(tmp_path / "nothing")).freshness(), [("desconocida", None, None, None)])
+
+
 def test_merging_release_by_release_equals_merging_at_once_and_replays_change_nothing(spark, folders, tmp_path):
     tables = PublishedTables(spark, folders["awkward"])
     ProductSummary(spark, str(tmp_path)).rebuild(tables.lines)

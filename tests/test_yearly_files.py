@@ -3,7 +3,7 @@
 import pytest
 
 from quayside import Warehouse
-from quayside.jobs.load import load_yearly_files
+from quayside.jobs.bulk_load import load_yearly_files
 from tests.tables import assert_rows, listing
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from quayside.dashboard import Dashboard
+from quayside.filesystem import exists
 from quayside.jobs.bulk_load import load_dimension_files, load_yearly_files, validate_warehouse
 from quayside.jobs.file_store import FileStore
 from quayside.jobs.update import run_update
@@ -82,7 +83,10 @@ def _report(validation: Validation) -> bool:
 
 def _page(args: argparse.Namespace) -> bool:
     selection = TradeFilter(**{field.name: getattr(args, field.name) for field in fields(TradeFilter)})
-    Dashboard(_STAR_KINDS[args.kind](build_session(), args.tables), selection).write_page(args.out)
+    spark = build_session()
+    if not exists(spark, args.tables):
+        raise SystemExit(f"there is no folder {args.tables}")
+    Dashboard(_STAR_KINDS[args.kind](spark, args.tables), selection).write_page(args.out)
     return True
 
 

@@ -44,15 +44,17 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Without that setting it is the context's own checkpoint folder. Only a local session may have
+    neither; it then gets a temporary one.
     """
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="quayside-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

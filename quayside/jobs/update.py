@@ -59,7 +59,7 @@ def run_update(
     force: bool = False,
     skip_validation: bool = False,
 ) -> UpdateReport:
-    """Bring ``store`` up to date with ``polls``.
+    """Bring ``store`` up to date with ``polls``, which must include every file's current copy.
 
     'fetch' passes if the last poll of every fact file succeeded, 'load' if none has a bad line, and
     'validate' if the stored facts match the folder's control files. Files whose content is stored

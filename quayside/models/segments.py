@@ -34,13 +34,14 @@ def segment_countries(lines: DataFrame, dimensions: Dimensions, n_segments: int
     if profiles.isEmpty():
         return empty_table(lines.sparkSession, _SCHEMA)
 
-    k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.0, featuresCol="profile", predictionCol="cluster")
-    assigned = k_means.fit(profiles).transform(profiles)
+    # Unlike the default solver, this one copes with fewer distinct profiles than segments.
+    k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.0, solver="row", featuresCol="profile")
+    assigned = k_means.fit(profiles).transform(profiles).withColumn("segment", F.col("prediction") + 1)
 
     fractions = assigned.select("*", F.posexplode("profile").alias("section", "fraction"))
-    centre = F.avg("fraction").over(Window.partitionBy("cluster", "section"))
+    centre = F.avg("fraction").over(Window.partitionBy("segment", "section"))
     return (
         fractions.withColumn("offset", F.col("fraction") - centre)
-        .groupBy("country_code", "fob_usd", (F.col("cluster") + 1).alias("segment"))
+        .groupBy("country_code", "fob_usd", "segment")
         .agg(F.sqrt(F.sum(F.col("offset") * F.col("offset"))).alias("distance"))
     )

@@ -12,6 +12,8 @@ from quayside.functions.measures import record_count, sums, sums_or_zero, tonnes
 from quayside.functions.text import clean_office_name
 from quayside.operators.dimensions import Dimensions
 
+OFFICE_PRODUCT = ("customs_code", "flow", "product_code")
+
 
 def _with_office_name(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the office's cleaned name, or its code if it has none."""
@@ -54,13 +56,15 @@ def heaviest_products(totals: DataFrame, within: Sequence[str], n: int) -> DataF
 
 def top_products(lines: DataFrame, dimensions: Dimensions, n: int = 10) -> DataFrame:
     """Each office's ``n`` heaviest products per flow, ranked by exact weight."""
-    totals = (
-        lines.where(F.isnotnull("customs_code"))
-        .groupBy("customs_code", "flow", "product_code")
-        .agg(*sums("net_kg", "fob_usd"), record_count())
-    )
-    top = heaviest_products(totals, ["customs_code", "flow"], n)
+    totals = lines.groupBy(*OFFICE_PRODUCT).agg(*sums("net_kg", "fob_usd"), record_count())
+    return rank_products(totals, dimensions, n)
+
+
+def rank_products(totals: DataFrame, dimensions: Dimensions, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """One :func:`top_products` report per ``by``, from totals per office, flow and product."""
+    top = heaviest_products(totals.where(F.isnotnull("customs_code")), [*by, "customs_code", "flow"], n)
     return _with_office_name(dimensions.attach(top, "product_name"), dimensions).select(
+        *by,
         "customs_code",
         "customs_name",
         "flow",

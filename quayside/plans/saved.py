@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.dashboard import MARKET_RANKINGS
 from quayside.functions.measures import sums_or_zero
-from quayside.operators import catalog, headline, rankings, series
+from quayside.operators import catalog, customs, headline, rankings, series
 from quayside.operators.saved_filters import (
     ignored_at_municipal_grain,
     load_filters,
@@ -57,6 +57,19 @@ def saved_filter_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("filter_id", "rank", "country_code", name, "flow", "fob_usd", "n_records")
 
 
+def saved_filter_offices(spark: SparkSession, data_dir: str, n_months: int = 12) -> DataFrame:
+    """The heaviest recent products at each office, for every saved filter that names customs offices."""
+    tables = PublishedTables(spark, data_dir)
+    latest = series.latest_export_period(tables.lines)
+    filters = {
+        filter_id: selection.in_last_months(n_months, latest)
+        for filter_id, selection in selections(load_filters(tables.saved_filters)).items()
+        if selection.customs and latest is not None
+    }
+    totals = totals_by_filter(tables.lines, tables.dimensions, filters, customs.OFFICE_PRODUCT, ["net_kg", "fob_usd"])
+    return customs.rank_products(totals, tables.dimensions, by=["filter_id"])
+
+
 def filter_municipal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved filter's municipality totals, naming the lists that do not apply at that grain."""
     tables = PublishedTables(spark, data_dir)

@@ -21,7 +21,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,12 +40,29 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    usual = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, usual)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    The columns are renamed to themselves, so that the result can be joined to its own source.
+    """
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

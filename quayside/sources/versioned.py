@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be updated in place, so every change is written to a new numbered folder. It
 counts once Spark has put its success marker there; a write that stopped halfway stays invisible and
-is overwritten by the next one. A table has one writer at a time. Old versions are left for the
-storage's retention policy.
+is overwritten by the next one. A table has one writer at a time. Versions before the last one that
+holds the whole table are no longer read, and may be removed.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ class _VersionedTable:
         self.schema = schema
 
     def next_version(self) -> int:
-        """The number that the next write gets, which is also the count of finished writes."""
-        return len(glob(self.spark, f"{self._folder('*')}/_SUCCESS"))
+        """The number that the next write gets: one more than that of the last finished write."""
+        markers = glob(self.spark, f"{self._folder('*')}/_SUCCESS")
+        return max((int(marker.split("/")[-2].removeprefix("version=")) + 1 for marker in markers), default=0)
 
     def _folder(self, version: int | str) -> str:
         return f"{self.path}/version={version}"
@@ -43,10 +44,8 @@ class SnapshotTable(_VersionedTable):
         return write_table(rows, self._folder(self.next_version()), replace="table")
 
     def read(self) -> DataFrame:
-        n_versions = self.next_version()
-        if not n_versions:
-            return self._empty()
-        return read_table(self.spark, self._folder(n_versions - 1), self.schema)
+        latest = self.next_version() - 1
+        return read_table(self.spark, self._folder(latest), self.schema) if latest >= 0 else self._empty()
 
 
 class KeyedTable(_VersionedTable):
@@ -69,22 +68,22 @@ class KeyedTable(_VersionedTable):
         rows = changes.select(*self.columns)
         if version and version % self.FULL_EVERY == 0:
             newest = rows.withColumn("version", F.lit(version))
-            rows = self._newest_per_key(self._live_versions(version).unionByName(newest))
+            rows = self._newest_per_key(self._live_versions(version - 1).unionByName(newest))
         return write_table(rows, self._folder(version), replace="table")
 
     def read(self, *columns: str) -> DataFrame:
         """The current rows; with ``columns``, only the key and those columns are merged."""
-        n_versions = self.next_version()
+        latest = self.next_version() - 1
         wanted = [*self.key, *columns] if columns else self.columns
-        if not n_versions:
+        if latest < 0:
             return self._empty().select(*wanted)
-        rows = self._live_versions(n_versions).select(*wanted, "version")
-        is_full = n_versions % self.FULL_EVERY == 1
+        rows = self._live_versions(latest).select(*wanted, "version")
+        is_full = latest % self.FULL_EVERY == 0
         return (rows if is_full else self._newest_per_key(rows)).select(*wanted)
 
-    def _live_versions(self, n_versions: int) -> DataFrame:
-        last_full = (n_versions - 1) // self.FULL_EVERY * self.FULL_EVERY
-        folders = [self._folder(version) for version in range(last_full, n_versions)]
+    def _live_versions(self, latest: int) -> DataFrame:
+        last_full = latest - latest % self.FULL_EVERY
+        folders = [self._folder(version) for version in range(last_full, latest + 1)]
         return read_partitions(self.spark, self.path, folders, f"{self.schema}, version int")
 
     def _newest_per_key(self, versions: DataFrame) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayside.filesystem import glob, move_into, scratch_folder
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from quayside.filesystem import exists, glob, move_into, scratch_folder
+from quayside.runtime import session_setting
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -29,6 +28,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         self.spark = spark
         self.root = root
+        self.progress_path = f"{root}/progress"
         self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     @abstractmethod
@@ -41,23 +41,22 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run in the background with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.root}/progress")
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
+        writer = self.writer(stream).option("checkpointLocation", self.progress_path)
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
     def backfill(self, table: DataFrame, n_deliveries: int = 3) -> DataFrame:
-        """Feed a whole stored table to the job in several deliveries, and return the result.
+        """Start a new job off with a whole stored table, in several deliveries, and return the result.
 
-        The job stops after each delivery and resumes from its saved progress for the next.
+        The job stops after each delivery and resumes from its saved progress for the next. A backfill
+        that fails is begun again in a new folder.
         """
+        if exists(self.spark, self.progress_path):
+            raise ValueError(f"the job in {self.root} has run before, so a backfill could count rows twice")
         delivery = F.floor(F.rand(seed=0) * n_deliveries)
         with scratch_folder(self.spark, "backfill") as scratch:
             table.withColumn("delivery", delivery).write.parquet(f"{scratch}/outbox", partitionBy="delivery")

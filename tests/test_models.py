@@ -178,6 +178,16 @@ def test_segments_are_a_k_means_solution(spark, data_dir):
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_there_are_no_more_segments_than_distinct_profiles(spark, publish):
+    tables = publish(
+        trade_lines=[record(co_pais=str(country), co_ncm="AB"[country % 2], vl_fob=9) for country in range(10)],
+        products=[{"co_ncm": code, "co_sh6": code} for code in "AB"],
+        hs_codes=[{"co_sh6": code, "co_ncm_secrom": code} for code in "AB"],
+    )
+    sizes = fitted.segment_countries(spark, tables.folder).groupBy("segment", "distance").count()
+    assert_rows(sizes, [(1, 0.0, 5), (2, 0.0, 5)])
+
+
 def test_freight_is_estimated_for_gaps_and_the_held_out_year(spark, data_dir):
     query = """
         SELECT year, month, product_code, country_code, mode_code, net_kg, fob_usd, freight_usd FROM lines

@@ -71,14 +71,32 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, folders, plan
     assert_matches_sql(all_plans()["enrich_lines"](spark, tables.folder), tables.folder, plan_sql()["enrich_lines"])
 
 
+def session_without_shared_folder(master):
+    """A stand-in, because Spark does not let a running session change this setting."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    cluster = session_without_shared_folder("yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         filesystem.shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert filesystem.new_folder(cluster, "job").startswith("hdfs:///shared/job-")
 
 
+def test_a_local_session_gets_one_temporary_folder():
+    local = session_without_shared_folder("local[2]")
+    assert filesystem.shared_folder(local) == filesystem.shared_folder(local) == local.sparkContext.getCheckpointDir()
+
+
+@pytest.mark.parametrize("name", ["unit_price_outliers", "sync_source_files"])
+def test_checkpoints_join_their_source_without_adaptive_execution(spark, folders, configure, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    assert_matches_sql(all_plans()[name](spark, folders["awkward"]), folders["awkward"], plan_sql()[name])
+
+
 def test_a_scratch_folder_is_removed_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), filesystem.scratch_folder(spark, "test") as folder:
         assert filesystem.exists(spark, folder)

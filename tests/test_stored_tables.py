@@ -1,5 +1,6 @@
 """Tables that change over time: the warehouse, the product summary, and keyed tables."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -81,13 +82,18 @@ def test_merging_release_by_release_equals_merging_at_once_and_replays_change_no
 
 def test_upserts_accumulate_across_full_versions_and_skip_unfinished_writes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 3)
-    table = KeyedTable(spark, str(tmp_path), "code string, value int", ["code"])
+    table = KeyedTable(spark, str(tmp_path / "table"), "code string, value int", ["code"])
     expected = {}
     for value, code in enumerate(["a", None, "a", "b", None, "c", "b"]):
         unfinished = Path(table.path, f"version={table.next_version()}")
-        unfinished.mkdir()
+        unfinished.mkdir(parents=True)
         (unfinished / "part-0.parquet").write_text("made up: a file that was cut short")
         assert_rows(table.read(), expected.items())
         table.upsert(literal_table(spark, [(code, value)], table.schema))
         expected[code] = value
     assert_rows(table.read(), expected.items())
+
+    shutil.copytree(f"{table.path}/version=6", tmp_path / "pruned" / "version=6")
+    pruned = KeyedTable(spark, str(tmp_path / "pruned"), table.schema, table.key)
+    pruned.upsert(literal_table(spark, [("a", 7)], table.schema))
+    assert_rows(pruned.read(), (expected | {"a": 7}).items())

@@ -63,6 +63,16 @@ def test_only_the_latest_edition_stays_whatever_the_order_of_arrival(spark, fold
     assert_matches_sql(stored, folders["awkward"], query)
 
 
+def test_live_rows_add_to_a_backfill_which_cannot_be_repeated(spark, publish, deliver, tmp_path):
+    job = MonthlyTotals(spark, str(tmp_path / "job"), state_partitions=1)
+    history = publish(trade_lines=[record(vl_fob=5)] * 2).lines
+    job.backfill(history, n_deliveries=1)
+    deliver(job, publish(trade_lines=[record(vl_fob=1)]).lines)
+    assert_rows(job.read().select("n_records", "fob_usd"), [(3, 11.0)])
+    with pytest.raises(ValueError, match="has run before"):
+        job.backfill(history)
+
+
 def test_a_product_returns_to_the_board_with_its_full_weight(spark, publish, deliver, tmp_path, monkeypatch):
     monkeypatch.setattr(CustomsLeaders, "BOARD_SIZE", 1)
     job = CustomsLeaders(spark, str(tmp_path / "job"), state_partitions=1)

@@ -33,7 +33,7 @@ def decoded(content: Column, encoding: Column) -> Column:
     unmarked = F.when(has_mark, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1)))
     as_utf8 = unmarked.otherwise(content).cast("string")
     text = F.when(encoding == "utf-8", as_utf8).otherwise(F.decode(content, "ISO-8859-1"))
-    return F.ltrim(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))
+    return F.btrim(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))
 
 
 def header_of(text: Column) -> Column:

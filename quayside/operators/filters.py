@@ -70,9 +70,10 @@ class TradeFilter:
     @property
     def allowed(self) -> dict[str, Sequence]:
         """The values that pass, for each column that a list restricts."""
+        flows = {} if set(self.flows) == set(FLOWS) else {"flow": self.flows}
         calendar = {} if self.has_range else {"year": self.years, "month": self.months}
         codes = {column: getattr(self, name) for name, column in CODE_LISTS.items()}
-        return {column: values for column, values in {"flow": self.flows, **calendar, **codes}.items() if values}
+        return {column: values for column, values in (flows | calendar | codes).items() if values}
 
     @property
     def product_grain_lists(self) -> list[str]:

@@ -11,6 +11,7 @@ from quayside.functions.display import count_text, flow_label, money_text, price
 from quayside.functions.literals import literal_table
 from quayside.functions.measures import cif_usd, flow_sum, price_per_kg, record_count, sums_or_zero
 from quayside.model import EXPORTS, FLOWS, IMPORTS
+from quayside.operators.filters import TradeFilter
 
 
 def flow_figures(totals: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +50,7 @@ def kpis(lines: DataFrame, flows: Sequence[str] = FLOWS) -> DataFrame:
     A record without freight or insurance stays in FOB but drops out of CIF, so
     ``freight_insurance_usd`` can be negative. ``stat_qty`` adds across units.
     """
-    records = lines.where(F.col("flow").isin(*flows))
+    records = lines.where(TradeFilter(flows=flows).condition())
     records = records.withColumns({"n_records": F.lit(1), "cif_usd": cif_usd()})
     blanks = literal_table(lines.sparkSession, [(flow,) for flow in flows], "flow string")
     measures = ["n_records", "fob_usd", "net_kg", "stat_qty"]

@@ -73,6 +73,7 @@ def allocate_to_offices(municipal: DataFrame, lines: DataFrame, dimensions: Dime
 
     A municipality's value in a flow, year, state and heading is spread like the product facts of
     that cell. Value without such facts goes to a null office, so every municipality keeps its total.
+    Both sides are summed first, so even the busiest cell joins no more than municipalities by offices.
     """
     cell = ["flow", "year", "state_code", "hs4_code"]
     per_office = positive_totals(dimensions.attach(lines, "hs4_code"), *cell, "customs_code")

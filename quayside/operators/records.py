@@ -62,7 +62,10 @@ def with_shown_values(records: DataFrame) -> DataFrame:
 
 
 def truckloads(lines: DataFrame, dimensions: Dimensions, n: int = 200) -> DataFrame:
-    """The ``n`` pairs of flow and product that fill most trucks, with display texts."""
+    """The ``n`` pairs of flow and product that fill most trucks, with display texts.
+
+    Ranks are numbered after the cut, so the window without partitions sees only ``n`` rows.
+    """
     totals = lines.groupBy("flow", "product_code").agg(*sums("net_kg", "fob_usd"), record_count())
     order = [
         F.desc_nulls_last("trucks"),

@@ -50,9 +50,9 @@ def poll_directory(spark: SparkSession, path: str, folder_id: int = 0, names: It
     any_name = "{" + ",".join(names) + "}"
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=any_name)
     modified = F.unix_micros("modificationTime")
-    return reader.load(path).select(
+    return _computed_once(reader.load(path), "folder_id", F.lit(folder_id).cast("long")).select(
         modified.alias("poll_id"),
-        F.lit(folder_id).cast("long").alias("folder_id"),
+        "folder_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("polled_at"),
         modified.cast("string").alias("last_modified"),
@@ -76,7 +76,7 @@ def with_file_kind(copies: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, which keeps Catalyst from inlining it at each use."""
+    """Add a column behind a generator, which keeps Catalyst from inlining it at each use."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 

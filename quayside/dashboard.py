@@ -56,30 +56,39 @@ class Dashboard:
         return filter_lines(self.star.lines, self.dimensions, self.selection.with_both_flows())
 
     def kpis(self) -> DataFrame:
+        """Totals and average price per selected flow, with CIF, balance and turnover."""
         return headline.kpis(self.lines, self.selection.flows)
 
     def monthly_series(self) -> DataFrame:
+        """Value and weight per flow and month."""
         return series.monthly_series(self.lines)
 
     def yoy_growth(self) -> DataFrame:
+        """Growth over like months, for each flow of which the filter leaves exactly two years."""
         return series.with_growth_text(series.yoy_growth(self.lines))
 
     def trade_balance(self, fill_missing: bool = False) -> DataFrame:
+        """Exports, imports and their difference per month, whichever flows are selected."""
         return series.trade_balance(self._both_flows, fill_missing=fill_missing)
 
     def top(self, limits: Mapping[str, int]) -> DataFrame:
+        """The leading members of some dimensions, like ``{"country": 15, "hs4": 10}``, split by flow."""
         return rankings.top_members(self.lines, self.dimensions, limits)
 
     def factor_composition(self, n: int = 10) -> DataFrame:
+        """How the ``n`` largest product classes share their combined value."""
         return rankings.factor_composition(self.lines, self.dimensions, n)
 
     def top_municipalities(self, n: int = 15) -> DataFrame:
+        """The leading municipalities. Only flow, period, country and state filter them."""
         return rankings.top_municipalities(self.municipal, self.dimensions, n)
 
     def office_comparison(self) -> DataFrame:
+        """Totals per customs office, in both flows."""
         return customs.compare_offices(self._both_flows, self.dimensions)
 
     def office_headings(self) -> DataFrame:
+        """The most valuable product heading per customs office, in both flows."""
         return customs.top_heading(self._both_flows, self.dimensions)
 
     def office_products(self, n_months: int = 12, n: int = 10) -> DataFrame:
@@ -95,9 +104,11 @@ class Dashboard:
         return customs.top_products(recent, self.dimensions, n)
 
     def truckloads(self, n: int = 200) -> DataFrame:
+        """The ``n`` pairs of product and flow that fill most trucks."""
         return records.truckloads(self.lines, self.dimensions, n)
 
     def top_records(self, n: int = 500) -> DataFrame:
+        """The ``n`` most valuable single records."""
         return records.top_records(self.lines, self.dimensions, n)
 
     def export_office_products(self, path: str, n_months: int = 12, n: int = 10) -> DataFrame:

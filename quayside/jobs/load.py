@@ -57,7 +57,8 @@ def load_landed_facts(polls: DataFrame, grain: Grain, out: str, years: Iterable[
         files = expected_in_each_folder(polls, expected).join(verdicts, FILE_KEY, "left")
         files = store(files.select(*FILE_KEY, status.alias("status")), f"{out}/files")
         counts = dict(files.groupBy("status").count().collect())
-        log.info("%s files by status: %s", grain.group, counts)
+        level = logging.WARNING if "REJECTED" in counts else logging.INFO
+        log.log(level, "%s files by status: %s, listed in %s/files", grain.group, counts, out)
 
         rejected = broadcast_if_small(files.where(F.col("status") == "REJECTED"), counts.get("REJECTED", 0))
         facts = landing.read_facts(blocks.join(rejected, FILE_KEY, "left_anti"), grain).drop("file_name")

@@ -26,9 +26,9 @@ def nearest_headings(specialized: DataFrame, n_headings: int) -> DataFrame:
     """Each heading's most similar other heading by exact Jaccard index, ties to the lowest code.
 
     Listing the pairs of headings in every municipality would be quadratic in the diversified ones.
-    Instead, headings are hashed into tiles, and each task counts the overlaps within two tiles as
-    a matrix product and returns only one best match per heading. A task's input is bounded by the
-    tile size and the list of municipalities. Headings that overlap no other have no row.
+    Instead, headings are hashed into tiles, and the overlaps within each two tiles are counted as
+    a matrix product that returns only one best match per heading. Its input is bounded by the tile
+    size and the list of municipalities. Headings that overlap no other have no row.
     """
     slice_size = MUNICIPALITIES_PER_SLICE
 
@@ -51,6 +51,7 @@ def nearest_headings(specialized: DataFrame, n_headings: int) -> DataFrame:
         return pa.table({"hs4_code": codes, "nearest_code": nearest, "similarity": jaccard.max(axis=1)})
 
     n_tiles = max(2, math.ceil(n_headings / HEADINGS_PER_TILE))
+    n_tasks = min(math.comb(n_tiles, 2), 2 * specialized.sparkSession.sparkContext.defaultParallelism)
     tile = F.pmod(F.xxhash64("hs4_code"), n_tiles).cast("int")
     other_tiles = F.array_remove(F.sequence(F.lit(0), F.lit(n_tiles - 1)), tile)
     candidates = (
@@ -58,7 +59,7 @@ def nearest_headings(specialized: DataFrame, n_headings: int) -> DataFrame:
         .agg(F.collect_list("municipality_code").alias("municipalities"))
         .withColumn("other", F.explode(other_tiles))
         .withColumn("tiles", F.least(tile, "other") * n_tiles + F.greatest(tile, "other"))
-        .repartition(math.comb(n_tiles, 2), "tiles")
+        .repartition(n_tasks, "tiles")
         .groupBy("tiles")
         .applyInArrow(best_matches, "hs4_code string, nearest_code string, similarity double")
     )
@@ -74,20 +75,24 @@ def _with_roots(nearest: DataFrame, n_headings: int) -> DataFrame:
     two headings that point at each other. The lower one is the root. Every pass doubles how far a
     heading has followed its chain, so long chains take logarithmically many.
     """
-    pointers = materialize(nearest.withColumn("reached", F.coalesce("nearest_code", "hs4_code")))
 
-    def with_next(rows: DataFrame, *columns: str) -> DataFrame:
-        ahead = rows.select(F.col("hs4_code").alias("reached"), F.struct(*columns).alias("next"))
-        return rows.join(broadcast_if_small(ahead, n_headings), "reached")
+    def with_next(rows: DataFrame) -> DataFrame:
+        """Add the pointer of the heading that each row has reached, as ``next``."""
+        ahead = rows.select(F.col("hs4_code").alias("reached"), F.struct("reached", "at_root").alias("next"))
+        return rows.drop("next").join(broadcast_if_small(ahead, n_headings), "reached")
 
+    first_link = {"reached": F.coalesce("nearest_code", "hs4_code"), "at_root": F.lit(False)}
     is_mutual = F.col("next.reached") == F.col("hs4_code")
     lower_if_mutual = F.when(is_mutual, F.least("hs4_code", "reached")).otherwise(F.col("reached"))
-    pointers = with_next(pointers, "reached").withColumns({"reached": lower_if_mutual, "at_root": is_mutual})
-    while True:
-        jump = {name: F.col("next")[name] for name in ("reached", "at_root")}
-        pointers = materialize(with_next(pointers.drop("next"), *jump).withColumns(jump))
+    pointers = with_next(materialize(nearest.withColumns(first_link)))
+    pointers = pointers.withColumns({"reached": lower_if_mutual, "at_root": is_mutual})
+
+    jump = {"reached": F.col("next.reached"), "at_root": F.col("next.at_root")}
+    for _ in range(n_headings.bit_length()):
+        pointers = materialize(with_next(pointers).withColumns(jump))
         if pointers.where(~F.col("at_root")).isEmpty():
-            return pointers.select(*nearest.columns, F.col("reached").alias("root"))
+            break
+    return pointers.select(*nearest.columns, F.col("reached").alias("root"))
 
 
 def heading_families(municipal: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from quayside.runtime import broadcast_if_small, materialize
 # The first histogram has buckets about 6% wide, whatever the magnitude of the values.
 _BUCKETS_PER_LOG_UNIT = 16
 
-# A bracket with at most this many rows is settled value by value; a larger one is split further.
+# Later histograms have at most this many buckets per group: one per value, or else of equal width.
 MAX_BUCKETS = 100_000
 
 
@@ -39,8 +39,8 @@ def _middle_bucket(rows: DataFrame, group: Sequence[str], value: str, bucket: Co
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, min_rows: int = 1) -> DataFrame:
     """The lower ``median`` of a positive column, per non-null group of at least ``min_rows`` rows.
 
-    Each pass counts rows in buckets, which combines before the shuffle, and narrows every group to
-    the bucket that holds its median. Two passes settle groups of a few million rows, and each
+    Each pass counts the remaining rows in buckets and narrows every group to the bucket that holds
+    its median. Two passes settle groups of a few million rows, and each
     further one handles ``MAX_BUCKETS`` times as many. The result is already computed.
     """
     group = list(group)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,19 +40,26 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"could not move {path} into {folder}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it names the same place on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which every executor can reach.
 
-    Without that setting it is the context's own checkpoint folder. Only a local session may have
-    neither; it then gets a temporary one.
+    Without that setting it is the context's own checkpoint folder, or else a folder in the SQL
+    warehouse. A cluster whose warehouse lies on one machine's disk must name a folder.
     """
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        warehouse = qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+        context.setCheckpointDir(f"{warehouse}/quayside-shared")
     return context.getCheckpointDir()
 
 

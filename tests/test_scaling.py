@@ -71,24 +71,25 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, folders, plan
     assert_matches_sql(all_plans()["enrich_lines"](spark, tables.folder), tables.folder, plan_sql()["enrich_lines"])
 
 
-def session_without_shared_folder(master):
+def session_without_shared_folder(spark, master):
     """A stand-in, because Spark does not let a running session change this setting."""
     folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    return SimpleNamespace(conf={}, sparkContext=context)
+    conf = {"spark.sql.warehouse.dir": "file:/warehouse"}
+    return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = session_without_shared_folder("yarn")
+def test_a_cluster_must_name_its_shared_folder(spark):
+    cluster = session_without_shared_folder(spark, "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         filesystem.shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert filesystem.new_folder(cluster, "job").startswith("hdfs:///shared/job-")
 
 
-def test_a_local_session_gets_one_temporary_folder():
-    local = session_without_shared_folder("local[2]")
-    assert filesystem.shared_folder(local) == filesystem.shared_folder(local) == local.sparkContext.getCheckpointDir()
+def test_a_local_session_works_in_its_warehouse(spark):
+    local = session_without_shared_folder(spark, "local[2]")
+    assert filesystem.shared_folder(local) == "file:/warehouse/quayside-shared" == local.sparkContext.getCheckpointDir()
 
 
 @pytest.mark.parametrize("name", ["unit_price_outliers", "sync_source_files"])

@@ -12,13 +12,16 @@ from quayside.filesystem import new_folder
 from quayside.llm.bpe import BytePairCodec
 from quayside.llm.decontamination import contamination
 from quayside.llm.exact_dedup import DigestIndex
+from quayside.llm.licenses import fit_licenses, scan_licenses
 from quayside.llm.line_dedup import drop_repeated_lines
+from quayside.llm.quality import QualityModel, fit_quality, grade_documents
 from quayside.llm.sharding import assign_shards, write_shards
 from quayside.llm.simhash import near_duplicate_groups
 from quayside.llm.web_archive import read_packages, write_packages
 
 N_SHARDS = 16
 VOCABULARY_FILE = "word_bpe_49k.json"
+JUNK, TOXIC, CLEAN = range(3)
 
 # The same results in DuckDB's SQL.
 KEPT_LINES_SQL = r"""
@@ -55,6 +58,17 @@ def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePai
     return BytePairCodec(spark, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def graded(labels: DataFrame) -> DataFrame:
+    """Both labels as one ``grade``: junk, then well-formed but toxic, then clean. Null if they leave it open."""
+    is_good, is_toxic = F.col("quality") == 1, F.col("toxic") == 1
+    grade = F.when(~is_good, JUNK).when(is_good & is_toxic, TOXIC).when(is_good & ~is_toxic, CLEAN)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    return fit_quality(table(spark, data_dir, "documents"), graded(table(spark, data_dir, "labels")))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has, how many are boilerplate, and a digest of the rest."""
     cleaned = drop_repeated_lines(table(spark, data_dir, "documents"))
@@ -106,6 +120,16 @@ def exact_dedup(spark: SparkSession, data_dir: str, index: str | None = None) ->
     return digests.add(table(spark, data_dir, "documents")).drop("text_key")
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade and its chance of being clean, from a model of the labelled ones."""
+    return grade_documents(table(spark, data_dir, "documents"), quality_model(spark, data_dir), min_grade=CLEAN)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, over how many tokens, and with which items."""
     return contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families of each document, and the paragraphs that state them."""
+    return scan_licenses(table(spark, data_dir, "documents"), fit_licenses())

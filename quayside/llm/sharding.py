@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.literals import literal_table
@@ -66,14 +66,22 @@ def quotas(arc_sizes: Mapping[int, int], owners: Sequence[int], capacity: Sequen
             return
 
 
-def _arc_of(position: Column, points: Sequence[int]) -> Column:
-    """The first virtual node at or after ``position``, by binary search."""
-    nodes = F.split(F.lit(",".join(map(str, points))), ",").cast("array<bigint>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
-    passed = F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(nodes, n + step - 1) < position, n + step).otherwise(n)
-    )
-    return F.coalesce(passed % len(points), F.lit(0))
+def _with_arc(rows: DataFrame, points: Sequence[int]) -> DataFrame:
+    """Add the first virtual node at or after each ``position``.
+
+    The ring is cut into about as many equal sectors as it has nodes. A row is joined to its sector,
+    and so is compared only with the two or so arcs that cross it.
+    """
+    shift = 64 - len(points).bit_length()
+    starts, ends = [-(2**63), *(point + 1 for point in points)], [*points, 2**63 - 1]
+    crossings = [
+        (sector, start, end, arc % len(points))
+        for arc, (start, end) in enumerate(zip(starts, ends))
+        for sector in range(start >> shift, (end >> shift) + 1)
+    ]
+    sectors = literal_table(rows.sparkSession, crossings, "sector bigint, start bigint, end bigint, arc int")
+    on_arc = (F.shiftright("position", shift) == F.col("sector")) & F.col("position").between(F.col("start"), F.col("end"))
+    return rows.join(F.broadcast(sectors), on_arc).select(*rows.columns, "arc")
 
 
 def assign_shards(
@@ -106,7 +114,8 @@ def assign_shards(
     hashable = [F.col("row")[name] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     placed = rows.select(
         F.struct("*").alias("row"), F.xxhash64(key).alias("position"), F.xxhash64(F.lit(0), *identity).alias("tie")
-    ).withColumn("arc", _arc_of(F.col("position"), points))
+    )
+    placed = _with_arc(placed, points)
 
     arc_sizes = dict(placed.groupBy("arc").count().collect())
     n_rows = sum(arc_sizes.values())

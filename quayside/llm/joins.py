@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.runtime import materialize
 
 MAX_BROADCAST_KEYS = 50_000
+MAX_HOT_KEYS = 50_000
 MIN_ROWS_PER_SALT = 1_000
 
 
@@ -27,7 +28,7 @@ def lookup(
 
     A table of few rows is broadcast. Otherwise a key with more than its share of ``rows`` is
     salted by the ``spread`` columns, and its table row is copied to each salt. A share is so large
-    that fewer than ``MAX_BROADCAST_KEYS`` keys can exceed it, which bounds the list of hot keys.
+    that fewer than ``MAX_HOT_KEYS`` keys can exceed it, which bounds the list of hot keys.
     If the table has a ``weight`` column with each key's number of rows, they are not counted again.
     """
     keys, table = list(keys), materialize(table)
@@ -40,7 +41,7 @@ def lookup(
     else:
         sizes = table.select(*keys, F.col(weight).alias("count"))
     n_rows = sizes.agg(F.sum("count")).first()[0] or 0
-    share = max(MIN_ROWS_PER_SALT, math.ceil(n_rows / MAX_BROADCAST_KEYS))
+    share = max(MIN_ROWS_PER_SALT, math.ceil(n_rows / MAX_HOT_KEYS))
     hot = sizes.where(F.col("count") > share).select(*keys, F.ceil(F.col("count") / share).alias("n_salts"))
 
     n_salts = F.coalesce("n_salts", F.lit(1))

@@ -108,7 +108,7 @@ def links(distinct: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> Dat
 
 def group_fingerprints(prints: DataFrame, radius: int = 2, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Add the smallest id (``component_id``) and fingerprint (``root``) that steps within ``radius`` reach."""
-    prints = materialize(prints)
+    prints = materialize(prints.select(*ROW, "fingerprint"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")))
     roots = component_roots(links(distinct, radius, max_bucket)).withColumnRenamed("node", "fingerprint")
     rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))

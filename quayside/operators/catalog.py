@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.literals import literal_rows
+from quayside.functions.text import strip
 from quayside.operators.dimensions import Dimensions
 from quayside.operators.members import reached_members
 
@@ -30,26 +28,27 @@ def traded_products(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     return dimensions.attach(codes, "product_name").where(F.isnotnull("product_name"))
 
 
-def search_products(products: DataFrame, texts: Mapping[int, str | None], limit: int = 100) -> DataFrame:
-    """Per ``filter_id``, the first ``limit`` products by code whose code or name holds its text.
+def search_products(products: DataFrame, searches: DataFrame, limit: int = 100) -> DataFrame:
+    """Per ``filter_id``, the first ``limit`` products by code whose code or name holds its ``search_text``.
 
     Case does not matter, accents do, and no character is a wildcard. A text under two characters
-    finds nothing. Whole names are searched; only ``label`` is shortened, to fit a picker.
+    finds nothing. Whole names are searched; only ``label`` is shortened, to fit a picker. Each
+    distinct term is searched once, and only in the products that hold its first two characters.
     """
-    terms = [(filter_id, text.strip().lower()) for filter_id, text in texts.items() if text]
-    searches = literal_rows(
-        [search for search in terms if len(search[1]) >= MIN_TERM_LENGTH], "filter_id bigint, term string"
-    )
-    lowered = F.struct(F.lower("product_code").alias("code"), F.lower("product_name").alias("name"))
-    found_by = F.filter(
-        searches, lambda s: F.col("code").contains(s["term"]) | F.col("name").contains(s["term"])
-    )
-    position = F.row_number().over(Window.partitionBy("filter_id").orderBy("product_code"))
+    terms = searches.select("filter_id", F.lower(strip(F.col("search_text"))).alias("term"))
+    terms = terms.where(F.length("term") >= MIN_TERM_LENGTH)
+    openings = terms.select("term", F.left("term", F.lit(MIN_TERM_LENGTH)).alias("opening")).distinct()
+
+    lowered = products.withColumns({"code": F.lower("product_code"), "name": F.lower("product_name")})
+    pieces = F.regexp_extract_all(F.concat_ws(" ", "code", "name"), F.lit(f"(?s)(?=(.{{{MIN_TERM_LENGTH}}}))"), 1)
+    position = F.row_number().over(Window.partitionBy("term").orderBy("product_code"))
     label = F.concat_ws(" — ", "product_code", F.left("product_name", F.lit(LABEL_NAME_LENGTH)))
     return (
-        products.select("*", F.inline(F.array(lowered)))
-        .select(F.inline(found_by), "product_code", "product_name")
+        lowered.withColumn("opening", F.explode(F.array_distinct(pieces)))
+        .join(openings, "opening")
+        .where(F.contains("code", "term") | F.contains("name", "term"))
         .withColumn("position", position)
         .where(F.col("position") <= limit)
+        .join(terms, "term")
         .select("filter_id", "product_code", "product_name", label.alias("label"))
     )

@@ -1,181 +1,162 @@
-"""Evaluate many saved dashboard filters in one scan of the facts.
+"""Evaluate any number of saved dashboard filters in one scan of the facts.
 
-Joining facts to filters would test every pair and copy each fact once per match. Saved filters are
-settings, not data, so they are turned into an index instead, in which each listed value has one bit
-for every filter that allows it. A fact takes one lookup per column, however many filters there are
-and however long their lists. Facts are summed per bit pattern, and only those sums are handed out
-to the filters.
+Joining facts to filters would test every pair and copy each fact once per match. The table of
+filters is turned into an index instead. Each filter is one bit of a 64-bit *word*, and each listed
+value has the bits of the filters that allow it. A fact takes one lookup per column and word, however
+long the lists are. Facts are summed per bit pattern, and only those sums are handed out to the
+filters. No filter is collected: the index is a table, and is broadcast only while it is small.
 """
 
 from __future__ import annotations
 
-import operator
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayside.functions.literals import literal_rows, literal_table, mapped
 from quayside.functions.measures import record_count, sums
+from quayside.functions.periods import period, window_start
 from quayside.model import EXPORTS, FLOWS
 from quayside.operators.dimensions import Dimensions
-from quayside.operators.filters import TradeFilter
-from quayside.runtime import broadcast_if_small
-
-# Filters become part of the query plan, which cannot be of any size.
-MAX_FILTERS = 10_000
-
-# The bits of a positive 64-bit pattern. More filters than this take further scans.
-FILTERS_PER_SCAN = 63
-_ALL_BITS = (1 << FILTERS_PER_SCAN) - 1
-
-# Spark searches a constant map from its start, so a longer index is joined as a table.
-_MAX_MAP_ENTRIES = 32
-
-# The column of the saved filter table behind each field of a filter.
-SAVED_COLUMNS = {
-    "years": "year_list",
-    "months": "month_list",
-    "period_start": "ym_start",
-    "period_end": "ym_end",
-    "countries": "countries",
-    "states": "ufs",
-    "sections": "sections",
-    "headings": "sh4",
-    "modes": "vias",
-    "factors": "fat_agreg",
-    "customs": "urfs",
-    "products": "ncms",
+from quayside.runtime import broadcast_if_small, materialize
+
+FILTERS_PER_WORD = 64
+
+# Each list of the saved filter table, with the fact column that it restricts.
+SAVED_LISTS = {
+    "year_list": "year",
+    "month_list": "month",
+    "countries": "country_code",
+    "ufs": "state_code",
+    "sections": "section_code",
+    "sh4": "hs4_code",
+    "vias": "mode_code",
+    "fat_agreg": "factor_code",
+    "urfs": "customs_code",
+    "ncms": "product_code",
 }
+CALENDAR_LISTS = ("year_list", "month_list")
+PRODUCT_GRAIN_LISTS = ("sections", "sh4", "vias", "fat_agreg", "urfs", "ncms")
 
 
-@dataclass(frozen=True)
-class SavedFilter:
-    """A stored selection. ``flows`` is empty if it names only flows that do not exist."""
+def restricts(name: str) -> Column:
+    """Whether a saved list is in use. A null or empty one allows everything."""
+    return F.coalesce(F.array_size(name) > 0, F.lit(False))
 
-    filter_id: int
-    flows: tuple[str, ...]
-    in_both_flows: TradeFilter
-    search_text: str | None
 
-    @classmethod
-    def from_row(cls, row: Row) -> SavedFilter:
-        flows = tuple(flow for flow in FLOWS if flow in (row["flows"] or [EXPORTS]))
-        fields = {field: row[column] for field, column in SAVED_COLUMNS.items()}
-        return cls(row["filter_id"], flows, TradeFilter(flows=FLOWS, **fields), row["search_text"])
+def _selected_flows() -> Column:
+    return F.array_intersect(F.lit(list(FLOWS)), F.when(restricts("flows"), F.col("flows")).otherwise(F.lit([EXPORTS])))
 
 
-def load_filters(saved_filters: DataFrame) -> list[SavedFilter]:
-    """Read the table of saved filters, which is hand-made and does not grow with the facts."""
-    rows = saved_filters.take(MAX_FILTERS + 1)
-    if len(rows) > MAX_FILTERS:
-        raise ValueError(f"one job takes at most {MAX_FILTERS} saved filters; run it on parts of the table")
-    return [SavedFilter.from_row(row) for row in rows]
+def with_both_flows(filters: DataFrame) -> DataFrame:
+    return filters.withColumn("flows", F.lit(list(FLOWS)))
 
 
-def selections(filters: Sequence[SavedFilter]) -> dict[int, TradeFilter]:
-    """The filters by id, each restricted to its own flows."""
-    return {f.filter_id: replace(f.in_both_flows, flows=f.flows) for f in filters if f.flows}
+def in_last_months(filters: DataFrame, n_months: int, last_period: int) -> DataFrame:
+    return filters.withColumns({"ym_start": F.lit(window_start(last_period, n_months)), "ym_end": F.lit(last_period)})
 
 
-def totals_by_filter(
-    facts: DataFrame,
-    dimensions: Dimensions,
-    filters: Mapping[int, TradeFilter],
-    by: Sequence[str],
-    measures: Sequence[str],
-) -> DataFrame:
-    """``n_records`` and the sum of each measure per ``filter_id`` and ``by``, over matching facts."""
-    ids = list(filters)
-    scans = [ids[i : i + FILTERS_PER_SCAN] for i in range(0, len(ids), FILTERS_PER_SCAN)] or [[]]
-    parts = [_scan(facts, dimensions, {i: filters[i] for i in scan}, by, measures) for scan in scans]
-    return reduce(DataFrame.union, parts).groupBy("filter_id", *by).agg(*sums("n_records", *measures))
-
-
-def _scan(
-    facts: DataFrame,
-    dimensions: Dimensions,
-    filters: Mapping[int, TradeFilter],
-    by: Sequence[str],
-    measures: Sequence[str],
-) -> DataFrame:
-    bits = {filter_id: 1 << position for position, filter_id in enumerate(filters)}
-    by_bit = {bits[filter_id]: selection for filter_id, selection in filters.items()}
-    matched = _with_pattern(facts.where(_in_reach(filters.values())), dimensions, by_bit)
-    per_pattern = matched.groupBy("pattern", *by).agg(record_count(), *sums(*measures))
-
-    owners = literal_rows(bits.items(), "filter_id bigint, bit bigint")
-    matching = F.filter(owners, lambda owner: owner["bit"].bitwiseAND(F.col("pattern")) != 0)
-    return per_pattern.withColumn("filter_id", F.explode(matching["filter_id"])).drop("pattern")
+def at_municipal_grain(filters: DataFrame) -> DataFrame:
+    """Empty the lists that municipality facts ignore, and name those in use as ``ignored_lists``."""
+    ignored = F.concat_ws(",", *(F.when(restricts(name), name) for name in PRODUCT_GRAIN_LISTS))
+    emptied = dict.fromkeys(PRODUCT_GRAIN_LISTS, F.lit(None).cast("array<string>"))
+    return filters.withColumn("ignored_lists", ignored).withColumns(emptied)
 
 
-def _in_reach(filters: Collection[TradeFilter]) -> Column:
-    """The flows and years that any filter can match, so that other partitions are not read."""
-    in_flows = F.col("flow").isin(sorted({flow for f in filters for flow in f.flows}))
-    bounds = [(f.period_start // 100, f.period_end // 100) if f.has_range else f.years for f in filters]
-    years = [year for of_filter in bounds for year in of_filter if year is not None]
-    return in_flows & F.col("year").between(min(years), max(years)) if years and all(bounds) else in_flows
-
-
-def _with_pattern(facts: DataFrame, dimensions: Dimensions, by_bit: Mapping[int, TradeFilter]) -> DataFrame:
-    """Add ``pattern``: the bits of the filters that a fact passes.
-
-    Lists on codes that come through the product are decided once per product, not once per fact.
-    """
-    columns = list(dict.fromkeys(column for selection in by_bit.values() for column in selection.allowed))
-    own = [column for column in columns if column in facts.columns]
-
-    in_range = [F.when(f.range_condition(), bit).otherwise(0) for bit, f in by_bit.items() if f.has_range]
-    without_range = F.lit(sum(bit for bit, f in by_bit.items() if not f.has_range)).cast("long")
-    pattern = reduce(operator.add, in_range, without_range).bitwiseAND(F.col("own_bits"))
-    facts = _with_passed_bits(facts, "own_bits", by_bit, own)
-
-    if inherited := [column for column in columns if column not in own]:
-        products = dimensions.attach(dimensions["product"], *inherited)
-        products = _with_passed_bits(products, "product_bits", by_bit, inherited)
-        facts = dimensions.look_up(facts, "product", products.select("product_code", "product_bits"))
-        pattern = pattern.bitwiseAND(F.coalesce("product_bits", F.lit(_unrestricted(by_bit, inherited))))
-    return facts.withColumn("pattern", pattern)
+def with_unmatched_flows(totals: DataFrame, filters: DataFrame, *columns: str) -> DataFrame:
+    """Add a row without figures per filter and selected flow, so that one without matches is reported."""
+    blanks = filters.select("filter_id", F.explode(_selected_flows()).alias("flow"), *columns)
+    return totals.unionByName(blanks, allowMissingColumns=True)
 
 
-def _unrestricted(by_bit: Mapping[int, TradeFilter], columns: Sequence[str]) -> int:
-    return sum(bit for bit, selection in by_bit.items() if selection.allowed.keys().isdisjoint(columns))
+def _numbered(filters: DataFrame) -> DataFrame:
+    """Give each filter its ``word`` and ``bit``, for good. A full range of periods empties its calendar lists."""
+    has_range = F.isnotnull("ym_start") & F.isnotnull("ym_end")
+    calendar = {name: F.when(~has_range, F.col(name)) for name in CALENDAR_LISTS}
+    numbered = filters.withColumns(
+        {"number": F.monotonically_increasing_id(), "flows": _selected_flows(), "has_range": has_range, **calendar}
+    )
+    place = {"word": F.expr(f"number div {FILTERS_PER_WORD}"), "bit": F.expr(f"1L << int(number % {FILTERS_PER_WORD})")}
+    return materialize(numbered.withColumns(place))
+
+
+def _survey(numbered: DataFrame) -> Row:
+    """How many filters and listed values there are, and the flows and years that any filter can match."""
+    has_range = F.col("has_range")
+    first_year = F.when(has_range, F.floor(F.col("ym_start") / 100)).otherwise(F.array_min("year_list"))
+    last_year = F.when(has_range, F.floor(F.col("ym_end") / 100)).otherwise(F.array_max("year_list"))
+    return numbered.agg(
+        F.count("*").alias("n_filters"),
+        *(F.zeroifnull(F.sum(F.array_size(name))).alias(name) for name in SAVED_LISTS),
+        *(F.bool_or(F.array_contains("flows", flow)).alias(flow) for flow in FLOWS),
+        F.bool_and(has_range | restricts("year_list")).alias("all_name_years"),
+        F.min(first_year).alias("first_year"),
+        F.max(last_year).alias("last_year"),
+    ).first()
+
+
+def _in_reach(survey: Row) -> Column:
+    """A plain condition on flow and year, so that partitions that no filter wants are not read."""
+    in_flows = F.col("flow").isin([flow for flow in FLOWS if survey[flow]])
+    return in_flows & F.col("year").between(survey.first_year, survey.last_year) if survey.all_name_years else in_flows
+
+
+def _bits_of(condition: Column) -> Column:
+    return F.bit_or(F.when(condition, F.col("bit")).otherwise(0))
+
+
+def _with_patterns(facts: DataFrame, dimensions: Dimensions, numbered: DataFrame, survey: Row) -> DataFrame:
+    """A row per fact and word with the ``pattern`` of the filters whose lists it passes, if there are any."""
+    used = [name for name in SAVED_LISTS if survey[name]]
+    words = (
+        numbered.withColumn("flow", F.explode("flows"))
+        .groupBy("word", "flow")
+        .agg(
+            F.bit_or("bit").alias("pattern"),
+            _bits_of(F.col("has_range")).alias("ranged"),
+            *(_bits_of(~restricts(name)).alias(f"without_{name}") for name in used),
+        )
+    )
+    rows = dimensions.attach(facts.where(_in_reach(survey)), *(SAVED_LISTS[name] for name in used))
+    rows = rows.join(broadcast_if_small(words, survey.n_filters), "flow")
+    if not used:
+        return rows
+
+    as_text = [F.col(name).cast("array<string>").alias(name) for name in used]
+    lists = numbered.unpivot(["word", "bit"], as_text, "list", "values")
+    entries = lists.select("list", "word", "bit", F.explode("values").alias("value"))
+    index = materialize(entries.groupBy("list", "word", "value").agg(F.bit_or("bit").alias("listed")))
+    for name in used:
+        column = SAVED_LISTS[name]
+        value = F.col("value").try_cast(rows.schema[column].dataType).alias(column)
+        listed = index.where(F.col("list") == name).select("word", value, "listed")
+        passed = F.col("pattern").bitwiseAND(F.zeroifnull("listed").bitwiseOR(F.col(f"without_{name}")))
+        rows = rows.join(broadcast_if_small(listed, survey[name]), ["word", column], "left")
+        rows = rows.withColumn("pattern", passed).drop("listed")
+    return rows.where(F.col("pattern") != 0)
 
 
-def _with_passed_bits(
-    rows: DataFrame, name: str, by_bit: Mapping[int, TradeFilter], columns: Sequence[str]
+def totals_by_filter(
+    facts: DataFrame, dimensions: Dimensions, filters: DataFrame, by: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Add the bits of the filters whose lists on ``columns`` a row passes."""
-    types = dict(rows.dtypes)
-    passed = F.lit(_ALL_BITS)
-    for column in columns:
-        index = Counter()
-        for bit, selection in by_bit.items():
-            index.update({value: bit for value in selection.allowed.get(column, ()) if value is not None})
-        schema = f"{column} {types[column]}, {column}_bits bigint"
-        if len(index) <= _MAX_MAP_ENTRIES:
-            listed = F.try_element_at(F.map_from_entries(literal_rows(index.items(), schema)), column)
-        else:
-            table = broadcast_if_small(literal_table(rows.sparkSession, index.items(), schema), len(index))
-            rows, listed = rows.join(table, column, "left"), F.col(f"{column}_bits")
-        passed = passed.bitwiseAND(F.zeroifnull(listed).bitwiseOR(_unrestricted(by_bit, [column])))
-    return rows.withColumn(name, passed)
-
-
-def with_unmatched_flows(totals: DataFrame, filters: Mapping[int, TradeFilter]) -> DataFrame:
-    """Add a row of nulls per filter and selected flow, so that one without matches is reported."""
-    chosen = [(filter_id, flow) for filter_id, f in filters.items() for flow in f.flows]
-    blanks = literal_table(totals.sparkSession, chosen, "filter_id bigint, flow string")
-    return totals.unionByName(blanks, allowMissingColumns=True)
-
+    """``n_records`` and the sum of each measure per ``filter_id`` and ``by``, over matching facts.
 
-def ignored_at_municipal_grain(filters: Mapping[int, TradeFilter]) -> Column:
-    """For a row's ``filter_id``, the saved lists that municipality facts ignore, joined by commas."""
-    names = {
-        filter_id: ",".join(SAVED_COLUMNS[name] for name in selection.product_grain_lists)
-        for filter_id, selection in filters.items()
-    }
-    return mapped("filter_id", names).cast("string")
+    Ranges of periods have no bounded list of values, so they are applied to monthly sums instead.
+    """
+    numbered = _numbered(filters)
+    survey = _survey(numbered)
+    month = F.when(F.col("pattern").bitwiseAND(F.col("ranged")) != 0, period()).alias("period")
+    per_pattern = (
+        _with_patterns(facts, dimensions, numbered, survey)
+        .groupBy("word", "pattern", month, *by)
+        .agg(record_count(), *sums(*measures))
+    )
+    set_bits = F.expr(f"filter(transform(sequence(0, {FILTERS_PER_WORD - 1}), n -> 1L << n), b -> (b & pattern) != 0)")
+    owners = numbered.select("word", "bit", "filter_id", "has_range", "ym_start", "ym_end")
+    return (
+        per_pattern.withColumn("bit", F.explode(set_bits))
+        .join(broadcast_if_small(owners, survey.n_filters), ["word", "bit"])
+        .where(~F.col("has_range") | F.col("period").between(F.col("ym_start"), F.col("ym_end")))
+        .groupBy("filter_id", *by)
+        .agg(*sums("n_records", *measures))
+    )

@@ -9,10 +9,11 @@ from quayside.dashboard import MARKET_RANKINGS
 from quayside.functions.measures import sums_or_zero
 from quayside.operators import catalog, customs, headline, rankings, series
 from quayside.operators.saved_filters import (
-    ignored_at_municipal_grain,
-    load_filters,
-    selections,
+    at_municipal_grain,
+    in_last_months,
+    restricts,
     totals_by_filter,
+    with_both_flows,
     with_unmatched_flows,
 )
 from quayside.sources.published import PublishedTables
@@ -23,7 +24,7 @@ _MONTH = ("flow", "year", "month")
 def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every saved filter and selected flow, zeros if nothing matches."""
     tables = PublishedTables(spark, data_dir)
-    filters = selections(load_filters(tables.saved_filters))
+    filters = tables.saved_filters
     measures = ("fob_usd", "net_kg", "stat_qty")
     totals = totals_by_filter(tables.lines, tables.dimensions, filters, ["flow"], measures)
     return headline.flow_figures(with_unmatched_flows(totals, filters), ["n_records", *measures], ["filter_id"])
@@ -32,7 +33,7 @@ def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_filter_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year growth for every saved filter that leaves exactly two years of a flow."""
     tables = PublishedTables(spark, data_dir)
-    filters = selections(load_filters(tables.saved_filters))
+    filters = tables.saved_filters
     monthly = totals_by_filter(tables.lines, tables.dimensions, filters, _MONTH, ["fob_usd"])
     return series.yoy_growth(monthly, ["filter_id"]).drop("common_months")
 
@@ -40,7 +41,7 @@ def saved_filter_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_filter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trade balance of every saved filter, always with both flows."""
     tables = PublishedTables(spark, data_dir)
-    filters = {saved.filter_id: saved.in_both_flows for saved in load_filters(tables.saved_filters)}
+    filters = with_both_flows(tables.saved_filters)
     monthly = totals_by_filter(tables.lines, tables.dimensions, filters, _MONTH, ["fob_usd"])
     return series.trade_balance(monthly, ["filter_id"])
 
@@ -48,7 +49,7 @@ def saved_filter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_filter_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading partner countries under every saved filter, split by flow."""
     tables = PublishedTables(spark, data_dir)
-    filters = selections(load_filters(tables.saved_filters))
+    filters = tables.saved_filters
     totals = totals_by_filter(tables.lines, tables.dimensions, filters, ["country_code", "flow"], ["fob_usd"])
     known = totals.where(F.isnotnull("country_code"))
     top = rankings.keep_top(known, ["filter_id"], "country_code", MARKET_RANKINGS["country"])
@@ -61,11 +62,8 @@ def saved_filter_offices(spark: SparkSession, data_dir: str, n_months: int = 12)
     """The heaviest recent products at each office, for every saved filter that names customs offices."""
     tables = PublishedTables(spark, data_dir)
     latest = series.latest_export_period(tables.lines)
-    filters = {
-        filter_id: selection.in_last_months(n_months, latest)
-        for filter_id, selection in selections(load_filters(tables.saved_filters)).items()
-        if selection.customs and latest is not None
-    }
+    filters = tables.saved_filters.where(restricts("urfs"))
+    filters = filters.limit(0) if latest is None else in_last_months(filters, n_months, latest)
     totals = totals_by_filter(tables.lines, tables.dimensions, filters, customs.OFFICE_PRODUCT, ["net_kg", "fob_usd"])
     return customs.rank_products(totals, tables.dimensions, by=["filter_id"])
 
@@ -73,20 +71,17 @@ def saved_filter_offices(spark: SparkSession, data_dir: str, n_months: int = 12)
 def filter_municipal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved filter's municipality totals, naming the lists that do not apply at that grain."""
     tables = PublishedTables(spark, data_dir)
-    filters = selections(load_filters(tables.saved_filters))
-    applicable = {filter_id: selection.at_municipal_grain() for filter_id, selection in filters.items()}
+    filters = at_municipal_grain(tables.saved_filters)
     measures = ("fob_usd", "net_kg")
-    totals = totals_by_filter(tables.municipal, tables.dimensions, applicable, ["flow"], measures)
+    totals = totals_by_filter(tables.municipal, tables.dimensions, filters, ["flow"], measures)
     return (
-        with_unmatched_flows(totals, filters)
+        with_unmatched_flows(totals, filters, "ignored_lists")
         .groupBy("filter_id", "flow")
-        .agg(*sums_or_zero("n_records", *measures))
-        .withColumn("ignored_lists", ignored_at_municipal_grain(filters))
+        .agg(*sums_or_zero("n_records", *measures), F.max("ignored_lists").alias("ignored_lists"))
     )
 
 
 def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traded products that each saved search text finds in the product picker."""
     tables = PublishedTables(spark, data_dir)
-    texts = {saved.filter_id: saved.search_text for saved in load_filters(tables.saved_filters)}
-    return catalog.search_products(catalog.traded_products(tables.lines, tables.dimensions), texts)
+    return catalog.search_products(catalog.traded_products(tables.lines, tables.dimensions), tables.saved_filters)

@@ -106,7 +106,7 @@ def audits(polls):
         yield folder_id, name, encoding, missing, extra, len(rows), len(bad), min(bad, default=None), not bad
 
 
-def _repeats_stamp(poll, held):
+def repeats_stamp(poll, held):
     return bool(held and poll["last_modified"] and poll["last_modified"] == held["last_modified"])
 
 
@@ -115,7 +115,7 @@ def stored_files(polls):
     for (folder_id, name), history in histories(polls).items():
         held = None
         for poll in history if name in PRODUCT_FILES else ():
-            if is_complete(poll) and is_loadable(poll) and not _repeats_stamp(poll, held):
+            if is_complete(poll) and is_loadable(poll) and not repeats_stamp(poll, held):
                 held = poll
         if held:
             figures = file_figures(held["file_bytes"])
@@ -124,7 +124,7 @@ def stored_files(polls):
 
 def _was_fetched(history, copy):
     last = history[-1] if history else {"file_bytes": None}
-    return last["file_bytes"] is not None and (is_complete(last) or _repeats_stamp(last, copy))
+    return last["file_bytes"] is not None and (is_complete(last) or repeats_stamp(last, copy))
 
 
 def _agrees(copy, control):

@@ -6,6 +6,7 @@ import pytest
 from quayside.runtime import build_session
 from quayside.sources.published import PublishedTables
 from tests.awkward import awkward_tables
+from tests.releases import awkward_releases
 from tests.tables import write_tables
 
 
@@ -28,9 +29,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of published tables: realistic ones, small ones full of edge cases, and empty ones."""
+    awkward = {**awkward_tables(seed=1), "release_files": awkward_releases(seed=1)}
     return {
         "realistic": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 
@@ -58,3 +60,14 @@ def configure(spark):
     yield set_value
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def plan_of(capsys, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

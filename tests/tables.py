@@ -57,6 +57,7 @@ SCHEMAS = {
         ("search_text", pa.string()),
     ),
 }
+SCHEMAS["release_files"] = SCHEMAS["landing_files"]
 
 
 def day(number):
@@ -91,7 +92,8 @@ def write_tables(folder, **rows):
 
 
 def read_rows(folder, name):
-    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+    table = pq.read_table(Path(folder) / f"{name}.parquet")
+    return [dict(zip(table.column_names, row, strict=True)) for row in tuples(table)]
 
 
 def listing(folder):

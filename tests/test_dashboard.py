@@ -165,7 +165,7 @@ def test_filters_are_normalized_and_checked():
         TradeFilter(countries="160")
 
 
-def test_more_filters_than_fit_in_one_scan_each_match_as_they_would_alone(tables):
+def test_more_filters_than_fit_in_one_word_each_match_as_they_would_alone(tables, publish):
     kinds = [
         ALL_TRADE,
         TradeFilter(headings=["1111"]),
@@ -176,6 +176,16 @@ def test_more_filters_than_fit_in_one_scan_each_match_as_they_would_alone(tables
     alone = [filter_lines(tables.lines, tables.dimensions, kind).count() for kind in kinds]
     assert alone == [9, 3, 2, 2, 0]
 
-    filters = {number: kinds[number % len(kinds)] for number in range(2 * saved_filters.FILTERS_PER_SCAN + 5)}
+    lists = {"flows": "flows", "sh4": "headings", "ncms": "products", "countries": "countries"}
+    stored = [
+        {
+            "ym_start": kind.period_start,
+            "ym_end": kind.period_end,
+            **{name: getattr(kind, lists[name]) for name in lists},
+        }
+        for kind in kinds
+    ]
+    numbers = range(2 * saved_filters.FILTERS_PER_WORD + 5)
+    filters = publish(saved_filters=[stored[n % len(kinds)] | {"filter_id": n} for n in numbers]).saved_filters
     together = saved_filters.totals_by_filter(tables.lines, tables.dimensions, filters, by=(), measures=())
-    assert dict(tuples(together)) == {n: alone[n % len(kinds)] for n in filters if alone[n % len(kinds)]}
+    assert dict(tuples(together)) == {n: alone[n % len(kinds)] for n in numbers if alone[n % len(kinds)]}

@@ -32,14 +32,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Move a file or folder into ``folder``, which is made if need be."""
-    system, source = _resolve(spark, path)
-    _, target = _resolve(spark, folder)
-    if not (system.mkdirs(target) and system.rename(source, target)):
-        raise OSError(f"could not move {path} into {folder}")
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that it names the same place on every machine."""
     system, location = _resolve(spark, path)
@@ -68,13 +60,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A folder that this object makes in the shared folder, and the only place where it can remove anything."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._path = qualified(spark, new_folder(spark, purpose))
+        system, location = _resolve(spark, self._path)
+        system.mkdirs(location)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self, path: str) -> tuple[int, int]:
+        """Remove the folder or something in it, and tell how many files and bytes that freed."""
+        if not f"{qualified(self._spark, path)}/".startswith(f"{self._path}/"):
+            raise ValueError(f"{path} is not in {self._path}")
+        system, location = _resolve(self._spark, path)
+        if not system.exists(location):
+            return 0, 0
+        content = system.getContentSummary(location)
+        if not system.delete(location, True):
+            raise OSError(f"could not remove {path}")
+        return content.getFileCount(), content.getLength()
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a folder of its own for one job's intermediate tables, and remove it afterwards."""
-    folder = new_folder(spark, purpose)
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
+    folder = OwnFolder(spark, purpose)
     try:
-        yield folder
+        yield folder.path
     finally:
-        system.delete(location, True)
+        folder.remove(folder.path)

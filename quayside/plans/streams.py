@@ -1,4 +1,8 @@
-"""The streaming jobs, backfilled from the published tables."""
+"""The streaming jobs, caught up with the files of the published tables.
+
+A table is streamed in place, in batches of bounded size or of ``max_files``. Calling a job again with
+the same ``out`` continues from its saved progress, whether it had finished, failed or been stopped.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.filesystem import new_folder
 from quayside.functions.measures import record_count, sums
-from quayside.sources.published import PublishedTables
+from quayside.sources.published import PublishedStreams, PublishedTables
 from quayside.streaming.editions import LatestEditions
 from quayside.streaming.enrichment import EnrichedLines
 from quayside.streaming.manifest import SourceManifest
 from quayside.streaming.totals import CustomsLeaders, MonthlyTotals
 
 
-def stream_monthly_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_monthly_series(
+    spark: SparkSession, data_dir: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Keep monthly totals per flow and partner country current, however late rows arrive."""
     job = MonthlyTotals(spark, out or new_folder(spark, "monthly_totals"))
-    return job.backfill(PublishedTables(spark, data_dir).lines.select(*job.INPUT_COLUMNS))
+    return job.catch_up(PublishedStreams(spark, data_dir, max_files).lines.select(*job.INPUT_COLUMNS))
 
 
-def stream_customs_leaders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_customs_leaders(
+    spark: SparkSession, data_dir: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Keep a live board of each office's ten heaviest products per flow and year."""
     job = CustomsLeaders(spark, out or new_folder(spark, "customs_leaders"))
-    return job.backfill(PublishedTables(spark, data_dir).lines.select(*job.INPUT_COLUMNS))
+    return job.catch_up(PublishedStreams(spark, data_dir, max_files).lines.select(*job.INPUT_COLUMNS))
 
 
-def stream_enrich_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Add names to trade rows as they arrive, and store each exactly once."""
-    tables = PublishedTables(spark, data_dir)
-    job = EnrichedLines(spark, out or new_folder(spark, "enriched_stream"), tables.dimensions)
-    return job.backfill(tables.lines.select(*job.INPUT_COLUMNS))
+def stream_enrich_lines(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    max_files: int | None = None,
+    code_dir: str | None = None,
+) -> DataFrame:
+    """Add names, from the code tables here or in ``code_dir``, to arriving rows, and store each once."""
+    dimensions = PublishedTables(spark, code_dir or data_dir).dimensions
+    job = EnrichedLines(spark, out or new_folder(spark, "enriched_stream"), dimensions)
+    return job.catch_up(PublishedStreams(spark, data_dir, max_files).lines.select(*job.INPUT_COLUMNS))
 
 
-def stream_revised_years(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_revised_years(
+    spark: SparkSession, data_dir: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Keep only the latest edition of each republished year, and total it by month."""
     job = LatestEditions(spark, out or new_folder(spark, "latest_editions"))
-    held = job.backfill(PublishedTables(spark, data_dir).revisions)
+    held = job.catch_up(PublishedStreams(spark, data_dir, max_files).revisions)
     return held.groupBy("flow", "year", "month", "released_at").agg(record_count(), *sums("fob_usd", "net_kg"))
 
 
-def stream_source_manifest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_source_manifest(
+    spark: SparkSession, data_dir: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Keep each source file's manifest entry current, and count its real changes of content."""
     job = SourceManifest(spark, out or new_folder(spark, "live_manifest"))
-    return job.backfill(PublishedTables(spark, data_dir).polls)
+    return job.catch_up(PublishedStreams(spark, data_dir, max_files).polls)

@@ -16,6 +16,9 @@ from quayside.model import DIMENSIONS
 
 log = logging.getLogger(__name__)
 
+# How much of a stream's backlog one batch takes for each core of the cluster.
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 _NAME_COLUMNS = {name for columns in DIMENSIONS.values() for name in columns if name.endswith("_name")}
 
 
@@ -72,6 +75,15 @@ def read_partitions(spark: SparkSession, path: str, folders: Sequence[str], sche
     return spark.read.schema(fields).option("basePath", path).parquet(*folders).select(*fields.names)
 
 
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, as a stream in batches of bounded size."""
+    max_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
+    # By default a file is skipped if it is dated a week before the newest, but no delivery is too late.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
+    return reader.schema(schema).parquet(folder)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new table and return what was stored."""
     write_table(rows, path, partition_by)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.filesystem import size_in_bytes
 from quayside.model import CODE_TABLES, CONTROL_COLUMNS, MUNICIPAL, PRODUCT, Grain, text_schema
 from quayside.operators.dimensions import Dimensions, build_dimension
+from quayside.operators.polls import last_arrival
 from quayside.sources.landing import POLL_SCHEMA
+from quayside.sources.parquet import read_inbox
 
 # Code tables that are stored on their own.
 _OWN_TABLES = {
@@ -69,6 +71,15 @@ class PublishedTables:
         """Raw files as they were served, one row per poll."""
         return self._read("landing_files", POLL_SCHEMA, {})
 
+    @cached_property
+    def releases(self) -> DataFrame:
+        """Polls of folders that hold every raw file of the star schema."""
+        return self._read("release_files", POLL_SCHEMA, {})
+
+    def updated_at(self) -> Column:
+        """When the newest complete poll was made."""
+        return last_arrival(self.polls).scalar()
+
     @cached_property
     def saved_filters(self) -> DataFrame:
         """Analysts' dashboard selections."""
@@ -102,7 +113,22 @@ class PublishedTables:
     def _read(self, table: str, schema: str, published: Mapping[str, str]) -> DataFrame:
         ours = StructType.fromDDL(schema)
         stored = [StructField(published.get(f.name, f.name).lower(), f.dataType) for f in ours]
-        return self.spark.read.schema(StructType(stored)).parquet(self._path(table)).toDF(*ours.names)
+        return self._scan(self._path(table), StructType(stored)).toDF(*ours.names)
+
+    def _scan(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
+
+
+class PublishedStreams(PublishedTables):
+    """The same facts and polls as streams of their own files, in place, ``max_files`` to a batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, max_files: int | None = None):
+        super().__init__(spark, folder)
+        self.max_files = max_files
+
+    def _scan(self, path: str, schema: StructType) -> DataFrame:
+        # A stream takes a single file only if a pattern names it.
+        return read_inbox(self.spark, f"{path[:-1]}[{path[-1]}]", schema, self.max_files)

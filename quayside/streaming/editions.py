@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.filesystem import glob
+from quayside.filesystem import glob, qualified
 from quayside.model import PARTITION_COLUMNS, PRODUCT
 from quayside.operators.editions import FlowYear, in_editions, latest_releases
-from quayside.sources.parquet import read_partitions, write_table
+from quayside.sources.parquet import read_partitions
 from quayside.streaming.job import StreamingJob
 
 
@@ -37,7 +37,8 @@ class LatestEditions(StreamingJob):
         if current:
             places = {"edition": F.unix_micros("released_at"), "batch": F.lit(batch_id)}
             rows = revisions.where(in_editions(current)).withColumns(places)
-            write_table(rows, self.path, [*PARTITION_COLUMNS, *places], replace="partitions")
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, "overwrite", [*PARTITION_COLUMNS, *places])
 
     def _held_releases(self) -> dict[FlowYear, int]:
         """The latest stored edition of each flow and year, from the names of the partitions."""
@@ -48,6 +49,13 @@ class LatestEditions(StreamingJob):
     def _folder(self, flow: str, year: int | str, edition: int | str) -> str:
         return f"{self.path}/flow={flow}/year={year}/edition={edition}"
 
+    def _held_folders(self) -> list[str]:
+        return [self._folder(flow, year, edition) for (flow, year), edition in self._held_releases().items()]
+
     def read(self) -> DataFrame:
-        folders = [self._folder(flow, year, edition) for (flow, year), edition in self._held_releases().items()]
-        return read_partitions(self.spark, self.path, folders, self.SCHEMA)
+        return read_partitions(self.spark, self.path, self._held_folders(), self.SCHEMA)
+
+    def superseded_folders(self) -> list[str]:
+        """The editions that no reader needs any more, for a retention job to remove."""
+        stored = glob(self.spark, self._folder("*", "*", "*"))
+        return sorted(set(stored) - {qualified(self.spark, folder) for folder in self._held_folders()})

@@ -5,19 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from quayside.filesystem import exists, glob, move_into, scratch_folder
 from quayside.runtime import session_setting
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
-
-
 class StreamingJob(ABC):
     """Keeps its output and its progress below ``root``, and resumes there after any stop.
 
@@ -45,22 +37,7 @@ class StreamingJob(ABC):
         with session_setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process whatever has arrived since the last run, and stop."""
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process, batch by batch, whatever earlier runs have not, and return the stored result."""
         self.start(stream, availableNow=True).awaitTermination()
-
-    def backfill(self, table: DataFrame, n_deliveries: int = 3) -> DataFrame:
-        """Start a new job off with a whole stored table, in several deliveries, and return the result.
-
-        The job stops after each delivery and resumes from its saved progress for the next. A backfill
-        that fails is begun again in a new folder.
-        """
-        if exists(self.spark, self.progress_path):
-            raise ValueError(f"the job in {self.root} has run before, so a backfill could count rows twice")
-        delivery = F.floor(F.rand(seed=0) * n_deliveries)
-        with scratch_folder(self.spark, "backfill") as scratch:
-            table.withColumn("delivery", delivery).write.parquet(f"{scratch}/outbox", partitionBy="delivery")
-            for folder in glob(self.spark, f"{scratch}/outbox/delivery=*"):
-                move_into(self.spark, folder, f"{scratch}/inbox")
-                self.catch_up(read_inbox(self.spark, f"{scratch}/inbox", table.schema))
         return self.read()

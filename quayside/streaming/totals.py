@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.measures import record_count, sums, trucks
 from quayside.operators.customs import heaviest_products
-from quayside.sources.versioned import KeyedTable, SnapshotTable
+from quayside.runtime import broadcast_if_small
+from quayside.sources.parquet import read_table
+from quayside.sources.versioned import KeyedTable
 from quayside.streaming.job import StreamingJob
 
 
@@ -34,9 +36,9 @@ class MonthlyTotals(StreamingJob):
 
 
 class CustomsLeaders(StreamingJob):
-    """Each office's heaviest products per flow and year, published anew after every batch.
+    """Each office's heaviest products per flow and year. A batch ranks only the boards that it changed.
 
-    The sums of all products are kept as state, so one that returns to the board has its full weight.
+    The sums of all products are kept, so one that returns to the board has its full weight.
     """
 
     BOARD = ("customs_code", "flow", "year")
@@ -48,17 +50,25 @@ class CustomsLeaders(StreamingJob):
     """
 
     @property
-    def table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/board", self.SCHEMA)
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/board", self.SCHEMA, [*self.BOARD, "rank"])
+
+    @property
+    def weights(self) -> KeyedTable:
+        schema = "customs_code string, flow string, year int, product_code string, net_kg double"
+        return KeyedTable(self.spark, f"{self.root}/weights", schema, [*self.BOARD, "product_code"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         coded = stream.dropna(subset=["customs_code", "product_code"])
         weights = coded.groupBy(*self.BOARD, "product_code").agg(*sums("net_kg"))
-        return weights.writeStream.outputMode("complete").foreachBatch(self._publish)
-
-    def _publish(self, weights: DataFrame, _batch_id: int) -> None:
-        board = heaviest_products(weights, self.BOARD, self.BOARD_SIZE)
-        self.table.publish(board.withColumn("trucks", trucks()))
+        return weights.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, changed: DataFrame, _batch_id: int) -> None:
+        """A board never gets shorter, so upserting its ranks replaces it whole."""
+        written = self.weights.upsert(changed)
+        touched = read_table(self.spark, written.path, self.weights.schema).select(*self.BOARD).distinct()
+        contenders = self.weights.read().join(broadcast_if_small(touched), list(self.BOARD), "left_semi")
+        self.table.upsert(heaviest_products(contenders, self.BOARD, self.BOARD_SIZE).withColumn("trucks", trucks()))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,15 +1,19 @@
 """Streaming jobs lose and double nothing when they stop at the worst moment."""
 
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayside import PublishedTables
+from quayside.plans import streams
 from quayside.plans.sql import plan_sql, with_shared_tables
+from quayside.sources.parquet import read_inbox
 from quayside.streaming.editions import LatestEditions
 from quayside.streaming.enrichment import EnrichedLines
-from quayside.streaming.job import read_inbox
 from quayside.streaming.manifest import SourceManifest
 from quayside.streaming.totals import CustomsLeaders, MonthlyTotals
 from tests.tables import assert_matches_sql, assert_rows, day, record
@@ -61,16 +65,45 @@ def test_only_the_latest_edition_stays_whatever_the_order_of_arrival(spark, fold
     query = with_shared_tables("SELECT released_at, flow, year, month, product_code, fob_usd FROM latest_editions")
     stored = job.read().select("released_at", "flow", "year", "month", "product_code", "fob_usd")
     assert_matches_sql(stored, folders["awkward"], query)
+    in_use = {file.rpartition("/flow=")[2].partition("/batch=")[0] for file in job.read().inputFiles()}
+    superseded = {folder.rpartition("/flow=")[2] for folder in job.superseded_folders()}
+    assert superseded and superseded.isdisjoint(in_use)
 
 
-def test_live_rows_add_to_a_backfill_which_cannot_be_repeated(spark, publish, deliver, tmp_path):
-    job = MonthlyTotals(spark, str(tmp_path / "job"), state_partitions=1)
-    history = publish(trade_lines=[record(vl_fob=5)] * 2).lines
-    job.backfill(history, n_deliveries=1)
-    deliver(job, publish(trade_lines=[record(vl_fob=1)]).lines)
-    assert_rows(job.read().select("n_records", "fob_usd"), [(3, 11.0)])
-    with pytest.raises(ValueError, match="has run before"):
-        job.backfill(history)
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_monthly_series", "trade_lines"),
+        ("stream_customs_leaders", "trade_lines"),
+        ("stream_enrich_lines", "trade_lines"),
+        ("stream_revised_years", "trade_revisions"),
+        ("stream_source_manifest", "landing_files"),
+    ],
+)
+def test_a_job_that_fails_in_mid_run_continues_when_called_again(spark, folders, tmp_path, name, table):
+    rows, inbox = pq.read_table(f"{folders['awkward']}/{table}.parquet"), tmp_path / "tables" / f"{table}.parquet"
+    inbox.mkdir(parents=True)
+    pq.write_table(rows[: len(rows) // 2], inbox / "first")
+    os.utime(inbox / "first", (10**9, 10**9))
+    (inbox / "second").write_text("made up: a delivery that cannot be read yet")
+    options = {"code_dir": folders["awkward"]} if name == "stream_enrich_lines" else {}
+
+    def run():
+        return getattr(streams, name)(spark, str(inbox.parent), str(tmp_path / "job"), max_files=1, **options)
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert [path.name for path in tmp_path.glob("job/progress/commits/[0-9]*")] == ["0"]
+    pq.write_table(rows[len(rows) // 2 :], inbox / "second")
+    assert_matches_sql(run(), folders["awkward"], plan_sql()[name])
+
+
+def test_a_batch_ranks_only_the_boards_that_it_changed(spark, publish, deliver, tmp_path):
+    job = CustomsLeaders(spark, str(tmp_path / "job"), state_partitions=1)
+    for offices in ("12", "2"):
+        deliver(job, publish(trade_lines=[record(co_urf=office, co_ncm="a", kg_liquido=1) for office in offices]).lines)
+    assert_rows(spark.read.parquet(f"{job.table.path}/version=1").select("customs_code"), [("2",)])
+    assert_rows(job.read().select("customs_code", "net_kg"), [("1", 1.0), ("2", 2.0)])
 
 
 def test_a_product_returns_to_the_board_with_its_full_weight(spark, publish, deliver, tmp_path, monkeypatch):

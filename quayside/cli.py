@@ -8,20 +8,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
-from quayside.dashboard import Dashboard
+from pyspark.sql import functions as F
+
 from quayside.filesystem import exists
-from quayside.jobs.bulk_load import load_dimension_files, load_yearly_files, validate_warehouse
 from quayside.jobs.file_store import FileStore
-from quayside.jobs.update import run_update
-from quayside.jobs.validation import Validation, validate
+from quayside.jobs.update import update_warehouse
+from quayside.jobs.validation import validate
 from quayside.jobs.warehouse import Warehouse
-from quayside.model import CODE_GROUP, DEFAULT_YEARS, FILE_GROUPS, FLOWS, MUNICIPAL, PRODUCT, grains_of
+from quayside.model import DEFAULT_YEARS, FILE_GROUPS, FLOWS, MUNICIPAL, PRODUCT
 from quayside.operators.filters import CODE_LISTS, TradeFilter
+from quayside.page import OFFICE_MONTHS, RECORD_LIMIT, reading_order, write_page
 from quayside.plans import all_plans
+from quayside.plans.quality import PUBLISHED_YEARS
 from quayside.runtime import build_session
-from quayside.sources.landing import poll_directory
+from quayside.sources.folder import FolderFiles
 from quayside.sources.published import PublishedTables
 
+_VERDICT_COLUMNS = ("ok", "all_ok")
 _STAR_KINDS = {"store": FileStore, "warehouse": Warehouse, "published": PublishedTables}
 
 
@@ -32,37 +35,34 @@ def _list(_: argparse.Namespace) -> bool:
 
 
 def _query(args: argparse.Namespace) -> bool:
+    """A query that gives verdicts succeeds only if it has some and all are good."""
     result = all_plans()[args.name](build_session(), args.data_dir)
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows, truncate=40)
-    return True
+        result.orderBy(*reading_order(result)).show(args.rows, truncate=40)
+    return all(result.agg(F.bool_and(name)).first()[0] for name in _VERDICT_COLUMNS if name in result.columns)
 
 
 def _update(args: argparse.Namespace) -> bool:
     spark = build_session()
-    report = run_update(
+    report = update_warehouse(
         FileStore(spark, args.store),
-        poll_directory(spark, args.csv_dir),
+        FolderFiles(spark, args.csv_dir),
         groups=args.groups,
         years=args.years,
         force=args.force,
         skip_validation=args.skip_validation,
     )
     report.stages.drop("folder_id").show()
+    report.folders.drop("folder_id").show()
     return report.ok
 
 
-def _load(args: argparse.Namespace) -> bool:
-    warehouse, grains = Warehouse(build_session(), args.warehouse), grains_of(args.groups)
-    for grain in grains:
-        load_yearly_files(args.csv_dir, warehouse, args.years, grain)
-    if CODE_GROUP in args.groups:
-        load_dimension_files(args.csv_dir, warehouse)
-    if args.skip_validation or not grains:
-        return True
-    return _report(validate_warehouse(args.csv_dir, warehouse, args.years, grains))
+def _superseded(args: argparse.Namespace) -> bool:
+    for folder in FileStore(build_session(), args.store).superseded_folders():
+        print(folder)
+    return True
 
 
 def _refresh(args: argparse.Namespace) -> bool:
@@ -73,10 +73,7 @@ def _refresh(args: argparse.Namespace) -> bool:
 
 def _validate(args: argparse.Namespace) -> bool:
     tables = PublishedTables(build_session(), args.data_dir)
-    return _report(validate({PRODUCT: tables.lines, MUNICIPAL: tables.municipal}, tables.control_lines, args.years))
-
-
-def _report(validation: Validation) -> bool:
+    validation = validate({PRODUCT: tables.lines, MUNICIPAL: tables.municipal}, tables.control_lines, args.years)
     validation.checks.groupBy("dataset", "status").count().orderBy("dataset", "status").show(50)
     return validation.ok
 
@@ -86,7 +83,8 @@ def _page(args: argparse.Namespace) -> bool:
     spark = build_session()
     if not exists(spark, args.tables):
         raise SystemExit(f"there is no folder {args.tables}")
-    Dashboard(_STAR_KINDS[args.kind](spark, args.tables), selection).write_page(args.out)
+    star = _STAR_KINDS[args.kind](spark, args.tables)
+    write_page(star, selection, args.out, office_months=args.office_months, record_limit=args.record_limit)
     return True
 
 
@@ -107,27 +105,30 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder as Parquet")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
-    update = command("update", _update, "Load the changed CSV files of a folder into a file store, and validate.")
-    load = command("load", _load, "Load a folder of CSV files of any size into a warehouse, and validate.")
-    for loader, target in ((update, "store"), (load, "warehouse")):
-        loader.add_argument("csv_dir")
-        loader.add_argument(target)
-        loader.add_argument("--groups", nargs="+", choices=FILE_GROUPS, default=FILE_GROUPS)
-        loader.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
-        loader.add_argument("--skip-validation", action="store_true")
+    update = command("update", _update, "Load, validate and enrich the changed CSV files of a folder.")
+    update.add_argument("csv_dir")
+    update.add_argument("store")
+    update.add_argument("--groups", nargs="+", choices=FILE_GROUPS, default=FILE_GROUPS)
+    update.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
+    update.add_argument("--skip-validation", action="store_true")
     update.add_argument("--force", action="store_true", help="load unchanged files too")
 
+    superseded = command("superseded", _superseded, "List the folders of a store that are no longer read.")
+    superseded.add_argument("store")
+
     refresh = command("refresh", _refresh, "Rebuild a warehouse's enriched tables if they are stale.")
     refresh.add_argument("warehouse")
 
     check = command("validate", _validate, "Check a folder of published tables against its control totals.")
     check.add_argument("data_dir")
-    check.add_argument("--years", nargs="+", type=int, default=DEFAULT_YEARS)
+    check.add_argument("--years", nargs="+", type=int, default=PUBLISHED_YEARS)
 
     page = command("page", _page, "Write every dashboard panel for one filter.")
     page.add_argument("tables")
     page.add_argument("out")
     page.add_argument("--kind", choices=_STAR_KINDS, default="store", help="what the tables are")
+    page.add_argument("--office-months", type=int, default=OFFICE_MONTHS, help="the window of the office panels")
+    page.add_argument("--record-limit", type=int, default=RECORD_LIMIT, help="how many single records to list")
     page.add_argument("--flows", nargs="+", choices=FLOWS)
     for name in ("years", "months"):
         page.add_argument(f"--{name}", nargs="+", type=int)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import sums
@@ -14,9 +14,8 @@ from quayside.operators import customs, headline, rankings, records, series
 from quayside.operators.dimensions import Dimensions
 from quayside.operators.filters import ALL_TRADE, TradeFilter, filter_lines, filter_municipal
 from quayside.operators.members import member_totals
-from quayside.runtime import materialize, run_together
+from quayside.runtime import materialize
 from quayside.sources.csv_export import write_csv
-from quayside.sources.parquet import write_table
 
 # How many members each ranking on the page shows.
 PRODUCT_RANKINGS = {"hs4": 15, "section": 21}
@@ -32,6 +31,9 @@ class Star(Protocol):
     municipal: DataFrame
     dimensions: Dimensions
 
+    def updated_at(self) -> Column:
+        """When the tables last changed."""
+
 
 class Dashboard:
     """The same filter applies to every panel, except that panels which compare flows show both."""
@@ -129,28 +131,6 @@ class Dashboard:
         write_csv(records.with_shown_values(report), path, records.record_order())
         return report
 
-    def write_page(self, path: str) -> None:
-        """Write every panel below ``path``: charts and tiles as Parquet, downloads as CSV."""
-        tables = {
-            "kpis": self.kpis(),
-            "monthly_series": self.monthly_series(),
-            "yoy_growth": self.yoy_growth(),
-            "trade_balance": self.trade_balance(),
-            "rankings": self.top({**PRODUCT_RANKINGS, **MARKET_RANKINGS}),
-            "factor_composition": self.factor_composition(),
-            "top_municipalities": self.top_municipalities(),
-            "office_comparison": self.office_comparison(),
-            "office_headings": self.office_headings(),
-        }
-        downloads = {
-            "office_products": self.export_office_products,
-            "truckloads": self.export_truckloads,
-            "top_records": self.export_top_records,
-        }
-        writes = [partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()]
-        writes += [partial(export, f"{path}/{name}.csv") for name, export in downloads.items()]
-        run_together(self.lines.sparkSession, writes)
-
     def chart_totals(self) -> DataFrame:
         """The sums behind all charts, per ``panel``, ``item`` and flow, from one scan of each grain."""
         limits = {**MARKET_RANKINGS, **PRODUCT_RANKINGS, **FACTOR_RANKING}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.model import IMPORTS
@@ -14,8 +14,10 @@ KG_PER_TRUCK = 15_000
 TOLERANCE = 1e-9
 
 
-def record_count() -> Column:
-    return F.count("*").alias("n_records")
+def record_count(rows: DataFrame | None = None) -> Column:
+    """The number of records, also where ``rows`` are partial sums that have counted theirs."""
+    is_summed = rows is not None and "n_records" in rows.columns
+    return (F.sum("n_records") if is_summed else F.count("*")).alias("n_records")
 
 
 def sums(*measures: str) -> list[Column]:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How the publisher writes numbers.
-DIGITS = "[0-9]++"
+# How the publisher writes numbers. Years and months have at most nine digits that count, to fit an integer.
+DIGITS = "(?=[0-9])0*+[0-9]{0,9}+"
 DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 # Office types that may stand in front of a customs office's name.

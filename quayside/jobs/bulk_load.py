@@ -1,38 +1,23 @@
-"""Fill a warehouse from a folder of CSV files of any size, and validate it against that folder."""
+"""Load whichever yearly files a folder has, such as a backfill of old years, without asking what changed."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable
-from functools import partial, reduce
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from quayside.filesystem import exists
-from quayside.jobs.validation import Validation, validate
-from quayside.jobs.warehouse import Warehouse
-from quayside.model import (
-    ALL_CODE_FILES,
-    CODE_TABLES,
-    DIMENSIONS,
-    GRAINS,
-    PARTITION_COLUMNS,
-    PRODUCT,
-    Grain,
-    fact_files,
-)
-from quayside.operators.dimensions import build_dimension
-from quayside.runtime import run_together
-from quayside.sources import landing, yearly_csv
-from quayside.sources.parquet import WriteReport, write_table
+from quayside.jobs.file_store import FileStore
+from quayside.model import PRODUCT, Grain, fact_files
+from quayside.operators.polls import POLL_KEY
+from quayside.sources import landing
+from quayside.sources.folder import FolderFiles
+from quayside.sources.parquet import WriteReport
 
 log = logging.getLogger(__name__)
 
-# The files of a folder, control files included, are a single volume.
-_VOLUME_ID = 0
-
 
 class YearlyLoad(NamedTuple):
     """Without any file nothing is written, and ``written`` is None."""
@@ -42,55 +27,28 @@ class YearlyLoad(NamedTuple):
     written: WriteReport | None
 
 
-def load_yearly_files(folder: str, warehouse: Warehouse, years: Iterable[int], grain: Grain = PRODUCT) -> YearlyLoad:
-    """Load one grain's yearly files in ``folder`` into the warehouse.
+def load_yearly_files(folder: str, store: FileStore, years: Iterable[int], grain: Grain = PRODUCT) -> YearlyLoad:
+    """Load one grain's yearly files in ``folder``, by the same rules and into the same store as an update.
 
-    Only the flows and years for which rows are read are replaced; those without a file are skipped.
-    A malformed number fails the job before anything is replaced.
+    Each file that is found replaces all its stored rows, even with none; years without a file are
+    skipped. A bad line fails the job before anything is replaced.
     """
-    spark = warehouse.spark
-    paths = {file: f"{folder}/{file.file_name}" for file in fact_files([grain], years)}
-    found = {file: path for file, path in paths.items() if exists(spark, path)}
-    skipped = [file.file_name for file in paths if file not in found]
+    source, expected = FolderFiles(store.spark, folder), fact_files([grain], years)
+    found = source.headers(expected)
+    names = sorted(file.file_name for file in found.collect())
+    skipped = [file.file_name for file in expected if file.file_name not in names]
     log.info("skipped, as there is no such file: %s", skipped)
-    if not found:
+    if not names:
         return YearlyLoad({}, skipped, None)
 
-    encodings = yearly_csv.detect_encodings(spark, found.values())
-    readers = [partial(yearly_csv.read_yearly_file, spark, path, file, encodings[path]) for file, path in found.items()]
-    counters = {file.file_name: Observation() for file in found}
-    parts = [
-        rows.observe(counter, F.count("*").alias("n_rows"))
-        for rows, counter in zip(run_together(spark, readers), counters.values(), strict=True)
-    ]
-    facts = reduce(DataFrame.union, parts)
-    written = write_table(facts, warehouse.fact_path(grain), PARTITION_COLUMNS, replace="partitions")
+    counter = Observation()
+    with source.blocks(found, expected) as blocks:
+        if bad := landing.bad_lines(blocks).orderBy("file_name", "line_no").first():
+            raise ValueError(f"bad line in {bad.file_name}: {bad.line}")
+        counts = [F.count_if(F.col("file_name") == name).alias(name) for name in names]
+        written = store.stage_facts(landing.read_facts(blocks, grain).observe(counter, *counts), grain)
+    store.ledger.record(landing.with_file_kind(found.join(source.checksums(found, expected), POLL_KEY), expected))
 
-    rows_per_file = {name: counter.get.get("n_rows", 0) for name, counter in counters.items()}
+    rows_per_file = {name: counter.get.get(name, 0) for name in names}
     log.info("rows read per file: %s", rows_per_file)
     return YearlyLoad(rows_per_file, skipped, written)
-
-
-def load_dimension_files(folder: str, warehouse: Warehouse) -> list[WriteReport]:
-    """Replace those of the warehouse's dimensions whose code file is in ``folder``."""
-    polls = landing.poll_directory(warehouse.spark, folder, names=ALL_CODE_FILES)
-    present = polls.agg(F.collect_set("file_name")).first()[0]
-    code_lines = partial(landing.read_code_lines, landing.read_blocks(polls))
-
-    def write(name: str) -> WriteReport:
-        members = build_dimension(name, code_lines, by=["folder_id"]).drop("folder_id")
-        return write_table(members, warehouse.dimension_path(name), replace="table")
-
-    names = [name for name in DIMENSIONS if CODE_TABLES[name].file_name in present]
-    return run_together(warehouse.spark, [partial(write, name) for name in names])
-
-
-def validate_warehouse(
-    folder: str, warehouse: Warehouse, years: Collection[int], grains: Collection[Grain] = GRAINS
-) -> Validation:
-    """Reconcile the stored facts with the control files in ``folder``."""
-    names = {file.control_file_name for file in fact_files(grains, years)}
-    blocks = landing.read_blocks(landing.poll_directory(warehouse.spark, folder, _VOLUME_ID, names))
-    claims = landing.read_control_lines(blocks).withColumnRenamed("folder_id", "volume_id")
-    facts = {grain: warehouse.facts(grain).withColumn("volume_id", F.lit(_VOLUME_ID)) for grain in grains}
-    return validate(facts, claims, years)

@@ -1,59 +1,51 @@
-"""Typed tables in which single source files can be replaced without rewriting the others.
-
-Every run writes its rows under a new ``batch`` number, and then records in a ledger which batch
-holds each file. Readers see only rows that the ledger points to. So a run that stops between the
-two writes changes nothing, and the next run reuses its number and overwrites what it left.
-"""
+"""A whole star schema, enriched tables included, that is kept current file by file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.filesystem import exists, size_in_bytes
-from quayside.model import CODE_TABLES, DIMENSIONS, FILE_KEY, MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, text_schema
-from quayside.operators.dimensions import Dimensions, first_lines
+from quayside.jobs.enrich import ENRICHED_SCHEMAS, enriched_in_order
+from quayside.model import CODE_GROUP, CODE_TABLES, FILE_KEY, MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, grains_of
+from quayside.operators.dimensions import Dimensions, first_lines, with_blocs
 from quayside.operators.reconcile import control_figures
-from quayside.runtime import broadcast_if_small
-from quayside.sources.parquet import WriteReport, read_partitions, write_table
-from quayside.sources.versioned import KeyedTable
+from quayside.operators.series import export_coverage
+from quayside.runtime import broadcast_if_small, materialize, run_together
+from quayside.sources.ledger import LOCATION, FileLedger
+from quayside.sources.parquet import WriteReport
 
-_LEDGER_SCHEMA = """
-    folder_id bigint, file_name string, file_group string,
-    poll_id bigint, last_modified string, sha256 string, batch int
-"""
-_LOCATION = [*FILE_KEY, "batch"]
+_FILE_DETAILS = "file_group string, poll_id bigint, polled_at timestamp, last_modified string, checksum string"
 
 
 class FileStore:
-    """Facts and dimensions loaded from landed files, and the ledger of those files."""
+    """Facts and dimensions loaded from published files, the ``ledger`` of those files, and enriched facts.
+
+    A row belongs to the file that it came in, whatever its year, and goes when that file is replaced.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.ledger = KeyedTable(spark, f"{root}/loaded_files", _LEDGER_SCHEMA, FILE_KEY)
-        self._extents: dict[int, tuple[int, list[int]]] = {}
+        self.ledger = FileLedger(spark, f"{root}/loaded", _FILE_DETAILS)
+        self._builds = FileLedger(spark, f"{root}/enriched", "built_from int")
 
     def stage_facts(self, facts: DataFrame, grain: Grain) -> WriteReport:
-        """Write the typed rows of whole files, unseen until those files are recorded."""
-        return write_table(facts, self._next_batch(self._fact_path(grain)), PARTITION_COLUMNS, replace="table")
+        """Write the typed rows of whole files, unseen until the ledger records those files."""
+        return self.ledger.stage(grain.group, facts, PARTITION_COLUMNS)
 
-    def stage_dimension(self, members: DataFrame, name: str) -> WriteReport:
-        """Write a dimension per ``folder_id``, unseen until its code files are recorded."""
-        rows = members.withColumn("file_name", F.lit(CODE_TABLES[name].file_name))
-        return write_table(rows, self._next_batch(self._dimension_path(name)), replace="table")
-
-    def record(self, files: DataFrame) -> None:
-        """Make the staged rows of ``files`` replace their earlier rows, all in one step."""
-        self.ledger.upsert(files.withColumn("batch", F.lit(self.ledger.next_version())))
+    def stage_codes(self, members: DataFrame, name: str) -> WriteReport:
+        """Write a code table's row per ``folder_id`` and code, unseen until the ledger records its files."""
+        return self.ledger.stage(name, members.withColumn("file_name", F.lit(CODE_TABLES[name].file_name)))
 
     @property
     def lines(self) -> DataFrame:
-        return self._current(self._fact_path(PRODUCT), PRODUCT.schema)
+        return self.ledger.rows(PRODUCT.group, PRODUCT.schema)
 
     @property
     def municipal(self) -> DataFrame:
-        return self._current(self._fact_path(MUNICIPAL), MUNICIPAL.schema)
+        return self.ledger.rows(MUNICIPAL.group, MUNICIPAL.schema)
 
     @property
     def dimensions(self) -> Dimensions:
@@ -61,42 +53,61 @@ class FileStore:
 
         def load(name: str) -> DataFrame:
             members = self.dimension_per_folder(name).withColumnRenamed("folder_id", "line_no")
-            return first_lines(members, DIMENSIONS[name][:1])
+            return first_lines(members, [CODE_TABLES[name].key])
 
-        return Dimensions(load, lambda name: size_in_bytes(self.spark, self._dimension_path(name)))
+        return Dimensions(load, self._dimension_bytes)
 
     def dimension_per_folder(self, name: str) -> DataFrame:
-        return self._current(self._dimension_path(name), text_schema(DIMENSIONS[name])).drop("file_name")
+        """Blocs are stored beside their countries, so that either file can change without the other."""
+        members = self._codes(name)
+        return with_blocs(members, self._codes("bloc"), ["folder_id"]) if name == "country" else members
+
+    def enriched(self, grain: Grain) -> DataFrame:
+        """Facts with the names of their own folder, as of the last :meth:`refresh_enriched`."""
+        return self._builds.rows(grain.group, ENRICHED_SCHEMAS[grain])
+
+    def refresh_enriched(self) -> bool:
+        """Enrich again the fact files that, or whose folder's code files, changed. Tell whether any had."""
+        is_code = F.col("file_group") == CODE_GROUP
+        newest_codes = F.max(F.when(is_code, F.col("batch"))).over(Window.partitionBy("folder_id"))
+        inputs = self.ledger.read("file_group", "batch").withColumn("built_from", F.greatest("batch", newest_codes))
+        built = self._builds.read("built_from")
+        stale = materialize(inputs.where(~is_code).join(built, [*FILE_KEY, "built_from"], "left_anti"))
+        n_files, groups, batches = stale.agg(F.count("*"), F.collect_set("file_group"), F.collect_set("batch")).first()
+        if not n_files:
+            return False
+        dimensions = Dimensions(self.dimension_per_folder, self._dimension_bytes, by=["folder_id"])
+
+        def rebuild(grain: Grain) -> None:
+            facts = self.ledger.batches(grain.group, grain.schema).where(F.col("batch").isin(batches))
+            facts = facts.join(broadcast_if_small(stale.select(LOCATION), n_files), LOCATION, "left_semi")
+            self._builds.stage(grain.group, enriched_in_order(facts, dimensions, grain, FILE_KEY), PARTITION_COLUMNS)
+
+        run_together(self.spark, [partial(rebuild, grain) for grain in grains_of(groups)])
+        self._builds.record(stale.drop("batch"))
+        return True
 
     def file_totals(self, grain: Grain) -> DataFrame:
         """Each loaded file's ``poll_id``, with the row count and sums of its stored rows."""
-        totals = self._batches(self._fact_path(grain), grain.schema).groupBy(_LOCATION).agg(*control_figures(grain))
-        files = self.ledger.read().where(F.col("file_group") == grain.group).select(*_LOCATION, "poll_id")
-        return files.join(totals, _LOCATION, "left").fillna({"n_records": 0}).drop("batch")
-
-    def _current(self, table: str, schema: str) -> DataFrame:
-        n_files, _ = self._extent()
-        locations = broadcast_if_small(self.ledger.read("batch"), n_files)
-        return self._batches(table, schema).join(locations, _LOCATION, "left_semi").drop("batch")
-
-    def _batches(self, table: str, schema: str) -> DataFrame:
-        """All rows of the batches that still hold a current file."""
-        _, batches = self._extent()
-        folders = [folder for batch in batches if exists(self.spark, folder := f"{table}/batch={batch}")]
-        return read_partitions(self.spark, table, folders, f"folder_id bigint, file_name string, batch int, {schema}")
-
-    def _extent(self) -> tuple[int, list[int]]:
-        """How many files the ledger lists, and the batches that they are in: at most one per run."""
-        version = self.ledger.next_version()
-        if version not in self._extents:
-            self._extents[version] = self.ledger.read("batch").agg(F.count("*"), F.collect_set("batch")).first()
-        return self._extents[version]
-
-    def _next_batch(self, table: str) -> str:
-        return f"{table}/batch={self.ledger.next_version()}"
-
-    def _fact_path(self, grain: Grain) -> str:
-        return f"{self.root}/facts/{grain.group}"
-
-    def _dimension_path(self, name: str) -> str:
-        return f"{self.root}/dimensions/{name}"
+        totals = self.ledger.batches(grain.group, grain.schema).groupBy(LOCATION).agg(*control_figures(grain))
+        files = self.ledger.read().where(F.col("file_group") == grain.group).select(*LOCATION, "poll_id")
+        return files.join(totals, LOCATION, "left").fillna({"n_records": 0}).drop("batch")
+
+    def updated_at(self) -> Column:
+        """When the newest stored copy was polled."""
+        return self.ledger.read("polled_at").agg(F.max("polled_at")).scalar()
+
+    def folder_freshness(self) -> DataFrame:
+        """Per folder, when its newest stored copy was polled and which periods its exports cover."""
+        updated = self.ledger.read("polled_at").groupBy("folder_id").agg(F.max("polled_at").alias("updated_at"))
+        return updated.join(export_coverage(self.lines, ["folder_id"]), "folder_id", "left")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no reader needs any more, for a retention job to remove."""
+        return self.ledger.superseded_folders() + self._builds.superseded_folders()
+
+    def _codes(self, name: str) -> DataFrame:
+        return self.ledger.rows(name, CODE_TABLES[name].schema).drop("file_name")
+
+    def _dimension_bytes(self, name: str) -> int:
+        return sum(map(self.ledger.size_in_bytes, ("country", "bloc") if name == "country" else (name,)))

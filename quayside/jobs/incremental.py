@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.file_store import FileStore
 from quayside.model import DEFAULT_YEARS, FILE_KEY, PRODUCT, Grain, fact_files
-from quayside.operators.polls import classify_polls, describe_polls, following, last_downloads, repeats_stamp
-from quayside.runtime import cached, materialize
+from quayside.operators.polls import (
+    COPY_DETAILS,
+    POLL_KEY,
+    chosen_polls,
+    classify_polls,
+    following,
+    last_downloads,
+    repeats_stamp,
+    select_files,
+)
+from quayside.runtime import materialize
 from quayside.sources import landing
 
 log = logging.getLogger(__name__)
@@ -23,38 +32,40 @@ def stage_changed_files(
     """Stage the rows of the files that ``polls`` change. Return those files, or None if none.
 
     A poll replaces its file if it is complete, has no bad line and does not repeat the stored
-    stamp. Each content is checked once however often it was polled, and of several polls that
-    replace a file only the last is typed and written.
+    stamp. Only polls after the stored one are hashed, each content is checked once however often it
+    was polled, and of several polls that replace a file only the last is typed and written.
     """
-    expected = fact_files([grain], years)
-    details = ["last_modified", "sha256"]
-    complete = describe_polls(landing.select_files(polls, expected)).where("complete")
-    headers = complete.select(*FILE_KEY, "poll_id", *details, "available")
-    history = materialize(following(headers, store.ledger.read("poll_id", *details)))
+    expected, source = fact_files([grain], years), landing.PolledFiles(polls)
+    complete = select_files(source.headers(expected), expected).where("usable").drop("usable")
+    history = materialize(following(complete, store.ledger.read(*COPY_DETAILS)))
+    candidates = materialize(_candidates(history))
+    if candidates.isEmpty():
+        return None
 
-    contents = materialize(_candidate_contents(history))
-    with cached(landing.read_chosen_blocks(polls, contents, expected)) as blocks:
-        verdicts = blocks.groupBy(*FILE_KEY, "poll_id").agg(landing.is_loadable().alias("loadable"))
-        by_content = contents.join(verdicts, [*FILE_KEY, "poll_id"]).withColumnRenamed("poll_id", "read_from")
-        checked = history.join(by_content, [*FILE_KEY, "sha256"], "left")
+    checksums = materialize(source.checksums(candidates, expected))
+    contents = materialize(checksums.groupBy(*FILE_KEY, "checksum").agg(F.min("poll_id").alias("poll_id")))
+    with source.blocks(contents, expected) as blocks:
+        verdicts = blocks.groupBy(POLL_KEY).agg(landing.is_loadable().alias("loadable"))
+        by_content = contents.join(verdicts, POLL_KEY).withColumnRenamed("poll_id", "read_from")
+        checked = history.join(checksums.join(by_content, [*FILE_KEY, "checksum"]), POLL_KEY, "left")
         classified = classify_polls(materialize(checked.withColumn("usable", F.coalesce("usable", "loadable"))))
-        changed = materialize(landing.with_file_kind(last_downloads(classified, *details, "read_from"), expected))
+        kept = last_downloads(classified, "polled_at", "last_modified", "checksum", "read_from")
+        changed = materialize(landing.with_file_kind(kept, expected))
 
         n_changed = changed.count()
         log.info("%d %s files changed", n_changed, grain.group)
         if not n_changed:
             return None
         sources = changed.withColumn("poll_id", F.col("read_from"))
-        store.stage_facts(landing.read_facts(landing.chosen_polls(blocks, sources, n_changed), grain), grain)
+        store.stage_facts(landing.read_facts(chosen_polls(blocks, sources, n_changed), grain), grain)
     return changed
 
 
-def _candidate_contents(history: DataFrame) -> DataFrame:
-    """One new poll per content of each file, except for files whose new polls all repeat the stored stamp."""
+def _candidates(history: DataFrame) -> DataFrame:
+    """The new polls, except those of files whose new polls all repeat the stored stamp."""
     new = history.where("new")
     unsettled = new.where(~repeats_stamp(F.col("last_modified"), F.col("held_stamp"))).select(FILE_KEY).distinct()
-    contents = new.groupBy(*FILE_KEY, "sha256").agg(F.min("poll_id").alias("poll_id"))
-    return contents.join(unsettled, FILE_KEY)
+    return new.select(POLL_KEY).join(unsettled, FILE_KEY)
 
 
 def update_facts(
@@ -66,5 +77,5 @@ def update_facts(
     """
     changed = stage_changed_files(store, polls, grain, years)
     if changed is not None:
-        store.record(changed)
+        store.ledger.record(changed)
     return changed is not None

@@ -20,6 +20,7 @@ from quayside.model import (
     PARTITION_COLUMNS,
     Grain,
     SourceFile,
+    expected_files,
     fact_files,
 )
 from quayside.operators.polls import current_copies, expected_in_each_folder
@@ -39,9 +40,8 @@ class LandingLoad(NamedTuple):
     written: WriteReport
 
 
-def _current_blocks(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
-    copies = current_copies(landing.select_files(polls, files), "file_bytes")
-    return landing.read_blocks(landing.with_file_kind(copies, files))
+def current_blocks(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+    return landing.read_blocks(current_copies(polls, files), files)
 
 
 def load_landed_facts(polls: DataFrame, grain: Grain, out: str, years: Iterable[int] = DEFAULT_YEARS) -> LandingLoad:
@@ -51,7 +51,7 @@ def load_landed_facts(polls: DataFrame, grain: Grain, out: str, years: Iterable[
     part of a year would look like a fall in trade.
     """
     expected = fact_files([grain], years)
-    with cached(_current_blocks(polls, expected)) as blocks:
+    with cached(current_blocks(polls, expected)) as blocks:
         verdicts = blocks.groupBy(FILE_KEY).agg(landing.is_loadable().alias("loadable"))
         status = F.when(F.col("loadable"), "LOADED").when(~F.col("loadable"), "REJECTED").otherwise("SKIPPED")
         files = expected_in_each_folder(polls, expected).join(verdicts, FILE_KEY, "left")
@@ -71,7 +71,7 @@ def load_code_files(polls: DataFrame, path: str, file_names: Iterable[str] = ALL
 
     A line keeps its ``line_no`` and all its ``cells``, whatever columns its file has.
     """
-    blocks = _current_blocks(polls, [SourceFile(name, CODE_GROUP) for name in file_names])
+    blocks = current_blocks(polls, expected_files([CODE_GROUP], code_files=file_names))
     return store(landing.read_cells(blocks), path, ["file_name"])
 
 
@@ -83,7 +83,7 @@ def audit_fact_files(polls: DataFrame, bad_lines_path: str, years: Iterable[int]
     def names_only_in(these: Column | str, others: Column | str) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, others)), ",")
 
-    with cached(_current_blocks(polls, expected)) as blocks:
+    with cached(current_blocks(polls, expected)) as blocks:
         bad_lines = store(landing.bad_lines(blocks), bad_lines_path)
         per_file = blocks.groupBy(
             *FILE_KEY,

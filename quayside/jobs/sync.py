@@ -7,9 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.model import FILE_KEY
 from quayside.operators.polls import (
+    chosen_polls,
     classify_polls,
     describe_polls,
     following,
@@ -18,17 +20,13 @@ from quayside.operators.polls import (
     with_held_poll,
 )
 from quayside.runtime import materialize
-from quayside.sources.landing import chosen_polls
-from quayside.sources.versioned import KeyedTable
+from quayside.sources.ledger import FileLedger
 
 log = logging.getLogger(__name__)
 
 STATUSES = ("DOWNLOADED", "CACHE", "ERROR")
 
-_COPY_SCHEMA = """
-    folder_id bigint, file_name string, poll_id bigint, last_modified string,
-    size_bytes bigint, sha256 string, file_bytes binary
-"""
+_COPY_SCHEMA = "poll_id bigint, last_modified string, size_bytes bigint, sha256 string, file_bytes binary"
 
 
 class SyncReport(NamedTuple):
@@ -42,9 +40,14 @@ class SyncReport(NamedTuple):
         return self.counts["ERROR"] == 0
 
 
-def held_copies(spark: SparkSession, path: str) -> KeyedTable:
+def copy_ledger(spark: SparkSession, path: str) -> FileLedger:
+    """Which poll of each file is held. The bytes lie beside the ledger and are written only once."""
+    return FileLedger(spark, path, "poll_id bigint, last_modified string")
+
+
+def held_copies(spark: SparkSession, path: str) -> DataFrame:
     """The stored copy of each file, with its stamp, size and checksum."""
-    return KeyedTable(spark, path, _COPY_SCHEMA, FILE_KEY)
+    return copy_ledger(spark, path).rows("copies", _COPY_SCHEMA)
 
 
 def sync_files(polls: DataFrame, path: str, force: bool = False) -> SyncReport:
@@ -54,14 +57,17 @@ def sync_files(polls: DataFrame, path: str, force: bool = False) -> SyncReport:
     replaces a held copy. Polls not newer than the held copy have been applied and are ignored.
     Decisions are made on stamps and sizes; only the copies that are kept are moved and hashed.
     """
-    copies = held_copies(polls.sparkSession, path)
-    history = materialize(following(poll_headers(polls), copies.read("poll_id", "last_modified")))
+    ledger = copy_ledger(polls.sparkSession, path)
+    history = materialize(following(poll_headers(polls), ledger.read("poll_id", "last_modified")))
     classified = materialize(classify_polls(history, force))
 
     tallies = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
     counts = classified.where("new").agg(*tallies).first().asDict()
     if counts["DOWNLOADED"]:
-        copies.upsert(describe_polls(chosen_polls(polls, last_downloads(classified), counts["DOWNLOADED"])))
+        kept = last_downloads(classified, "last_modified")
+        copies = describe_polls(chosen_polls(polls, kept, counts["DOWNLOADED"]))
+        ledger.stage("copies", copies.select(*FILE_KEY, *StructType.fromDDL(_COPY_SCHEMA).names))
+        ledger.record(kept)
 
     log.info("polls by status: %s", counts)
     outcomes = with_held_poll(classified).where("new")

@@ -1,14 +1,15 @@
-"""The monthly update: fetch, load and validate every folder of published files.
+"""The monthly update: fetch, load, validate and enrich every folder of published files.
 
-All folders go through each stage together. A folder that fails a stage drops out of the later ones
-and does not hold up the others.
+All folders go through each stage together. A folder that fails to fetch or load drops out of the
+later stages and does not hold up the others. The work follows the change: a copy that is stored
+already is not hashed, and a new copy with the stored content is not parsed.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
@@ -21,35 +22,61 @@ from quayside.functions.text import clean_control_cell
 from quayside.jobs.file_store import FileStore
 from quayside.model import (
     ALL_CODE_FILES,
-    CODE_GROUP,
     CODE_TABLES,
-    CONTROL_GROUP,
     DEFAULT_YEARS,
-    DIMENSIONS,
     FILE_GROUPS,
     FILE_KEY,
-    GRAINS,
     SourceFile,
+    control_files,
     expected_files,
+    grains_of,
 )
 from quayside.operators import reconcile
-from quayside.operators.dimensions import build_dimension
-from quayside.operators.polls import describe_polls, newest, repeats_stamp
-from quayside.runtime import broadcast_if_small, cached, materialize, run_together
+from quayside.operators.dimensions import unique_codes
+from quayside.operators.polls import COPY_DETAILS, POLL_KEY, current_polls, current_states, daily_states, select_files
+from quayside.runtime import broadcast_if_small, materialize, run_together
 from quayside.sources import landing
 
 log = logging.getLogger(__name__)
 
 
 class UpdateReport(NamedTuple):
-    """``stages`` has a row per folder and stage run. ``ok`` needs at least one, and all to have passed."""
+    """``stages`` has a row per folder and stage run. ``ok`` needs at least one, and all to have passed.
+
+    ``folders`` has each folder's overall result and the freshness of what is stored for it.
+    """
 
     stages: DataFrame
+    folders: DataFrame
     seconds: dict[str, float]
     n_files_loaded: int
     ok: bool
 
 
+def update_warehouse(
+    store: FileStore,
+    source: landing.FileSource,
+    *,
+    groups: Iterable[str] = FILE_GROUPS,
+    years: Iterable[int] = DEFAULT_YEARS,
+    force: bool = False,
+    skip_validation: bool = False,
+) -> UpdateReport:
+    """Carry the publications in ``source``, a folder or a table of polls, through to the enriched tables.
+
+    A poll that repeats the held copy's stamp is skipped unless ``force`` is set. After each UTC day
+    of polls, a folder's held copies replace what is stored, unless a poll failed that day, a fact or
+    code file is missing ('fetch'), or a copy has a bad line ('load'). A run that catches up on
+    several days ends as daily runs would, but writes only each folder's last good day. The stages
+    reported are those of its last day. A mismatch with the control files ('validate') undoes nothing.
+
+    Polls that were applied may be passed again. Those whose copies are not stored yet must be.
+    """
+    wanted = expected_files(groups, years, ALL_CODE_FILES)
+    fetch = partial(daily_states, files=wanted, held=store.ledger.read(*COPY_DETAILS), force=force)
+    return _update(store, source, wanted, fetch, force=force, validate=not skip_validation, enrich=True)
+
+
 def run_update(
     store: FileStore,
     polls: DataFrame,
@@ -59,36 +86,54 @@ def run_update(
     force: bool = False,
     skip_validation: bool = False,
 ) -> UpdateReport:
-    """Bring ``store`` up to date with ``polls``, which must include every file's current copy.
+    """Load and validate each file's last complete poll, for publishers whose stamps cannot be trusted.
 
-    'fetch' passes if the last poll of every fact file succeeded, 'load' if none has a bad line, and
-    'validate' if the stored facts match the folder's control files. Files whose content is stored
-    already are not even decoded unless ``force`` is set. A failed validation rolls nothing back.
+    'fetch' passes if the last poll of every fact file succeeded, and code files are loaded where a
+    folder has them. The other stages are those of :func:`update_warehouse`, without enrichment.
     """
     wanted = expected_files(groups, years, ALL_CODE_FILES)
-    facts = [file for file in wanted if file.grain]
-    wanted += [SourceFile(name, CONTROL_GROUP) for name in sorted({file.control_file_name for file in facts})]
-    is_control = F.col("file_group") == CONTROL_GROUP
+    source, fetch = landing.PolledFiles(polls), partial(current_states, files=wanted)
+    return _update(store, source, wanted, fetch, force=force, validate=not skip_validation, enrich=False)
+
 
+def _update(
+    store: FileStore,
+    source: landing.FileSource,
+    wanted: Sequence[SourceFile],
+    fetch: Callable[[DataFrame], DataFrame],
+    *,
+    force: bool,
+    validate: bool,
+    enrich: bool,
+) -> UpdateReport:
+    """``fetch`` turns poll headers into *states*: the copy of each file per folder and day."""
+    facts = [file for file in wanted if file.grain]
+    controls = control_files(facts) if validate else []
     seconds: dict[str, float] = {}
     with _timed("fetch", seconds):
-        files = materialize(_with_changed(store, _fetch(polls, wanted), force))
+        headers = materialize(source.headers([*wanted, *controls]))
+        states = _with_changed(store, source, wanted, fetch(headers), force)
 
-    needed = files.where(F.col("fetch") & (F.col("changed") | is_control))
-    with cached(landing.read_chosen_blocks(polls, needed, wanted)) as blocks:
+    needed = states.where("changed").select(POLL_KEY).distinct().union(current_polls(select_files(headers, controls)))
+    with source.blocks(materialize(needed), [*wanted, *controls]) as blocks:
         with _timed("load", seconds):
-            files = materialize(_with_load(files, landing.select_files(blocks, facts)))
-            n_loaded = _store_changed(store, files, blocks)
+            states = materialize(_with_load(states, select_files(blocks, facts)))
+            n_loaded = _store_accepted(store, states.where(F.col("accepted") & F.isnotnull("checksum")), blocks)
 
-        folders = files.select("folder_id", "fetch", "load").distinct()
-        if not skip_validation:
+        folders = states.where("is_last_day").select("folder_id", "fetch", "load").distinct()
+        if validate:
             with _timed("validate", seconds):
-                folders = materialize(_with_validate(store, folders, blocks.where(is_control), facts))
+                folders = materialize(_with_validate(store, folders, select_files(blocks, controls), facts))
+    if enrich:
+        with _timed("enrich", seconds):
+            store.refresh_enriched()
+            folders = folders.withColumn("enrich", F.when(F.col("load"), True))
 
     stages = folders.unpivot("folder_id", list(seconds), "stage", "ok").where(F.isnotnull("ok"))
+    results = stages.groupBy("folder_id").agg(F.bool_and("ok").alias("ok"))
     ok = bool(stages.agg(F.bool_and("ok")).first()[0])
     log.info("update %s after loading %d files", "succeeded" if ok else "failed", n_loaded)
-    return UpdateReport(stages, seconds, n_loaded, ok)
+    return UpdateReport(stages, results.join(store.folder_freshness(), "folder_id", "left"), seconds, n_loaded, ok)
 
 
 @contextmanager
@@ -99,67 +144,59 @@ def _timed(stage: str, seconds: dict[str, float]) -> Iterator[None]:
     log.info("%s took %.1f s", stage, seconds[stage])
 
 
-def _fetch(polls: DataFrame, wanted: Sequence[SourceFile]) -> DataFrame:
-    """Each wanted file's current copy, without its bytes, and whether its folder passes ``fetch``.
+def _with_changed(
+    store: FileStore, source: landing.FileSource, wanted: Sequence[SourceFile], states: DataFrame, force: bool
+) -> DataFrame:
+    """Add the ``checksum`` of each fetched copy that is not the stored one, and whether it has ``changed``."""
+    stored = store.ledger.read("poll_id", "checksum", "batch")
+    stored = stored.withColumnsRenamed({"poll_id": "stored_poll_id", "checksum": "stored_checksum"})
+    states = materialize(landing.with_file_kind(states, wanted).join(stored, FILE_KEY, "left"))
+    is_new = F.col("fetch") & F.isnotnull("poll_id") & (F.lit(force) | ~F.equal_null("poll_id", "stored_poll_id"))
+    checksums = source.checksums(states.where(is_new), wanted)
+    changed = F.isnotnull("checksum") & (F.lit(force) | ~F.equal_null("checksum", "stored_checksum"))
+    return materialize(states.join(checksums, POLL_KEY, "left").withColumn("changed", changed))
+
 
-    All other files of a folder share one nameless row, so a folder has few rows and at least one.
+def _with_load(states: DataFrame, fact_blocks: DataFrame) -> DataFrame:
+    """Add whether a folder's day passes ``load``, and whether it is ``accepted`` as the last that does.
+
+    Only changed copies are checked, as the stored ones have passed before.
     """
-    name = F.when(F.col("file_name").isin([file.file_name for file in wanted]), F.col("file_name"))
-    per_file = (
-        describe_polls(polls)
-        .groupBy("folder_id", name.alias("file_name"))
-        .agg(
-            newest("poll_id", "last_modified", "sha256", among=F.col("complete")).alias("copy"),
-            newest("complete", "available", "last_modified").alias("last"),
-        )
+    verdicts = fact_blocks.groupBy(POLL_KEY).agg(landing.is_loadable().alias("loadable"))
+    day, in_folder = F.col("day"), Window.partitionBy("folder_id")
+    all_loadable = F.bool_and(F.coalesce("loadable", F.lit(True))).over(Window.partitionBy("folder_id", "day"))
+    judged = states.join(verdicts, POLL_KEY, "left").repartition("folder_id")
+    return judged.withColumn("load", F.when(F.col("fetch"), all_loadable)).withColumns(
+        {
+            "accepted": day == F.max(F.when(F.col("load"), day)).over(in_folder),
+            "is_last_day": day == F.max(day).over(in_folder),
+        }
     )
-    confirms_copy = F.col("last.available") & repeats_stamp(F.col("last.last_modified"), F.col("copy.last_modified"))
-    fact_names = [file.file_name for file in wanted if file.grain]
-    fetched = F.col("file_name").isin(fact_names) & (F.col("last.complete") | confirms_copy)
-    all_fetched = F.count_if(fetched).over(Window.partitionBy("folder_id")) == len(fact_names)
-    return landing.with_file_kind(per_file.select(*FILE_KEY, "copy.*", all_fetched.alias("fetch")), wanted)
-
-
-def _with_changed(store: FileStore, files: DataFrame, force: bool) -> DataFrame:
-    """Add ``changed``. A dimension can draw on several code files, so a folder's change together."""
-    loaded = store.ledger.read("sha256").withColumnRenamed("sha256", "loaded_sha256")
-    is_storable = F.isnotnull("sha256") & (F.col("file_group") != CONTROL_GROUP)
-    differs = is_storable & (F.lit(force) | ~F.equal_null("sha256", "loaded_sha256"))
-    is_code = F.col("file_group") == CODE_GROUP
-    any_code_differs = F.bool_or(is_code & differs).over(Window.partitionBy("folder_id"))
-    changed = differs | (is_storable & is_code & any_code_differs)
-    return files.join(loaded, FILE_KEY, "left").select(*files.columns, changed.alias("changed"))
-
-
-def _with_load(files: DataFrame, fact_blocks: DataFrame) -> DataFrame:
-    """Add whether a file's folder passes ``load``, or null. Stored files have passed it before."""
-    verdicts = fact_blocks.groupBy("folder_id").agg(landing.is_loadable().alias("loadable"))
-    passes = F.when(F.col("fetch"), F.coalesce("loadable", F.lit(True)))
-    return files.join(verdicts, "folder_id", "left").select(*files.columns, passes.alias("load"))
-
-
-def _store_changed(store: FileStore, files: DataFrame, blocks: DataFrame) -> int:
-    """Stage the changed files of the folders that pass ``load``, record them, and count them."""
-    changed = files.where(F.col("changed") & F.col("load"))
-    n_files, names, groups = changed.agg(F.count("*"), F.collect_set("file_name"), F.collect_set("file_group")).first()
-    if not n_files:
-        return 0
-    accepted = blocks.join(broadcast_if_small(changed.select(FILE_KEY), n_files), FILE_KEY, "left_semi")
-    code_lines = partial(landing.read_code_lines, accepted)
-
-    writes = [
-        partial(store.stage_facts, landing.read_facts(accepted, grain), grain)
-        for grain in GRAINS
-        if grain.group in groups
-    ]
-    writes += [
-        partial(store.stage_dimension, build_dimension(name, code_lines, by=["folder_id"]), name)
-        for name in DIMENSIONS
-        if CODE_TABLES[name].file_name in names
-    ]
+
+
+def _store_accepted(store: FileStore, copies: DataFrame, blocks: DataFrame) -> int:
+    """Stage those of the new ``copies`` that changed, record them all, and count the former.
+
+    A copy with the stored content keeps its rows, and is recorded so that it is not hashed again.
+    """
+    changed = F.col("changed")
+    n_copies, n_changed, names, groups = copies.agg(
+        F.count("*"),
+        F.count_if(changed),
+        F.collect_set(F.when(changed, F.col("file_name"))),
+        F.collect_set(F.when(changed, F.col("file_group"))),
+    ).first()
+    accepted = blocks.join(broadcast_if_small(copies.where(changed).select(POLL_KEY), n_changed), POLL_KEY, "left_semi")
+
+    def stage_codes(name: str) -> None:
+        store.stage_codes(unique_codes(landing.read_code_lines(accepted, name), name, ["folder_id"]), name)
+
+    writes = [partial(store.stage_facts, landing.read_facts(accepted, grain), grain) for grain in grains_of(groups)]
+    writes += [partial(stage_codes, name) for name, table in CODE_TABLES.items() if table.file_name in names]
     run_together(store.spark, writes)
-    store.record(changed)
-    return n_files
+    if n_copies:
+        store.ledger.record(copies.withColumn("batch", F.when(~changed, F.col("batch"))))
+    return n_changed
 
 
 def _with_validate(

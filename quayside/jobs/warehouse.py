@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.filesystem import exists, size_in_bytes
@@ -124,10 +124,13 @@ class Warehouse:
         self._builds.publish(literal_table(self.spark, [build], self._builds.schema))
         return True
 
+    def updated_at(self) -> Column:
+        """When any fact or dimension was last written."""
+        return self._stored_files(self._input_paths()).agg(F.max("modificationTime")).scalar()
+
     def freshness(self) -> DataFrame:
-        """When any fact or dimension was last written, and which periods the exports cover."""
-        written = self._stored_files(self._input_paths()).agg(F.max("modificationTime"))
-        return series.freshness(self.lines, written.scalar())
+        """When the tables were last written, and which periods the exports cover."""
+        return series.freshness(self.lines, self.updated_at())
 
     def _input_paths(self) -> list[str]:
         return [*map(self.fact_path, GRAINS), *map(self.dimension_path, DIMENSIONS)]

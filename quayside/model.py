@@ -96,18 +96,29 @@ CONTROL_METRICS = {
 }
 CONTROL_COLUMNS = {"fact_file": "ARQUIVO", **CONTROL_METRICS}
 
+OTHER_COLUMNS = "other_columns"
+
 
 @dataclass(frozen=True, eq=False)
 class CodeTable:
-    """A published list of codes. Its first column is the code; one mapped to None is in no raw file."""
+    """A published list of codes. Its first column is the code; one mapped to None is in no raw file.
+
+    A table that ``passes_through`` also keeps any other column of its file. Those differ from folder
+    to folder and may have any name, so they are held in one map.
+    """
 
     file_name: str
     columns: Mapping[str, str | None]
+    passes_through: bool = False
 
     @property
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def schema(self) -> str:
+        return text_schema(self.columns) + (f", {OTHER_COLUMNS} map<string, string>" if self.passes_through else "")
+
 
 CODE_TABLES = {
     "product": CodeTable(
@@ -145,8 +156,11 @@ CODE_TABLES = {
             "factor_name": "NO_FAT_AGREG",
             "factor_group": "NO_FAT_AGREG_GP",
         },
+        passes_through=True,
+    ),
+    "unit": CodeTable(
+        "NCM_UNIDADE.csv", {"unit_code": "CO_UNID", "unit_name": "NO_UNID", "unit_group": None}, passes_through=True
     ),
-    "unit": CodeTable("NCM_UNIDADE.csv", {"unit_code": "CO_UNID", "unit_name": "NO_UNID", "unit_group": None}),
     "country": CodeTable(
         "PAIS.csv",
         {"country_code": "CO_PAIS", "country_iso3": "CO_PAIS_ISOA3", "country_name": "NO_PAIS_ESP"},
@@ -169,8 +183,12 @@ CODE_TABLES = {
             "home_state_code": "SG_UF",
         },
     ),
-    "mode": CodeTable("VIA.csv", {"mode_code": "CO_VIA", "mode_name": "NO_VIA", "mode_group": None}),
-    "customs": CodeTable("URF.csv", {"customs_code": "CO_URF", "customs_name": "NO_URF", "customs_group": None}),
+    "mode": CodeTable(
+        "VIA.csv", {"mode_code": "CO_VIA", "mode_name": "NO_VIA", "mode_group": None}, passes_through=True
+    ),
+    "customs": CodeTable(
+        "URF.csv", {"customs_code": "CO_URF", "customs_name": "NO_URF", "customs_group": None}, passes_through=True
+    ),
 }
 
 # Columns of the nine dimensions, key first. Blocs are folded into the country dimension. A
@@ -250,6 +268,11 @@ def fact_files(
     ]
 
 
+def control_files(facts: Iterable[SourceFile]) -> list[SourceFile]:
+    """The files that state the totals of the given fact files."""
+    return [SourceFile(name, CONTROL_GROUP) for name in sorted({file.control_file_name for file in facts})]
+
+
 def expected_files(
     groups: Iterable[str] = FILE_GROUPS,
     years: Iterable[int] = DEFAULT_YEARS,

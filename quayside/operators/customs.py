@@ -23,7 +23,7 @@ def _with_office_name(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def compare_offices(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Value, weight and number of records per office and flow."""
-    totals = lines.groupBy("customs_code", "flow").agg(*sums("fob_usd", "net_kg"), record_count())
+    totals = lines.groupBy("customs_code", "flow").agg(*sums("fob_usd", "net_kg"), record_count(lines))
     named = _with_office_name(totals, dimensions)
     return named.select("customs_code", "customs_name", "flow", "fob_usd", "net_kg", "n_records")
 
@@ -56,7 +56,7 @@ def heaviest_products(totals: DataFrame, within: Sequence[str], n: int) -> DataF
 
 def top_products(lines: DataFrame, dimensions: Dimensions, n: int = 10) -> DataFrame:
     """Each office's ``n`` heaviest products per flow, ranked by exact weight."""
-    totals = lines.groupBy(*OFFICE_PRODUCT).agg(*sums("net_kg", "fob_usd"), record_count())
+    totals = lines.groupBy(*OFFICE_PRODUCT).agg(*sums("net_kg", "fob_usd"), record_count(lines))
     return rank_products(totals, dimensions, n)
 
 

@@ -12,7 +12,7 @@ from quayside import runtime
 from quayside.model import CODE_TABLES, DIMENSIONS
 
 # The column of each dimension that points one level up.
-_PARENTS = {
+PARENTS = {
     "product": "hs6_code",
     "hs": "hs4_code",
     "factor": "factor_group",
@@ -31,6 +31,16 @@ def first_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return lines.groupBy(*key).agg(*[F.min_by(name, "line_no").alias(name) for name in values])
 
 
+def unique_codes(lines: DataFrame, table: str, by: Sequence[str] = ()) -> DataFrame:
+    """The first line of each non-null code of a code table."""
+    code = CODE_TABLES[table].key
+    return first_lines(lines.where(F.col(code).isNotNull()), [*by, code])
+
+
+def with_blocs(countries: DataFrame, blocs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return countries.join(blocs, [*by, "country_code"], "left")
+
+
 def build_dimension(
     name: str, code_lines: Callable[[str], DataFrame], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,14 +49,8 @@ def build_dimension(
     ``code_lines`` gives the numbered lines of a code table by its name. A repeated code keeps its
     first line, and a country in several blocs keeps its first bloc.
     """
-
-    def unique(table: str) -> DataFrame:
-        code = CODE_TABLES[table].key
-        return first_lines(code_lines(table).where(F.col(code).isNotNull()), [*by, code])
-
-    if name == "country":
-        return unique("country").join(unique("bloc"), [*by, "country_code"], "left")
-    return unique(name)
+    members = unique_codes(code_lines(name), name, by)
+    return with_blocs(members, unique_codes(code_lines("bloc"), "bloc", by), by) if name == "country" else members
 
 
 class Dimensions:
@@ -54,10 +58,11 @@ class Dimensions:
 
     ``size_of`` gives the bytes on disk behind a dimension. Small ones are broadcast, so that facts
     are not shuffled and a dominant product or country causes no skew. Larger ones are left to a
-    shuffle join.
+    shuffle join. With ``by``, such as a folder's id, every code is looked up within that group.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], size_of: Callable[[str], int]):
+    def __init__(self, load: Callable[[str], DataFrame], size_of: Callable[[str], int], by: Sequence[str] = ()):
+        self._by = list(by)
         self._load = cache(load)
         self._size_of = cache(size_of)
 
@@ -74,31 +79,36 @@ class Dimensions:
         present = set(rows.columns)
         needed = set(columns) - present
         lookups: dict[str, DataFrame] = {}
+        reached: dict[str, list[str]] = {}
         for name, (key, *attributes) in reversed(DIMENSIONS.items()):
             wanted = [attribute for attribute in attributes if attribute in needed]
             if not wanted:
                 continue
-            lookup = self[name].select(key, *wanted)
+            lookup, reached[name] = self[name].select(*self._by, key, *wanted), []
             for further in [other for other in lookups if DIMENSIONS[other][0] in wanted]:
-                lookup = self.look_up(lookup, further, lookups.pop(further))
+                lookup = self.look_up(lookup, further, lookups.pop(further), reached[further])
+                reached[name] += [further, *reached[further]]
             lookups[name] = lookup.drop(*set(wanted) - set(columns))
             needed = (needed - set(wanted) | {key}) - present
         if needed:
             raise ValueError(f"cannot look up {columns} from rows without {sorted(needed)}")
 
         for name, lookup in lookups.items():
-            rows = self.look_up(rows, name, lookup)
+            rows = self.look_up(rows, name, lookup, reached[name])
         return rows
 
     def flag_listed(self, rows: DataFrame, name: str, flag: str) -> DataFrame:
         """Add the column ``flag``: whether the dimension knows the row's code, named or not."""
-        listed = self[name].select(DIMENSIONS[name][0], F.lit(True).alias(flag))
+        listed = self[name].select(*self._by, DIMENSIONS[name][0], F.lit(True).alias(flag))
         return self.look_up(rows, name, listed).fillna({flag: False})
 
-    def look_up(self, rows: DataFrame, name: str, per_code: DataFrame) -> DataFrame:
-        """Add the columns of ``per_code``, which has at most one row per code of the dimension."""
-        is_small = self._size_of(name) <= runtime.MAX_BROADCAST_BYTES
-        return rows.join(F.broadcast(per_code) if is_small else per_code, DIMENSIONS[name][0], "left")
+    def look_up(self, rows: DataFrame, name: str, per_code: DataFrame, reached: Sequence[str] = ()) -> DataFrame:
+        """Add the columns of ``per_code``, which has at most one row per code of the dimension.
+
+        It is broadcast only if this dimension and all others that it has ``reached`` are small together.
+        """
+        is_small = sum(map(self._size_of, (name, *reached))) <= runtime.MAX_BROADCAST_BYTES
+        return rows.join(F.broadcast(per_code) if is_small else per_code, [*self._by, DIMENSIONS[name][0]], "left")
 
 
 def list_members(dimensions: Dimensions) -> DataFrame:
@@ -110,7 +120,7 @@ def list_members(dimensions: Dimensions) -> DataFrame:
             F.lit(dimension).alias("dimension"),
             F.col(code).alias("code"),
             F.col(code.replace("_code", "_name")).alias("name"),
-            F.col(_PARENTS[dimension]).alias("parent"),
+            F.col(PARENTS[dimension]).alias("parent"),
         )
 
     return reduce(DataFrame.union, map(members, DIMENSIONS))

@@ -48,6 +48,8 @@ def enriched_lines(
     return dimensions.attach(valued, *columns).select(*columns)
 
 
-def enriched_municipal(municipal: DataFrame, dimensions: Dimensions) -> DataFrame:
+def enriched_municipal(
+    municipal: DataFrame, dimensions: Dimensions, columns: Sequence[str] = ENRICHED_MUNICIPAL_COLUMNS
+) -> DataFrame:
     """Municipality facts with names. The state is the record's own, not the municipality's."""
-    return dimensions.attach(municipal, *MUNICIPAL_ATTRIBUTES).select(*ENRICHED_MUNICIPAL_COLUMNS)
+    return dimensions.attach(municipal, *columns).select(*columns)

@@ -48,10 +48,12 @@ def kpis(lines: DataFrame, flows: Sequence[str] = FLOWS) -> DataFrame:
     """One row for each of ``flows``, with zeros if it has no records.
 
     A record without freight or insurance stays in FOB but drops out of CIF, so
-    ``freight_insurance_usd`` can be negative. ``stat_qty`` adds across units.
+    ``freight_insurance_usd`` can be negative. ``stat_qty`` adds across units. ``lines`` may be
+    partial sums that have ``n_records`` and ``cif_usd``.
     """
     records = lines.where(TradeFilter(flows=flows).condition())
-    records = records.withColumns({"n_records": F.lit(1), "cif_usd": cif_usd()})
+    if "n_records" not in records.columns:
+        records = records.withColumns({"n_records": F.lit(1), "cif_usd": cif_usd()})
     blanks = literal_table(lines.sparkSession, [(flow,) for flow in flows], "flow string")
     measures = ["n_records", "fob_usd", "net_kg", "stat_qty"]
     figures = flow_figures(records.unionByName(blanks, allowMissingColumns=True), [*measures, "cif_usd"])

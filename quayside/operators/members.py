@@ -47,8 +47,8 @@ def code_totals(
     """``n_records`` and sums per ``by``, ``fact_column`` and ``code``. A null code forms a group."""
     columns = list(columns)
     each_code = F.posexplode(F.array(*[F.col(column).cast("string") for column in columns]))
-    codes = facts.select(*by, *measures, each_code.alias("position", "code"))
-    totals = codes.groupBy(*by, "position", "code").agg(record_count(), *sums(*measures))
+    codes = facts.select("*", each_code.alias("position", "code"))
+    totals = codes.groupBy(*by, "position", "code").agg(record_count(facts), *sums(*measures))
     return totals.withColumn("fact_column", F.get(F.lit(columns), "position")).drop("position")
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.literals import literal_rows
 from quayside.model import FILE_KEY, SOURCE_FILE_SCHEMA, SourceFile
+from quayside.runtime import broadcast_if_small, materialize
+
+POLL_KEY = [*FILE_KEY, "poll_id"]
+COPY_DETAILS = ("poll_id", "polled_at", "last_modified")
+SECONDS_PER_DAY = 86_400
 
 # A file's history is followed in spans of this many poll ids, so that no task gets all of it.
 POLLS_PER_SPAN = 100_000
@@ -34,7 +39,16 @@ def describe_polls(polls: DataFrame) -> DataFrame:
 def poll_headers(polls: DataFrame) -> DataFrame:
     """What :func:`classify_polls` needs of each poll, if every complete one may be kept."""
     usable = F.col("complete").alias("usable")
-    return describe_polls(polls).select(*FILE_KEY, "poll_id", "last_modified", "available", usable)
+    return describe_polls(polls).select(*FILE_KEY, *COPY_DETAILS, "available", usable)
+
+
+def select_files(polls: DataFrame, files: Iterable[SourceFile]) -> DataFrame:
+    return polls.where(F.col("file_name").isin([file.file_name for file in files]))
+
+
+def chosen_polls(polls: DataFrame, chosen: DataFrame, n_chosen: int | None = None) -> DataFrame:
+    """The polls that ``chosen`` lists. Unless there are very many, the others' bytes do not move."""
+    return polls.join(broadcast_if_small(chosen.select(POLL_KEY), n_chosen), POLL_KEY, "left_semi")
 
 
 def repeats_stamp(stamp: Column, held_stamp: Column) -> Column:
@@ -48,10 +62,15 @@ def newest(*columns: Column | str, among: Column | None = None) -> Column:
     return F.max_by(F.struct(*columns), poll_id)
 
 
-def current_copies(polls: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of each file's last complete poll. Older copies drop out before the shuffle."""
-    copies = describe_polls(polls).where("complete").groupBy(FILE_KEY).agg(newest(*columns).alias("copy"))
-    return copies.select(*FILE_KEY, "copy.*")
+def current_polls(headers: DataFrame) -> DataFrame:
+    """The ``poll_id`` of each file's last usable poll."""
+    return headers.where("usable").groupBy(FILE_KEY).agg(F.max("poll_id").alias("poll_id"))
+
+
+def current_copies(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+    """The last complete poll of each of ``files``. It is chosen from narrow rows, so no bytes are shuffled."""
+    wanted = select_files(polls, files)
+    return chosen_polls(wanted, materialize(current_polls(poll_headers(wanted))))
 
 
 def expected_in_each_folder(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
@@ -61,8 +80,8 @@ def expected_in_each_folder(polls: DataFrame, files: Sequence[SourceFile]) -> Da
 
 
 def manifest(polls: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
-    """Every expected file with the size, stamp and checksum of its current copy, if it has one."""
-    copies = current_copies(polls, "size_bytes", "last_modified", "sha256")
+    """Every expected file with the size, stamp and checksum of its current copy. No other poll is hashed."""
+    copies = describe_polls(current_copies(polls, files)).select(*FILE_KEY, "size_bytes", "last_modified", "sha256")
     return expected_in_each_folder(polls, files).join(copies, FILE_KEY, "left")
 
 
@@ -132,3 +151,44 @@ def last_downloads(classified: DataFrame, *columns: str) -> DataFrame:
     downloads = classified.where(F.col("new") & (F.col("status") == "DOWNLOADED"))
     last = downloads.groupBy(FILE_KEY).agg(newest("poll_id", *columns).alias("last"))
     return last.select(*FILE_KEY, "last.*")
+
+
+def current_states(headers: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+    """Each file's current copy, all as of one ``day``, and whether its folder passes ``fetch``.
+
+    It does if the last poll of every fact file is complete or confirms the current copy. All other
+    files of a folder share one nameless row, so a folder has few rows and at least one.
+    """
+    name = F.when(F.col("file_name").isin([file.file_name for file in files]), F.col("file_name"))
+    per_file = headers.groupBy("folder_id", name.alias("file_name")).agg(
+        newest(*COPY_DETAILS, among=F.col("usable") & name.isNotNull()).alias("copy"),
+        newest("usable", "available", "last_modified").alias("last"),
+    )
+    confirms_copy = F.col("last.available") & repeats_stamp(F.col("last.last_modified"), F.col("copy.last_modified"))
+    fact_names = [file.file_name for file in files if file.grain]
+    fetched = F.col("file_name").isin(fact_names) & (F.col("last.usable") | confirms_copy)
+    all_fetched = F.count_if(fetched).over(Window.partitionBy("folder_id")) == len(fact_names)
+    return per_file.select(*FILE_KEY, F.lit(0).alias("day"), "copy.*", all_fetched.alias("fetch"))
+
+
+def daily_states(headers: DataFrame, files: Sequence[SourceFile], held: DataFrame, force: bool = False) -> DataFrame:
+    """The copy held of each file after each UTC ``day`` on which its folder was polled, starting from ``held``.
+
+    A folder passes ``fetch`` on a day if no poll of ``files`` failed on it and none of them is missing.
+    """
+    dated = headers.withColumn("day", F.floor(F.unix_seconds("polled_at") / SECONDS_PER_DAY))
+    classified = classify_polls(materialize(following(select_files(dated, files), held)), force).where("new")
+    events = classified.groupBy(*FILE_KEY, "day").agg(
+        newest(*COPY_DETAILS, among=F.col("status") == "DOWNLOADED").alias("download"),
+        F.bool_or(F.col("status") == "ERROR").alias("failed"),
+    )
+    names = F.explode(F.lit([file.file_name for file in files]).cast("array<string>"))
+    grid = dated.select("folder_id", "day").distinct().withColumn("file_name", names)
+    grid = grid.join(events, [*FILE_KEY, "day"], "left")
+    grid = grid.join(held.select(*FILE_KEY, F.struct(*COPY_DETAILS).alias("earlier")), FILE_KEY, "left")
+
+    downloaded = F.last("download", ignorenulls=True).over(Window.partitionBy(FILE_KEY).orderBy("day"))
+    is_sound = F.isnotnull("copy") & ~F.coalesce("failed", F.lit(False))
+    all_sound = F.bool_and(is_sound).over(Window.partitionBy("folder_id", "day"))
+    copies = grid.withColumn("copy", F.coalesce(downloaded, "earlier"))
+    return copies.select(*FILE_KEY, "day", "copy.*", all_sound.alias("fetch"))

@@ -30,13 +30,14 @@ def record_order() -> list[Column]:
     return [F.desc_nulls_last("fob_usd"), *map(F.asc_nulls_last, _DESCRIPTION)]
 
 
-def top_records(lines: DataFrame, dimensions: Dimensions, n: int = 500) -> DataFrame:
+def top_records(lines: DataFrame, dimensions: Dimensions, n: int = 500, known: DataFrame | None = None) -> DataFrame:
     """The ``n`` most valuable records with their names.
 
     A first scan of the value column finds the ``n``-th value, so that names are looked up only for
-    the records that reach it and Parquet can skip the pages that do not.
+    the records that reach it and Parquet can skip the pages that do not. The values of some
+    records that are ``known`` already give a lower bound for it, and spare that scan.
     """
-    values = lines.select("fob_usd").orderBy(F.desc_nulls_last("fob_usd")).limit(n)
+    values = (lines if known is None else known).select("fob_usd").orderBy(F.desc_nulls_last("fob_usd")).limit(n)
     n_values, lowest = values.agg(F.count("fob_usd"), F.min("fob_usd")).first()
     contenders = lines.where(F.col("fob_usd") >= lowest) if n_values == n else lines
     return (
@@ -66,7 +67,7 @@ def truckloads(lines: DataFrame, dimensions: Dimensions, n: int = 200) -> DataFr
 
     Ranks are numbered after the cut, so the window without partitions sees only ``n`` rows.
     """
-    totals = lines.groupBy("flow", "product_code").agg(*sums("net_kg", "fob_usd"), record_count())
+    totals = lines.groupBy("flow", "product_code").agg(*sums("net_kg", "fob_usd"), record_count(lines))
     order = [
         F.desc_nulls_last("trucks"),
         F.desc_nulls_last("fob_usd"),

@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.display import flow_label, flow_tag, month_name, period_label, signed_text, time_label
-from quayside.functions.literals import literal_rows
+from quayside.functions.literals import literal_rows, literal_table
 from quayside.functions.measures import change_pct, flow_sum, record_count, sums, sums_or_zero
-from quayside.functions.periods import month_index, period, period_of
+from quayside.functions.periods import period, window_start
 from quayside.model import EXPORTS, FLOWS
 
 TRAILING_WINDOWS = (1, 3, 6, 12)
 
 
-def export_coverage(lines: DataFrame) -> DataFrame:
-    """One row: ``first_year``, ``last_year`` and ``latest_period`` of exports, null without any."""
-    return lines.where(F.col("flow") == EXPORTS).agg(
+def export_coverage(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``by``: ``first_year``, ``last_year`` and ``latest_period`` of exports, null without any."""
+    exports = lines.where(F.col("flow") == EXPORTS)
+    return exports.groupBy(*by).agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.max(period()).alias("latest_period"),
@@ -35,8 +36,13 @@ def freshness(lines: DataFrame, updated_at: Column) -> DataFrame:
 
 
 def latest_export_period(lines: DataFrame) -> int | None:
-    """The month at which trailing windows end, as a plain value so that filters on it prune."""
-    return export_coverage(lines).first()["latest_period"]
+    """The month at which trailing windows end, as a plain value so that filters on it prune.
+
+    The last year needs only the partition columns, and months are then read from that year alone.
+    """
+    exports = lines.where(F.col("flow") == EXPORTS)
+    year = exports.agg(F.max("year")).first()[0]
+    return None if year is None else exports.where(F.col("year") == year).agg(F.max(period())).first()[0]
 
 
 def monthly_series(lines: DataFrame) -> DataFrame:
@@ -118,26 +124,25 @@ def with_growth_text(growth: DataFrame) -> DataFrame:
 def trailing_totals(lines: DataFrame, windows: Sequence[int] = TRAILING_WINDOWS) -> DataFrame:
     """Each flow's totals over the last ``windows`` months, ending at the latest export month.
 
-    The anchor and the totals come from the same scan. There are no rows without exports.
+    Only the years of the longest window are summed. There are no rows without exports.
     """
-    monthly = lines.groupBy(F.col("flow").alias("of_flow"), month_index().alias("index")).agg(
-        record_count(), *sums("fob_usd", "net_kg")
+    last = latest_export_period(lines)
+    grid = [(n, flow, window_start(last, n), last) for n in windows for flow in FLOWS if last is not None]
+    schema = "n_months int, flow string, period_start int, period_end int"
+    in_years = F.col("year").between(window_start(last, max(windows)) // 100, last // 100) if grid else F.lit(False)
+    monthly = (
+        lines.where(in_years)
+        .groupBy(F.col("flow").alias("of_flow"), period().alias("period"))
+        .agg(record_count(), *sums("fob_usd", "net_kg"))
     )
-    calendar = monthly.agg(
-        F.max(F.when(F.col("of_flow") == EXPORTS, F.col("index"))).alias("last"),
-        F.collect_list(F.struct("*")).alias("months"),
-    )
-    grid = literal_rows([(n, flow) for n in windows for flow in FLOWS], "n_months int, flow string")
-    first, last = F.col("last") - F.col("n_months") + 1, F.col("last")
-    in_window = F.filter(
-        "months", lambda m: (m["of_flow"] == F.col("flow")) & m["index"].between(first, last)
+    covering = F.filter(
+        literal_rows(grid, schema),
+        lambda window: (window["flow"] == F.col("of_flow"))
+        & F.col("period").between(window["period_start"], window["period_end"]),
     )
+    blanks = literal_table(lines.sparkSession, grid, schema)
     return (
-        calendar.where(last.isNotNull())
-        .select("*", F.inline(grid))
-        .select("n_months", "flow", "last", F.inline_outer(in_window))
-        .groupBy(
-            "n_months", "flow", period_of(first).alias("period_start"), period_of(last).alias("period_end")
-        )
+        blanks.unionByName(monthly.select("*", F.inline(covering)), allowMissingColumns=True)
+        .groupBy(*blanks.columns)
         .agg(*sums_or_zero("n_records", "fob_usd", "net_kg"))
     )

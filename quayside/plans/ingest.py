@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.filesystem import new_folder
-from quayside.jobs import load
+from quayside.jobs import dimension_files, load, update
+from quayside.jobs.code_history import CodeHistory
 from quayside.jobs.file_store import FileStore
 from quayside.jobs.sync import sync_files
-from quayside.jobs.update import run_update
 from quayside.model import (
+    CODE_GROUP,
     CODE_TABLES,
     CORE_CODE_FILES,
     DEFAULT_YEARS,
     FILE_GROUPS,
+    FILE_KEY,
     MUNICIPAL,
     PRODUCT,
     expected_files,
@@ -25,7 +27,6 @@ from quayside.model import (
 from quayside.operators.dimensions import build_dimension
 from quayside.operators.polls import (
     classify_polls,
-    current_copies,
     expected_in_each_folder,
     latest_statuses,
     manifest,
@@ -86,8 +87,7 @@ def load_code_files(spark: SparkSession, data_dir: str, out: str | None = None)
 def load_country_dimension(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build each folder's country dimension from its raw country and bloc files."""
     names = [CODE_TABLES[table].file_name for table in ("country", "bloc")]
-    polls = PublishedTables(spark, data_dir).polls.where(F.col("file_name").isin(names))
-    blocks = landing.read_blocks(current_copies(polls, "file_bytes"))
+    blocks = load.current_blocks(PublishedTables(spark, data_dir).polls, expected_files([CODE_GROUP], code_files=names))
     countries = build_dimension("country", partial(landing.read_code_lines, blocks), by=["folder_id"])
     return store(countries, out or new_folder(spark, "country_dimension"))
 
@@ -100,4 +100,32 @@ def audit_fact_files(spark: SparkSession, data_dir: str, out: str | None = None)
 def monthly_update(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
     """Fetch, load and validate every folder. ``options`` are those of :func:`run_update`."""
     file_store = FileStore(spark, out or new_folder(spark, "file_store"))
-    return run_update(file_store, PublishedTables(spark, data_dir).polls, **options).stages
+    return update.run_update(file_store, PublishedTables(spark, data_dir).polls, **options).stages
+
+
+def load_dimension_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store each folder's nine dimensions from its ten raw code files, and list every stored cell."""
+    polls = PublishedTables(spark, data_dir).releases
+    loaded = dimension_files.load_dimensions(polls, out or new_folder(spark, "dimensions"))
+    return dimension_files.list_cells(loaded.tables)
+
+
+def code_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Add new editions of the code files to the stored history of every code's name and parent."""
+    history = CodeHistory(spark, out or new_folder(spark, "code_history"))
+    history.apply(PublishedTables(spark, data_dir).releases)
+    return history.read()
+
+
+def update_warehouse(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+    """Carry every folder's publications from raw files to the enriched tables, and list their rows."""
+    file_store = FileStore(spark, out or new_folder(spark, "file_store"))
+    update.update_warehouse(file_store, landing.PolledFiles(PublishedTables(spark, data_dir).releases), **options)
+    lines, municipal = (
+        file_store.enriched(grain).withColumnsRenamed({f"{item}_code": "item_code", f"{item}_name": "item_name"})
+        for grain, item in ((PRODUCT, "product"), (MUNICIPAL, "municipality"))
+    )
+    named = ("item", "country", "bloc", "state", "mode", "customs", "hs4", "section", "factor")
+    names = [f"{subject}_name" for subject in named]
+    both = lines.unionByName(municipal, allowMissingColumns=True)
+    return both.select(*FILE_KEY, "year", "month", "item_code", *names, "net_kg", "fob_usd")

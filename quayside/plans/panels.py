@@ -12,7 +12,7 @@ from quayside.functions.measures import record_count, sums
 from quayside.model import EXPORTS, FLOWS
 from quayside.operators import catalog, customs, headline, rankings, series
 from quayside.operators.filters import ALL_TRADE, TradeFilter
-from quayside.operators.polls import last_arrival
+from quayside.page import list_page, write_page
 from quayside.sources.parquet import store
 from quayside.sources.published import PublishedTables
 
@@ -26,7 +26,7 @@ def _dashboard(spark: SparkSession, data_dir: str, selection: TradeFilter = ALL_
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When data last arrived, which years exports cover, and their latest month."""
     tables = PublishedTables(spark, data_dir)
-    return series.freshness(tables.lines, last_arrival(tables.polls).scalar())
+    return series.freshness(tables.lines, tables.updated_at())
 
 
 def dashboard_snapshot(
@@ -37,6 +37,14 @@ def dashboard_snapshot(
     return store(totals, out or new_folder(spark, "dashboard"), ["panel"])
 
 
+def dashboard_page(
+    spark: SparkSession, data_dir: str, out: str | None = None, selection: TradeFilter = RECENT_TRADE, **options
+) -> DataFrame:
+    """Store the whole page for one filter, and list its rows in reading order."""
+    tables = PublishedTables(spark, data_dir)
+    return list_page(write_page(tables, selection, out or new_folder(spark, "page"), **options))
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years and named members that the filters offer: those that occur in exports."""
     exports = _dashboard(spark, data_dir, TradeFilter(flows=[EXPORTS]))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.filesystem import new_folder
-from quayside.functions.measures import record_count, sums
+from quayside.functions.measures import record_count, sums, sums_or_zero
+from quayside.jobs.edition_archive import EditionArchive
 from quayside.jobs.enrich import ENRICHED_SCHEMAS, write_enriched
 from quayside.jobs.summary import ProductSummary
 from quayside.jobs.warehouse import Warehouse
@@ -13,6 +14,7 @@ from quayside.model import MUNICIPAL, PRODUCT
 from quayside.operators import editions
 from quayside.operators.dimensions import list_members
 from quayside.operators.reconcile import yearly_totals
+from quayside.runtime import materialize
 from quayside.sources.parquet import read_table
 from quayside.sources.published import PublishedTables
 
@@ -77,3 +79,14 @@ def merge_product_summary(spark: SparkSession, data_dir: str, out: str | None =
     summary.rebuild(tables.lines)
     summary.merge(tables.revisions)
     return summary.read()
+
+
+def purge_old_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every edition, purge the superseded ones, and count each one's stored rows before and after."""
+    tables, archive = PublishedTables(spark, data_dir), EditionArchive(spark)
+    archive.add(tables.lines.unionByName(tables.revisions, allowMissingColumns=True))
+    before = materialize(archive.stored_totals().drop("fob_usd").withColumnRenamed("n_records", "n_before"))
+    archive.purge()
+    after = archive.stored_totals().withColumnRenamed("n_records", "n_after")
+    both = before.unionByName(after, allowMissingColumns=True).groupBy("flow", "year", "released_at")
+    return both.agg(*sums_or_zero("n_before", "n_after"), *sums("fob_usd"))

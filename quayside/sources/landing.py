@@ -1,15 +1,17 @@
 """Read CSV files that landed as rows of a table, one row per poll of a published file.
 
 A poll holds a whole file, so one task decodes it. It is then cut into blocks of lines that are
-spread over the cluster, so that a very large file is checked and typed by many tasks. Files too large
-for one value (2 GB) are read from their paths by :mod:`quayside.sources.yearly_csv`.
+spread over the cluster, so that a very large file is checked and typed by many tasks. Files that lie
+in a folder become the same blocks through :mod:`quayside.sources.folder`, and so meet the same rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text
@@ -22,11 +24,13 @@ from quayside.model import (
     GRAINS,
     IMPORT_ONLY_MEASURES,
     IMPORTS,
+    OTHER_COLUMNS,
     PERIOD_COLUMNS,
     Grain,
     SourceFile,
 )
-from quayside.runtime import broadcast_if_small
+from quayside.operators.polls import POLL_KEY, chosen_polls, describe_polls, poll_headers, select_files
+from quayside.runtime import cached
 
 POLL_SCHEMA = """
     poll_id bigint, folder_id bigint, file_name string, polled_at timestamp,
@@ -35,34 +39,39 @@ POLL_SCHEMA = """
 
 LINES_PER_BLOCK = 10_000
 
-_POLL_KEY = [*FILE_KEY, "poll_id"]
-
 # Columns that stand in when a file's header lacks the preferred one, and values for absent columns.
 _FALLBACK_COLUMNS = {"NO_PAIS_ESP": "NO_PAIS", "NO_BLOCO_ESP": "NO_BLOCO"}
 _ABSENT_VALUES = {"CO_PAIS_ISOA3": ""}
 
 
-def poll_directory(spark: SparkSession, path: str, folder_id: int = 0, names: Iterable[str] = ("*.csv",)) -> DataFrame:
-    """One poll of every file below ``path`` that matches one of ``names``. No two may share a name.
+class FileSource(Protocol):
+    """Where an update finds published files. ``chosen`` is a materialized list of polls."""
 
-    Modification times serve as stamps and as poll ids.
-    """
-    any_name = "{" + ",".join(names) + "}"
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=any_name)
-    modified = F.unix_micros("modificationTime")
-    return _computed_once(reader.load(path), "folder_id", F.lit(folder_id).cast("long")).select(
-        modified.alias("poll_id"),
-        "folder_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("polled_at"),
-        modified.cast("string").alias("last_modified"),
-        F.col("length").alias("content_length"),
-        F.col("content").alias("file_bytes"),
-    )
+    def headers(self, files: Sequence[SourceFile]) -> DataFrame:
+        """The :func:`poll_headers` of at least ``files``."""
+
+    def checksums(self, chosen: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+        """Each chosen poll with the ``checksum`` of its content."""
+
+    def blocks(self, chosen: DataFrame, files: Sequence[SourceFile]) -> AbstractContextManager[DataFrame]:
+        """The chosen polls as :func:`read_blocks` gives them, to be read several times."""
 
 
-def select_files(polls: DataFrame, files: Iterable[SourceFile]) -> DataFrame:
-    return polls.where(F.col("file_name").isin([file.file_name for file in files]))
+class PolledFiles:
+    """Published files as the rows of a table of polls."""
+
+    def __init__(self, polls: DataFrame):
+        self.polls = polls
+
+    def headers(self, files: Sequence[SourceFile]) -> DataFrame:
+        return poll_headers(self.polls)
+
+    def checksums(self, chosen: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+        copies = describe_polls(chosen_polls(select_files(self.polls, files), chosen))
+        return copies.select(*POLL_KEY, F.col("sha256").alias("checksum"))
+
+    def blocks(self, chosen: DataFrame, files: Sequence[SourceFile]) -> AbstractContextManager[DataFrame]:
+        return cached(read_blocks(chosen_polls(select_files(self.polls, files), chosen), files))
 
 
 def with_file_kind(copies: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
@@ -80,33 +89,23 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def read_blocks(copies: DataFrame) -> DataFrame:
-    """Replace each copy's ``file_bytes`` by rows of ``encoding``, ``header``, ``block_no`` and ``block``.
+def read_blocks(copies: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
+    """Cut polls of ``files`` into rows of ``block_no`` and ``block``.
 
+    Each row has its poll's key and kind, ``encoding``, ``header`` and the ``pattern`` of a bad line.
     A file without data lines has one row with an empty block.
     """
     content = F.col("file_bytes")
-    files = copies.withColumn("encoding", csv_text.encoding_of(content))
-    files = _computed_once(files, "text", csv_text.decoded(content, F.col("encoding")))
-    files = files.withColumn("header", csv_text.header_of(F.col("text")))
+    texts = with_file_kind(copies.select(*POLL_KEY, content, csv_text.encoding_of(content).alias("encoding")), files)
+    texts = _computed_once(texts, "text", csv_text.decoded(content, F.col("encoding")))
+    texts = texts.withColumn("header", csv_text.header_of(F.col("text"))).withColumn("pattern", bad_line_pattern())
     cut = F.posexplode_outer(csv_text.blocks_of(F.col("text"), LINES_PER_BLOCK)).alias("block_no", "block")
-    blocks = files.select("*", cut).drop("file_bytes", "text").fillna({"block_no": 0, "block": ""})
-    copy_key = [name for name in _POLL_KEY if name in copies.columns]
-    return blocks.hint("rebalance", *copy_key, "block_no")
-
+    blocks = texts.select("*", cut).drop("file_bytes", "text").fillna({"block_no": 0, "block": ""})
+    return blocks.hint("rebalance", *POLL_KEY, "block_no")
 
-def chosen_polls(polls: DataFrame, chosen: DataFrame, n_chosen: int | None = None) -> DataFrame:
-    """The polls that ``chosen`` lists. Unless there are very many, the others' bytes do not move."""
-    return polls.join(broadcast_if_small(chosen.select(_POLL_KEY), n_chosen), _POLL_KEY, "left_semi")
 
-
-def read_chosen_blocks(polls: DataFrame, chosen: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
-    """The blocks, with their kind, of the polls of ``files`` that materialized ``chosen`` lists."""
-    copies = chosen_polls(select_files(polls, files), chosen).select(*_POLL_KEY, "file_bytes")
-    return read_blocks(with_file_kind(copies, files))
-
-
-def _bad_line_pattern() -> Column:
+def bad_line_pattern() -> Column:
+    """For a row with a file's ``header`` and kind, the pattern that finds its bad lines."""
     measures = {
         f"{flow} {grain.group}": [published for name, published in grain.layout(flow).items() if name in grain.measures]
         for grain in GRAINS
@@ -116,8 +115,8 @@ def _bad_line_pattern() -> Column:
 
 
 def is_loadable() -> Column:
-    """Aggregate over blocks of fact files that have their kind: whether none has a bad line."""
-    return F.bool_and(F.regexp_instr("block", _bad_line_pattern()) == 0)
+    """Aggregate over blocks of fact files: whether none has a bad line."""
+    return F.bool_and(F.regexp_instr("block", F.col("pattern")) == 0)
 
 
 def _data_lines(blocks: DataFrame, *columns: Column | str) -> DataFrame:
@@ -130,18 +129,21 @@ def _data_lines(blocks: DataFrame, *columns: Column | str) -> DataFrame:
 
 def bad_lines(fact_blocks: DataFrame) -> DataFrame:
     """The lines that keep fact files from being loaded, with their positions."""
-    checked = _computed_once(fact_blocks, "pattern", _bad_line_pattern())
-    suspects = _data_lines(checked.where(F.regexp_instr("block", F.col("pattern")) > 0), "pattern")
+    suspects = _data_lines(fact_blocks.where(F.regexp_instr("block", F.col("pattern")) > 0), "pattern")
     is_bad = F.regexp_instr(F.concat(F.lit("\n"), "line"), F.col("pattern")) > 0
     return suspects.where(is_bad).select(*FILE_KEY, "line_no", "line")
 
 
+def _cells_by_name() -> Column:
+    cells = F.transform("header", lambda _, position: csv_text.cell(F.col("fields"), position))
+    return F.map_from_arrays("header", cells)
+
+
 def read_cells(blocks: DataFrame) -> DataFrame:
     """One row per data line, with its ``cells`` by header name, whatever the header is."""
     lines = _data_lines(blocks, "encoding", "header")
     split = _computed_once(lines, "fields", csv_text.fields_of(F.col("line"), F.size("header")))
-    cells = F.transform("header", lambda _, position: csv_text.cell(F.col("fields"), position))
-    return split.select(*FILE_KEY, "line_no", "encoding", F.map_from_arrays("header", cells).alias("cells"))
+    return split.select(*FILE_KEY, "line_no", "encoding", _cells_by_name().alias("cells"))
 
 
 def _position(published: str | None) -> Column:
@@ -154,10 +156,15 @@ def _position(published: str | None) -> Column:
     return position
 
 
-def read_columns(blocks: DataFrame, columns: Mapping[str, str | None], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per data line, with ``columns`` as text, matched by header name."""
+def read_columns(
+    blocks: DataFrame, columns: Mapping[str, str | None], keep: Sequence[str] = (), with_others: bool = False
+) -> DataFrame:
+    """One row per data line, with ``columns`` as text, matched by header name.
+
+    ``with_others`` adds a map of the line's remaining cells by their header names.
+    """
     positions = F.array(*map(_position, columns.values())).alias("positions")
-    lines = _data_lines(blocks, *keep, positions, F.size("header").alias("width"))
+    lines = _data_lines(blocks, *keep, positions, "header", F.size("header").alias("width"))
     split = lines.withColumn("fields", csv_text.fields_of(F.col("line"), F.col("width")))
 
     def cell(position: Column, published: str | None) -> Column:
@@ -167,11 +174,14 @@ def read_columns(blocks: DataFrame, columns: Mapping[str, str | None], keep: Seq
         return value
 
     cells = [cell(F.get("positions", i), published).alias(name) for i, (name, published) in enumerate(columns.items())]
+    if with_others:
+        named = [published for published in columns.values() if published]
+        cells.append(F.map_filter(_cells_by_name(), lambda name, _: ~name.isin(named)).alias(OTHER_COLUMNS))
     return split.select(*FILE_KEY, *keep, "line_no", *cells)
 
 
 def read_facts(blocks: DataFrame, grain: Grain) -> DataFrame:
-    """The typed rows of one grain, from blocks that have their kind and are known to be loadable."""
+    """The typed rows of one grain, from blocks that are known to be loadable."""
     text = read_columns(blocks.where(F.col("file_group") == grain.group), grain.layout(), keep=["flow"])
     typed = {name: F.col(name).try_cast("int") for name in PERIOD_COLUMNS}
     for name in grain.measures:
@@ -180,10 +190,11 @@ def read_facts(blocks: DataFrame, grain: Grain) -> DataFrame:
     return text.withColumns(typed).select(*FILE_KEY, *grain.columns)
 
 
-def read_code_lines(blocks: DataFrame, name: str) -> DataFrame:
+def read_code_lines(blocks: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """Each folder's lines of one code table."""
     table = CODE_TABLES[name]
-    return read_columns(blocks.where(F.col("file_name") == table.file_name), table.columns).drop("file_name")
+    own = blocks.where(F.col("file_name") == table.file_name)
+    return read_columns(own, table.columns, keep, table.passes_through).drop("file_name")
 
 
 def read_control_lines(control_blocks: DataFrame) -> DataFrame:

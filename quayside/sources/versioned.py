@@ -3,7 +3,7 @@
 Plain Parquet cannot be updated in place, so every change is written to a new numbered folder. It
 counts once Spark has put its success marker there; a write that stopped halfway stays invisible and
 is overwritten by the next one. A table has one writer at a time. Versions before the last one that
-holds the whole table are no longer read, and may be removed.
+holds the whole table are no longer read, and ``superseded_folders`` lists them.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ class _VersionedTable:
     def _folder(self, version: int | str) -> str:
         return f"{self.path}/version={version}"
 
+    def _folders_before(self, version: int) -> list[str]:
+        return [folder for folder in glob(self.spark, self._folder("*")) if int(folder.rpartition("=")[2]) < version]
+
     def _empty(self) -> DataFrame:
         return empty_table(self.spark, self.schema)
 
@@ -47,6 +50,9 @@ class SnapshotTable(_VersionedTable):
         latest = self.next_version() - 1
         return read_table(self.spark, self._folder(latest), self.schema) if latest >= 0 else self._empty()
 
+    def superseded_folders(self) -> list[str]:
+        return self._folders_before(self.next_version() - 1)
+
 
 class KeyedTable(_VersionedTable):
     """A table that takes upserts by key. Repeating an upsert changes nothing.
@@ -81,6 +87,10 @@ class KeyedTable(_VersionedTable):
         is_full = latest % self.FULL_EVERY == 0
         return (rows if is_full else self._newest_per_key(rows)).select(*wanted)
 
+    def superseded_folders(self) -> list[str]:
+        latest = self.next_version() - 1
+        return self._folders_before(latest - latest % self.FULL_EVERY)
+
     def _live_versions(self, latest: int) -> DataFrame:
         last_full = latest - latest % self.FULL_EVERY
         folders = [self._folder(version) for version in range(last_full, latest + 1)]

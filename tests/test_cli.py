@@ -1,9 +1,13 @@
 """From a folder of CSV files, all made up for the test, to a dashboard page."""
 
+from pathlib import Path
+
 import pytest
 
+from quayside import FileStore, FolderFiles, Warehouse, update_warehouse
 from quayside.cli import main
-from tests.tables import assert_rows
+from quayside.model import MUNICIPAL, PRODUCT
+from tests.tables import assert_rows, listing, record
 
 PRODUCT_HEADER = "CO_ANO;CO_MES;CO_NCM;CO_PAIS;SG_UF_NCM;QT_ESTAT;KG_LIQUIDO;VL_FOB"
 CONTROL_HEADER = "ARQUIVO;NUMERO_LINHAS;QT_ESTAT;KG_LIQUIDO;VL_FOB"
@@ -15,6 +19,10 @@ CODE_FILES = {
     "PAIS.csv": "CO_PAIS;NO_PAIS_ESP\n007;Norlandia",
     "UF.csv": "SG_UF;NO_UF\nNA;Nordeste Alto",
     "UF_MUN.csv": "CO_MUN_GEO;NO_MUN\n0000001;Vila Um",
+    "PAIS_BLOCO.csv": "CO_PAIS;NO_BLOCO\n007;Norte\n007;Sur",
+    "VIA.csv": "CO_VIA;NO_VIA;Observação\n01;Mar;lenta",
+    "URF.csv": "CO_URF;NO_URF",
+    "NCM_UNIDADE.csv": "CO_UNID;NO_UNID",
 }
 
 
@@ -33,14 +41,13 @@ def csv_dir(tmp_path):
     return str(folder)
 
 
-@pytest.mark.parametrize(("command", "kind"), [("update", "store"), ("load", "warehouse")])
-def test_files_become_a_page(spark, csv_dir, tmp_path, command, kind):
+def test_files_become_a_page(spark, csv_dir, tmp_path):
     tables, page = str(tmp_path / "tables"), str(tmp_path / "page")
-    assert main([command, csv_dir, tables, "--years", "2025"]) == 0
-    assert main(["page", tables, page, "--kind", kind, "--sections", "II"]) == 0
+    assert main(["update", csv_dir, tables, "--years", "2025"]) == 0
+    assert main(["page", tables, page, "--sections", "II"]) == 0
 
     def panel(name):
-        return spark.read.parquet(f"{page}/{name}")
+        return spark.read.parquet(f"{page}/{name}").drop("position")
 
     names = ["Raíces", "Plantas", "Norlandia", "Nordeste Alto"]
     assert_rows(panel("rankings").select("name", "flow", "fob_usd"), [(name, "exp", 30.0) for name in names])
@@ -50,21 +57,60 @@ def test_files_become_a_page(spark, csv_dir, tmp_path, command, kind):
     assert_rows(spark.read.csv(f"{page}/top_records.csv", header=True).select("product_name"), [("Ñame",)])
 
 
-@pytest.mark.parametrize("command", ["update", "load"])
-def test_a_folder_that_lacks_a_year_fails(spark, csv_dir, tmp_path, command):
-    assert main([command, csv_dir, str(tmp_path / "tables"), "--years", "2025", "2026", "--groups", "mun"]) == 1
+def test_a_folder_update_works_only_on_what_changed(spark, csv_dir, tmp_path, monkeypatch):
+    store, exports = FileStore(spark, str(tmp_path / "tables")), Path(csv_dir, "EXP_2025.csv")
+
+    def update():
+        return update_warehouse(store, FolderFiles(spark, csv_dir), years=[2025], skip_validation=True)
+
+    assert update().n_files_loaded == 14
+    assert store.dimensions["mode"].first().other_columns == {"Observação": "lenta"}
+    before = listing(store.root)
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(FolderFiles, "_lines")
+        assert update().ok and listing(store.root) == before
+
+    exports.touch()
+    assert update().n_files_loaded == 0
+    assert all("ledger" in path.parts for path, _ in listing(store.root).items() ^ before.items())
+
+    exports.write_text(PRODUCT_HEADER)
+    Path(csv_dir, "IMP_2025.csv").write_text(f"{PRODUCT_HEADER}\n2019;01;01020304;007;NA;1;2;30")
+    report = update()
+    assert report.n_files_loaded == 2 and list(report.seconds) == ["fetch", "load", "enrich"]
+    assert_rows(
+        store.enriched(PRODUCT).select("flow", "year", "hs4_name", "bloc_name"), [("imp", 2019, "Raíces", "Norte")]
+    )
+    assert store.enriched(MUNICIPAL).count() == 2 and len(list(tmp_path.glob("tables/enriched/mun/batch=*"))) == 1
+
+
+def test_a_folder_that_lacks_a_year_fails(spark, csv_dir, tmp_path):
+    assert main(["update", csv_dir, str(tmp_path / "tables"), "--years", "2025", "2026", "--groups", "mun"]) == 1
 
 
-def test_a_warehouse_is_refreshed_once(spark, csv_dir, tmp_path, capsys):
+def test_a_warehouse_is_refreshed_once(spark, publish, tmp_path, capsys):
     tables = str(tmp_path / "tables")
-    assert main(["load", csv_dir, tables, "--groups", "ncm", "--skip-validation"]) == 0
+    Warehouse(spark, tables).store(lines=publish(trade_lines=[record()]).lines)
     assert main(["refresh", tables]) == main(["refresh", tables]) == 0
     assert capsys.readouterr().out.splitlines() == ["rebuilt", "up to date"]
 
 
 @pytest.mark.parametrize("name", ["awkward", "empty"])
 def test_validation_fails_on_wrong_totals_and_on_nothing(spark, folders, name):
-    assert main(["validate", folders[name]]) == 1
+    assert main(["validate", folders[name]]) == main(["query", "reconcile_verdict", folders[name]]) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "first_cells"),
+    [
+        ("market_rankings", [["country", "1"], ["country", "1"], ["country", "2"]]),
+        ("trade_balance", [["2022", "1"], ["2022", "2"], ["2022", "3"]]),
+    ],
+)
+def test_rankings_and_series_are_shown_from_their_start(spark, folders, capsys, name, first_cells):
+    assert main(["query", name, folders["realistic"], "--rows", "3"]) == 0
+    rows = [line.replace(" ", "").split("|")[1:3] for line in capsys.readouterr().out.splitlines() if line[:1] == "|"]
+    assert rows[1:] == first_cells
 
 
 def test_queries_can_be_listed_shown_and_saved(spark, folders, tmp_path, capsys):

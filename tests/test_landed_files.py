@@ -49,6 +49,14 @@ def test_a_bad_copy_is_rejected_whole_and_no_older_one_takes_its_place(publish,
     assert list(tmp_path.glob("facts/flow=imp/year=2025/*.snappy.parquet"))
 
 
+def test_a_year_or_month_too_large_for_an_integer_rejects_its_file(publish, tmp_path):
+    lines = {"EXP_2025": "99999999999;1;1", "EXP_2026": "2026;99999999999;1", "IMP_2025": "0000000002025;0;1"}
+    polls = [poll(number, f"{name}.csv", HEADER + line) for number, (name, line) in enumerate(lines.items())]
+    loaded = load.load_landed_facts(publish(landing_files=polls).polls, PRODUCT, str(tmp_path))
+    assert loaded.counts["REJECTED"] == 2
+    assert_rows(loaded.facts.select("year", "month"), [(2025, 0)])
+
+
 @pytest.mark.parametrize("name", ["load_product_facts", "load_code_files", "audit_fact_files"])
 def test_results_do_not_depend_on_where_files_are_cut(spark, folders, monkeypatch, name):
     monkeypatch.setattr(landing, "LINES_PER_BLOCK", 2)
@@ -78,9 +86,10 @@ def test_held_copies_carry_over_between_runs_and_survive_cut_polls(spark, publis
     report = sync_files(publish(landing_files=first + second).polls, str(tmp_path))
     assert_rows(report.outcomes, [(2, 1, "NCM.csv", "CACHE", 1), (3, 1, "NCM.csv", "ERROR", 1)])
     assert report.counts == {"DOWNLOADED": 0, "CACHE": 1, "ERROR": 1} and not report.ok
-    held = held_copies(spark, str(tmp_path))
-    assert_rows(held.read(), [(1, "NCM.csv", 1, "monday", 3, sha256(b"old").hexdigest(), b"old")])
+    assert_rows(held_copies(spark, str(tmp_path)), [(1, "NCM.csv", 1, "monday", 3, sha256(b"old").hexdigest(), b"old")])
 
     forced = sync_files(publish(landing_files=second).polls, str(tmp_path), force=True)
     assert_rows(forced.outcomes.select("status", "held_poll_id"), [("DOWNLOADED", 2), ("ERROR", 2)])
-    assert_rows(held.read("file_bytes"), [(1, "NCM.csv", b"other")])
+    assert_rows(
+        held_copies(spark, str(tmp_path)).select("folder_id", "file_name", "file_bytes"), [(1, "NCM.csv", b"other")]
+    )

@@ -6,6 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from quayside import Dashboard, PublishedTables, TradeFilter, Warehouse, filesystem, runtime
+from quayside.jobs.load import current_blocks
+from quayside.model import expected_files
+from quayside.operators import polls, series
+from quayside.operators.dimensions import Dimensions
 from quayside.operators.enrichment import enriched_lines
 from quayside.plans import all_plans
 from quayside.plans.sql import plan_sql
@@ -29,17 +33,6 @@ ONE_SCAN = [
 ]
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", "1000")
-
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("name", ONE_SCAN)
 def test_facts_are_scanned_once_without_python_or_nested_loops(spark, folders, plan_of, name):
     plan = plan_of(all_plans()[name](spark, folders["realistic"]))
@@ -71,6 +64,29 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, folders, plan
     assert_matches_sql(all_plans()["enrich_lines"](spark, tables.folder), tables.folder, plan_sql()["enrich_lines"])
 
 
+def test_a_lookup_is_not_broadcast_if_any_table_of_its_chain_is_large(spark, folders, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = PublishedTables(spark, folders["awkward"])
+    dimensions = Dimensions(lambda name: tables.dimensions[name], lambda name: 10**12 if name == "hs" else 1)
+    assert "Broadcast" not in plan_of(dimensions.attach(tables.lines, "hs4_name"))
+    assert "Broadcast" in plan_of(dimensions.attach(tables.lines, "factor_name"))
+
+
+def test_trailing_windows_sum_only_the_last_two_years(spark, folders, plan_of, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.store(lines=PublishedTables(spark, folders["realistic"]).lines)
+    plan = plan_of(series.trailing_totals(warehouse.lines))
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ >= 2025[^\]]*year#\d+ <= 2026", plan)
+
+
+@pytest.mark.parametrize("read", [current_blocks, polls.manifest])
+def test_whole_files_are_neither_sorted_nor_shuffled(spark, folders, plan_of, read):
+    plan = plan_of(read(PublishedTables(spark, folders["realistic"]).polls, expected_files()), "formatted")
+    moving = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) \w*(Sort|Exchange)", step)]
+    assert moving and not any("file_bytes" in step for step in moving)
+    assert "In(file_name" in plan
+
+
 def session_without_shared_folder(spark, master):
     """A stand-in, because Spark does not let a running session change this setting."""
     folders = [None]

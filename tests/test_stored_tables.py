@@ -8,12 +8,14 @@ import pytest
 
 from quayside import PublishedTables, Warehouse
 from quayside.functions.literals import literal_table
+from quayside.jobs.edition_archive import EditionArchive
 from quayside.jobs.summary import ProductSummary
 from quayside.model import MUNICIPAL, PRODUCT
 from quayside.plans.sql import plan_sql
+from quayside.sources.ledger import FileLedger
 from quayside.sources.parquet import write_table
 from quayside.sources.versioned import KeyedTable
-from tests.tables import assert_matches_sql, assert_rows, day, listing, record
+from tests.tables import assert_matches_sql, assert_rows, day, listing, record, tuples
 
 
 @pytest.fixture
@@ -97,3 +99,35 @@ def test_upserts_accumulate_across_full_versions_and_skip_unfinished_writes(spar
     pruned = KeyedTable(spark, str(tmp_path / "pruned"), table.schema, table.key)
     pruned.upsert(literal_table(spark, [("a", 7)], table.schema))
     assert_rows(pruned.read(), (expected | {"a": 7}).items())
+
+
+def test_a_ledger_reads_the_same_without_the_folders_that_it_calls_superseded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
+    ledger = FileLedger(spark, str(tmp_path / "full"), "value int")
+    for value, name in enumerate("abb"):
+        rows = literal_table(spark, [(1, name, value)], "folder_id bigint, file_name string, value int")
+        ledger.stage("table", rows)
+        ledger.record(rows)
+    superseded = [Path(folder).name for folder in ledger.superseded_folders()]
+    assert superseded == ["batch=1", "version=0", "version=1"]
+
+    shutil.copytree(ledger.root, tmp_path / "pruned", ignore=shutil.ignore_patterns(*superseded))
+    pruned = FileLedger(spark, str(tmp_path / "pruned"), "value int")
+    assert_rows(pruned.rows("table", "value int"), [(1, "a", 0), (1, "b", 2)])
+
+
+def test_a_purge_that_stops_halfway_keeps_the_current_facts_and_can_be_repeated(spark, folders, tmp_path, monkeypatch):
+    archive = EditionArchive(spark)
+    archive.add(PublishedTables(spark, folders["awkward"]).revisions)
+    current, removals = tuples(archive.current()), [archive.folder.remove]
+    with monkeypatch.context() as stopping, pytest.raises(IndexError):
+        stopping.setattr(archive.folder, "remove", lambda path: removals.pop()(path))
+        archive.purge()
+    assert_rows(archive.current(), current)
+
+    assert min(archive.purge()) > 0 and archive.purge() == (0, 0, 0)
+    assert_rows(archive.current(), current)
+    assert spark.read.parquet(archive.folder.path).count() == len(current)
+    for elsewhere in (str(tmp_path), f"{archive.folder.path}/../elsewhere"):
+        with pytest.raises(ValueError, match="is not in"):
+            archive.folder.remove(elsewhere)

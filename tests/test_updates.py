@@ -1,8 +1,10 @@
 """Keeping a file store current. All file contents, the corrupt ones too, are made up."""
 
+from functools import partial
+
 import pytest
 
-from quayside import FileStore, PublishedTables, run_update
+from quayside import FileStore, PolledFiles, PublishedTables, run_update
 from quayside.jobs.incremental import stage_changed_files, update_facts
 from quayside.model import PRODUCT
 from tests import by_hand
@@ -49,19 +51,47 @@ def test_a_second_update_changes_nothing_unless_forced(store, polls):
     assert first.ok and first.n_files_loaded == 4 and list(first.seconds) == ["fetch", "load", "validate"]
 
     before = listing(store.root)
-    second = run_update(store, polls(poll(7, EXPORTS, facts(1, 2), "new stamp, same bytes")), **ONE_YEAR)
+    second = run_update(store, polls(), **ONE_YEAR)
     assert second.ok and second.n_files_loaded == 0 and listing(store.root) == before
 
+    third = run_update(store, polls(poll(7, EXPORTS, facts(1, 2), "new stamp, same bytes")), **ONE_YEAR)
+    written = listing(store.root).items() ^ before.items()
+    assert third.ok and third.n_files_loaded == 0 and all("ledger" in path.parts for path, _ in written)
+
     assert run_update(store, polls(), **ONE_YEAR, force=True, skip_validation=True).n_files_loaded == 4
     assert_values(store, 1, 2, 10)
 
 
+@pytest.mark.parametrize(
+    "update", [partial(run_update, groups=["ncm"], years=[2025], skip_validation=True), update_facts]
+)
+def test_only_polls_that_are_new_to_the_store_are_hashed(store, polls, monkeypatch, update):
+    hashed, checksums = [], PolledFiles.checksums
+
+    def watched(*arguments):
+        found = checksums(*arguments)
+        hashed.extend(row.poll_id for row in found.collect())
+        return found
+
+    monkeypatch.setattr(PolledFiles, "checksums", watched)
+    later = poll(7, EXPORTS, facts(1, 2), "b")
+    for history in (polls(), polls(later), polls(later)):
+        update(store, history)
+    assert sorted(hashed) == [1, 2, 7]
+
+
+def test_a_later_complete_poll_is_loaded_even_if_it_repeats_the_stamp(store, polls):
+    run_update(store, polls(), **ONE_YEAR, skip_validation=True)
+    run_update(store, polls(poll(7, EXPORTS, facts(5), "a")), **ONE_YEAR, skip_validation=True)
+    assert_values(store, 5, 10)
+
+
 def test_an_update_replaces_changed_files_and_validates_what_it_stored(store, polls):
     run_update(store, polls(), **ONE_YEAR, skip_validation=True)
     changes = poll(7, EXPORTS, facts(5), "b"), poll(8, "PAIS_BLOCO.csv", "CO_PAIS;NO_BLOCO\n07;South\n")
     report = run_update(store, polls(*changes), **ONE_YEAR)
     assert_rows(report.stages, [(1, "fetch", True), (1, "load", True), (1, "validate", False)])
-    assert not report.ok and report.n_files_loaded == 3
+    assert not report.ok and report.n_files_loaded == 2
     named = store.dimensions.attach(store.lines, "country_name", "bloc_name", "mode_name")
     expected = [(value, "Norlandia", "South", None) for value in (5.0, 10.0)]
     assert_rows(named.select("fob_usd", "country_name", "bloc_name", "mode_name"), expected)

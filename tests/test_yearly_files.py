@@ -2,29 +2,29 @@
 
 import pytest
 
-from quayside import Warehouse
+from quayside import FileStore
 from quayside.jobs.bulk_load import load_yearly_files
 from tests.tables import assert_rows, listing
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def store(spark, tmp_path):
+    return FileStore(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
-def load(warehouse, tmp_path):
+def load(store, tmp_path):
     def run(files, years=(2024, 2025)):
         for name, content in files.items():
             path = tmp_path / "csv" / name
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(content)
-        return load_yearly_files(str(tmp_path / "csv"), warehouse, years)
+        return load_yearly_files(str(tmp_path / "csv"), store, years)
 
     return run
 
 
-def test_files_are_matched_by_header_whatever_their_order_and_encoding(warehouse, load):
+def test_files_are_matched_by_header_whatever_their_order_and_encoding(store, load):
     exports = '"CO_ANO";CO_MES;CO_PAIS;VL_FOB;VL_FRETE\r\n2024;"01";"ã;""x""";5;9\r\n\r\n'
     imports = 'VL_FRETE;OBSERVAÇÃO;CO_PAIS;CO_MES;CO_ANO\n1.5;;NA;2;2025\n"";; ã;2;2025'
     loaded = load(
@@ -35,35 +35,42 @@ def test_files_are_matched_by_header_whatever_their_order_and_encoding(warehouse
         }
     )
     assert_rows(
-        warehouse.lines.select("flow", "year", "month", "country_code", "fob_usd", "freight_usd"),
+        store.lines.select("flow", "year", "month", "country_code", "fob_usd", "freight_usd"),
         [("exp", 2024, 1, 'ã;"x"', 5.0, None), ("imp", 2025, 2, "NA", None, 1.5), ("imp", 2025, 2, " ã", None, None)],
     )
     assert loaded.rows_per_file == {"EXP_2024.csv": 1, "IMP_2024.csv": 0, "IMP_2025.csv": 2}
     assert loaded.skipped_files == ["EXP_2025.csv"]
 
 
-def test_one_byte_in_the_last_piece_decides_the_encoding_of_all_splits(warehouse, load, configure):
+def test_one_byte_in_the_last_piece_decides_the_encoding_of_all_splits(store, load, configure):
     ambiguous = "CO_ANO;CO_MES;CO_PAIS\n" + "2025;1;Ã£\n" * 1000
     pieces = {"EXP_2025.csv/a": ambiguous, "EXP_2025.csv/b": ambiguous + "2025;1;é"}
     configure("spark.sql.files.maxPartitionBytes", "2000")
     load({name: text.encode("latin-1") for name, text in pieces.items()})
-    assert_rows(warehouse.lines.groupBy("country_code").count(), [("Ã£", 2000), ("é", 1)])
+    assert_rows(store.lines.groupBy("country_code").count(), [("Ã£", 2000), ("é", 1)])
 
 
-def test_loading_one_year_keeps_the_others(warehouse, load):
+def test_loading_one_year_keeps_the_others(store, load):
     load({f"EXP_{year}.csv": f"CO_ANO;CO_MES\n{year};1\n".encode() for year in (2024, 2025)})
     load({"EXP_2025.csv": b"CO_ANO;CO_MES\n2025;2\n"}, years=[2025])
-    assert_rows(warehouse.lines.select("year", "month"), [(2024, 1), (2025, 2)])
+    assert_rows(store.lines.select("year", "month"), [(2024, 1), (2025, 2)])
 
 
-@pytest.mark.parametrize(("line", "column"), [("2025;1;1e3", "fob_usd"), ("2025;;1", "month"), ("2024;1;1", "year")])
-def test_a_bad_value_fails_the_load_and_leaves_the_table_as_it_was(warehouse, load, line, column):
+def test_a_file_replaces_all_its_rows_whatever_their_year_and_even_with_none(store, load):
+    load({"EXP_2024.csv": b"CO_ANO;CO_MES\n2024;1\n", "EXP_2025.csv": b"CO_ANO;CO_MES\n2025;2\n2024;3\n"})
+    assert_rows(store.lines.select("year", "month"), [(2024, 1), (2025, 2), (2024, 3)])
+    assert load({"EXP_2025.csv": b"CO_ANO;CO_MES\n"}, years=[2025]).rows_per_file == {"EXP_2025.csv": 0}
+    assert_rows(store.lines.select("year", "month"), [(2024, 1)])
+
+
+@pytest.mark.parametrize("line", ["2025;1;1e3", "2025;;1", "99999999999;1;1", "CO_ANO;CO_MES;VL_FOB"])
+def test_a_bad_value_fails_the_load_and_leaves_the_table_as_it_was(store, load, line):
     load({"EXP_2025.csv": b"CO_ANO;CO_MES;VL_FOB\n2025;1;7\n"})
-    with pytest.raises(Exception, match=f"bad {column} in .*EXP_2025.csv"):
+    with pytest.raises(ValueError, match=f"bad line in EXP_2025.csv: {line}"):
         load({"EXP_2025.csv": f"CO_ANO;CO_MES;VL_FOB\n2025;1;1\n{line}\n".encode()})
-    assert_rows(warehouse.lines.select("fob_usd"), [(7.0,)])
+    assert_rows(store.lines.select("fob_usd"), [(7.0,)])
 
 
-def test_without_files_nothing_is_written(warehouse, load):
+def test_without_files_nothing_is_written(store, load):
     loaded = load({})
-    assert loaded.written is None and not listing(warehouse.root) and len(loaded.skipped_files) == 4
+    assert loaded.written is None and not listing(store.root) and len(loaded.skipped_files) == 4

@@ -24,6 +24,11 @@ def _lanes_from(first: np.ndarray) -> np.ndarray:
     return np.where(first < LANES, ALL_LANES << first.clip(0, LANES - 1).astype(np.uint64), np.uint64(0))
 
 
+def _in_all_lanes(words: np.ndarray, bit: int) -> np.ndarray:
+    """One bit of each word, copied to all 64 places."""
+    return ((words >> np.uint64(bit)) & np.uint64(1)) * ALL_LANES
+
+
 def close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """All places ``i < j < ends[i]`` whose unsigned fingerprints differ in at most ``radius`` bits.
 
@@ -47,9 +52,10 @@ def close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> tupl
             going = np.flatnonzero(alive)
             probe, block, alive, digits = probe[going], block[going], alive[going], [word[going] for word in digits]
             probes = fingerprints[probe]
-        first, second = (planes[plane][block] ^ (probes >> np.uint64(plane) & 1) * ALL_LANES for plane in (bit, bit + 1))
+        first = planes[bit][block] ^ _in_all_lanes(probes, bit)
+        second = planes[bit + 1][block] ^ _in_all_lanes(probes, bit + 1)
         partial = digits[0] ^ first
-        digits[0], carry = partial ^ second, digits[0] & first | partial & second
+        digits[0], carry = partial ^ second, (digits[0] & first) | (partial & second)
         for digit in range(1, n_digits):
             digits[digit], carry = digits[digit] ^ carry, digits[digit] & carry
         alive &= ~carry

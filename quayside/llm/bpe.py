@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -48,7 +49,8 @@ class Vocabulary:
 
     def _encode(self, pieces: Sequence[str]) -> list[list[int]]:
         calls = (pieces[start : start + TEXTS_PER_CALL] for start in range(0, len(pieces), TEXTS_PER_CALL))
-        return [found.ids for call in calls for found in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [encoding.ids for call in calls for encoding in encode(call)]
 
     def encode_one(self, text: str) -> np.ndarray:
         return np.array(self._encode([text])[0], np.int32)
@@ -190,6 +192,7 @@ class BytePairCodec:
 
         schema = "doc_id bigint, ids array<int>" + (", decoded string" if decode else "")
         rows, is_long = texts(docs), F.octet_length("text") > leaf_chars
+        # Repeated rows share one tree, whose result is then copied ``count`` times.
         leaves = (
             rows.where(is_long)
             .withColumn("digest", F.sha2("text", 256))

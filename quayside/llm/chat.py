@@ -93,7 +93,8 @@ def steps_of(role: str | None, text: str, tools: Mapping[str, Mapping]) -> Itera
         return
     has_calls = isinstance(message.get("tool_calls"), list)
     content = (message.get("content") or "") if has_calls else text
-    yield Step(0, "message", None, [], [] if role in ROLES else ["unknown_role"], canonical({"role": role, "content": content}))
+    of_role = [] if role in ROLES else ["unknown_role"]
+    yield Step(0, "message", None, [], of_role, canonical({"role": role, "content": content}))
 
     calls = [_checked_call(logged, tools) for logged in message["tool_calls"]] if has_calls else []
     first_with_id = {call["id"]: number for number, (call, _) in reversed(list(enumerate(calls)))}
@@ -174,7 +175,9 @@ def ordered_steps(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     return placed.union(_steps(rows.where(~may_use_tools), tools).select(*placed.columns))
 
 
-def format_conversations(log: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(
+    log: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Each conversation as canonical JSON, with arguments checked against the JSON Schemas in ``tools``.
 
     Returns ``conv_id``, ``part``, ``n_steps``, ``n_calls``, ``n_answered``, the distinct ``problems``,

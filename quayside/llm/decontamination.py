@@ -103,7 +103,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedS
     """
     items = _seeds(benchmark.select("item_id", F.col("text").cast("string")), seeds)
     width = F.least(F.size("tokens"), F.lit(seeds.window)).alias("n_tokens")
-    test = materialize(items.groupBy("seed", width, *_surroundings(seeds, "item")).agg(F.min("item_id").alias("item_id")))
+    places = items.groupBy("seed", width, *_surroundings(seeds, "item"))
+    test = materialize(places.agg(F.min("item_id").alias("item_id")))
     training = _probable_hits(_seeds(keyed_texts(docs), seeds), test)
     training = training.select(*ROW, "position", "seed", *_surroundings(seeds, "doc"))
     hits = lookup(training, test, ["seed"], spread=[*ROW, "position"], how="inner")

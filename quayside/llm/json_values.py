@@ -29,7 +29,8 @@ BOUNDS = {
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
 }
-RULES = {"type", "enum", "const", "pattern", "required", "properties", "additionalProperties", "items", "anyOf", *BOUNDS}
+OBJECT_RULES = {"required", "properties", "additionalProperties"}
+RULES = {"type", "enum", "const", "pattern", "items", "anyOf", *OBJECT_RULES, *BOUNDS}
 ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 

@@ -16,8 +16,16 @@ NAMES = {
         "a Creative Commons Attribution-NonCommercial-ShareAlike",
         "the Creative Commons Attribution-NonCommercial",
     ),
-    "CC-BY-ND": ("CC BY-ND", "a Creative Commons Attribution-NoDerivatives", "the Creative Commons Attribution-NoDerivs"),
-    "CC-BY-SA": ("CC BY-SA", "a Creative Commons Attribution-ShareAlike", "the Creative Commons Attribution-ShareAlike"),
+    "CC-BY-ND": (
+        "CC BY-ND",
+        "a Creative Commons Attribution-NoDerivatives",
+        "the Creative Commons Attribution-NoDerivs",
+    ),
+    "CC-BY-SA": (
+        "CC BY-SA",
+        "a Creative Commons Attribution-ShareAlike",
+        "the Creative Commons Attribution-ShareAlike",
+    ),
     "GPL": ("the GNU General Public License", "the GNU GPL", "the GPL", "GPLv2", "GPLv3"),
     "ISC": ("the ISC License",),
     "LGPL": ("the GNU Lesser General Public License", "the GNU Library General Public License", "the LGPL", "LGPLv3"),

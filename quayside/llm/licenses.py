@@ -11,7 +11,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, filterfalse, pairwise
+from itertools import chain, compress, filterfalse, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,7 @@ UNKNOWN = "unknown"
 BIAS = 0
 EXAMPLES_PER_FAMILY = 120
 MAX_EXAMPLES = 5_000
+MIN_EXAMPLES_PER_NGRAM = 4
 HELD_OUT_EVERY = 4
 L1 = 0.1
 
@@ -90,6 +91,7 @@ class LicenseModel(NamedTuple):
     templates: dict[str, list[bytes]]
 
     def probabilities(self, features: Sequence[set[int]]) -> np.ndarray:
+        """A row of class probabilities for each paragraph's features."""
         starts = np.cumsum([0, *map(len, features)])[:-1]
         return _softmax(np.add.reduceat(self.weights[list(chain.from_iterable(features))], starts))
 
@@ -105,20 +107,25 @@ class LicenseModel(NamedTuple):
         similarity, _, template = max(ranked, default=(0.0, 0, b""))
         return similarity, template
 
-    def findings(self, text: bytes, spans: list, min_probability: float, min_similarity: float) -> Iterator[Finding]:
-        """A confirmed paragraph is classified again without that template's n-grams, as it may hold two notices."""
-        features = [_features(text[start:end], self.vocabulary) for start, end in spans]
-        for number in np.flatnonzero(self.probabilities(features)[:, 0] <= 1 - min_probability):
-            (start, end), left, untried = spans[number], features[number], set(range(1, len(self.classes)))
-            while untried and (chances := self.probabilities([left])[0])[0] <= 1 - min_probability:
-                untried.remove(best := max(untried, key=chances.__getitem__))
-                similarity, template = self.closest_template(text[start:end], self.classes[best])
-                confirmed = similarity >= min_similarity
-                if confirmed or left == features[number]:
-                    yield Finding(start, end, self.classes[best], chances[best], similarity, confirmed)
-                if not confirmed:
-                    break
-                left = left - _features(template, self.vocabulary) | {BIAS}
+    def proposals(self, paragraph: bytes, min_probability: float, min_similarity: float) -> Iterator[tuple]:
+        """A paragraph's likeliest family with its probability, template similarity and confirmation.
+
+        A paragraph may hold two notices, so after a confirmation it is classified again without the
+        n-grams of that template. Only its first proposal is reported unconfirmed.
+        """
+        features, untried = _features(paragraph, self.vocabulary), list(range(1, len(self.classes)))
+        for attempt in range(len(untried)):
+            (chances,) = self.probabilities([features])
+            if 1 - chances[0] < min_probability:
+                return
+            best = untried.pop(chances[untried].argmax())
+            similarity, template = self.closest_template(paragraph, self.classes[best])
+            confirmed = similarity >= min_similarity
+            if confirmed or attempt == 0:
+                yield self.classes[best], chances[best], similarity, confirmed
+            if not confirmed:
+                return
+            features -= _features(template, self.vocabulary) - {BIAS}
 
 
 def generated_examples(seed: int = 0) -> list[tuple[str, str]]:
@@ -142,6 +149,7 @@ def generated_examples(seed: int = 0) -> list[tuple[str, str]]:
     others = [notice for name in OTHER_NAMES for notice in notices(name)] + ["SPDX-License-Identifier: Zlib"]
     unknown = [(surrounded(chance.choice(chance.choice([others, NEAR_MISSES, [""]]))), UNKNOWN) for _ in known]
     loose = [*common, *" ".join(chain.from_iterable(templates().values())).split()]
+    # A spacer between the loose words keeps them from forming a template's word pairs by chance.
     ordinary = [(" x ".join(chance.choices(loose, k=chance.choice((0, 1, 2, 4, 8, 16)))), UNKNOWN) for _ in known]
     bare = [(wording, family) for family, wordings in templates().items() for wording in wordings]
     return known + unknown + ordinary + bare
@@ -174,7 +182,8 @@ def fit_examples(examples: Iterable[tuple[str, str]]) -> LicenseModel:
     classes = [UNKNOWN, *sorted({family for _, family in examples} - {UNKNOWN})]
     wordings = {family: [wording.encode() for wording in listed] for family, listed in templates().items()}
     seen = Counter(ngram for paragraph, _ in examples for ngram in dict.fromkeys(_ngrams(paragraph.encode())))
-    vocabulary = {ngram: number for number, ngram in enumerate((ngram for ngram, n in seen.items() if n >= 4), BIAS + 1)}
+    common = (ngram for ngram, n_examples in seen.items() if n_examples >= MIN_EXAMPLES_PER_NGRAM)
+    vocabulary = {ngram: number for number, ngram in enumerate(common, start=BIAS + 1)}
     features = [sorted(_features(paragraph.encode(), vocabulary)) for paragraph, _ in examples]
     truth = np.eye(len(classes))[[classes.index(family) for _, family in examples]]
     n_held_out, n_features = len(examples) // HELD_OUT_EVERY, len(vocabulary) + 1
@@ -204,7 +213,9 @@ def fit_licenses(labelled: DataFrame | None = None, max_examples: int = MAX_EXAM
     return fit_examples([*generated_examples(), *map(tuple, own)])
 
 
-def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.85) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.85
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_paragraphs``, confirmed ``families`` and all ``findings``, without a shuffle.
 
     Every paragraph of every text is classified, whatever its length. It is a finding if its chance
@@ -217,7 +228,12 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float =
 
     def scan(doc_id: int | None, text: bytes) -> Iterator[tuple]:
         spans = paragraphs(text)
-        found = list(model.findings(text, spans, min_probability, min_similarity)) if spans else []
+        chances = model.probabilities([_features(text[start:end], model.vocabulary) for start, end in spans])
+        found = [
+            Finding(start, end, *proposal)
+            for start, end in compress(spans, 1 - chances[:, 0] >= min_probability)
+            for proposal in model.proposals(text[start:end], min_probability, min_similarity)
+        ]
         yield doc_id, len(spans), sorted({finding.family for finding in found if finding.confirmed}), found
 
     return flat_map(texts(docs).select("doc_id", F.col("text").cast("binary")), scan, SCAN)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import operator
 import string
-from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -48,7 +47,8 @@ def features(text: bytes) -> np.ndarray:
     names = words.union(*({b"^" + word[:n] for word in words if len(word) >= n} for n in STEM_BYTES))
 
     # The padding keeps the shares of very short texts from being extreme.
-    counts, n_bytes, n_tokens = np.bincount(np.frombuffer(text, np.uint8), minlength=256), len(text) + 40, len(tokens) + 5
+    n_bytes, n_tokens = len(text) + 40, len(tokens) + 5
+    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     shares = {name: counts[members].sum() / n_bytes for name, members in BYTE_CLASSES.items()}
     shares["stutter"] = sum(map(operator.eq, tokens, tokens[1:])) / n_tokens
     shares["repeated"] = (len(tokens) - 2 - len(set(zip(tokens, tokens[1:], tokens[2:])))) / n_tokens
@@ -162,6 +162,8 @@ def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_
     return texts(docs).select("doc_id", judged).select("doc_id", "judged.*")
 
 
-def keep_good_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, that :func:`grade_documents` says to keep."""
     return docs.where(model.judgement(docs["text"], min_grade, min_probability)["keep"])

@@ -80,7 +80,8 @@ def _with_arc(rows: DataFrame, points: Sequence[int]) -> DataFrame:
         for sector in range(start >> shift, (end >> shift) + 1)
     ]
     sectors = literal_table(rows.sparkSession, crossings, "sector bigint, start bigint, end bigint, arc int")
-    on_arc = (F.shiftright("position", shift) == F.col("sector")) & F.col("position").between(F.col("start"), F.col("end"))
+    in_sector = F.shiftright("position", shift) == F.col("sector")
+    on_arc = in_sector & F.col("position").between(F.col("start"), F.col("end"))
     return rows.join(F.broadcast(sectors), on_arc).select(*rows.columns, "arc")
 
 
@@ -99,9 +100,10 @@ def assign_shards(
     Without ``slack``, shard sizes are at most one row apart. With it a shard may exceed the mean by
     that share, and fewer rows move when rows or shards are added.
 
-    Rows are shuffled once, to be ranked within their arc. Large arcs are split into cells by the
-    ``identity`` columns, so a hot key is spread over tasks, and overflows like any other. The tables
-    that are collected or broadcast have a row per virtual node or cell, whatever the number of rows.
+    Rows are counted, and then shuffled once to be ranked within their arc, so they must read the
+    same each time. Large arcs are split into cells by the ``identity`` columns, so a hot key is
+    spread over tasks, and overflows like any other. The tables that are collected or broadcast have a
+    few rows per virtual node or cell, whatever the number of rows.
 
     A null key is a key like any other. Repeated rows all stay, in slots of their own, and ties are
     broken by a hash of the row. All columns pass through untouched, whatever their length, except

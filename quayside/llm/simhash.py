@@ -13,7 +13,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -77,16 +77,19 @@ def buckets(distinct: DataFrame, radius: int, max_bucket: int) -> DataFrame:
         widened = [finer_masks(mask, radius) for mask in coded.dictionary.to_pylist()]
         return pa.array(widened, pa.list_(pa.int64())).take(coded.indices)
 
-    settled, masks = [], F.lit(finer_masks(0, radius)).cast("array<bigint>")
+    def in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
+        masked = rows.select("fingerprint", F.explode(masks).alias("mask"))
+        return masked.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+    settled, entries = [], in_buckets(distinct, F.lit(finer_masks(0, radius)).cast("array<bigint>"))
     while True:
-        entries = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-        entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = materialize(entries.groupBy(*BUCKET).count().where(F.col("count") > max_bucket))
         if crowded.isEmpty():
             break
         sized = lookup(entries, crowded, BUCKET, spread=["fingerprint"], weight="count")
-        settled.append(sized.where(F.col("count").isNull()).drop("count"))
-        distinct, masks = materialize(sized.where(F.col("count").isNotNull()).select("fingerprint", "mask")), finer("mask")
+        settled.append(sized.where(F.col("count").isNull()))
+        unsettled = materialize(sized.where(F.col("count").isNotNull()).select("fingerprint", "mask"))
+        entries = in_buckets(unsettled, finer("mask")).distinct()
     members = F.collect_list("fingerprint").alias("members")
     listed = (level.groupBy(*BUCKET).agg(members).select("members") for level in [*settled, entries])
     return reduce(DataFrame.union, listed).where(F.size("members") > 1)
@@ -109,19 +112,22 @@ def links(distinct: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> Dat
 def group_fingerprints(prints: DataFrame, radius: int = 2, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Add the smallest id (``component_id``) and fingerprint (``root``) that steps within ``radius`` reach."""
     prints = materialize(prints.select(*ROW, "fingerprint"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")))
+    copies = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    distinct = materialize(copies)
     roots = component_roots(links(distinct, radius, max_bucket)).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    own_root = F.coalesce("root", "fingerprint")
+    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", own_root))
+
+    # Most documents are alone in their group, so only the other groups are joined back to their rows.
     components = rooted.groupBy("root").agg(F.min("first_id").alias("smallest_id"), F.count("*").alias("n_prints"))
-    named = lookup(rooted, components.where(F.col("n_prints") > 1), ["root"], spread=["fingerprint"], weight="n_prints")
-    grouped = named.where((F.col("n_rows") > 1) | F.col("n_prints").isNotNull())
-    grouped = grouped.select("fingerprint", "root", "n_rows", F.coalesce("smallest_id", "first_id").alias("smallest_id"))
-    labelled = lookup(prints, grouped, ["fingerprint"], spread=ROW, weight="n_rows")
-    return labelled.select(
-        *prints.columns,
-        F.coalesce("smallest_id", "doc_id").alias("component_id"),
-        F.coalesce("root", "fingerprint").alias("root"),
+    grouped = (
+        lookup(rooted, components.where(F.col("n_prints") > 1), ["root"], spread=["fingerprint"], weight="n_prints")
+        .where((F.col("n_rows") > 1) | F.col("n_prints").isNotNull())
+        .select("fingerprint", "root", "n_rows", F.coalesce("smallest_id", "first_id").alias("smallest_id"))
     )
+    labelled = lookup(prints, grouped, ["fingerprint"], spread=ROW, weight="n_rows")
+    component_id = F.coalesce("smallest_id", "doc_id").alias("component_id")
+    return labelled.select(*prints.columns, component_id, own_root.alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:

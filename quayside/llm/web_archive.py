@@ -73,8 +73,9 @@ def plan_revisits(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
         .where(F.col("n_pages") > 1)
     )
     is_revisit = F.col("n_pages").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
+    refers_to = F.when(is_revisit, F.col("first_id"))
     return lookup(rows, copied, ["digest"], spread=["page_id", "url"], weight="n_pages").select(
-        "page_id", "url", "payload", is_revisit.alias("is_revisit"), F.when(is_revisit, F.col("first_id")).alias("refers_to")
+        "page_id", "url", "payload", is_revisit.alias("is_revisit"), refers_to.alias("refers_to")
     )
 
 

@@ -16,7 +16,7 @@ from tests.tables import assert_rows
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 PIECES = [
     *("the", "ing", "a", "ab", "ΑΣ", "İ", "ß", "7", "'", "'re", "'ll", "s", "!", "=", "<|endoftext|>", "<|start"),
-    *(" ", "\n", "\t", "\xa0", "\x1c", "\x00", " ", "é", "́", "̣", "ᄀ", "ᅡ", "ᆨ", "漢", "😀"),
+    *(" ", "\n", "\t", "\xa0", "\x1c", "\x00", "\u2028", "é", "\u0301", "\u0323", "\u1100", "\u1161", "\u11a8", "漢", "😀"),
 ]
 RUNS = st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 1, 2, 3, 50, 301]))
 TEXTS = st.lists(RUNS, max_size=40).map(lambda runs: "".join(piece * n for piece, n in runs))
@@ -34,7 +34,7 @@ def vocabulary_of(name):
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=80, deadline=None, derandomize=True, database=None)
 @given(text=TEXTS, leaf_chars=st.integers(20, 400))
-@example(text="a" + "́" * 900 + "̣", leaf_chars=100)
+@example(text="a" + "\u0301" * 900 + "\u0323", leaf_chars=100)
 @example(text="x" + "a" * 4097, leaf_chars=333)
 @example(text="it's <|endoftext|>!'re", leaf_chars=1)
 def test_joined_leaves_equal_the_encoding_of_the_whole(name, text, leaf_chars):
@@ -60,7 +60,16 @@ def test_a_join_inside_one_endless_word_encodes_only_a_small_window():
 @pytest.mark.parametrize("name", FILES)
 def test_odd_rows_encode_and_decode_as_the_library_does(spark, table, name):
     long = "It's Ünïcode\n" * 20_000 + "unsplit" * 3_000
-    rows = [(1, None), (2, ""), (3, " \n"), (None, "A <|endoftext|> b"), (4, long), (4, long), (4, long + "!"), (None, " " * 5000)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " \n"),
+        (None, "A <|endoftext|> b"),
+        (4, long),
+        (4, long),
+        (4, long + "!"),
+        (None, " " * 5000),
+    ]
     library, codec = Tokenizer.from_file(str(path_of(name))), BytePairCodec(spark, path_of(name), leaf_chars=2000)
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     expected = [(row[0], found, library.decode(found, skip_special_tokens=False)) for row, found in zip(rows, ids)]

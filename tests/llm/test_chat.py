@@ -62,7 +62,8 @@ def test_every_defect_is_reported_and_nothing_is_dropped(table, join_plan):
 
 
 def test_endless_and_odd_conversations_are_cut_into_bounded_parts_that_keep_their_order(table, join_plan):
-    rows = [(None, turn, "user", str(turn)) for turn in range(-5, 40)] + [(None, None, "user", f"tie {n}") for n in range(99)]
+    rows = [(None, turn, "user", str(turn)) for turn in range(-5, 40)]
+    rows += [(None, None, "user", f"tie {n}") for n in range(99)]
     rows += [(None, 50, *calling(call("a"))), (None, 900, *result("a", "x" * 2_000_000))] * 2
     log = table(rows, LOG)
 
@@ -84,7 +85,9 @@ def test_an_empty_log_gives_no_rows(table):
 @pytest.mark.parametrize("text", ['{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud800"}', "[]", "{", '{"a":' * 100_000])
 def test_text_that_is_no_sound_json_object_is_a_plain_message(text):
     assert read_object(text) is None
-    assert [step.json for step in steps_of("assistant", text, TOOLS)] == [canonical({"role": "assistant", "content": text})]
+    assert [
+        step.json for step in steps_of("assistant", text, TOOLS)
+    ] == [canonical({"role": "assistant", "content": text})]
 
 
 @pytest.mark.parametrize(

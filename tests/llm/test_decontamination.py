@@ -29,9 +29,14 @@ def by_hand(docs, items):
 
 def test_every_two_substitutions_are_tolerated_and_no_three(table):
     changes = [places for n in range(4) for places in combinations(range(13), n)]
-    docs = [(n, " ".join("x" if at in places else word for at, word in enumerate(WORDS))) for n, places in enumerate(changes)]
+    docs = [
+        (n, " ".join("x" if at in places else word for at, word in enumerate(WORDS)))
+        for n, places in enumerate(changes)
+    ]
     found = overlaps(table(docs), table([(1, " ".join(WORDS))], ITEMS))
-    assert_rows(found.select("doc_id", "n_substitutions"), [(n, len(at)) for n, at in enumerate(changes) if len(at) < 3])
+    assert_rows(
+        found.select("doc_id", "n_substitutions"), [(n, len(at)) for n, at in enumerate(changes) if len(at) < 3]
+    )
 
 
 def test_random_texts_of_few_words_match_a_comparison_of_all_windows(table, join_plan):

@@ -44,7 +44,9 @@ def test_the_index_is_merge_joined_without_being_shuffled(table, index, plan_of)
 
 
 def test_one_unchanged_row_stays_even_of_repeated_ids(table, index, join_plan):
-    docs = table([(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (2, "c"), (None, "d"), (None, "d"), (3, None), (3, "")])
+    docs = table(
+        [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (2, "c"), (None, "d"), (None, "d"), (3, None), (3, "")]
+    )
     kept = index.deduplicate(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "digest"), [(n, "extra") for n in (1, 2, 3, None)])

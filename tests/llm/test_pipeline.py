@@ -25,7 +25,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
 def test_odd_rows_pass_through_all_stages(spark, corpus_dir, table):
     prose = "The cat sat on the mat and was glad of it."
     leak = read_rows(corpus_dir, "benchmark")[0]["text"]
-    docs = table([(2, prose), (2, prose), (3, prose.lower()), (None, "It is a day of rest."), (4, None), (5, ""), (6, leak)])
+    docs = table(
+        [(2, prose), (2, prose), (3, prose.lower()), (None, "It is a day of rest."), (4, None), (5, ""), (6, leak)]
+    )
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns

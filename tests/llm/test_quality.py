@@ -21,10 +21,14 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
 
 
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
-    docs, labels = (queries.table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", name) for name in ("documents", "labels")
+    )
     training, held_out = (queries.graded(labels).where(f"doc_id % 4 {test} 0") for test in ("!=", "="))
     judged = grade_documents(docs.join(held_out, "doc_id"), fit_quality(docs, training), queries.CLEAN)
-    means = judged.join(held_out, "doc_id").groupBy("grade").agg(F.avg(F.col("keep").cast("int")), F.avg("expected_grade"))
+    means = judged.join(held_out, "doc_id").groupBy("grade").agg(
+        F.avg(F.col("keep").cast("int")), F.avg("expected_grade")
+    )
     _, kept, expected = zip(*sorted(tuples(means)))
     assert kept[queries.JUNK] < 0.02 and kept[queries.TOXIC] < 0.25 and kept[queries.CLEAN] > 0.98
     assert np.allclose(expected, [0, 1, 2], atol=0.3)
@@ -38,7 +42,9 @@ def test_odd_rows_get_defined_grades(table):
 
     good = [(None, "plain good prose"), (1, "good prose, plain"), (1, "good prose, plain")]
     docs = table([*good, (1, "$$$ BUY " * 200_000), (2, None), (3, " \n")])
-    assert_rows(keep_good_documents(docs, model, 5).select("doc_id", "text", "grade"), [(*row, "extra") for row in good])
+    assert_rows(
+        keep_good_documents(docs, model, 5).select("doc_id", "text", "grade"), [(*row, "extra") for row in good]
+    )
     assert_rows(grade_documents(docs, model, 5).where("doc_id > 1"), [(2, 1.0, 0.0, False), (3, 1.0, 0.0, False)])
     assert_rows(grade_documents(table([]), model, 5), [])
 

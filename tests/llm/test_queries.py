@@ -57,7 +57,9 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark, corpus_dir, text
 
 def test_shards_hold_every_text_and_equally_many(spark, corpus_dir, texts):
     stored = queries.ring_sharding(spark, corpus_dir)
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in texts.items()]
+    expected = [
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in texts.items()
+    ]
     assert_rows(stored.drop("shard", "slot"), expected)
     assert_rows(stored.select("slot", "shard"), [divmod(number, 16) for number in range(len(texts))])
 
@@ -67,7 +69,9 @@ def test_every_page_is_read_back_from_the_archives(spark, corpus_dir):
     for page in sorted(read_rows(corpus_dir, "pages"), key=lambda page: page["page_id"]):
         payload = (page["html"] or "").encode()
         kind = ("revisit", first[payload]) if payload in first else ("response", None)
-        expected.append((page["page_id"], len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+        expected.append(
+            (page["page_id"], len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind)
+        )
         first.setdefault(payload, page["page_id"])
     assert_rows(queries.warc_round_trip(spark, corpus_dir), expected)
 
@@ -84,7 +88,13 @@ def test_just_the_documents_that_quote_the_benchmark_are_contaminated(spark, cor
 
 
 def test_just_the_licence_lines_are_found(spark, corpus_dir, texts):
-    signs = {"Apache": "Apache L", "CC-BY-NC": "BY-NC", "GPL": "General Public", "MIT": "MIT Lic", "proprietary": "rights res"}
+    signs = {
+        "Apache": "Apache L",
+        "CC-BY-NC": "BY-NC",
+        "GPL": "General Public",
+        "MIT": "MIT Lic",
+        "proprietary": "rights res",
+    }
     expected = [(doc_id, [family for family, sign in signs.items() if sign in text]) for doc_id, text in texts.items()]
     assert_rows(queries.license_scan(spark, corpus_dir).select("doc_id", "families"), expected)
 

@@ -27,7 +27,9 @@ def signed(value):
 def test_bit_sliced_comparison_finds_just_the_close_pairs_of_each_bucket(radius):
     sizes = [1, 63, 64, 2, 65, 200, 1]
     values, ends = clustered(sum(sizes), radius), np.repeat(np.cumsum(sizes), sizes)
-    expected = [(i, j) for i, end in enumerate(ends) for j in range(i + 1, end) if (values[i] ^ values[j]).bit_count() <= radius]
+    expected = [
+        (i, j) for i, end in enumerate(ends) for j in range(i + 1, end) if (values[i] ^ values[j]).bit_count() <= radius
+    ]
     assert expected and list(zip(*close_pairs(np.array(values, np.uint64), ends, radius))) == expected
 
 
@@ -42,7 +44,9 @@ def test_a_long_shuffled_chain_and_a_hub_each_become_one_component(table, monkey
 
 def test_crowded_buckets_are_split_without_losing_a_link(table, join_plan):
     values = dict(enumerate(clustered(500, seed=1, bits=[bit for bit in range(64) if bit % 3 != 1])))
-    prints = table([(n, 0, signed(value)) for n, value in values.items()], "doc_id long, text_key long, fingerprint long")
+    prints = table(
+        [(n, 0, signed(value)) for n, value in values.items()], "doc_id long, text_key long, fingerprint long"
+    )
     grouped = simhash.group_fingerprints(prints, radius=2, max_bucket=32)
     assert_rows(grouped.select("doc_id", "component_id"), by_hand.component_ids(values).items())
 
@@ -54,7 +58,16 @@ def test_no_bucket_exceeds_its_bound(spark):
 
 def test_odd_rows_get_defined_fingerprints_and_groups(table):
     long = " ".join(f"w{n}" for n in range(70_000))
-    rows = [(5, None), (6, ""), (7, " \n"), (8, "One\tÉ"), (9, "one É"), (10, "one é"), (11, "a b c a b c\xa0d"), (None, "alone")]
+    rows = [
+        (5, None),
+        (6, ""),
+        (7, " \n"),
+        (8, "One\tÉ"),
+        (9, "one É"),
+        (10, "one é"),
+        (11, "a b c a b c\xa0d"),
+        (None, "alone"),
+    ]
     rows += [(2, long), (3, long + " more"), (None, long), (3, "other text of that id"), (9, "one É")]
     groups = [5, 5, 5, 8, 8, 10, 11, None, 2, 2, 2, 3, 8]
     expected = [(doc_id, signed(by_hand.simhash(text)), group) for (doc_id, text), group in zip(rows, groups)]

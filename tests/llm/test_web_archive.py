@@ -30,7 +30,8 @@ def foreign_package(path, index_name, index_method=zipfile.ZIP_STORED, archive_m
             package.writestr(f"archive/{name}.warc", f"lead-in{head}{name}\r\n\r\n", archive_method)
             entry = {"url": f"urn:{name}", "filename": f"{name}.warc", "offset": "7", "length": str(len(head) + 5)}
             lines.append(f"urn:{name} 20260101000000 {json.dumps(entry)}".encode())
-        index = b"".join(gzip.compress(line + b"\n") for line in lines) if index_name.endswith(".gz") else b"\n".join(lines)
+        packed = b"".join(gzip.compress(line + b"\n") for line in lines)
+        index = packed if index_name.endswith(".gz") else b"\n".join(lines)
         package.writestr(f"indexes/{index_name}", index, index_method)
 
 
@@ -54,15 +55,29 @@ def test_members_are_located_behind_a_misleading_comment(tmp_path, monkeypatch,
 def test_odd_pages_come_back_exactly(table, tmp_path, join_plan):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     pages = [(3, "http://a/\r\nWARC-Type: x", tricky), (2, None, tricky), (None, "http://b/", tricky), (4, "", None)]
-    pages += [(5, "http://c/é", ""), (-6, "http://d/", "x" * 3_000_000), (7, "http://e/", "same"), (7, "http://e/", "same")]
+    pages += [
+        (5, "http://c/é", ""),
+        (-6, "http://d/", "x" * 3_000_000),
+        (7, "http://e/", "same"),
+        (7, "http://e/", "same"),
+    ]
     refers_to = [2, None, 2, None, 4, None, None, None]
     records = read_packages(write_packages(table(pages, PAGES), str(tmp_path / "an archive"), max_records=3))
     payloads = [(html or "").encode() for *_, html in pages]
     expected = [
-        (page[0], "revisit" if first else "response", first, len(payload), digest_of(payload), None if first else payload)
+        (
+            page[0],
+            "revisit" if first else "response",
+            first,
+            len(payload),
+            digest_of(payload),
+            None if first else payload,
+        )
         for page, first, payload in zip(pages, refers_to, payloads)
     ]
-    assert_rows(records.select("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"), expected)
+    assert_rows(
+        records.select("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"), expected
+    )
     by_page = {record.page_id: record for record in records.drop("payload").collect()}
     assert by_page[3].refers_to_record == by_page[2].record_id and by_page[2].url == "about:blank"
 
@@ -89,7 +104,9 @@ def test_packages_of_other_tools_are_read_whatever_packs_their_index(spark, tmp_
     assert_rows(records.select("url", "payload"), [("urn:a", b"a"), ("urn:b", b"b")] * 3)
 
 
-@pytest.mark.parametrize(("index_name", "method"), [("notes.txt", zipfile.ZIP_STORED), ("index.cdx", zipfile.ZIP_DEFLATED)])
+@pytest.mark.parametrize(
+    ("index_name", "method"), [("notes.txt", zipfile.ZIP_STORED), ("index.cdx", zipfile.ZIP_DEFLATED)]
+)
 def test_a_package_that_cannot_be_read_in_place_fails_the_job(spark, tmp_path, index_name, method):
     foreign_package(tmp_path / "a.wacz", index_name, archive_method=method)
     with pytest.raises(PythonException, match="stored archives with an index"):

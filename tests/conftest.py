@@ -10,6 +10,13 @@ from tests.releases import awkward_releases
 from tests.tables import write_tables
 
 
+class Folders(dict):
+    """Looks for the realistic tables only when a test asks for them, so the others need no TEST_DATA_DIR."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"], {"realistic": "sf0.01"}[name]))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -30,11 +37,10 @@ def spark(tmp_path_factory):
 def folders(tmp_path_factory):
     """Folders of published tables: realistic ones, small ones full of edge cases, and empty ones."""
     awkward = {**awkward_tables(seed=1), "release_files": awkward_releases(seed=1)}
-    return {
-        "realistic": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return Folders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(params=["realistic", "awkward", "empty"])

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,8 +27,9 @@ LEAF_CHARS = 32_768
 FIRST_WINDOW_CHARS = 64
 # Longer than any look-ahead of a split pattern, so that equal tokens also mean equal word boundaries.
 AGREEING_TOKENS = 8
-MAX_REMEMBERED_WORDS = 400_000
-TEXTS_PER_CALL = 2_048
+MAX_REMEMBERED_WORDS = 750_000
+WORDS_PER_CALL = 256
+SEPARATOR = "`"
 
 
 class Vocabulary:
@@ -42,31 +42,40 @@ class Vocabulary:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokens = pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())), pa.string())
-        first, second, spaced = self._encode(["a", "b", " a \t\n\x0b\x0c\rb "])
+        first, second, spaced = (self.encode_one(text).tolist() for text in ("a", "b", " a \t\n\x0b\x0c\rb "))
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.drops_white_space = spaced == first + second and all(token.split() == [token] for token in added)
-        self.words: dict[str, list[int]] = {}
-
-    def _encode(self, pieces: Sequence[str]) -> list[list[int]]:
-        calls = (pieces[start : start + TEXTS_PER_CALL] for start in range(0, len(pieces), TEXTS_PER_CALL))
-        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        return [encoding.ids for call in calls for encoding in encode(call)]
+        self.separator = self.encode_one(SEPARATOR)
+        self.words, self.word_ids = pa.array([], pa.string()), self._encode_each([])
 
     def encode_one(self, text: str) -> np.ndarray:
-        return np.array(self._encode([text])[0], np.int32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _encode_each(self, pieces: Sequence[str]) -> pa.ListArray:
+        return pa.array(map(self.encode_one, pieces), pa.list_(pa.int32()))
+
+    def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
+        """Encode words in one call with a separator after each, or one by one if its token is ambiguous."""
+        ids = self.encode_one(f" {SEPARATOR} ".join([*words, ""]))
+        ends = np.flatnonzero(np.isin(ids, self.separator))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.delete(ids, ends))
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of each text. Where white space only separates words, a word is encoded once."""
+        """The ids of each text. Where white space only separates words, known words are not encoded again."""
         if not self.drops_white_space:
-            return pa.array(self._encode(pieces.to_pylist()), pa.list_(pa.int32()))
-        split = pc.ascii_split_whitespace(pieces)
-        coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.words) > MAX_REMEMBERED_WORDS:
-            self.words.clear()
-        unseen = [word for word in distinct if word not in self.words]
-        self.words.update(zip(unseen, self._encode(unseen)))
-        by_word = pa.array([self.words[word] for word in distinct], pa.list_(pa.int32())).take(coded.indices)
+            return self._encode_each(pieces.to_pylist())
+        split = pc.ascii_split_whitespace(pieces.cast(pa.string()))
+        # Known words come first, so they keep their numbers and the new ones follow.
+        n_known = min(len(self.words), MAX_REMEMBERED_WORDS)
+        coded = pa.concat_arrays([self.words[:n_known], split.flatten()]).dictionary_encode()
+        unseen = coded.dictionary[n_known:].to_numpy(zero_copy_only=False)
+        calls = (unseen[start : start + WORDS_PER_CALL] for start in range(0, len(unseen), WORDS_PER_CALL))
+        self.words = coded.dictionary
+        self.word_ids = pa.concat_arrays([self.word_ids[:n_known], *map(self._encode_words, calls)])
+        by_word = self.word_ids.take(coded.indices[n_known:])
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

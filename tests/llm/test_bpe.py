@@ -10,13 +10,15 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quayside.llm import bpe
 from quayside.llm.bpe import BytePairCodec, Part, Vocabulary, concatenate, halve, join_tree
 from tests.tables import assert_rows
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 PIECES = [
-    *("the", "ing", "a", "ab", "ΑΣ", "İ", "ß", "7", "'", "'re", "'ll", "s", "!", "=", "<|endoftext|>", "<|start"),
-    *(" ", "\n", "\t", "\xa0", "\x1c", "\x00", "\u2028", "é", "\u0301", "\u0323", "\u1100", "\u1161", "\u11a8", "漢", "😀"),
+    *("the", "ing", "a", "ab", "ΑΣ", "İ", "ß", "7", "'", "'re", "'ll", "s", "!", "`", "<|endoftext|>", "<|start"),
+    *(" ", "\n", "\t", "\xa0", "\x1c", "\x00", "\u2028"),
+    *("é", "\u0301", "\u0323", "\u1100", "\u1161", "\u11a8", "漢", "😀"),
 ]
 RUNS = st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 1, 2, 3, 50, 301]))
 TEXTS = st.lists(RUNS, max_size=40).map(lambda runs: "".join(piece * n for piece, n in runs))
@@ -45,6 +47,14 @@ def test_joined_leaves_equal_the_encoding_of_the_whole(name, text, leaf_chars):
     assert joined.ids.tolist() == vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_beyond_those_remembered_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_REMEMBERED_WORDS", 2)
+    vocabulary = vocabulary_of(FILES[0])
+    for text in ("one two three four", "four ` five one", ""):
+        assert vocabulary.encode(pa.array([text])).to_pylist() == [vocabulary.encode_one(text).tolist()]
+    assert len(vocabulary.words) <= 3
+
+
 def test_a_join_inside_one_endless_word_encodes_only_a_small_window():
     encode, lengths = vocabulary_of(FILES[0]).encode_one, []
     left, right = "thequickbrownfoxjumps" * 300 + "ov", "erthelazydogandruns" * 300

@@ -2,14 +2,15 @@
 
 Joining facts to filters would test every pair and copy each fact once per match. The table of
 filters is turned into an index instead. Each filter is one bit of a 64-bit *word*, and each listed
-value has the bits of the filters that allow it. A fact takes one lookup per column and word, however
+code has the bits of the filters that allow it. A fact takes one lookup per column and word, however
 long the lists are. Facts are summed per bit pattern, and only those sums are handed out to the
 filters. No filter is collected: the index is a table, and is broadcast only while it is small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,14 +19,12 @@ from quayside.functions.measures import record_count, sums
 from quayside.functions.periods import period, window_start
 from quayside.model import EXPORTS, FLOWS
 from quayside.operators.dimensions import Dimensions
-from quayside.runtime import broadcast_if_small, materialize
+from quayside.runtime import broadcast_if_small, materialize, run_together
 
 FILTERS_PER_WORD = 64
 
-# Each list of the saved filter table, with the fact column that it restricts.
+# Each list of codes in the saved filter table, with the fact column that it restricts.
 SAVED_LISTS = {
-    "year_list": "year",
-    "month_list": "month",
     "countries": "country_code",
     "ufs": "state_code",
     "sections": "section_code",
@@ -35,13 +34,16 @@ SAVED_LISTS = {
     "urfs": "customs_code",
     "ncms": "product_code",
 }
-CALENDAR_LISTS = ("year_list", "month_list")
 PRODUCT_GRAIN_LISTS = ("sections", "sh4", "vias", "fat_agreg", "urfs", "ncms")
 
 
+def _length(name: str) -> str:
+    return f"zeroifnull(array_size({name}))"
+
+
 def restricts(name: str) -> Column:
     """Whether a saved list is in use. A null or empty one allows everything."""
-    return F.coalesce(F.array_size(name) > 0, F.lit(False))
+    return F.expr(f"{_length(name)} > 0")
 
 
 def _selected_flows() -> Column:
@@ -70,28 +72,26 @@ def with_unmatched_flows(totals: DataFrame, filters: DataFrame, *columns: str) -
 
 
 def _numbered(filters: DataFrame) -> DataFrame:
-    """Give each filter its ``word`` and ``bit``, for good. A full range of periods empties its calendar lists."""
-    has_range = F.isnotnull("ym_start") & F.isnotnull("ym_end")
-    calendar = {name: F.when(~has_range, F.col(name)) for name in CALENDAR_LISTS}
-    numbered = filters.withColumns(
-        {"number": F.monotonically_increasing_id(), "flows": _selected_flows(), "has_range": has_range, **calendar}
-    )
-    place = {"word": F.expr(f"number div {FILTERS_PER_WORD}"), "bit": F.expr(f"1L << int(number % {FILTERS_PER_WORD})")}
-    return materialize(numbered.withColumns(place))
+    """Give each filter its ``word`` and ``bit``, for good."""
+    derived = {
+        "word": F.expr(f"number div {FILTERS_PER_WORD}"),
+        "bit": F.expr(f"1L << int(number % {FILTERS_PER_WORD})"),
+        "flows": _selected_flows(),
+        "has_range": F.isnotnull("ym_start") & F.isnotnull("ym_end"),
+    }
+    return materialize(filters.withColumn("number", F.monotonically_increasing_id()).withColumns(derived))
 
 
 def _survey(numbered: DataFrame) -> Row:
-    """How many filters and listed values there are, and the flows and years that any filter can match."""
-    has_range = F.col("has_range")
-    first_year = F.when(has_range, F.floor(F.col("ym_start") / 100)).otherwise(F.array_min("year_list"))
-    last_year = F.when(has_range, F.floor(F.col("ym_end") / 100)).otherwise(F.array_max("year_list"))
-    return numbered.agg(
-        F.count("*").alias("n_filters"),
-        *(F.zeroifnull(F.sum(F.array_size(name))).alias(name) for name in SAVED_LISTS),
-        *(F.bool_or(F.array_contains("flows", flow)).alias(flow) for flow in FLOWS),
-        F.bool_and(has_range | restricts("year_list")).alias("all_name_years"),
-        F.min(first_year).alias("first_year"),
-        F.max(last_year).alias("last_year"),
+    """How large the filters are, which lists they use, and the flows and years that any can match."""
+    n_listed = " + ".join(map(_length, ["year_list", "month_list", *SAVED_LISTS]))
+    return numbered.selectExpr(
+        f"zeroifnull(sum(1 + {n_listed})) AS n_values",
+        *(f"bool_or({_length(name)} > 0) AS {name}" for name in SAVED_LISTS),
+        *(f"bool_or(array_contains(flows, '{flow}')) AS {flow}" for flow in FLOWS),
+        f"bool_and(has_range OR {_length('year_list')} > 0) AS all_name_years",
+        "min(if(has_range, ym_start div 100, array_min(year_list))) AS first_year",
+        "max(if(has_range, ym_end div 100, array_max(year_list))) AS last_year",
     ).first()
 
 
@@ -101,39 +101,52 @@ def _in_reach(survey: Row) -> Column:
     return in_flows & F.col("year").between(survey.first_year, survey.last_year) if survey.all_name_years else in_flows
 
 
-def _bits_of(condition: Column) -> Column:
-    return F.bit_or(F.when(condition, F.col("bit")).otherwise(0))
+def _bits_of_each(conditions: Iterable[str]) -> Column:
+    """Aggregate: an array with the bits of the filters that meet each condition."""
+    return F.array(*(F.expr(f"bit_or(if({condition}, bit, 0))") for condition in conditions))
 
 
-def _with_patterns(facts: DataFrame, dimensions: Dimensions, numbered: DataFrame, survey: Row) -> DataFrame:
-    """A row per fact and word with the ``pattern`` of the filters whose lists it passes, if there are any."""
-    used = [name for name in SAVED_LISTS if survey[name]]
-    words = (
+def _words(numbered: DataFrame) -> DataFrame:
+    """Per word and flow, the filters that select it, that restrict the calendar, and that lack each list."""
+    is_dated = F.col("has_range") | restricts("year_list") | restricts("month_list")
+    return materialize(
         numbered.withColumn("flow", F.explode("flows"))
         .groupBy("word", "flow")
         .agg(
-            F.bit_or("bit").alias("pattern"),
-            _bits_of(F.col("has_range")).alias("ranged"),
-            *(_bits_of(~restricts(name)).alias(f"without_{name}") for name in used),
+            F.bit_or("bit").alias("in_flow"),
+            F.bit_or(F.when(is_dated, F.col("bit"))).alias("dated"),
+            _bits_of_each(f"{_length(name)} = 0" for name in SAVED_LISTS).alias("unrestricted"),
         )
     )
-    rows = dimensions.attach(facts.where(_in_reach(survey)), *(SAVED_LISTS[name] for name in used))
-    rows = rows.join(broadcast_if_small(words, survey.n_filters), "flow")
-    if not used:
-        return rows
-
-    as_text = [F.col(name).cast("array<string>").alias(name) for name in used]
-    lists = numbered.unpivot(["word", "bit"], as_text, "list", "values")
-    entries = lists.select("list", "word", "bit", F.explode("values").alias("value"))
-    index = materialize(entries.groupBy("list", "word", "value").agg(F.bit_or("bit").alias("listed")))
-    for name in used:
-        column = SAVED_LISTS[name]
-        value = F.col("value").try_cast(rows.schema[column].dataType).alias(column)
-        listed = index.where(F.col("list") == name).select("word", value, "listed")
-        passed = F.col("pattern").bitwiseAND(F.zeroifnull("listed").bitwiseOR(F.col(f"without_{name}")))
-        rows = rows.join(broadcast_if_small(listed, survey[name]), ["word", column], "left")
-        rows = rows.withColumn("pattern", passed).drop("listed")
-    return rows.where(F.col("pattern") != 0)
+
+
+def _index(numbered: DataFrame) -> DataFrame:
+    """Per word and code, the filters that have the code in each list. One table serves every column."""
+    return materialize(
+        numbered.select("word", "bit", F.posexplode(F.array(*SAVED_LISTS)).alias("list", "codes"))
+        .withColumn("code", F.explode("codes"))
+        .groupBy("word", "code")
+        .agg(_bits_of_each(f"list = {number}" for number in range(len(SAVED_LISTS))))
+    )
+
+
+def _with_patterns(facts: DataFrame, words: DataFrame, index: DataFrame, used: Sequence[str]) -> DataFrame:
+    """A row per fact and word, with the ``pattern`` of the filters whose flows and ``used`` lists it passes."""
+    rows, passed = facts.join(words, "flow"), ["in_flow"]
+    for number, (name, column) in enumerate(SAVED_LISTS.items()):
+        if name in used:
+            entries = index.toDF(f"{name}_word", f"{name}_code", f"{name}_bits")
+            rows = rows.join(entries, F.expr(f"{name}_word = word AND {name}_code = {column}"), "left")
+            passed.append(f"(zeroifnull({name}_bits[{number}]) | unrestricted[{number}])")
+    return rows.withColumn("pattern", F.expr(" & ".join(passed)))
+
+
+def _in_calendar() -> Column:
+    """Whether a ``period`` passes a filter's range or, without one, its lists of years and months."""
+    in_years = ~restricts("year_list") | F.expr("array_contains(year_list, int(period div 100))")
+    in_months = ~restricts("month_list") | F.expr("array_contains(month_list, period % 100)")
+    in_range = F.col("period").between(F.col("ym_start"), F.col("ym_end"))
+    return F.when(F.col("has_range"), in_range).otherwise(in_years & in_months)
 
 
 def totals_by_filter(
@@ -141,22 +154,27 @@ def totals_by_filter(
 ) -> DataFrame:
     """``n_records`` and the sum of each measure per ``filter_id`` and ``by``, over matching facts.
 
-    Ranges of periods have no bounded list of values, so they are applied to monthly sums instead.
+    A range of periods has no bounded list of values, so the calendar is applied to monthly sums.
     """
     numbered = _numbered(filters)
-    survey = _survey(numbered)
-    month = F.when(F.col("pattern").bitwiseAND(F.col("ranged")) != 0, period()).alias("period")
+    steps = [partial(step, numbered) for step in (_survey, _words, _index)]
+    survey, *tables = run_together(facts.sparkSession, steps)
+    words, index = (broadcast_if_small(table, survey.n_values) for table in tables)
+
+    used = [name for name in SAVED_LISTS if survey[name]]
+    coded = dimensions.attach(facts.where(_in_reach(survey)), *(SAVED_LISTS[name] for name in used))
+    month = F.when(F.expr("(pattern & dated) != 0"), period()).alias("period")
     per_pattern = (
-        _with_patterns(facts, dimensions, numbered, survey)
+        _with_patterns(coded, words, index, used)
         .groupBy("word", "pattern", month, *by)
         .agg(record_count(), *sums(*measures))
     )
     set_bits = F.expr(f"filter(transform(sequence(0, {FILTERS_PER_WORD - 1}), n -> 1L << n), b -> (b & pattern) != 0)")
-    owners = numbered.select("word", "bit", "filter_id", "has_range", "ym_start", "ym_end")
+    owners = numbered.select("word", "bit", "filter_id", "has_range", "ym_start", "ym_end", "year_list", "month_list")
     return (
         per_pattern.withColumn("bit", F.explode(set_bits))
-        .join(broadcast_if_small(owners, survey.n_filters), ["word", "bit"])
-        .where(~F.col("has_range") | F.col("period").between(F.col("ym_start"), F.col("ym_end")))
+        .join(broadcast_if_small(owners, survey.n_values), ["word", "bit"])
+        .where(_in_calendar())
         .groupBy("filter_id", *by)
         .agg(*sums("n_records", *measures))
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.literals import mapped
 from quayside.model import CODE_GROUP, CODE_TABLES, DIMENSIONS, FILE_KEY, expected_files
 from quayside.operators.dimensions import PARENTS, first_lines
-from quayside.operators.polls import POLL_KEY, select_files
+from quayside.operators.polls import POLL_KEY, chosen_polls, poll_headers, select_files
 from quayside.runtime import materialize
 from quayside.sources import landing
 from quayside.sources.versioned import KeyedTable
@@ -49,17 +48,16 @@ class CodeHistory:
 
     def apply(self, polls: DataFrame) -> int:
         """Apply the editions after each file's last applied one, and tell how many there were."""
-        source = landing.PolledFiles(polls)
-        complete = select_files(source.headers(_FILES), _FILES).where("usable")
+        complete = poll_headers(select_files(polls, _FILES)).where("usable")
         marked = complete.join(self.applied.read(), FILE_KEY, "left")
         new = marked.where(F.isnull("last_poll") | (F.col("poll_id") > F.col("last_poll")))
         number = F.row_number().over(Window.partitionBy(FILE_KEY).orderBy("poll_id"))
         editions = materialize(new.select(*POLL_KEY, "polled_at", "last_poll", number.alias("edition")))
         if n_editions := editions.count():
-            with source.blocks(editions, _FILES) as blocks:
-                listed = _members(blocks).join(editions.drop("last_poll"), POLL_KEY)
-                entries = listed.unionByName(self._last_versions(editions), allowMissingColumns=True)
-                self.versions.upsert(_changed_versions(entries, editions))
+            blocks = landing.read_blocks(chosen_polls(select_files(polls, _FILES), editions, n_editions), _FILES)
+            listed = _members(blocks).join(editions.drop("last_poll"), POLL_KEY)
+            entries = listed.unionByName(self._last_versions(editions), allowMissingColumns=True)
+            self.versions.upsert(_changed_versions(entries, editions))
             self.applied.upsert(editions.groupBy(FILE_KEY).agg(F.max("poll_id").alias("last_poll")))
         log.info("applied %d editions of code files", n_editions)
         return n_editions
@@ -81,14 +79,12 @@ class CodeHistory:
 
 def _members(blocks: DataFrame) -> DataFrame:
     """The name and parent that each edition gives each code in its first line."""
-
-    def lines_of(name: str) -> DataFrame:
-        table = CODE_TABLES[name]
-        columns = {"code": table.key, "name": table.key.replace("_code", "_name"), "parent": PARENTS[name]}
-        published = {role: table.columns.get(column) for role, column in columns.items()}
-        return landing.read_columns(blocks.where(F.col("file_name") == table.file_name), published, keep=["poll_id"])
-
-    lines = reduce(DataFrame.union, map(lines_of, DIMENSIONS))
+    published = {"code": {}, "name": {}, "parent": {}}
+    for file_name, dimension in _DIMENSION_OF.items():
+        table = CODE_TABLES[dimension]
+        for role, column in zip(published, (table.key, table.key.replace("_code", "_name"), PARENTS[dimension])):
+            published[role][file_name] = table.columns.get(column)
+    lines = landing.read_by_file(blocks, published)
     return first_lines(lines.where(F.isnotnull("code")), [*POLL_KEY, "code"])
 
 

@@ -180,6 +180,19 @@ def read_columns(
     return split.select(*FILE_KEY, *keep, "line_no", *cells)
 
 
+def read_by_file(blocks: DataFrame, columns: Mapping[str, Mapping[str, str | None]]) -> DataFrame:
+    """Like :func:`read_columns` for polls of unlike files, where each file has its own name for a column."""
+    positions = []
+    for names in columns.values():
+        preferred = mapped("file_name", names).cast("string")
+        name = F.when(F.array_contains("header", preferred), preferred).otherwise(mapped(preferred, _FALLBACK_COLUMNS))
+        positions.append(F.array_position("header", name).cast("int") - 1)
+    lines = _data_lines(blocks, "poll_id", F.array(*positions).alias("positions"), F.size("header").alias("width"))
+    split = lines.withColumn("fields", csv_text.fields_of(F.col("line"), F.col("width")))
+    cells = [csv_text.cell(F.col("fields"), F.get("positions", i)).alias(name) for i, name in enumerate(columns)]
+    return split.select(*POLL_KEY, "line_no", F.inline(F.array(F.struct(*cells))))
+
+
 def read_facts(blocks: DataFrame, grain: Grain) -> DataFrame:
     """The typed rows of one grain, from blocks that are known to be loadable."""
     text = read_columns(blocks.where(F.col("file_group") == grain.group), grain.layout(), keep=["flow"])

@@ -14,26 +14,37 @@ from quayside.operators.reconcile import control_figures
 from quayside.operators.series import export_coverage
 from quayside.runtime import broadcast_if_small, materialize, run_together
 from quayside.sources.ledger import LOCATION, FileLedger
-from quayside.sources.parquet import WriteReport
+from quayside.sources.parquet import WriteReport, read_table
+from quayside.sources.versioned import KeyedTable
 
 _FILE_DETAILS = "file_group string, poll_id bigint, polled_at timestamp, last_modified string, checksum string"
+_TOTALS = "n_records bigint, net_kg double, fob_usd double, stat_qty double"
+_REJECTED = "folder_id bigint, file_name string, copy_id string"
 
 
 class FileStore:
     """Facts and dimensions loaded from published files, the ``ledger`` of those files, and enriched facts.
 
     A row belongs to the file that it came in, whatever its year, and goes when that file is replaced.
+    Copies with a bad line are listed as ``rejected``, so that they are not read again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.ledger = FileLedger(spark, f"{root}/loaded", _FILE_DETAILS)
+        self.rejected = KeyedTable(spark, f"{root}/rejected", _REJECTED, [*FILE_KEY, "copy_id"])
         self._builds = FileLedger(spark, f"{root}/enriched", "built_from int")
 
     def stage_facts(self, facts: DataFrame, grain: Grain) -> WriteReport:
-        """Write the typed rows of whole files, unseen until the ledger records those files."""
-        return self.ledger.stage(grain.group, facts, PARTITION_COLUMNS)
+        """Write the typed rows of whole files, unseen until the ledger records those files.
+
+        Their totals are read back from what was written, so later validations need not scan them again.
+        """
+        written = self.ledger.stage(grain.group, facts, PARTITION_COLUMNS)
+        stored = read_table(self.spark, written.path, facts.schema)
+        self.ledger.stage(f"{grain.group}_totals", stored.groupBy(FILE_KEY).agg(*control_figures(grain)))
+        return written
 
     def stage_codes(self, members: DataFrame, name: str) -> WriteReport:
         """Write a code table's row per ``folder_id`` and code, unseen until the ledger records its files."""
@@ -93,6 +104,10 @@ class FileStore:
         files = self.ledger.read().where(F.col("file_group") == grain.group).select(*LOCATION, "poll_id")
         return files.join(totals, LOCATION, "left").fillna({"n_records": 0}).drop("batch")
 
+    def recorded_totals(self, grain: Grain) -> DataFrame:
+        """The row count and sums of each loaded file that has rows, as they were read back after storing it."""
+        return self.ledger.rows(f"{grain.group}_totals", _TOTALS)
+
     def updated_at(self) -> Column:
         """When the newest stored copy was polled."""
         return self.ledger.read("polled_at").agg(F.max("polled_at")).scalar()
@@ -104,7 +119,7 @@ class FileStore:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no reader needs any more, for a retention job to remove."""
-        return self.ledger.superseded_folders() + self._builds.superseded_folders()
+        return [folder for table in (self.ledger, self.rejected, self._builds) for folder in table.superseded_folders()]
 
     def _codes(self, name: str) -> DataFrame:
         return self.ledger.rows(name, CODE_TABLES[name].schema).drop("file_name")

@@ -2,7 +2,7 @@
 
 All folders go through each stage together. A folder that fails to fetch or load drops out of the
 later stages and does not hold up the others. The work follows the change: a copy that is stored
-already is not hashed, and a new copy with the stored content is not parsed.
+or rejected already is not hashed, and a new copy with the stored content is not parsed.
 """
 
 from __future__ import annotations
@@ -119,6 +119,8 @@ def _update(
         with _timed("load", seconds):
             states = materialize(_with_load(states, select_files(blocks, facts)))
             n_loaded = _store_accepted(store, states.where(F.col("accepted") & F.isnotnull("checksum")), blocks)
+            if not (rejected := states.where(~F.col("loadable")).select(store.rejected.key)).isEmpty():
+                store.rejected.upsert(rejected.distinct())
 
         folders = states.where("is_last_day").select("folder_id", "fetch", "load").distinct()
         if validate:
@@ -147,12 +149,21 @@ def _timed(stage: str, seconds: dict[str, float]) -> Iterator[None]:
 def _with_changed(
     store: FileStore, source: landing.FileSource, wanted: Sequence[SourceFile], states: DataFrame, force: bool
 ) -> DataFrame:
-    """Add the ``checksum`` of each fetched copy that is not the stored one, and whether it has ``changed``."""
+    """Add the ``checksum`` of each fetched copy that is not the stored one, and whether it has ``changed``.
+
+    A day that holds a copy that was rejected before is ``hopeless``, and none of its files is read.
+    """
     stored = store.ledger.read("poll_id", "checksum", "batch")
     stored = stored.withColumnsRenamed({"poll_id": "stored_poll_id", "checksum": "stored_checksum"})
-    states = materialize(landing.with_file_kind(states, wanted).join(stored, FILE_KEY, "left"))
-    is_new = F.col("fetch") & F.isnotnull("poll_id") & (F.lit(force) | ~F.equal_null("poll_id", "stored_poll_id"))
-    checksums = source.checksums(states.where(is_new), wanted)
+    states = materialize(
+        landing.with_file_kind(states, wanted)
+        .withColumn("copy_id", F.col(source.copy_id).cast("string"))
+        .join(stored, FILE_KEY, "left")
+        .join(store.rejected.read().withColumn("hopeless", F.lit(not force)), store.rejected.key, "left")
+        .withColumn("hopeless", F.count_if("hopeless").over(Window.partitionBy("folder_id", "day")) > 0)
+    )
+    is_new = F.isnotnull("poll_id") & (F.lit(force) | ~F.equal_null("poll_id", "stored_poll_id"))
+    checksums = source.checksums(states.where(F.col("fetch") & ~F.col("hopeless") & is_new), wanted)
     changed = F.isnotnull("checksum") & (F.lit(force) | ~F.equal_null("checksum", "stored_checksum"))
     return materialize(states.join(checksums, POLL_KEY, "left").withColumn("changed", changed))
 
@@ -164,7 +175,7 @@ def _with_load(states: DataFrame, fact_blocks: DataFrame) -> DataFrame:
     """
     verdicts = fact_blocks.groupBy(POLL_KEY).agg(landing.is_loadable().alias("loadable"))
     day, in_folder = F.col("day"), Window.partitionBy("folder_id")
-    all_loadable = F.bool_and(F.coalesce("loadable", F.lit(True))).over(Window.partitionBy("folder_id", "day"))
+    all_loadable = F.bool_and(F.coalesce("loadable", ~F.col("hopeless"))).over(Window.partitionBy("folder_id", "day"))
     judged = states.join(verdicts, POLL_KEY, "left").repartition("folder_id")
     return judged.withColumn("load", F.when(F.col("fetch"), all_loadable)).withColumns(
         {
@@ -206,8 +217,8 @@ def _with_validate(
     if not facts:
         return folders.withColumn("validate", F.when(F.col("load"), True))
 
-    stored = reduce(DataFrame.union, map(store.file_totals, dict.fromkeys(file.grain for file in facts)))
-    totals = stored.where(F.col("n_records") > 0).withColumns(
+    stored = reduce(DataFrame.union, map(store.recorded_totals, dict.fromkeys(file.grain for file in facts)))
+    totals = stored.withColumns(
         {
             "dataset": mapped("file_name", {file.file_name: file.dataset for file in facts}),
             "year": mapped("file_name", {file.file_name: file.year for file in facts}),

@@ -9,14 +9,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.filesystem import exists, size_in_bytes
+from quayside.filesystem import size_in_bytes
 from quayside.functions.literals import literal_table
 from quayside.jobs.enrich import ENRICHED_SCHEMAS, write_enriched
 from quayside.model import DIMENSIONS, GRAINS, MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, text_schema
 from quayside.operators import editions, series
 from quayside.operators.dimensions import Dimensions
 from quayside.runtime import run_together
-from quayside.sources.parquet import WriteReport, read_table, read_table_or_empty, write_table
+from quayside.sources.parquet import (
+    WriteReport,
+    last_written,
+    read_table,
+    read_table_or_empty,
+    stored_files,
+    write_table,
+)
 from quayside.sources.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -126,7 +133,7 @@ class Warehouse:
 
     def updated_at(self) -> Column:
         """When any fact or dimension was last written."""
-        return self._stored_files(self._input_paths()).agg(F.max("modificationTime")).scalar()
+        return last_written(self.spark, self._input_paths())
 
     def freshness(self) -> DataFrame:
         """When the tables were last written, and which periods the exports cover."""
@@ -135,13 +142,8 @@ class Warehouse:
     def _input_paths(self) -> list[str]:
         return [*map(self.fact_path, GRAINS), *map(self.dimension_path, DIMENSIONS)]
 
-    def _stored_files(self, tables: Iterable[str]) -> DataFrame:
-        """``path``, ``length`` and ``modificationTime`` of the tables' data files, from the listing."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([table for table in tables if exists(self.spark, table)]).drop("content")
-
     def _fingerprint(self, tables: Iterable[str]) -> str:
         """Changes with every write, because Spark never gives two data files the same name."""
         file = F.xxhash64(F.substring_index("path", "/", -3), "length")
-        n_files, digest = self._stored_files(tables).agg(F.count("*"), F.bit_xor(file)).first()
+        n_files, digest = stored_files(self.spark, tables).agg(F.count("*"), F.bit_xor(file)).first()
         return f"{n_files} files, {digest}"

@@ -34,6 +34,8 @@ class FolderFiles:
     absent. Every line is a block of its own, so nothing is shuffled and no task holds a whole file.
     """
 
+    copy_id = "last_modified"
+
     def __init__(self, spark: SparkSession, path: str, folder_id: int = 0):
         self.spark = spark
         self.path = qualified(spark, path)

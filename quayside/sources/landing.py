@@ -47,6 +47,9 @@ _ABSENT_VALUES = {"CO_PAIS_ISOA3": ""}
 class FileSource(Protocol):
     """Where an update finds published files. ``chosen`` is a materialized list of polls."""
 
+    # The column of a poll's header that stays the same only while its content does.
+    copy_id: str
+
     def headers(self, files: Sequence[SourceFile]) -> DataFrame:
         """The :func:`poll_headers` of at least ``files``."""
 
@@ -60,6 +63,8 @@ class FileSource(Protocol):
 class PolledFiles:
     """Published files as the rows of a table of polls."""
 
+    copy_id = "poll_id"
+
     def __init__(self, polls: DataFrame):
         self.polls = polls
 

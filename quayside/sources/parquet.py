@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,6 +75,16 @@ def read_partitions(spark: SparkSession, path: str, folders: Sequence[str], sche
     return spark.read.schema(fields).option("basePath", path).parquet(*folders).select(*fields.names)
 
 
+def stored_files(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the tables' data files, from the listing."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([table for table in tables if exists(spark, table)]).drop("content")
+
+
+def last_written(spark: SparkSession, tables: Iterable[str]) -> Column:
+    return stored_files(spark, tables).agg(F.max("modificationTime")).scalar()
+
+
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, as a stream in batches of bounded size."""
     max_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

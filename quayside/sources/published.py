@@ -12,9 +12,8 @@ from pyspark.sql.types import StructField, StructType
 from quayside.filesystem import size_in_bytes
 from quayside.model import CODE_TABLES, CONTROL_COLUMNS, MUNICIPAL, PRODUCT, Grain, text_schema
 from quayside.operators.dimensions import Dimensions, build_dimension
-from quayside.operators.polls import last_arrival
 from quayside.sources.landing import POLL_SCHEMA
-from quayside.sources.parquet import read_inbox
+from quayside.sources.parquet import last_written, read_inbox
 
 # Code tables that are stored on their own.
 _OWN_TABLES = {
@@ -76,10 +75,6 @@ class PublishedTables:
         """Polls of folders that hold every raw file of the star schema."""
         return self._read("release_files", POLL_SCHEMA, {})
 
-    def updated_at(self) -> Column:
-        """When the newest complete poll was made."""
-        return last_arrival(self.polls).scalar()
-
     @cached_property
     def saved_filters(self) -> DataFrame:
         """Analysts' dashboard selections."""
@@ -89,6 +84,11 @@ class PublishedTables:
     def dimensions(self) -> Dimensions:
         return Dimensions(lambda name: build_dimension(name, self.code_lines), self._code_bytes)
 
+    def updated_at(self) -> Column:
+        """When any fact or code table was last written."""
+        tables = ("trade_lines", "trade_municipal", _SHARED_TABLE, *_OWN_TABLES.values())
+        return last_written(self.spark, map(self._path, tables))
+
     def code_lines(self, name: str) -> DataFrame:
         """Every line of a code table with its ``line_no``, repeated and null codes included."""
         columns = CODE_TABLES[name].columns

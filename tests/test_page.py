@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside import Dashboard, PublishedTables, TradeFilter, write_page
 from quayside.dashboard import MARKET_RANKINGS, PRODUCT_RANKINGS
-from quayside.operators import customs, headline, rankings
+from quayside.operators import customs, headline, rankings, series
 from quayside.plans import panels
 from tests.tables import assert_rows, tuples
 
@@ -21,7 +21,7 @@ def test_every_stored_panel_equals_its_single_query(spark, folders, tmp_path, na
     page = Dashboard(tables, selection)
     leaders, places = page.top({**PRODUCT_RANKINGS, **MARKET_RANKINGS}), page.top_municipalities()
     expected = {
-        "freshness": panels.data_freshness(spark, tables.folder),
+        "freshness": series.freshness(tables.lines, tables.updated_at()),
         "filter_options": panels.filter_options(spark, tables.folder),
         "office_options": panels.customs_labels(spark, tables.folder),
         "product_options": panels.traded_products(spark, tables.folder),

@@ -1,6 +1,7 @@
 """Keeping a file store current. All file contents, the corrupt ones too, are made up."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -42,6 +43,20 @@ def polls(publish):
     return lambda *later: publish(landing_files=[*SOUND_FOLDER, *later]).polls
 
 
+@pytest.fixture
+def hashed(monkeypatch):
+    """The id of every poll that gets hashed."""
+    poll_ids, checksums = [], PolledFiles.checksums
+
+    def watched(*arguments):
+        found = checksums(*arguments)
+        poll_ids.extend(row.poll_id for row in found.collect())
+        return found
+
+    monkeypatch.setattr(PolledFiles, "checksums", watched)
+    return poll_ids
+
+
 def assert_values(store, *values):
     assert_rows(store.lines.select("fob_usd"), [(float(value),) for value in values])
 
@@ -65,15 +80,7 @@ def test_a_second_update_changes_nothing_unless_forced(store, polls):
 @pytest.mark.parametrize(
     "update", [partial(run_update, groups=["ncm"], years=[2025], skip_validation=True), update_facts]
 )
-def test_only_polls_that_are_new_to_the_store_are_hashed(store, polls, monkeypatch, update):
-    hashed, checksums = [], PolledFiles.checksums
-
-    def watched(*arguments):
-        found = checksums(*arguments)
-        hashed.extend(row.poll_id for row in found.collect())
-        return found
-
-    monkeypatch.setattr(PolledFiles, "checksums", watched)
+def test_only_polls_that_are_new_to_the_store_are_hashed(store, polls, hashed, update):
     later = poll(7, EXPORTS, facts(1, 2), "b")
     for history in (polls(), polls(later), polls(later)):
         update(store, history)
@@ -97,10 +104,14 @@ def test_an_update_replaces_changed_files_and_validates_what_it_stored(store, po
     assert_rows(named.select("fob_usd", "country_name", "bloc_name", "mode_name"), expected)
 
 
-def test_a_folder_with_one_bad_file_loads_none_of_them(store, polls):
-    report = run_update(store, polls(poll(7, EXPORTS, facts("five"), "b")), **ONE_YEAR)
-    assert_rows(report.stages, [(1, "fetch", True), (1, "load", False)])
-    assert not listing(store.root)
+def test_a_folder_with_one_bad_file_loads_none_of_them_and_is_not_read_again_until_it_changes(store, polls, hashed):
+    bad = poll(7, EXPORTS, facts("five"), "b")
+    for _ in range(2):
+        report = run_update(store, polls(bad), **ONE_YEAR)
+        assert_rows(report.stages, [(1, "fetch", True), (1, "load", False)])
+        assert {path.parent for path in listing(store.root)} == {Path(store.rejected.path, "version=0")}
+    assert sorted(hashed) == [2, 5, 6, 7]
+    assert run_update(store, polls(bad, poll(8, EXPORTS, facts(1, 2), "b")), **ONE_YEAR).ok
 
 
 def test_a_claim_counts_only_in_the_files_own_control_file(store, polls):

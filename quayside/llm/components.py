@@ -1,4 +1,4 @@
-"""Connected components of a table of links, in rounds that never gather a component in one task.
+"""Connected components of a table of links, in passes that never gather a component in one task.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Links always point
 from the larger ``node`` to the smaller ``root``.

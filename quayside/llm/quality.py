@@ -23,8 +23,8 @@ from quayside.llm.linear import Presence, minimize, sigmoid
 N_FEATURES = 1 << 20
 STEM_BYTES = (4, 6)
 MAX_EXAMPLES = 10_000
-FEATURES_PER_ROUND = 150
-ROUNDS = 6
+FEATURES_PER_PASS = 150
+PASSES = 6
 
 # A share gives one feature for each of these steps that it exceeds.
 SHARE_STEPS = (0.01, 0.02, 0.04, 0.06, 0.09, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
@@ -107,18 +107,18 @@ def _slopes(scores: np.ndarray, raw: np.ndarray, levels: np.ndarray) -> tuple[np
 
 
 def fit_examples(examples: Presence, ratings: np.ndarray, l1: float) -> QualityModel:
-    """Maximize the L1-penalized likelihood, admitting in each round the features that would help most."""
+    """Maximize the L1-penalized likelihood, admitting in each pass the features that would help most."""
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, int), np.empty(0))
     n_cuts, spread = len(grades) - 1, np.sqrt(examples.transposed_times(np.ones(len(levels))) + 1)
     raw = minimize(lambda point: _slopes(np.zeros(len(levels)), point, levels)[1], np.zeros(n_cuts))
     weights, scores = np.zeros(N_FEATURES), np.zeros(len(levels))
-    for _ in range(ROUNDS):
+    for _ in range(PASSES):
         pull = np.abs(examples.transposed_times(_slopes(scores, raw, levels)[0]))
         promise = np.where(weights == 0, (pull - l1) / spread, 0)
         newcomers = np.flatnonzero(promise > 0)
-        newcomers = newcomers[np.argsort(-promise[newcomers], kind="stable")[:FEATURES_PER_ROUND]]
+        newcomers = newcomers[np.argsort(-promise[newcomers], kind="stable")[:FEATURES_PER_PASS]]
         active = np.union1d(np.flatnonzero(weights), newcomers)
         chosen = examples.only(active)
 

@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return unchanged rows with all their columns. Each operator's docstring says how it
-treats nulls, repeated rows and empty tables.
+All stages read texts of any length whole, look only at ``doc_id`` and ``text``, and turn an empty
+table into an empty one. All but the last return unchanged rows with all their columns, whatever those
+are named and wherever they are null.
 """
 
 from __future__ import annotations
@@ -20,27 +21,43 @@ from quayside.sources.parquet import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a model of the folder's labelled documents finds more likely clean than junk or toxic."""
+    """Keep what a model of the folder's labelled documents finds more likely clean than junk or toxic.
+
+    Null and blank texts go, and an even chance stays. Repeated rows share their verdict, whatever their id.
+    """
     return keep_good_documents(docs, quality_model(spark, sf_dir), min_grade=CLEAN)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the one with the smallest id."""
+    """Of texts that differ only in white space, keep the one with the smallest id.
+
+    A null text is empty and a null id ranks last. Of repeated or tied rows, exactly one stays.
+    """
     return DigestIndex(spark, new_folder(spark, "digest-index")).deduplicate(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that fingerprints of 3-word shingles link within 2 bits."""
+    """Keep the smallest id of each group that fingerprints of 3-word shingles link within 2 bits.
+
+    Null and blank texts share the fingerprint 0, and a null id ranks last. Of repeated or tied rows,
+    exactly one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that overlaps the folder's benchmark."""
+    """Drop every document that overlaps the folder's benchmark.
+
+    Null and empty texts stay. Each row is judged by its own text, even if its id is null or repeated.
+    """
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, their number, and a digest of the text that they decode to."""
+    """Each document's token ids, their number, and a digest of the text that they decode to.
+
+    A null or empty text has no tokens. Null ids and repeated rows each keep their row.
+    """
     encoded = word_codec(spark).encode(docs, decode=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))

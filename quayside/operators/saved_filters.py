@@ -82,7 +82,7 @@ def _numbered(filters: DataFrame) -> DataFrame:
     return materialize(filters.withColumn("number", F.monotonically_increasing_id()).withColumns(derived))
 
 
-def _survey(numbered: DataFrame) -> Row:
+def _profile(numbered: DataFrame) -> Row:
     """How large the filters are, which lists they use, and the flows and years that any can match."""
     n_listed = " + ".join(map(_length, ["year_list", "month_list", *SAVED_LISTS]))
     return numbered.selectExpr(
@@ -95,10 +95,11 @@ def _survey(numbered: DataFrame) -> Row:
     ).first()
 
 
-def _in_reach(survey: Row) -> Column:
+def _in_reach(profile: Row) -> Column:
     """A plain condition on flow and year, so that partitions that no filter wants are not read."""
-    in_flows = F.col("flow").isin([flow for flow in FLOWS if survey[flow]])
-    return in_flows & F.col("year").between(survey.first_year, survey.last_year) if survey.all_name_years else in_flows
+    in_flows = F.col("flow").isin([flow for flow in FLOWS if profile[flow]])
+    in_years = F.col("year").between(profile.first_year, profile.last_year)
+    return in_flows & in_years if profile.all_name_years else in_flows
 
 
 def _bits_of_each(conditions: Iterable[str]) -> Column:
@@ -157,12 +158,12 @@ def totals_by_filter(
     A range of periods has no bounded list of values, so the calendar is applied to monthly sums.
     """
     numbered = _numbered(filters)
-    steps = [partial(step, numbered) for step in (_survey, _words, _index)]
-    survey, *tables = run_together(facts.sparkSession, steps)
-    words, index = (broadcast_if_small(table, survey.n_values) for table in tables)
+    steps = [partial(step, numbered) for step in (_profile, _words, _index)]
+    profile, *tables = run_together(facts.sparkSession, steps)
+    words, index = (broadcast_if_small(table, profile.n_values) for table in tables)
 
-    used = [name for name in SAVED_LISTS if survey[name]]
-    coded = dimensions.attach(facts.where(_in_reach(survey)), *(SAVED_LISTS[name] for name in used))
+    used = [name for name in SAVED_LISTS if profile[name]]
+    coded = dimensions.attach(facts.where(_in_reach(profile)), *(SAVED_LISTS[name] for name in used))
     month = F.when(F.expr("(pattern & dated) != 0"), period()).alias("period")
     per_pattern = (
         _with_patterns(coded, words, index, used)
@@ -173,7 +174,7 @@ def totals_by_filter(
     owners = numbered.select("word", "bit", "filter_id", "has_range", "ym_start", "ym_end", "year_list", "month_list")
     return (
         per_pattern.withColumn("bit", F.explode(set_bits))
-        .join(broadcast_if_small(owners, survey.n_values), ["word", "bit"])
+        .join(broadcast_if_small(owners, profile.n_values), ["word", "bit"])
         .where(_in_calendar())
         .groupBy("filter_id", *by)
         .agg(*sums("n_records", *measures))

@@ -41,23 +41,23 @@ class FolderFiles:
         self.path = qualified(spark, path)
         self.folder_id = folder_id
         self._listed: dict[str, Row] = {}
-        self._surveys: dict[str, Row] = {}
+        self._profiles: dict[str, Row] = {}
 
     def headers(self, files: Sequence[SourceFile]) -> DataFrame:
         """Poll the folder now."""
-        self._listed, self._surveys = self._list(files) if exists(self.spark, self.path) else {}, {}
+        self._listed, self._profiles = self._list(files) if exists(self.spark, self.path) else {}, {}
         now = time.time_ns() // 1000
         polls = [(self.folder_id, name, now, file.stamp, True, True) for name, file in self._listed.items()]
         schema = f"{_POLL}, last_modified string, available boolean, usable boolean"
         return literal_table(self.spark, polls, schema).withColumn("polled_at", F.timestamp_micros("poll_id"))
 
     def checksums(self, chosen: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
-        polls = self._survey_all(chosen, files)
-        rows = [(self.folder_id, name, poll_id, self._surveys[name].checksum) for name, poll_id in polls]
+        polls = self._profile_all(chosen, files)
+        rows = [(self.folder_id, name, poll_id, self._profiles[name].checksum) for name, poll_id in polls]
         return literal_table(self.spark, rows, f"{_POLL}, checksum string")
 
     def blocks(self, chosen: DataFrame, files: Sequence[SourceFile]) -> AbstractContextManager[DataFrame]:
-        parts = [self._blocks_of(name, poll_id) for name, poll_id in self._survey_all(chosen, files)]
+        parts = [self._blocks_of(name, poll_id) for name, poll_id in self._profile_all(chosen, files)]
         return nullcontext(reduce(DataFrame.union, parts, empty_table(self.spark, _BLOCKS)))
 
     def _list(self, files: Sequence[SourceFile]) -> dict[str, Row]:
@@ -85,16 +85,19 @@ class FolderFiles:
         position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << 33)
         return text.select(position.alias("position"), line.alias("line")).where(F.length("line") > 0)
 
-    def _survey_all(self, chosen: DataFrame, files: Sequence[SourceFile]) -> list[Row]:
-        """The name and poll of each chosen file that is there, all of them surveyed."""
+    def _profile_all(self, chosen: DataFrame, files: Sequence[SourceFile]) -> list[Row]:
+        """The name and poll of each chosen file that is there, all of them profiled."""
         polls = chosen.where(F.col("file_name").isin(list(self._listed))).select("file_name", "poll_id").collect()
-        names = sorted({name for name, _ in polls} - self._surveys.keys())
-        surveys = run_together(self.spark, [partial(self._survey, name, files) for name in names])
-        self._surveys.update(zip(names, surveys))
+        names = sorted({name for name, _ in polls} - self._profiles.keys())
+        profiles = run_together(self.spark, [partial(self._profile, name, files) for name in names])
+        self._profiles.update(zip(names, profiles))
         return polls
 
-    def _survey(self, name: str, files: Sequence[SourceFile]) -> Row:
-        """A file's header, checksum and encoding. One accent in the last line decides, so it is scanned in full."""
+    def _profile(self, name: str, files: Sequence[SourceFile]) -> Row:
+        """A file's header, checksum and encoding. One accent in the last line decides, so it is scanned in full.
+
+        The checksum also depends on where the splits fall, which at worst reloads a touched file.
+        """
         lines = self._lines(name)
         first_line = F.lit(next((bytes(row.line) for row in lines.take(1)), b""))
         has_latin = F.bool_or(~F.is_valid_utf8(F.col("line").cast("string")))
@@ -108,12 +111,12 @@ class FolderFiles:
         return landing.with_file_kind(figures, files).withColumn("pattern", landing.bad_line_pattern()).first()
 
     def _blocks_of(self, name: str, poll_id: int) -> DataFrame:
-        survey, lines, line = self._surveys[name], self._lines(name), F.col("line")
+        profile, lines, line = self._profiles[name], self._lines(name), F.col("line")
         # A header that comes more often than once a piece is among the data, where it is a bad line.
-        if survey.n_headers <= self._listed[name].n_pieces:
-            lines = lines.where(line != F.lit(bytes(survey.first_line)))
-        text = line.cast("string") if survey.encoding == "utf-8" else F.decode(line, "ISO-8859-1")
-        values: dict[str, Column | object] = survey.asDict() | {
+        if profile.n_headers <= self._listed[name].n_pieces:
+            lines = lines.where(line != F.lit(bytes(profile.first_line)))
+        text = line.cast("string") if profile.encoding == "utf-8" else F.decode(line, "ISO-8859-1")
+        values: dict[str, Column | object] = profile.asDict() | {
             "folder_id": self.folder_id,
             "poll_id": poll_id,
             "block_no": F.col("position"),

@@ -30,16 +30,19 @@ def _text(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
 
 
-def join_decisions(docs: DataFrame, decisions: DataFrame, how: str, n_values: int | None = None) -> DataFrame:
+def join_decisions(
+    docs: DataFrame, decisions: DataFrame, how: str, n_values: int | None = None, *, keyed: bool = False
+) -> DataFrame:
     """Join documents to materialized, distinct ``decisions`` about single rows, without sorting texts.
 
     Few decisions are broadcast. Those that hold lists must give the total length as ``n_values``.
+    Documents that are ``keyed`` have their ``text_key`` in place of their text.
     """
     n_values = decisions.count() if n_values is None else n_values
     named = decisions.withColumnsRenamed({"doc_id": "decided_id", "text_key": "decided_key"})
     named = named.hint("broadcast" if n_values <= runtime.MAX_BROADCAST_ROWS else "shuffle_hash")
-    same_row = docs["doc_id"].eqNullSafe(named["decided_id"]) & (F.xxhash64(_text(docs)) == named["decided_key"])
-    return docs.join(named, same_row, how)
+    text_key = docs["text_key"] if keyed else F.xxhash64(_text(docs))
+    return docs.join(named, docs["doc_id"].eqNullSafe(named["decided_id"]) & (text_key == named["decided_key"]), how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import ROW, join_decisions, keyed_texts, texts, without
+from quayside.llm.corpus import ROW, join_decisions, keyed_texts, without
 from quayside.llm.joins import lookup
 from quayside.runtime import materialize
 
@@ -140,7 +140,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         )
     )
     n_values = found.agg(F.sum(F.size("items") + 1)).first()[0] or 0
-    return join_decisions(texts(docs), found, "left", n_values).select(
+    return join_decisions(keyed_texts(docs).select(*ROW), found, "left", n_values, keyed=True).select(
         "doc_id",
         F.col("n_covered").isNotNull().alias("contaminated"),
         F.coalesce("n_covered", F.lit(0)).cast("long").alias("n_overlap_tokens"),

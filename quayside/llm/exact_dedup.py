@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.filesystem import glob, qualified
 from quayside.llm.corpus import ROW, WHITE_SPACE, keyed_texts, one_per_group
 from quayside.llm.joins import lookup
-from quayside.runtime import materialize
+from quayside.runtime import materialize, session_setting
 
 
 def text_digest(text: Column) -> Column:
@@ -89,3 +89,18 @@ class DigestIndex:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """:meth:`add` a delivery and return one unchanged row, with all columns, for each text that stays."""
         return one_per_group(docs, self.add(docs), "text_sha256")
+
+    def compact(self, path: str, n_buckets: int | None = None) -> DigestIndex:
+        """Copy the index to a new ``path`` with one sorted file per bucket, leaving this one as it is.
+
+        Every delivery adds a file to each bucket, which compacting merges without a shuffle. An
+        index that has outgrown its buckets is dealt out anew by giving a larger ``n_buckets``.
+        """
+        if glob(self.spark, f"{path}/buckets-*"):
+            raise FileExistsError(f"{path} already holds an index")
+        compacted = DigestIndex(self.spark, path, n_buckets or self.n_buckets)
+        # Without a join to serve, Spark would read the files in splits rather than bucket by bucket.
+        by_bucket = session_setting(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+        with by_bucket, self.table() as source, compacted.table() as target:
+            self.spark.table(source).repartition(compacted.n_buckets, "digest").write.insertInto(target)
+        return compacted

@@ -43,6 +43,19 @@ def test_the_index_is_merge_joined_without_being_shuffled(table, index, plan_of)
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("n_buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_the_same_verdicts(table, index, tmp_path, n_buckets):
+    for first in (0, 40):
+        index.add(table([(n, f"text {n}") for n in range(first, first + 50)]))
+    compacted = index.compact(str(tmp_path / "compacted"), n_buckets)
+    files = [pq.read_table(path)["digest"].to_pylist() for path in (tmp_path / "compacted").rglob("*.parquet")]
+    assert len(files) == (n_buckets or 3) and sum(map(len, files)) == 90 and all(file == sorted(file) for file in files)
+    later = table([(100 + n, f"text {n}") for n in range(91)])
+    assert_rows(compacted.add(later).select("keep_id"), [(n,) for n in (*range(90), 190)])
+    with pytest.raises(FileExistsError):
+        index.compact(str(tmp_path / "compacted"))
+
+
 def test_one_unchanged_row_stays_even_of_repeated_ids(table, index, join_plan):
     docs = table(
         [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (2, "c"), (None, "d"), (None, "d"), (3, None), (3, "")]

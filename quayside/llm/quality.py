@@ -26,6 +26,10 @@ MAX_EXAMPLES = 10_000
 FEATURES_PER_PASS = 150
 PASSES = 6
 
+# A feature with this much evidence pays the plain penalty, and none pays less than this share of it.
+PLAIN_EVIDENCE = 5.0
+MIN_PENALTY_SHARE = 0.1
+
 # A share gives one feature for each of these steps that it exceeds.
 SHARE_STEPS = (0.01, 0.02, 0.04, 0.06, 0.09, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 SENTENCE_MARKS = ".,;:?'\"()-"
@@ -106,17 +110,35 @@ def _slopes(scores: np.ndarray, raw: np.ndarray, levels: np.ndarray) -> tuple[np
     return -(by_lower + by_upper), np.cumsum(by_cut) * np.append(-np.exp(raw[:-1]), 1)
 
 
+def evidence(examples: Presence, levels: np.ndarray) -> np.ndarray:
+    """For each feature, the log-likelihood that knowing it alone adds to knowing how common each level is."""
+
+    def log_likelihood(counts: np.ndarray) -> np.ndarray:
+        return (counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
+
+    totals = np.bincount(levels)[:, None]
+    present = np.array([examples.transposed_times(levels == level) for level in range(len(totals))])
+    seen, gain = present.any(axis=0), np.zeros(examples.n_columns)
+    gain[seen] = log_likelihood(present[:, seen]) + log_likelihood(totals - present[:, seen]) - log_likelihood(totals)
+    return gain
+
+
 def fit_examples(examples: Presence, ratings: np.ndarray, l1: float) -> QualityModel:
-    """Maximize the L1-penalized likelihood, admitting in each pass the features that would help most."""
+    """Maximize the L1-penalized likelihood, admitting in each pass the features that would help most.
+
+    The penalty is adaptive (Zou 2006): it falls as a feature's own :func:`evidence` grows. So a rare but
+    telling word, such as an insult, gets its full weight, and words that agree by chance get none.
+    """
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, int), np.empty(0))
     n_cuts, spread = len(grades) - 1, np.sqrt(examples.transposed_times(np.ones(len(levels))) + 1)
     raw = minimize(lambda point: _slopes(np.zeros(len(levels)), point, levels)[1], np.zeros(n_cuts))
     weights, scores = np.zeros(N_FEATURES), np.zeros(len(levels))
+    penalties = l1 * np.maximum(PLAIN_EVIDENCE / np.maximum(evidence(examples, levels), 1e-3), MIN_PENALTY_SHARE)
     for _ in range(PASSES):
         pull = np.abs(examples.transposed_times(_slopes(scores, raw, levels)[0]))
-        promise = np.where(weights == 0, (pull - l1) / spread, 0)
+        promise = np.where(weights == 0, (pull - penalties) / spread, 0)
         newcomers = np.flatnonzero(promise > 0)
         newcomers = newcomers[np.argsort(-promise[newcomers], kind="stable")[:FEATURES_PER_PASS]]
         active = np.union1d(np.flatnonzero(weights), newcomers)
@@ -126,7 +148,7 @@ def fit_examples(examples: Presence, ratings: np.ndarray, l1: float) -> QualityM
             by_score, by_raw = _slopes(chosen.times(point[n_cuts:]), point[:n_cuts], levels)
             return np.append(by_raw, chosen.transposed_times(by_score))
 
-        penalty = np.repeat([0, l1], [n_cuts, len(active)])
+        penalty = np.append(np.zeros(n_cuts), penalties[active])
         raw, weights[active] = np.split(minimize(gradient, np.append(raw, weights[active]), penalty), [n_cuts])
         scores = chosen.times(weights[active])
     return QualityModel(grades, _thresholds(raw), np.flatnonzero(weights), weights[weights != 0])

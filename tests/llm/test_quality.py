@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.linear import Presence
-from quayside.llm.quality import N_FEATURES, fit_examples, fit_quality, grade_documents, keep_good_documents
+from quayside.llm.quality import N_FEATURES, evidence, fit_examples, fit_quality, grade_documents, keep_good_documents
 from tests.tables import assert_rows, tuples
 
 RATINGS = "doc_id bigint, grade double"
@@ -20,6 +20,22 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert np.allclose(model.weights, weights, atol=0.1) and np.allclose(model.thresholds, thresholds, atol=0.1)
 
 
+def test_evidence_is_the_information_that_a_feature_gives_about_the_grade():
+    telling, unrelated, everywhere = range(3)
+    features = [[telling, unrelated, everywhere], [telling, everywhere], [unrelated, everywhere], [everywhere]]
+    assert np.allclose(evidence(Presence.of(features, 4), np.array([0, 0, 1, 1])), [4 * np.log(2), 0, 0, 0])
+
+
+def test_a_few_hundred_labels_catch_most_toxic_documents(spark):
+    docs, labels = (
+        queries.table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", name) for name in ("documents", "labels")
+    )
+    training, held_out = (queries.graded(labels).where(f"doc_id % 8 {test} 0") for test in ("=", "!="))
+    judged = grade_documents(docs.join(held_out, "doc_id"), fit_quality(docs, training), queries.CLEAN)
+    kept = dict(tuples(judged.join(held_out, "doc_id").groupBy("grade").agg(F.avg(F.col("keep").cast("int")))))
+    assert kept[queries.JUNK] < 0.02 and kept[queries.TOXIC] < 0.45 and kept[queries.CLEAN] > 0.98
+
+
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
     docs, labels = (
         queries.table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", name) for name in ("documents", "labels")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, SLICE_ROWS).columns))
 
 
-def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that ``function`` yields for the values of each row, moved in small Arrow batches."""
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``function`` yields for the stream of each task's rows, moved in small Arrow batches."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(results: list[tuple]) -> pa.RecordBatch:
@@ -42,14 +42,18 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for row in rows_of(batches):
-            for result in function(*row):
-                held.append(result)
-                size += sum(len(value) for value in result if isinstance(value, (str, bytes)))
-                if len(held) == SLICE_ROWS or size >= SLICE_BYTES:
-                    yield as_batch(held)
-                    held, size = [], 0
+        for result in function(rows_of(batches)):
+            held.append(result)
+            size += sum(len(value) for value in result if isinstance(value, (str, bytes)))
+            if len(held) == SLICE_ROWS or size >= SLICE_BYTES:
+                yield as_batch(held)
+                held, size = [], 0
         if held:
             yield as_batch(held)
 
     return rows.mapInArrow(apply, schema)
+
+
+def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``function`` yields for the values of each row."""
+    return map_rows(rows, lambda stream: chain.from_iterable(starmap(function, stream)), schema)

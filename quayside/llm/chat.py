@@ -8,19 +8,24 @@ at any turn. Every other text is a plain message.
 
 Each message, call and result is a *step*. A transcript puts the calls of a message after it, each
 after the calls that it depends on and directly before its own result.
+
+Calls and results are hash-joined by identifier. A conversation that fits one part is shuffled once and
+joined within its task. A longer one is joined across tasks, so that none of them holds it whole.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import flat_map
+from quayside.llm.batches import flat_map, map_rows
 from quayside.llm.joins import lookup
 from quayside.llm.json_values import canonical, check_schema, read_object, violations
 from quayside.runtime import materialize
@@ -32,6 +37,10 @@ STEPS = (
     "conv_id bigint, turn bigint, tie bigint, "
     "step int, kind string, call_id string, needs array<string>, problems array<string>, json string"
 )
+TRANSCRIPTS = (
+    "conv_id bigint, part array<bigint>, "
+    "n_steps int, n_calls int, n_answered int, problems array<string>, valid boolean, transcript string"
+)
 
 
 class Step(NamedTuple):
@@ -175,35 +184,67 @@ def ordered_steps(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     return placed.union(_steps(rows.where(~may_use_tools), tools).select(*placed.columns))
 
 
-def format_conversations(
-    log: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Each conversation as canonical JSON, with arguments checked against the JSON Schemas in ``tools``.
+def _link_problems(step: Step, place: tuple, calls: Mapping[str, tuple], results: Mapping[str, tuple]) -> Iterator[str]:
+    """What is wrong with a step, given the place of each identifier's first call and first result."""
+    if step.kind == "result":
+        if step.call_id not in calls:
+            yield "orphan_result"
+        elif results[step.call_id] != place:
+            yield "duplicate_result"
+    elif step.kind == "call" and step.call_id is None:
+        yield "missing_call_id"
+    elif step.kind == "call":
+        if calls[step.call_id] != place:
+            yield "duplicate_call_id"
+        if step.call_id not in results:
+            yield "unanswered_call"
+        if any(needed not in calls or calls[needed] > place for needed in step.needs):
+            yield "unmet_dependency"
 
-    Returns ``conv_id``, ``part``, ``n_steps``, ``n_calls``, ``n_answered``, the distinct ``problems``,
-    ``valid`` and the ``transcript``. Nothing is dropped for being wrong: a result without a call, or
-    a second one, stays at its own turn. So that no task holds an endless conversation, one row covers
-    ``turns_per_part`` turn numbers, and less where more rows than that share them. Sorting a
-    conversation's rows by ``part`` gives its steps in order.
 
-    A null text is empty, texts of any length stay whole, and a null role is reported as unknown.
-    Null turns come last, rows of one turn are ordered by a hash of their content, and rows that
-    repeat all four columns count once. Null ids form one conversation. Other columns are ignored,
-    and an empty table gives an empty result.
-    """
-    for schema in tools.values():
-        check_schema(schema)
-    role, text = F.col("role").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
-    rows = log.select(
-        F.col("conv_id").cast("long"), turn.alias("turn"), F.xxhash64(role, text).alias("tie"), role, text.alias("text")
-    )
+def transcript_of(rows: Iterable[tuple], tools: Mapping[str, Mapping]) -> tuple:
+    """The counts, problems, validity and JSON of one conversation's sorted rows of turn, tie, role and text."""
+    steps = {(turn, tie, step.step): step for turn, tie, role, text in rows for step in steps_of(role, text, tools)}
+    calls, results = {}, {}
+    for place, step in steps.items():
+        if step.call_id is not None:
+            (calls if step.kind == "call" else results).setdefault(step.call_id, place)
+    moved = {results[name]: (turn, tie, step + 1) for name, (turn, tie, step) in calls.items() if name in results}
+    problems = set()
+    for place, step in steps.items():
+        problems.update(step.problems, _link_problems(step, place, calls, results))
+    messages = ",".join(steps[place].json for place in sorted(steps, key=lambda place: moved.get(place, place)))
+    n_calls = sum(step.kind == "call" for step in steps.values())
+    return len(steps), n_calls, len(moved), sorted(problems), not problems, f'{{"messages":[{messages}]}}'
+
+
+def _part_number(turn: Column, turns_per_part: int) -> Column:
+    return F.floor(turn / turns_per_part).alias("number")
+
+
+def _with_ties(rows: DataFrame) -> DataFrame:
+    return rows.select("conv_id", "turn", F.xxhash64("role", "text").alias("tie"), "role", "text")
+
+
+def format_within_tasks(rows: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int) -> DataFrame:
+    """Transcripts of conversations that fit one part. A task streams its rows and holds one at a time."""
+
+    def transcripts(sorted_rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (number, conv_id), own in groupby(sorted_rows, itemgetter(0, 1)):
+            yield conv_id, [number], *transcript_of((row[2:] for row in own), tools)
+
+    together = _with_ties(rows.repartition("conv_id")).sortWithinPartitions("conv_id", "turn", "tie")
+    return map_rows(together.select(_part_number(F.col("turn"), turns_per_part), "*"), transcripts, TRANSCRIPTS)
+
+
+def format_across_tasks(rows: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int) -> DataFrame:
+    """Transcripts of conversations of any length, whose steps are linked first and then gathered part by part."""
 
     def stretch(turn: str) -> Column:
-        return F.struct("conv_id", F.floor(F.col(turn) / turns_per_part).alias("number")).alias("stretch")
+        return F.struct("conv_id", _part_number(F.col(turn), turns_per_part)).alias("stretch")
 
     crowded = rows.groupBy(stretch("turn")).count().where(F.col("count") > turns_per_part)
-    steps = ordered_steps(rows, tools).select("*", stretch("place.turn"))
+    steps = ordered_steps(_with_ties(rows), tools).select("*", stretch("place.turn"))
     steps = lookup(steps, crowded, ["stretch"], spread=["place"], weight="count")
     # Ties are uniform hashes, so equal ranges of them cut a crowded turn evenly and keep its order.
     lane = F.floor((F.col("place.tie") / 2.0**64 + 0.5) * F.floor(F.col("count") / turns_per_part))
@@ -223,3 +264,42 @@ def format_conversations(
         (F.size(problems) == 0).alias("valid"),
         F.concat(F.lit('{"messages":['), F.array_join("steps.json", ","), F.lit("]}")).alias("transcript"),
     )
+
+
+def format_conversations(
+    log: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Each conversation as canonical JSON, with arguments checked against the JSON Schemas in ``tools``.
+
+    Returns ``conv_id``, ``part``, ``n_steps``, ``n_calls``, ``n_answered``, the distinct ``problems``,
+    ``valid`` and the ``transcript``. Nothing is dropped for being wrong: a result without a call, or
+    a second one, stays at its own turn. So that no task holds an endless conversation, one row covers
+    ``turns_per_part`` turn numbers, and less where more rows than that share them. Sorting a
+    conversation's rows by ``part`` gives its steps in order.
+
+    A null text is empty, texts of any length stay whole, and a null role is reported as unknown.
+    Null turns come last, rows of one turn are ordered by a hash of their content, and rows that
+    repeat all four columns count once. Null ids form one conversation. Other columns are ignored,
+    and an empty table gives an empty result.
+    """
+    for schema in tools.values():
+        check_schema(schema)
+    rows = log.select(
+        F.col("conv_id").cast("long"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn"),
+        F.col("role").cast("string"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
+    number = _part_number(F.col("turn"), turns_per_part)
+    extents = rows.groupBy("conv_id").agg(F.count("*").alias("n_rows"), (F.max(number) > F.min(number)).alias("spans"))
+    # Within a struct, a null id is a join key like any other.
+    conversation = F.struct("conv_id").alias("conversation")
+    is_long = F.col("spans") | (F.col("n_rows") > turns_per_part)
+    long = materialize(extents.where(is_long).select(conversation, "n_rows"))
+    if long.isEmpty():
+        return format_within_tasks(rows, tools, turns_per_part)
+    marked = lookup(rows.select("*", conversation), long, ["conversation"], spread=["turn", "text"], weight="n_rows")
+    of_short = marked.where(F.col("n_rows").isNull()).select(*rows.columns)
+    of_long = materialize(marked.where(F.col("n_rows").isNotNull()).select(*rows.columns))
+    whole = format_within_tasks(of_short, tools, turns_per_part)
+    return whole.unionByName(format_across_tasks(of_long, tools, turns_per_part))

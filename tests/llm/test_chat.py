@@ -1,12 +1,13 @@
 """All chat turns and tool calls are made up."""
 
 import json
+import random
 
 import pytest
 
-from quayside.llm.chat import format_conversations, steps_of
+from quayside.llm.chat import format_across_tasks, format_conversations, format_within_tasks, steps_of
 from quayside.llm.json_values import canonical, check_schema, read_object, violations
-from tests.tables import assert_rows
+from tests.tables import assert_rows, tuples
 
 LOG = "conv_id bigint, turn bigint, role string, text string"
 TOOLS = {"add": {"type": "object", "properties": {"n": {"type": "integer", "minimum": 0}}, "required": ["n"]}}
@@ -40,7 +41,8 @@ def test_calls_follow_their_dependencies_and_results_follow_their_calls(table):
     assert_rows(formatted, [(1, [0], 7, 2, 2, [], True, f'{{"messages":[{",".join(steps)}]}}')])
 
 
-def test_every_defect_is_reported_and_nothing_is_dropped(table, join_plan):
+@pytest.mark.parametrize("formatter", [format_conversations, format_across_tasks])
+def test_every_defect_is_reported_and_nothing_is_dropped(table, join_plan, formatter):
     cases = [
         ([], 6, [calling(call("a")), calling(call("b", "a")), result("a"), result("b")]),
         (["unmet_dependency"], 6, [calling(call("b", "a")), calling(call("a")), result("a"), result("b")]),
@@ -57,7 +59,7 @@ def test_every_defect_is_reported_and_nothing_is_dropped(table, join_plan):
         (["unknown_role"], 2, [(None, None), ("assistant", '{"tool_calls": 5}')]),
     ]
     log = table([(n, turn, *row) for n, (*_, turns) in enumerate(cases) for turn, row in enumerate(turns)], LOG)
-    formatted = format_conversations(log, TOOLS).select("conv_id", "problems", "n_steps")
+    formatted = formatter(log, TOOLS, 512).select("conv_id", "problems", "n_steps")
     assert_rows(formatted, [(n, problems, n_steps) for n, (problems, n_steps, _) in enumerate(cases)])
 
 
@@ -78,6 +80,35 @@ def test_endless_and_odd_conversations_are_cut_into_bounded_parts_that_keep_thei
     assert list(map(len, large)) == [5, 43, 99]
 
 
+def tangled_log(n_conversations):
+    """Few identifiers and turn numbers, so that ties, repeats, cycles and missing partners are common."""
+    chance, names = random.Random(5), ["a", "b", "c", 7, None]
+
+    def any_row():
+        calls = [call(chance.choice(names), *chance.sample(names, chance.randrange(3))) for _ in range(3)]
+        return chance.choice([calling(*calls[: chance.randrange(4)]), result(chance.choice(names)), ("user", "é")])
+
+    return [(n, chance.randrange(6), *any_row()) for n in range(n_conversations) for _ in range(chance.randrange(1, 9))]
+
+
+def test_joining_within_a_task_and_across_tasks_give_equal_transcripts(table):
+    log = table(tangled_log(400), LOG)
+    within, across = (formatter(log, TOOLS, 8) for formatter in (format_within_tasks, format_across_tasks))
+    assert within.dtypes == across.dtypes and sorted(tuples(within)) == sorted(tuples(across))
+
+
+def test_a_long_conversation_does_not_change_the_short_ones(table, join_plan):
+    short = tangled_log(30)
+    mixed = format_conversations(table(short + [(99, turn, "user", "more") for turn in range(20)], LOG), TOOLS, 8)
+    found = sorted(tuples(mixed))
+    assert found[:30] == sorted(tuples(format_conversations(table(short, LOG), TOOLS, 8)))
+    assert [n_steps for _, _, n_steps, *_ in found[30:]] == [8, 8, 4]
+
+
+def test_short_conversations_are_shuffled_once(table, plan_of):
+    assert plan_of(format_conversations(table(tangled_log(3), LOG), TOOLS)).count("Exchange") == 1
+
+
 def test_an_empty_log_gives_no_rows(table):
     assert_rows(format_conversations(table([], LOG), TOOLS), [])
 

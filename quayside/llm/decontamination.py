@@ -3,6 +3,9 @@
 A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes only the tokens under the ``#`` of a
 mask, so it still matches when a token under a ``.`` differs. Equal seeds point at the places where
 document and benchmark are then compared token by token.
+
+Items that share a template share seeds too. Comparing each hit on such a *crowded* seed with each of
+those items would be quadratic, so its windows are verified by masks of the window's own length.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # The Bloom filter of benchmark seeds has at most this many 64-bit words, however large the benchmark.
 FILTER_WORDS = 1 << 21
 
+# A seed is crowded if the benchmark has it in more different surroundings than this.
+MAX_COMPARED_PLACES = 64
+WINDOW = (*ROW, "first_token", "n_tokens")
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -90,6 +97,65 @@ def _probable_hits(training: DataFrame, test: DataFrame) -> DataFrame:
     return training.join(F.broadcast(words), passes)
 
 
+def _window(side: str) -> Column:
+    """The ``n_tokens`` that start ``back`` tokens before the seed, or fewer where the text ends."""
+    return F.slice(f"{side}_context", F.col(f"{side}_lead") - F.col("back") + 1, F.col("n_tokens"))
+
+
+def _whole_windows(places: DataFrame, *sides: str) -> DataFrame:
+    """A row for each step ``back`` from the seed at which a window fits on all ``sides``."""
+    longest_lead = F.array_min(F.array(*(f"{side}_lead" for side in sides)))
+    shortest = F.array_min(F.array(*(F.size(_window(side)) for side in sides)))
+    windows = places.withColumn("back", F.explode(F.sequence(F.lit(0), longest_lead)))
+    whole = windows.where(shortest == F.col("n_tokens"))
+    return whole.withColumn("first_token", F.col("position") - F.col("back")) if "doc" in sides else whole
+
+
+def _tolerated(seeds: SpacedSeeds) -> Column:
+    return F.col("n_substitutions") <= F.when(F.col("n_tokens") == seeds.window, seeds.max_substitutions).otherwise(0)
+
+
+def _verified_by_tokens(training: DataFrame, test: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Compare the windows around each training seed with those around each equal test seed."""
+    hits = lookup(training, test, ["seed"], spread=[*ROW, "position"], how="inner")
+    differences = F.zip_with(_window("doc"), _window("item"), lambda ours, theirs: ours != theirs)
+    n_substitutions = F.size(F.array_remove(differences, False)).alias("n_substitutions")
+    return _whole_windows(hits, "doc", "item").select(*WINDOW, "item_id", n_substitutions).where(_tolerated(seeds))
+
+
+def _verified_by_masks(training: DataFrame, test: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Hash the windows around the seeds under every choice of substituted positions, and join the hashes.
+
+    The test side is first reduced to one item per hash, so a window meets few rows however many items match it.
+    """
+    sizes = range(seeds.max_substitutions + 1)
+    masks = [sum(1 << at for at in ignored) for size in sizes for ignored in combinations(range(seeds.window), size)]
+
+    def variants(windows: DataFrame) -> DataFrame:
+        blanked = F.transform("window", lambda token, at: F.when(F.getbit("ignored", at) == 0, token).otherwise(0))
+        masked = windows.withColumn("ignored", F.explode(F.lit(masks)))
+        hashed = masked.withColumns({"variant": F.xxhash64(blanked), "n_substitutions": F.bit_count("ignored")})
+        return hashed.where(_tolerated(seeds)).drop("window", "ignored")
+
+    item_windows = _whole_windows(test, "item").select("item_id", "n_tokens", _window("item").alias("window"))
+    known = variants(item_windows.distinct()).groupBy("variant").agg(F.min("item_id").alias("item_id"))
+    widths = test.select("seed", "n_tokens").distinct()
+    hits = lookup(training, widths, ["seed"], spread=[*ROW, "position"], how="inner")
+    windows = _whole_windows(hits, "doc").select(*WINDOW, _window("doc").alias("window")).distinct()
+    matches = lookup(variants(windows), known, ["variant"], spread=WINDOW, how="inner")
+    return matches.select(*WINDOW, "item_id", "n_substitutions")
+
+
+def _verified(training: DataFrame, test: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each overlapping window with, at least, its closest item. Both ways to verify find the same ones."""
+    crowded = test.groupBy("seed").count().where(F.col("count") > MAX_COMPARED_PLACES)
+    if crowded.isEmpty():
+        return _verified_by_tokens(training, test, seeds)
+    training, marked = materialize(training), lookup(test, crowded, ["seed"], spread=["item_context"], weight="count")
+    of_rare_seeds = _verified_by_tokens(training, marked.where(F.col("count").isNull()).drop("count"), seeds)
+    return of_rare_seeds.union(_verified_by_masks(training, marked.where(F.col("count").isNotNull()), seeds))
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Every window of a document that overlaps the ``text`` of a benchmark item.
 
@@ -107,22 +173,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedS
     test = materialize(places.agg(F.min("item_id").alias("item_id")))
     training = _probable_hits(_seeds(keyed_texts(docs), seeds), test)
     training = training.select(*ROW, "position", "seed", *_surroundings(seeds, "doc"))
-    hits = lookup(training, test, ["seed"], spread=[*ROW, "position"], how="inner")
-
-    def window_of(side: str) -> Column:
-        return F.slice(f"{side}_context", F.col(f"{side}_lead") - F.col("back") + 1, F.col("n_tokens"))
-
-    windows = hits.withColumn("back", F.explode(F.sequence(F.lit(0), F.least("doc_lead", "item_lead"))))
-    differences = F.zip_with(window_of("doc"), window_of("item"), lambda ours, theirs: ours != theirs)
-    allowed = F.when(F.col("n_tokens") == seeds.window, seeds.max_substitutions).otherwise(0)
-    return (
-        windows.where(F.least(F.size(window_of("doc")), F.size(window_of("item"))) == F.col("n_tokens"))
-        .withColumn("n_substitutions", F.size(F.array_remove(differences, False)))
-        .where(F.col("n_substitutions") <= allowed)
-        .groupBy(*ROW, (F.col("position") - F.col("back")).alias("first_token"), "n_tokens")
-        .agg(F.min(F.struct("n_substitutions", "item_id")).alias("closest"))
-        .select(*ROW, "first_token", "n_tokens", "closest.item_id", "closest.n_substitutions")
-    )
+    closest = F.min(F.struct("n_substitutions", "item_id")).alias("closest")
+    found = _verified(training, test, seeds).groupBy(*WINDOW).agg(closest)
+    return found.select(*WINDOW, "closest.item_id", "closest.n_substitutions")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:

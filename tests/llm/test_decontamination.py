@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from quayside.llm import decontamination
 from quayside.llm.decontamination import SpacedSeeds, contamination, decontaminate, overlaps
 from tests.llm.by_hand import tokens
 from tests.tables import assert_rows
@@ -27,7 +28,9 @@ def by_hand(docs, items):
     return [(*window, item_id, n) for window, (n, item_id) in closest.items()]
 
 
-def test_every_two_substitutions_are_tolerated_and_no_three(table):
+@pytest.mark.parametrize("max_places", [0, 64])
+def test_every_two_substitutions_are_tolerated_and_no_three(table, monkeypatch, max_places):
+    monkeypatch.setattr(decontamination, "MAX_COMPARED_PLACES", max_places)
     changes = [places for n in range(4) for places in combinations(range(13), n)]
     docs = [
         (n, " ".join("x" if at in places else word for at, word in enumerate(WORDS)))
@@ -39,7 +42,9 @@ def test_every_two_substitutions_are_tolerated_and_no_three(table):
     )
 
 
-def test_random_texts_of_few_words_match_a_comparison_of_all_windows(table, join_plan):
+@pytest.mark.parametrize("max_places", [1, 64])
+def test_random_texts_of_few_words_match_a_comparison_of_all_windows(table, join_plan, monkeypatch, max_places):
+    monkeypatch.setattr(decontamination, "MAX_COMPARED_PLACES", max_places)
     chance = random.Random(3)
     docs = [(n, " ".join(chance.choices("abc", [3, 2, 1], k=chance.randrange(70)))) for n in range(40)]
     items = [(n, " ".join(chance.choices("ab", k=length))) for n, length in enumerate([6, 7, 8, 12, 13, 14, 40])]
@@ -48,6 +53,16 @@ def test_random_texts_of_few_words_match_a_comparison_of_all_windows(table, join
     assert_rows(overlaps(table(docs), table(items, ITEMS)).drop("text_key"), expected)
 
 
+def test_a_template_that_all_items_and_documents_share_is_no_overlap_and_pairs_nothing(table):
+    def asking(subject):
+        return "Which of the following is the best answer to " + " ".join(f"{subject}x{n}" for n in range(6))
+
+    items = table([(n, asking(f"item{n}")) for n in range(5_000)], ITEMS)
+    docs = table([(n, asking(f"doc{n}" if n % 1_000 else f"item{n}")) for n in range(5_000)])
+    expected = [(n, first_token, 13, n, 0) for n in range(0, 5_000, 1_000) for first_token in range(3)]
+    assert_rows(overlaps(docs, items).drop("text_key"), expected)
+
+
 def test_odd_rows_get_defined_verdicts(table, join_plan):
     item = " ".join(WORDS)
     items = table([(7, item), (5, item), (6, None), (None, "")], ITEMS)

@@ -58,6 +58,9 @@ CLAUSES = {
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied',
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+        "irrevocable copyright license to reproduce, prepare Derivative Works of",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "

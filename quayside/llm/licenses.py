@@ -24,6 +24,7 @@ from quayside.llm.license_templates import CLAUSES, NEAR_MISSES, OTHER_NAMES, no
 from quayside.llm.linear import Presence, minimize
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 BIAS = 0
 EXAMPLES_PER_FAMILY = 120
 MAX_EXAMPLES = 5_000
@@ -32,7 +33,7 @@ HELD_OUT_EVERY = 4
 L1 = 0.1
 
 SCAN = (
-    "doc_id bigint, n_paragraphs bigint, families array<string>, findings array<struct<"
+    "doc_id bigint, n_paragraphs bigint, families array<string>, main_family string, findings array<struct<"
     "start: bigint, end: bigint, family: string, probability: double, similarity: double, confirmed: boolean>>"
 )
 
@@ -213,14 +214,23 @@ def fit_licenses(labelled: DataFrame | None = None, max_examples: int = MAX_EXAM
     return fit_examples([*generated_examples(), *map(tuple, own)])
 
 
+def main_family(confirmed: Sequence[str]) -> str | None:
+    """The family stated most often, and of those the first.
+
+    Any grant outranks a reservation of rights, since open licences often begin with "All rights reserved".
+    """
+    counts = Counter(confirmed)
+    return max(counts, key=lambda family: (family != PROPRIETARY, counts[family]), default=None)
+
+
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.85
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_paragraphs``, confirmed ``families`` and all ``findings``, without a shuffle.
+    """Each row's ``doc_id``, ``n_paragraphs``, confirmed ``families``, :func:`main_family` and all ``findings``.
 
-    Every paragraph of every text is classified, whatever its length. It is a finding if its chance
-    of not being unknown reaches ``min_probability``, and confirmed if it holds ``min_similarity`` of
-    the word pairs of a template of the likeliest family.
+    Every paragraph of every text is classified, whatever its length and without a shuffle. It is a
+    finding if its chance of not being unknown reaches ``min_probability``, and confirmed if it holds
+    ``min_similarity`` of the word pairs of a template of the likeliest family.
 
     A null or blank text has no paragraph. Null ids and repeated rows keep their rows, other columns
     are ignored, and an empty table gives an empty result.
@@ -234,6 +244,7 @@ def scan_licenses(
             for start, end in compress(spans, 1 - chances[:, 0] >= min_probability)
             for proposal in model.proposals(text[start:end], min_probability, min_similarity)
         ]
-        yield doc_id, len(spans), sorted({finding.family for finding in found if finding.confirmed}), found
+        confirmed = [finding.family for finding in found if finding.confirmed]
+        yield doc_id, len(spans), sorted(set(confirmed)), main_family(confirmed), found
 
     return flat_map(texts(docs).select("doc_id", F.col("text").cast("binary")), scan, SCAN)

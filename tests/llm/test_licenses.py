@@ -13,6 +13,8 @@ NOTICES = {
     "Photos by our readers appear under CC BY-NC-SA 3.0.": ["CC-BY-NC"],
     "Photos by our readers appear under CC BY 3.0.": ["CC-BY"],
     "// SPDX-License-Identifier: MPL-2.0\n\nint main();": ["MPL"],
+    "Version 2.0, January 2004\n\n  TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": ["Apache"],
+    "See our terms and conditions for use of the car park.": [],
     "Licensed under the Frobnicate Public License.": [],
     "He left MIT without a license to practise.": [],
     "The rights of all tenants are reserved for the general public meeting.": [],
@@ -38,12 +40,19 @@ def test_notices_in_new_words_are_confirmed_and_look_alikes_are_not(table, model
     assert_rows(found.select("doc_id", "families"), enumerate(NOTICES.values()))
 
 
+def test_the_main_family_is_the_grant_stated_most_often(table, model):
+    reserved, mit, gpl = "All rights reserved.", "Released under the MIT License.", "Released under the GNU GPL."
+    cases = {"proprietary": [reserved], "MIT": [reserved, reserved, mit, gpl], "GPL": [mit, gpl, gpl], None: ["Hello."]}
+    found = scan_licenses(table(enumerate(map("\n".join, cases.values()))), model)
+    assert_rows(found.select("doc_id", "main_family"), enumerate(cases))
+
+
 def test_odd_rows_get_defined_results_and_findings_point_at_their_paragraph(table, model):
     notice = "Released under the MIT License."
     long = "Érase una vez.\n" * 50_000 + notice
     found = scan_licenses(table([(1, None), (2, ""), (3, "\n \n"), (None, notice), (4, long), (4, long)]), model)
     expected = [(1, 0, []), (2, 0, []), (3, 0, []), (None, 1, ["MIT"]), (4, 50_001, ["MIT"]), (4, 50_001, ["MIT"])]
-    assert_rows(found.drop("findings"), expected)
+    assert_rows(found.drop("findings"), [(*row, "MIT" if row[2] else None) for row in expected])
     (finding,) = found.where("doc_id = 4").first().findings
     assert long.encode()[finding.start : finding.end] == notice.encode() and finding.probability > 0.9
     assert_rows(scan_licenses(table([]), model), [])

@@ -20,18 +20,26 @@ from quayside.llm.batches import flat_map
 from quayside.llm.corpus import texts
 from quayside.llm.linear import Presence, minimize, sigmoid
 
-N_FEATURES = 1 << 20
-STEM_BYTES = (4, 6)
+FEATURE_BITS = 20
+N_FEATURES = 1 << FEATURE_BITS
 MAX_EXAMPLES = 10_000
 FEATURES_PER_PASS = 150
-PASSES = 6
+PASSES = 4
+L1, L2 = 0.1, 0.3
+
+# A word's stems are its first 4 to 7 bytes, read as integers and spread by Fibonacci hashing.
+STEM_MASKS = np.array([256**n_bytes - 1 for n_bytes in range(4, 8)], np.uint64)
+FIBONACCI_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A feature with this much evidence pays the plain penalty, and none pays less than this share of it.
 PLAIN_EVIDENCE = 5.0
 MIN_PENALTY_SHARE = 0.1
+# Weights that speak for a text pay more, so that a long one cannot outweigh its faults with ordinary words.
+MERIT_PENALTY_FACTOR = 10
 
-# A share gives one feature for each of these steps that it exceeds.
-SHARE_STEPS = (0.01, 0.02, 0.04, 0.06, 0.09, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+# A share gives one feature for each of these steps that it exceeds. They double, so that a mild case
+# of a fault has most of the features of the extreme cases that a model has seen.
+SHARE_STEPS = (0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64)
 SENTENCE_MARKS = ".,;:?'\"()-"
 BYTE_CLASSES = {
     "upper": list(string.ascii_uppercase.encode()),
@@ -42,23 +50,38 @@ BYTE_CLASSES = {
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def features(text: bytes) -> np.ndarray:
-    """The distinct hashes of a UTF-8 text's words, word stems and make-up. A blank text has none."""
-    tokens = text.split()
-    if not tokens:
-        return np.empty(0, np.int32)
-    words = set(text.lower().translate(PUNCTUATION_TO_SPACE).split())
-    names = words.union(*({b"^" + word[:n] for word in words if len(word) >= n} for n in STEM_BYTES))
+def _stem_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash for each stem of the distinct ``words``, and another if several of them share it.
+
+    One word may begin like an insult by chance, whereas several forms of it seldom do.
+    """
+    heads = np.array(words, "S8").view("<u8")[:, None]
+    stems = np.sort((heads & STEM_MASKS)[heads > STEM_MASKS >> 8])
+    shared = stems[1:][stems[1:] == stems[:-1]]
+    return (np.append(stems, ~shared) * FIBONACCI_MULTIPLIER) >> (64 - FEATURE_BITS)
 
+
+def _make_up(text: bytes, tokens: list[bytes]) -> list[bytes]:
+    """Names for a text's length, and for its shares of each kind of sign and of repetition."""
     # The padding keeps the shares of very short texts from being extreme.
     n_bytes, n_tokens = len(text) + 40, len(tokens) + 5
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     shares = {name: counts[members].sum() / n_bytes for name, members in BYTE_CLASSES.items()}
     shares["stutter"] = sum(map(operator.eq, tokens, tokens[1:])) / n_tokens
     shares["repeated"] = (len(tokens) - 2 - len(set(zip(tokens, tokens[1:], tokens[2:])))) / n_tokens
-    names.update(f"{name}>{step}".encode() for name, share in shares.items() for step in SHARE_STEPS if share > step)
-    names.add(f"length={len(tokens).bit_length()}".encode())
-    return np.unique(np.fromiter(map(crc32, names), np.uint32, len(names)) % N_FEATURES).astype(np.int32)
+    exceeded = [f"{name}>{step}".encode() for name, share in shares.items() for step in SHARE_STEPS if share > step]
+    return [*exceeded, f"length={len(tokens).bit_length()}".encode()]
+
+
+def features(text: bytes) -> np.ndarray:
+    """The distinct hashes of a UTF-8 text's words, word stems and make-up. A blank text has none."""
+    tokens = text.split()
+    if not tokens:
+        return np.empty(0, np.int32)
+    words = list(set(text.lower().translate(PUNCTUATION_TO_SPACE).split()))
+    named = np.fromiter(map(crc32, words + _make_up(text, tokens)), np.uint32) % N_FEATURES
+    hashes = np.sort(np.append(named, _stem_hashes(words)).astype(np.int32))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 class QualityModel(NamedTuple):
@@ -123,11 +146,12 @@ def evidence(examples: Presence, levels: np.ndarray) -> np.ndarray:
     return gain
 
 
-def fit_examples(examples: Presence, ratings: np.ndarray, l1: float) -> QualityModel:
-    """Maximize the L1-penalized likelihood, admitting in each pass the features that would help most.
+def fit_examples(examples: Presence, ratings: np.ndarray, l1: float = L1, l2: float = L2) -> QualityModel:
+    """Maximize the penalized likelihood, admitting in each pass the features that would help most.
 
-    The penalty is adaptive (Zou 2006): it falls as a feature's own :func:`evidence` grows. So a rare but
-    telling word, such as an insult, gets its full weight, and words that agree by chance get none.
+    The penalty is an adaptive elastic net (Zou and Zhang 2009): it falls as a feature's own
+    :func:`evidence` grows, so words that agree by chance get no weight. Its ``l2`` part spreads weight
+    over telling words that the examples use together, so that each also counts when met alone.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
@@ -135,26 +159,29 @@ def fit_examples(examples: Presence, ratings: np.ndarray, l1: float) -> QualityM
     n_cuts, spread = len(grades) - 1, np.sqrt(examples.transposed_times(np.ones(len(levels))) + 1)
     raw = minimize(lambda point: _slopes(np.zeros(len(levels)), point, levels)[1], np.zeros(n_cuts))
     weights, scores = np.zeros(N_FEATURES), np.zeros(len(levels))
-    penalties = l1 * np.maximum(PLAIN_EVIDENCE / np.maximum(evidence(examples, levels), 1e-3), MIN_PENALTY_SHARE)
+    penalties = np.maximum(PLAIN_EVIDENCE / np.maximum(evidence(examples, levels), 1e-3), MIN_PENALTY_SHARE)
+    leaning = np.sign(examples.transposed_times(levels - levels.mean()))
     for _ in range(PASSES):
-        pull = np.abs(examples.transposed_times(_slopes(scores, raw, levels)[0]))
-        promise = np.where(weights == 0, (pull - penalties) / spread, 0)
+        pull = -leaning * examples.transposed_times(_slopes(scores, raw, levels)[0])
+        promise = np.where(weights == 0, (pull - l1 * penalties) / spread, 0)
         newcomers = np.flatnonzero(promise > 0)
         newcomers = newcomers[np.argsort(-promise[newcomers], kind="stable")[:FEATURES_PER_PASS]]
         active = np.union1d(np.flatnonzero(weights), newcomers)
-        chosen = examples.only(active)
+        chosen, penalty = examples.only(active), np.append(np.zeros(n_cuts), penalties[active])
 
-        def gradient(point: np.ndarray, chosen: Presence = chosen) -> np.ndarray:
+        def gradient(point: np.ndarray, chosen: Presence = chosen, ridge: np.ndarray = l2 * penalty) -> np.ndarray:
             by_score, by_raw = _slopes(chosen.times(point[n_cuts:]), point[:n_cuts], levels)
-            return np.append(by_raw, chosen.transposed_times(by_score))
+            by_ridge = ridge * np.where(point > 0, MERIT_PENALTY_FACTOR * point, point)
+            return np.append(by_raw, chosen.transposed_times(by_score)) + by_ridge
 
-        penalty = np.append(np.zeros(n_cuts), penalties[active])
-        raw, weights[active] = np.split(minimize(gradient, np.append(raw, weights[active]), penalty), [n_cuts])
+        raw, weights[active] = np.split(minimize(gradient, np.append(raw, weights[active]), l1 * penalty), [n_cuts])
         scores = chosen.times(weights[active])
     return QualityModel(grades, _thresholds(raw), np.flatnonzero(weights), weights[weights != 0])
 
 
-def fit_quality(docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, l1: float = 1.0) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, l1: float = L1, l2: float = L2
+) -> QualityModel:
     """Fit a model to the documents that ``ratings`` gives a numeric ``grade``, higher being better.
 
     Only the features of at most ``max_examples`` rated documents are collected, chosen by a hash of
@@ -171,7 +198,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXA
         "doc_id bigint, grade double, features array<int>",
     )
     examples = hashed.where(F.size("features") > 0).toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    return fit_examples(Presence.of(examples["features"].to_numpy(), N_FEATURES), examples["grade"].to_numpy(), l1)
+    return fit_examples(Presence.of(examples["features"].to_numpy(), N_FEATURES), examples["grade"].to_numpy(), l1, l2)
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:

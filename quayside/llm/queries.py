@@ -21,7 +21,7 @@ from quayside.llm.web_archive import read_packages, write_packages
 
 N_SHARDS = 16
 VOCABULARY_FILE = "word_bpe_49k.json"
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 # The same results in DuckDB's SQL.
 KEPT_LINES_SQL = r"""
@@ -59,9 +59,12 @@ def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePai
 
 
 def graded(labels: DataFrame) -> DataFrame:
-    """Both labels as one ``grade``: junk, then well-formed but toxic, then clean. Null if they leave it open."""
+    """Both labels as one ``grade``: toxic, then harmless junk, then clean. Null if they leave it open.
+
+    Insults add up, so toxic must be the lowest grade: only that one has no floor to its scores.
+    """
     is_good, is_toxic = F.col("quality") == 1, F.col("toxic") == 1
-    grade = F.when(~is_good, JUNK).when(is_good & is_toxic, TOXIC).when(is_good & ~is_toxic, CLEAN)
+    grade = F.when(is_toxic, TOXIC).when(~is_toxic & ~is_good, JUNK).when(~is_toxic & is_good, CLEAN)
     return labels.select("doc_id", grade.alias("grade"))
 
 

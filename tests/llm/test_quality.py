@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.linear import Presence
-from quayside.llm.quality import N_FEATURES, evidence, fit_examples, fit_quality, grade_documents, keep_good_documents
+from quayside.llm.quality import (
+    N_FEATURES,
+    evidence,
+    features,
+    fit_examples,
+    fit_quality,
+    grade_documents,
+    keep_good_documents,
+)
 from tests.tables import assert_rows, tuples
 
 RATINGS = "doc_id bigint, grade double"
@@ -22,8 +30,31 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
 
 def test_evidence_is_the_information_that_a_feature_gives_about_the_grade():
     telling, unrelated, everywhere = range(3)
-    features = [[telling, unrelated, everywhere], [telling, everywhere], [unrelated, everywhere], [everywhere]]
-    assert np.allclose(evidence(Presence.of(features, 4), np.array([0, 0, 1, 1])), [4 * np.log(2), 0, 0, 0])
+    present = [[telling, unrelated, everywhere], [telling, everywhere], [unrelated, everywhere], [everywhere]]
+    assert np.allclose(evidence(Presence.of(present, 4), np.array([0, 0, 1, 1])), [4 * np.log(2), 0, 0, 0])
+
+
+def test_a_word_that_is_only_seen_beside_a_stronger_one_still_gets_weight():
+    strong, companion = range(2)
+    present = [[strong, companion]] * 12 + [[strong]] * 8 + [[]] * 80
+    examples, ratings = Presence.of(present, N_FEATURES), np.repeat([0.0, 1.0], [20, 80])
+    sparse, spread = (fit_examples(examples, ratings, l1=1, l2=l2) for l2 in (0, 1))
+    assert sparse.features.tolist() == [strong]
+    assert spread.features.tolist() == [strong, companion] and (spread.weights < 0).all()
+
+
+def test_several_forms_of_a_stem_are_told_from_one_word_said_twice():
+    walked, walker, twice, both = (
+        set(features(text)) for text in (b"walked a", b"walker a", b"walked walked a", b"walked walker a")
+    )
+    n_shared_stems = len(["walk", "walke"])
+    assert len(both - walked - walker) == n_shared_stems and not (both - walked - walker) & twice
+
+
+def test_toxic_ranks_below_junk_and_open_labels_have_no_grade(table):
+    flags = [(0, 1), (1, 1), (None, 1), (0, 0), (1, 0), (0, None), (1, None), (None, 0)]
+    labels = table([(n, *pair) for n, pair in enumerate(flags)], "doc_id bigint, quality int, toxic int")
+    assert_rows(queries.graded(labels), enumerate([0, 0, 0, 1, 2, None, None, None]))
 
 
 def test_a_few_hundred_labels_catch_most_toxic_documents(spark):
@@ -33,7 +64,7 @@ def test_a_few_hundred_labels_catch_most_toxic_documents(spark):
     training, held_out = (queries.graded(labels).where(f"doc_id % 8 {test} 0") for test in ("=", "!="))
     judged = grade_documents(docs.join(held_out, "doc_id"), fit_quality(docs, training), queries.CLEAN)
     kept = dict(tuples(judged.join(held_out, "doc_id").groupBy("grade").agg(F.avg(F.col("keep").cast("int")))))
-    assert kept[queries.JUNK] < 0.02 and kept[queries.TOXIC] < 0.45 and kept[queries.CLEAN] > 0.98
+    assert kept[queries.JUNK] < 0.02 and kept[queries.TOXIC] < 0.15 and kept[queries.CLEAN] > 0.99
 
 
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
@@ -46,7 +77,7 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
         F.avg(F.col("keep").cast("int")), F.avg("expected_grade")
     )
     _, kept, expected = zip(*sorted(tuples(means)))
-    assert kept[queries.JUNK] < 0.02 and kept[queries.TOXIC] < 0.25 and kept[queries.CLEAN] > 0.98
+    assert kept[queries.JUNK] < 0.02 and kept[queries.TOXIC] < 0.04 and kept[queries.CLEAN] > 0.99
     assert np.allclose(expected, [0, 1, 2], atol=0.3)
 
 

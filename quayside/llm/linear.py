@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+ENTRIES_PER_SLICE = 1 << 20
+
 
 class Presence(NamedTuple):
     """A sparse matrix of ones, as the row and the column of each."""
@@ -25,7 +27,12 @@ class Presence(NamedTuple):
         return np.bincount(self.rows, weights[self.columns], self.n_rows)
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, values[self.rows], self.n_columns)
+        """Each column's sum of its rows' ``values``, in slices so that no wide copy of the matrix is made."""
+        sums = np.zeros(self.n_columns)
+        for start in range(0, len(self.rows), ENTRIES_PER_SLICE):
+            part = slice(start, start + ENTRIES_PER_SLICE)
+            sums += np.bincount(self.columns[part], values[self.rows[part]], self.n_columns)
+        return sums
 
     def only(self, columns: np.ndarray) -> Presence:
         """The given columns, numbered from 0."""

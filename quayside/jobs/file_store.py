@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.jobs.enrich import ENRICHED_SCHEMAS, enriched_in_order
-from quayside.model import CODE_GROUP, CODE_TABLES, FILE_KEY, MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, grains_of
+from quayside.model import (
+    CODE_GROUP,
+    CODE_TABLES,
+    FILE_KEY,
+    MUNICIPAL,
+    OTHER_COLUMNS,
+    PARTITION_COLUMNS,
+    PRODUCT,
+    Grain,
+    grains_of,
+)
 from quayside.operators.dimensions import Dimensions, first_lines, with_blocs
 from quayside.operators.reconcile import control_figures
 from quayside.operators.series import export_coverage
-from quayside.runtime import broadcast_if_small, materialize, run_together
+from quayside.runtime import broadcast_if_small, bytes_in_memory, materialize, run_together
 from quayside.sources.ledger import LOCATION, FileLedger
 from quayside.sources.parquet import WriteReport, read_table
 from quayside.sources.versioned import KeyedTable
@@ -22,6 +32,10 @@ _TOTALS = "n_records bigint, net_kg double, fob_usd double, stat_qty double"
 _REJECTED = "folder_id bigint, file_name string, copy_id string"
 
 
+def _code_tables_of(dimension: str) -> tuple[str, ...]:
+    return ("country", "bloc") if dimension == "country" else (dimension,)
+
+
 class FileStore:
     """Facts and dimensions loaded from published files, the ``ledger`` of those files, and enriched facts.
 
@@ -69,9 +83,12 @@ class FileStore:
         return Dimensions(load, self._dimension_bytes)
 
     def dimension_per_folder(self, name: str) -> DataFrame:
-        """Blocs are stored beside their countries, so that either file can change without the other."""
+        """Blocs are stored beside their countries, so that either file can change without the other.
+
+        Both grow with the folders, so they are merged: on disk the blocs look small enough to broadcast.
+        """
         members = self._codes(name)
-        return with_blocs(members, self._codes("bloc"), ["folder_id"]) if name == "country" else members
+        return with_blocs(members, self._codes("bloc").hint("merge"), ["folder_id"]) if name == "country" else members
 
     def enriched(self, grain: Grain) -> DataFrame:
         """Facts with the names of their own folder, as of the last :meth:`refresh_enriched`."""
@@ -87,7 +104,7 @@ class FileStore:
         n_files, groups, batches = stale.agg(F.count("*"), F.collect_set("file_group"), F.collect_set("batch")).first()
         if not n_files:
             return False
-        dimensions = Dimensions(self.dimension_per_folder, self._dimension_bytes, by=["folder_id"])
+        dimensions = self._dimensions_by_folder()
 
         def rebuild(grain: Grain) -> None:
             facts = self.ledger.batches(grain.group, grain.schema).where(F.col("batch").isin(batches))
@@ -125,4 +142,21 @@ class FileStore:
         return self.ledger.rows(name, CODE_TABLES[name].schema).drop("file_name")
 
     def _dimension_bytes(self, name: str) -> int:
-        return sum(map(self.ledger.size_in_bytes, ("country", "bloc") if name == "country" else (name,)))
+        return sum(map(self.ledger.size_in_bytes, _code_tables_of(name)))
+
+    def _dimensions_by_folder(self) -> Dimensions:
+        """Every folder's own dimensions, sized by what their rows take in memory.
+
+        Folders repeat each other's names, which Parquet stores once, so the size on disk says little.
+        """
+
+        def row_sizes(name: str) -> DataFrame:
+            members = self._codes(name).drop(OTHER_COLUMNS)
+            return members.select(F.lit(name).alias("table"), bytes_in_memory(members.columns).alias("n_bytes"))
+
+        sizes = dict(reduce(DataFrame.union, map(row_sizes, CODE_TABLES)).groupBy("table").sum("n_bytes").collect())
+
+        def size_of(name: str) -> int:
+            return sum(sizes.get(table, 0) for table in _code_tables_of(name))
+
+        return Dimensions(self.dimension_per_folder, size_of, by=["folder_id"])

@@ -56,8 +56,8 @@ def build_dimension(
 class Dimensions:
     """The nine dimensions, each loaded when it is first needed.
 
-    ``size_of`` gives the bytes on disk behind a dimension. Small ones are broadcast, so that facts
-    are not shuffled and a dominant product or country causes no skew. Larger ones are left to a
+    ``size_of`` gives the bytes behind a dimension. Small ones are broadcast, so that facts
+    are not shuffled and a dominant product or country causes no skew. Larger ones take a
     shuffle join. With ``by``, such as a folder's id, every code is looked up within that group.
     """
 
@@ -106,9 +106,10 @@ class Dimensions:
         """Add the columns of ``per_code``, which has at most one row per code of the dimension.
 
         It is broadcast only if this dimension and all others that it has ``reached`` are small together.
+        Otherwise a merge join is named, as Spark would go by the compressed size and broadcast it after all.
         """
         is_small = sum(map(self._size_of, (name, *reached))) <= runtime.MAX_BROADCAST_BYTES
-        return rows.join(F.broadcast(per_code) if is_small else per_code, [*self._by, DIMENSIONS[name][0]], "left")
+        return rows.join(per_code.hint("broadcast" if is_small else "merge"), [*self._by, DIMENSIONS[name][0]], "left")
 
 
 def list_members(dimensions: Dimensions) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Facts with all their names. Enrichment keeps every row and every sum, and shuffles no facts."""
+"""Facts with all their names. Enrichment keeps every row and every sum, and small dimensions shuffle no facts."""
 
 from __future__ import annotations
 

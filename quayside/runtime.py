@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.filesystem import shared_folder
@@ -25,10 +25,13 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The largest tables that are sent to every executor: narrow rows, or compressed bytes on disk.
+# The largest tables that are sent to every executor: narrow rows, or the bytes of a dimension.
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# What a value takes in memory besides its text.
+_BYTES_PER_VALUE = 24
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -84,6 +87,11 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def bytes_in_memory(columns: Iterable[str]) -> Column:
+    """About how much a row of ``columns`` takes once it is read, however well it compresses on disk."""
+    return sum(F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + _BYTES_PER_VALUE for name in columns)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor() as pool:

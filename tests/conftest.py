@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -77,3 +78,28 @@ def plan_of(capsys, configure):
         return capsys.readouterr().out
 
     return explain
+
+
+@pytest.fixture
+def events_of(spark, tmp_path_factory):
+    """Run an action, and give what Spark's event log says about it."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def run(action):
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        return [json.loads(line) for line in (folder / "log").read_bytes().splitlines()]
+
+    return run

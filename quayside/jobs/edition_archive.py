@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.filesystem import OwnFolder, glob
 from quayside.functions.measures import record_count, sums
 from quayside.model import PARTITION_COLUMNS, PRODUCT
-from quayside.sources.parquet import read_partitions, read_table
+from quayside.sources.parquet import read_partitions, read_table, table_writer
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,8 @@ class EditionArchive:
         """Store further editions in full. Rows with a null ``released_at`` are their year's oldest."""
         edition = F.coalesce(F.unix_micros("released_at"), F.lit(_FIRST_PUBLICATION)).alias("edition")
         rows = editions.select("released_at", *PRODUCT.columns, edition)
-        rows.write.parquet(self.folder.path, "append", [*PARTITION_COLUMNS, "edition"])
+        with table_writer(rows, [*PARTITION_COLUMNS, "edition"]) as writer:
+            writer.parquet(self.folder.path, "append")
 
     def current(self) -> DataFrame:
         """The rows of the newest edition of each flow and year."""

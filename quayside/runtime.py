@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +34,10 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # What a value takes in memory besides its text.
 _BYTES_PER_VALUE = 24
 
+_settings_lock = Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_changed_settings: dict[tuple[SparkSession, str], ExitStack] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,6 +63,25 @@ def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
             spark.conf.set(key, usual)
 
 
+@contextmanager
+def shared_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Like :func:`session_setting`, for threads that need the same value. The last to leave restores it."""
+    setting = (spark, key)
+    with _settings_lock:
+        if not _setting_users[setting]:
+            _changed_settings[setting] = ExitStack()
+            _changed_settings[setting].enter_context(session_setting(spark, key, value))
+        _setting_users[setting] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _setting_users[setting] -= 1
+            if not _setting_users[setting]:
+                del _setting_users[setting]
+                _changed_settings.pop(setting).close()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 

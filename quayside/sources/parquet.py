@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.filesystem import exists, size_in_bytes
 from quayside.functions.literals import empty_table
 from quayside.model import DIMENSIONS
+from quayside.runtime import shared_setting
 
 log = logging.getLogger(__name__)
 
 # How much of a stream's backlog one batch takes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
+# How many partitions' files one task keeps open, and how much it buffers for each of them.
+MAX_OPEN_FILES = 32
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 _NAME_COLUMNS = {name for columns in DIMENSIONS.values() for name in columns if name.endswith("_name")}
 
 
@@ -30,6 +36,20 @@ class WriteReport(NamedTuple):
     n_bytes: int
 
 
+@contextmanager
+def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrameWriter]:
+    """A writer that, within the block, sends each row straight to the file of its partition.
+
+    By default a task first sorts all its rows by partition, and so holds its whole input, decoded.
+    Here only a task that meets ``MAX_OPEN_FILES`` partitions sorts the rest of its rows, spilling as needed.
+    """
+    if not partition_by:
+        yield rows.write
+        return
+    with shared_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES):
+        yield rows.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES)
+
+
 def write_table(
     rows: DataFrame,
     path: str,

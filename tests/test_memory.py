@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import runtime
+from quayside.jobs.edition_archive import EditionArchive
 from quayside.jobs.file_store import FileStore
 from quayside.model import CODE_GROUP, CODE_TABLES, PRODUCT
 from tests.tables import assert_rows
@@ -16,6 +17,18 @@ def generated(spark, n_rows, schema, **values):
     return spark.range(0, n_rows, numPartitions=1).select(columns)
 
 
+def mixed_facts(spark, grain=PRODUCT, **values):
+    """A thousand rows of one dollar for each of two flows and five years, interleaved."""
+    columns = {"flow": "if(id % 2 = 0, 'exp', 'imp')", "year": "2022 + id % 5", "fob_usd": "1", **values}
+    return generated(spark, 10_000, f"volume_id bigint, released_at timestamp, {grain.schema}", **columns)
+
+
+def memory_of_writing_tasks(events):
+    """The most that any task which wrote rows took for sorts and hash tables."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return max(task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"])
+
+
 def broadcast_steps(step, is_broadcast=False):
     """The steps of a logged plan whose rows go into a broadcast."""
     is_broadcast |= step["nodeName"] == "BroadcastExchange"
@@ -55,3 +68,10 @@ def test_names_that_are_small_only_on_disk_do_not_pass_through_the_driver(spark,
     assert [name for name in names if name in broadcast] == ["mode_name"]
     expected = [(folder, *[str(folder % 2) * 1000] * len(names)) for folder in range(n_folders)]
     assert_rows(store.enriched(PRODUCT).select("folder_id", *names), expected)
+
+
+def test_editions_are_archived_without_holding_their_rows(spark, events_of):
+    archive, editions = EditionArchive(spark), mixed_facts(spark, released_at="timestamp_seconds(id div 10 % 2)")
+    assert memory_of_writing_tasks(events_of(lambda: archive.add(editions))) == 0
+    assert_rows(archive.stored_totals().select("n_records", "fob_usd"), [(500, 500.0)] * 20)
+    assert archive.purge().n_editions == 10

@@ -8,7 +8,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from quayside.functions.measures import record_count
 from quayside.model import MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, text_schema
 from quayside.operators.dimensions import Dimensions
 from quayside.operators.enrichment import LINE_ATTRIBUTES, MUNICIPAL_ATTRIBUTES, enriched_lines, enriched_municipal
@@ -22,19 +21,13 @@ ENRICHED_SCHEMAS = {
 _ENRICHERS = {PRODUCT: enriched_lines, MUNICIPAL: enriched_municipal}
 
 
-def enriched_in_order(facts: DataFrame, dimensions: Dimensions, grain: Grain, keep: Sequence[str] = ()) -> DataFrame:
-    """One grain's enriched rows and their ``keep`` columns, ready to be written by flow and year.
-
-    A partitioned write needs each task's rows in partition order. Sorting them before the names make
-    them several times wider avoids spilling, and broadcast joins keep the order. The metric on
-    the sorted rows stops Catalyst from discarding a sort that stands below joins.
-    """
-    ordered = facts.sortWithinPartitions(*PARTITION_COLUMNS).observe("facts_to_enrich", record_count())
-    return _ENRICHERS[grain](ordered, dimensions, [*keep, *StructType.fromDDL(ENRICHED_SCHEMAS[grain]).names])
+def enriched_rows(facts: DataFrame, dimensions: Dimensions, grain: Grain, keep: Sequence[str] = ()) -> DataFrame:
+    """One grain's enriched rows and their ``keep`` columns."""
+    return _ENRICHERS[grain](facts, dimensions, [*keep, *StructType.fromDDL(ENRICHED_SCHEMAS[grain]).names])
 
 
 def write_enriched(
     facts: DataFrame, dimensions: Dimensions, grain: Grain, path: str, replace: Literal["table"] | None = None
 ) -> WriteReport:
     """Write one grain's enriched table, partitioned by flow and year."""
-    return write_table(enriched_in_order(facts, dimensions, grain), path, PARTITION_COLUMNS, replace=replace)
+    return write_table(enriched_rows(facts, dimensions, grain), path, PARTITION_COLUMNS, replace=replace)

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.jobs.enrich import ENRICHED_SCHEMAS, enriched_in_order
+from quayside.jobs.enrich import ENRICHED_SCHEMAS, enriched_rows
 from quayside.model import (
     CODE_GROUP,
     CODE_TABLES,
@@ -109,7 +109,7 @@ class FileStore:
         def rebuild(grain: Grain) -> None:
             facts = self.ledger.batches(grain.group, grain.schema).where(F.col("batch").isin(batches))
             facts = facts.join(broadcast_if_small(stale.select(LOCATION), n_files), LOCATION, "left_semi")
-            self._builds.stage(grain.group, enriched_in_order(facts, dimensions, grain, FILE_KEY), PARTITION_COLUMNS)
+            self._builds.stage(grain.group, enriched_rows(facts, dimensions, grain, FILE_KEY), PARTITION_COLUMNS)
 
         run_together(self.spark, [partial(rebuild, grain) for grain in grains_of(groups)])
         self._builds.record(stale.drop("batch"))

@@ -68,8 +68,8 @@ def write_table(
         **{f"parquet.column.statistics.enabled#{name}": False for name in rows.columns if name in _NAME_COLUMNS},
     }
     counter = Observation()
-    writer = rows.observe(counter, F.count("*").alias("n_rows")).write.options(**options)
-    writer.parquet(path, "overwrite" if replace else "error", list(partition_by) or None, compression="snappy")
+    with table_writer(rows.observe(counter, F.count("*").alias("n_rows")), partition_by) as writer:
+        writer.options(**options).parquet(path, "overwrite" if replace else "error", compression="snappy")
     report = WriteReport(path, counter.get["n_rows"], size_in_bytes(rows.sparkSession, path))
     log.info("%s: wrote %d rows, now %d bytes", *report)
     return report

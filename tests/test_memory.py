@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside import runtime
+from quayside import Warehouse, runtime
 from quayside.jobs.edition_archive import EditionArchive
+from quayside.jobs.enrich import write_enriched
 from quayside.jobs.file_store import FileStore
 from quayside.model import CODE_GROUP, CODE_TABLES, PRODUCT
 from tests.tables import assert_rows
@@ -75,3 +76,18 @@ def test_editions_are_archived_without_holding_their_rows(spark, events_of):
     assert memory_of_writing_tasks(events_of(lambda: archive.add(editions))) == 0
     assert_rows(archive.stored_totals().select("n_records", "fob_usd"), [(500, 500.0)] * 20)
     assert archive.purge().n_editions == 10
+
+
+def test_revised_years_are_replaced_without_holding_their_rows(spark, events_of, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.store(lines=mixed_facts(spark))
+    revisions = mixed_facts(spark, released_at="timestamp_seconds(1)", fob_usd="2").where("year > 2024")
+    assert memory_of_writing_tasks(events_of(lambda: warehouse.apply_editions(revisions))) == 0
+    expected = [(2022, 2000.0), (2023, 2000.0), (2024, 2000.0), (2025, 4000.0), (2026, 4000.0)]
+    assert_rows(warehouse.lines.groupBy("year").sum("fob_usd"), expected)
+
+
+def test_facts_are_enriched_without_holding_their_rows(spark, events_of, publish, tmp_path):
+    facts, dimensions, path = mixed_facts(spark), publish().dimensions, str(tmp_path / "enriched")
+    assert memory_of_writing_tasks(events_of(lambda: write_enriched(facts, dimensions, PRODUCT, path))) == 0
+    assert_rows(spark.read.parquet(path).groupBy("flow", "year").count().select("count"), [(1000,)] * 10)

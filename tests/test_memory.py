@@ -1,5 +1,7 @@
 """What the driver and single tasks hold must not grow with the tables. All rows are made up for the tests."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -7,7 +9,8 @@ from quayside import Warehouse, runtime
 from quayside.jobs.edition_archive import EditionArchive
 from quayside.jobs.enrich import write_enriched
 from quayside.jobs.file_store import FileStore
-from quayside.model import CODE_GROUP, CODE_TABLES, PRODUCT
+from quayside.model import CODE_GROUP, CODE_TABLES, MUNICIPAL, PRODUCT
+from quayside.sources.parquet import MAX_OPEN_FILES, table_writer
 from tests.tables import assert_rows
 
 
@@ -91,3 +94,28 @@ def test_facts_are_enriched_without_holding_their_rows(spark, events_of, publish
     facts, dimensions, path = mixed_facts(spark), publish().dimensions, str(tmp_path / "enriched")
     assert memory_of_writing_tasks(events_of(lambda: write_enriched(facts, dimensions, PRODUCT, path))) == 0
     assert_rows(spark.read.parquet(path).groupBy("flow", "year").count().select("count"), [(1000,)] * 10)
+
+
+def test_both_fact_tables_are_stored_at_once_without_holding_their_rows(spark, events_of, tmp_path):
+    warehouse, lines, municipal = Warehouse(spark, str(tmp_path)), mixed_facts(spark), mixed_facts(spark, MUNICIPAL)
+    assert memory_of_writing_tasks(events_of(lambda: warehouse.store(lines=lines, municipal=municipal))) == 0
+    for stored in (warehouse.lines, warehouse.municipal):
+        assert_rows(stored.groupBy("flow", "year").count().select("count"), [(1000,)] * 10)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 20
+
+
+def test_a_task_with_more_years_than_open_files_stores_every_row(spark, tmp_path):
+    warehouse, n_years = Warehouse(spark, str(tmp_path)), 40
+    assert n_years > MAX_OPEN_FILES
+    warehouse.store(lines=mixed_facts(spark, year=f"1987 + id % {n_years}"))
+    assert_rows(warehouse.lines.groupBy("year").count(), [(1987 + number, 250) for number in range(n_years)])
+
+
+def test_overlapping_writes_keep_their_setting_until_the_last_one_ends(spark):
+    setting, facts = "spark.sql.maxConcurrentOutputFileWriters", mixed_facts(spark)
+    with ExitStack() as first:
+        first.enter_context(table_writer(facts, ["flow"]))
+        with table_writer(facts, ["flow"]):
+            first.close()
+            assert spark.conf.get(setting) == str(MAX_OPEN_FILES)
+    assert spark.conf.get(setting, None) is None

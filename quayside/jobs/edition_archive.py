@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from quayside.filesystem import OwnFolder, glob
 from quayside.functions.measures import record_count, sums
 from quayside.model import PARTITION_COLUMNS, PRODUCT
-from quayside.sources.parquet import read_partitions, read_table, table_writer
+from quayside.sources.parquet import gather_partitions, read_partitions, read_table, table_writer
 
 log = logging.getLogger(__name__)
 
 _SCHEMA = f"released_at timestamp, {PRODUCT.schema}"
+_PARTITION_BY = (*PARTITION_COLUMNS, "edition")
 _FIRST_PUBLICATION = -(2**63)
 
 
@@ -41,7 +42,7 @@ class EditionArchive:
         """Store further editions in full. Rows with a null ``released_at`` are their year's oldest."""
         edition = F.coalesce(F.unix_micros("released_at"), F.lit(_FIRST_PUBLICATION)).alias("edition")
         rows = editions.select("released_at", *PRODUCT.columns, edition)
-        with table_writer(rows, [*PARTITION_COLUMNS, "edition"]) as writer:
+        with table_writer(gather_partitions(rows, _PARTITION_BY), _PARTITION_BY) as writer:
             writer.parquet(self.folder.path, "append")
 
     def current(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from quayside.model import MUNICIPAL, PARTITION_COLUMNS, PRODUCT, Grain, text_schema
 from quayside.operators.dimensions import Dimensions
 from quayside.operators.enrichment import LINE_ATTRIBUTES, MUNICIPAL_ATTRIBUTES, enriched_lines, enriched_municipal
-from quayside.sources.parquet import WriteReport, write_table
+from quayside.sources.parquet import WriteReport, gather_partitions, write_table
 
 ENRICHED_SCHEMAS = {
     PRODUCT: f"{PRODUCT.schema}, cif_usd double, {text_schema(LINE_ATTRIBUTES)}",
@@ -30,4 +30,5 @@ def write_enriched(
     facts: DataFrame, dimensions: Dimensions, grain: Grain, path: str, replace: Literal["table"] | None = None
 ) -> WriteReport:
     """Write one grain's enriched table, partitioned by flow and year."""
-    return write_table(enriched_rows(facts, dimensions, grain), path, PARTITION_COLUMNS, replace=replace)
+    rows = enriched_rows(gather_partitions(facts, PARTITION_COLUMNS), dimensions, grain)
+    return write_table(rows, path, PARTITION_COLUMNS, replace=replace)

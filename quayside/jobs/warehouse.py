@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from quayside.operators.dimensions import Dimensions
 from quayside.runtime import run_together
 from quayside.sources.parquet import (
     WriteReport,
+    gather_partitions,
     last_written,
     read_table,
     read_table_or_empty,
@@ -86,9 +88,9 @@ class Warehouse:
         dimensions: Dimensions | None = None,
         only_dimensions: Iterable[str] = DIMENSIONS,
     ) -> list[WriteReport]:
-        """Replace the given tables, all at the same time. Facts are written without a shuffle."""
+        """Replace the given tables, all at the same time. Facts are shuffled only if they mix many years."""
         writes = [
-            partial(_replace_table, facts, self.fact_path(grain), PARTITION_COLUMNS)
+            partial(self._write_facts, facts, grain, replace="table")
             for grain, facts in ((PRODUCT, lines), (MUNICIPAL, municipal))
             if facts is not None
         ]
@@ -104,8 +106,7 @@ class Warehouse:
         offered = editions.latest_releases(revisions)
         held = editions.latest_releases(self.lines.where(editions.in_years(offered)))
         if newer := editions.newer_than(offered, held):
-            rows = revisions.where(editions.in_editions(newer))
-            write_table(rows, self.fact_path(PRODUCT), PARTITION_COLUMNS, replace="partitions")
+            self._write_facts(revisions.where(editions.in_editions(newer)), PRODUCT, replace="partitions")
         log.info("replaced flows and years: %s", sorted(newer))
         return sorted(newer)
 
@@ -139,6 +140,10 @@ class Warehouse:
         """When the tables were last written, and which periods the exports cover."""
         return series.freshness(self.lines, self.updated_at())
 
+    def _write_facts(self, facts: DataFrame, grain: Grain, replace: Literal["table", "partitions"]) -> WriteReport:
+        rows = gather_partitions(facts, PARTITION_COLUMNS)
+        return write_table(rows, self.fact_path(grain), PARTITION_COLUMNS, replace=replace)
+
     def _input_paths(self) -> list[str]:
         return [*map(self.fact_path, GRAINS), *map(self.dimension_path, DIMENSIONS)]
 

@@ -36,12 +36,24 @@ class WriteReport(NamedTuple):
     n_bytes: int
 
 
+def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` by partition if a task has too many partitions to write them without a sort.
+
+    Each task then gets a piece of bounded size, and several tasks share a large partition.
+    Finding out takes a pass over the partition columns, so those should be cheap to read.
+    """
+    met = rows.select(*partition_by).withColumn("task", F.spark_partition_id()).distinct()
+    crowded = met.groupBy("task").count().where(F.col("count") >= MAX_OPEN_FILES)
+    return rows if crowded.isEmpty() else rows.hint("rebalance", *partition_by)
+
+
 @contextmanager
 def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrameWriter]:
     """A writer that, within the block, sends each row straight to the file of its partition.
 
     By default a task first sorts all its rows by partition, and so holds its whole input, decoded.
     Here only a task that meets ``MAX_OPEN_FILES`` partitions sorts the rest of its rows, spilling as needed.
+    Rows that may mix so many should come through :func:`gather_partitions`.
     """
     if not partition_by:
         yield rows.write

@@ -2,6 +2,7 @@
 
 from contextlib import ExitStack
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +12,7 @@ from quayside.jobs.enrich import write_enriched
 from quayside.jobs.file_store import FileStore
 from quayside.model import CODE_GROUP, CODE_TABLES, MUNICIPAL, PRODUCT
 from quayside.sources.parquet import MAX_OPEN_FILES, table_writer
-from tests.tables import assert_rows
+from tests.tables import assert_rows, tuples
 
 
 def generated(spark, n_rows, schema, **values):
@@ -33,6 +34,19 @@ def memory_of_writing_tasks(events):
     return max(task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"])
 
 
+def memory_granted_to_writing_tasks(events):
+    """Like :func:`memory_of_writing_tasks`, but with the sort that a writer starts when too many files are open."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return max(task["Peak On Heap Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"])
+
+
+@pytest.fixture
+def long_history(spark, configure):
+    """200 rows for each of two flows and 25 years, interleaved. Their shuffles are split as a large table's are."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return lambda grain=PRODUCT, **values: mixed_facts(spark, grain, year="2002 + id % 25", **values)
+
+
 def broadcast_steps(step, is_broadcast=False):
     """The steps of a logged plan whose rows go into a broadcast."""
     is_broadcast |= step["nodeName"] == "BroadcastExchange"
@@ -111,6 +125,48 @@ def test_a_task_with_more_years_than_open_files_stores_every_row(spark, tmp_path
     assert_rows(warehouse.lines.groupBy("year").count(), [(1987 + number, 250) for number in range(n_years)])
 
 
+def test_a_long_history_is_stored_without_holding_its_rows(spark, events_of, long_history, tmp_path):
+    warehouse, reports = Warehouse(spark, str(tmp_path)), []
+    lines, municipal = long_history(volume_id="id div 100"), long_history(MUNICIPAL, volume_id="id")
+    events = events_of(lambda: reports.extend(warehouse.store(lines=lines, municipal=municipal)))
+    assert memory_granted_to_writing_tasks(events) == 0
+    assert [report.n_rows for report in reports] == [10_000, 10_000]
+    for stored, given in ((warehouse.lines, lines), (warehouse.municipal, municipal)):
+        assert_rows(stored, tuples(given.select(stored.columns)))
+
+
+def test_a_long_history_is_revised_without_holding_its_rows(spark, events_of, long_history, tmp_path):
+    warehouse, revisions = Warehouse(spark, str(tmp_path)), long_history(released_at="timestamp_seconds(1)")
+    warehouse.store(lines=mixed_facts(spark))
+    assert memory_granted_to_writing_tasks(events_of(lambda: warehouse.apply_editions(revisions))) == 0
+    assert_rows(warehouse.lines.groupBy("flow", "year").count().select("count"), [(200,)] * 50)
+
+
+def test_a_long_history_is_archived_without_holding_its_rows(spark, events_of, long_history):
+    archive, editions = EditionArchive(spark), long_history(released_at="timestamp_seconds(nullif(id div 50 % 2, 0))")
+    assert memory_granted_to_writing_tasks(events_of(lambda: archive.add(editions))) == 0
+    assert_rows(archive.stored_totals().select("n_records", "fob_usd"), [(100, 100.0)] * 100)
+
+
+def test_a_long_history_is_enriched_without_holding_its_rows(spark, events_of, long_history, publish, tmp_path):
+    facts, dimensions, path = long_history(), publish().dimensions, str(tmp_path / "enriched")
+    assert memory_granted_to_writing_tasks(events_of(lambda: write_enriched(facts, dimensions, PRODUCT, path))) == 0
+    assert_rows(spark.read.parquet(path).groupBy("flow", "year").count().select("count"), [(200,)] * 50)
+
+
+def test_a_long_history_is_not_shuffled_if_each_task_has_few_years(spark, events_of, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    lines = spark.range(0, 20_000, numPartitions=2).selectExpr(
+        "id as volume_id", "if(id % 2 = 0, 'exp', 'imp') as flow", "int(if(id < 10000, 1997, 2012) + id % 15) as year"
+    )
+    events = events_of(lambda: warehouse.store(lines=lines))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    writing = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert [task["Shuffle Read Metrics"]["Total Records Read"] for task in writing] == [0, 0]
+    assert memory_granted_to_writing_tasks(events) == 0
+    assert warehouse.lines.count() == 20_000
+
+
 def test_overlapping_writes_keep_their_setting_until_the_last_one_ends(spark):
     setting, facts = "spark.sql.maxConcurrentOutputFileWriters", mixed_facts(spark)
     with ExitStack() as first:
